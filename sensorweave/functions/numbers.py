@@ -50,7 +50,7 @@ def round_binary(value: ColumnOrName, digits: int) -> Column:
 
     Spark's ``round`` and ``bround`` work on the printed digits, so they take 0.15 for a tie
     although the double lies just below it. Scaling can also create a false tie; the sign of the
-    product's rounding error then tells on which side the true value lies.
+    product's rounding error then tells on which side the true value lies. Zero keeps its sign.
     """
     if not 0 <= digits <= 7:
         raise ValueError("the error of the product is exact for 0 to 7 digits only")
@@ -60,7 +60,8 @@ def round_binary(value: ColumnOrName, digits: int) -> Column:
     high = spread - (spread - value)
     error = (high * scale - scaled) + (value - high) * scale
     nudge = F.when(F.abs(scaled - F.rint(scaled)) == 0.5, F.signum(error) / 2).otherwise(0.0)
-    return F.when(F.abs(scaled) < _WHOLE_NUMBERS, F.rint(scaled + nudge) / scale).otherwise(value)
+    rounded = F.signum(value) * F.abs(F.rint(scaled + nudge)) / scale
+    return F.when(F.abs(scaled) < _WHOLE_NUMBERS, rounded).otherwise(value)
 
 
 def plain_decimal(value: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorweave.plans.readings.summaries import size_and_range, warmest
 from sensorweave.sources import forecasts
-from sensorweave.sources.tables import read_parquet, read_table, table_path
+from sensorweave.sources.tables import read_table, table_path
 from sensorweave.workspace import cached, new_folder, side_by_side, store
 
 
@@ -22,13 +22,15 @@ class Ingest:
     warmest: DataFrame
 
 
-def ingest_forecasts(spark: SparkSession, documents_path: str, output: str) -> Ingest:
+def ingest_forecasts(
+    spark: SparkSession, documents_path: str, output: str, *, documents_format: str = "parquet"
+) -> Ingest:
     """Replace ``{output}/measurements`` with the readings of the landed documents.
 
     Rejected documents go to ``{output}/quarantine`` and figures about the load to ``{output}/reports``.
     Every table follows from the input alone, so after a stop the job is simply run again.
     """
-    documents = read_parquet(spark, documents_path, "forecast_docs")
+    documents = forecasts.read_documents(spark, documents_path, documents_format)
     with cached(forecasts.parse_documents(documents)) as parsed:
         measurements, quarantine = write_measurements(parsed, output)
         reports = side_by_side(
@@ -91,3 +93,8 @@ def forecast_document_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an ingest would take from each station's documents, and in total, without loading them."""
     return count_by_station(forecasts.parse_documents(read_table(spark, data_dir, "forecast_docs")))
+
+
+def forecast_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every step of the valid documents, also those without a temperature, to trace where a reading came from."""
+    return forecasts.all_steps(forecasts.parse_documents(read_table(spark, data_dir, "forecast_docs")))

@@ -10,7 +10,7 @@ from sensorweave.plans.forecasts.ingest import write_measurements
 from sensorweave.plans.stations.graph_jobs import GraphStore, build_station_graph
 from sensorweave.plans.stations.questions import coastal_temperatures
 from sensorweave.sources.folders import Folder
-from sensorweave.sources.forecasts import parse_documents
+from sensorweave.sources.forecasts import parse_documents, read_documents
 from sensorweave.sources.tables import read_parquet, table_path
 from sensorweave.workspace import cached, new_folder, side_by_side, store
 
@@ -27,6 +27,7 @@ def run_coastal_report(
     register_path: str,
     output: str,
     *,
+    documents_format: str = "parquet",
     register_format: str = "parquet",
     measurands_path: str | None = None,
 ) -> DataFrame:
@@ -37,7 +38,7 @@ def run_coastal_report(
     """
 
     def load_readings() -> None:
-        with cached(parse_documents(read_parquet(spark, documents_path, "forecast_docs"))) as parsed:
+        with cached(parse_documents(read_documents(spark, documents_path, documents_format))) as parsed:
             write_measurements(parsed, output)
 
     def build_graph() -> None:

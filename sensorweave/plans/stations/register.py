@@ -4,7 +4,7 @@ The register may repeat a row and may have nulls anywhere but in ``station_id``.
 ``station_id`` must be equal; deliveries that change a station go through :mod:`.deliveries` first.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorweave.functions.names import lower_case
@@ -37,20 +37,15 @@ def complete_stations(register: DataFrame) -> DataFrame:
 def request_urls(spark: SparkSession, data_dir: str, *, service: str = FORECAST_SERVICE) -> DataFrame:
     """The forecast request of every station with a position, for an outside fetcher to send."""
     position = ["latitude", "longitude", "elevation_m"]
-    stations = read_table(spark, data_dir, "stations").select("station_id", *position).dropna().distinct()
+    stations = read_table(spark, data_dir, "stations").select("station_id", *position).dropna()
     url = F.format_string(
-        "%s?lat=%s&lon=%s&altitude=%d",
+        "%s?lat=%.4f&lon=%.4f&altitude=%d",
         F.lit(service),
-        _coordinate("latitude"),
-        _coordinate("longitude"),
+        round_binary("latitude", 4),
+        round_binary("longitude", 4),
         "elevation_m",
     )
-    return stations.select("station_id", url.alias("url"))
-
-
-def _coordinate(degrees: str) -> Column:
-    sign = F.when(F.col(degrees) < 0, "-").otherwise("")
-    return F.format_string("%s%.4f", sign, round_binary(F.abs(degrees), 4))
+    return stations.select("station_id", url.alias("url")).distinct()
 
 
 def nearest_stations(

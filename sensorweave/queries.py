@@ -29,7 +29,7 @@ from sensorweave.plans.equipment.upkeep import (
 )
 from sensorweave.plans.forecasts.accuracy import forecast_error_by_lead, forecast_revisions
 from sensorweave.plans.forecasts.incremental import forecast_incremental_load, measurement_upsert
-from sensorweave.plans.forecasts.ingest import forecast_document_check, forecast_ingest, ingest_counts
+from sensorweave.plans.forecasts.ingest import forecast_document_check, forecast_ingest, forecast_steps, ingest_counts
 from sensorweave.plans.forecasts.report import forecast_to_coastal_report
 from sensorweave.plans.models.anomalies import equipment_anomaly_scores
 from sensorweave.plans.models.climate import climate_clusters, station_type_classifier, temperature_lapse_model
@@ -73,11 +73,22 @@ from sensorweave.plans.stations.graph_jobs import (
     template_check,
     turtle_export,
 )
+from sensorweave.plans.stations.inspection import (
+    category_label_triples,
+    class_members,
+    measurand_series,
+    sensor_triples,
+    series_link_triples,
+    station_nodes,
+    station_sensors,
+)
 from sensorweave.plans.stations.questions import (
     coastal_stations,
     coastal_temperature_stats,
     latest_sensor_values,
+    municipality_measurand_stats,
     northern_coastal_average,
+    northern_stations,
     resource_catalog,
     sensor_overview,
     series_filter,
@@ -94,7 +105,9 @@ __all__ = [
     "approx_busiest_stations",
     "approx_graph_profile",
     "approx_reading_quantiles",
+    "category_label_triples",
     "chain_join",
+    "class_members",
     "climate_clusters",
     "coastal_stations",
     "coastal_temperature_stats",
@@ -113,6 +126,7 @@ __all__ = [
     "forecast_incremental_load",
     "forecast_ingest",
     "forecast_revisions",
+    "forecast_steps",
     "forecast_to_coastal_report",
     "frost_spells",
     "graph_merge",
@@ -124,12 +138,15 @@ __all__ = [
     "inverse_edge_check",
     "latest_sensor_values",
     "linked_station_correlation",
+    "measurand_series",
     "measurement_compaction",
     "measurement_summary",
     "measurement_upsert",
     "municipality_daily_weather",
+    "municipality_measurand_stats",
     "nearest_stations",
     "northern_coastal_average",
+    "northern_stations",
     "ontology_inference",
     "ontology_type_check",
     "peer_temperature_outliers",
@@ -144,9 +161,11 @@ __all__ = [
     "same_as_merge",
     "sensor_overview",
     "sensor_property_table",
+    "sensor_triples",
     "series_compression",
     "series_filter",
     "series_link_audit",
+    "series_link_triples",
     "series_pivot",
     "series_rollup",
     "star_join",
@@ -154,7 +173,9 @@ __all__ = [
     "station_csv_load",
     "station_graph_build",
     "station_graph_refresh",
+    "station_nodes",
     "station_register_upsert",
+    "station_sensors",
     "station_stats",
     "station_type_classifier",
     "stream_coastal_hourly",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sensorweave.functions.columns import ColumnOrName, as_column, matches_whole
 from sensorweave.functions.numbers import round_binary
 from sensorweave.operators.skew import fill_cores
-from sensorweave.sources.tables import SCHEMAS, columns_of
+from sensorweave.sources.tables import SCHEMAS, columns_of, read_parquet
 
 # The fields that are read. The two blocks are variants because only their amount has to be well typed.
 DOCUMENT_SCHEMA = """
@@ -42,13 +42,17 @@ _TIME_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
 _DOCUMENT = ["fetch_id", "station_id", "fetched_at"]
 
 
-def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents that landed as one file each, ``{folder}/station_id={id}/{any name}.json``.
+def read_documents(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Landed documents: a Parquet table, or JSON files ``{path}/station_id={id}/{any name}.json``.
 
     A file's time of modification is taken as ``fetched_at`` and a hash of its path as ``fetch_id``.
     """
+    if file_format == "parquet":
+        return read_parquet(spark, path, "forecast_docs")
+    if file_format != "json":
+        raise ValueError(f"documents can be parquet or json, not {file_format!r}")
     reader = spark.read.schema("value string, station_id string")
-    return reader.text(folder, wholetext=True, pathGlobFilter="*.json").selectExpr(
+    return reader.text(path, wholetext=True, pathGlobFilter="*.json").selectExpr(
         "xxhash64(_metadata.file_path) AS fetch_id",
         "station_id",
         """TIMESTAMP_NTZ '1970-01-01 00:00:00'
@@ -64,8 +68,8 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     """
     if not documents.isStreaming:
         documents = fill_cores(documents, "fetch_id")
-    decoded = documents.withColumn("parsed", _parse_sealed(f"STRUCT<{DOCUMENT_SCHEMA}, seal BIGINT>"))
-    sound = F.expr("parsed.malformed IS NULL AND get(parsed.items, 1).seal <=> xxhash64(payload)")
+    decoded = documents.withColumn("parsed", _parse_sealed(f"STRUCT<{DOCUMENT_SCHEMA}, seal STRING>"))
+    sound = F.expr("parsed.malformed IS NULL AND get(parsed.items, 1).seal <=> string(xxhash64(payload))")
     steps = F.transform(F.expr("get(parsed.items, 0).properties.timeseries"), _read_step)
     checked = decoded.withColumn("steps", F.when(sound, steps)).withColumn("status", _status())
     # A filter cannot be pushed through a generator, which keeps it from repeating the parse.
@@ -86,7 +90,8 @@ def all_steps(parsed: DataFrame) -> DataFrame:
     """A row for each step of the accepted documents, numbered from 1 in ``step_no``.
 
     ``precipitation`` is per hour. A one-hour block decides it by being there, even without an amount;
-    only without that block is the six-hour amount spread over its hours.
+    only without that block is the six-hour amount spread over its hours. ``precipitation_hours`` says
+    which of the two an amount comes from.
     """
     steps = parsed.selectExpr(*_DOCUMENT, "posexplode(steps) AS (position, step)")
     precipitation = F.when(F.col("has_1_hour"), F.col("amount_1_hour")).otherwise(
@@ -99,14 +104,13 @@ def all_steps(parsed: DataFrame) -> DataFrame:
         "temperature",
         "wind_speed",
         precipitation.alias("precipitation"),
-        "has_1_hour",
-        "amount_6_hours",
+        F.when(precipitation.isNotNull(), F.expr("if(has_1_hour, 1, 6)")).alias("precipitation_hours"),
     )
 
 
 def readings(parsed: DataFrame) -> DataFrame:
     """The steps that have a temperature. The wind and rain of the others are dropped with them."""
-    return all_steps(parsed).where("temperature IS NOT NULL").drop("has_1_hour", "amount_6_hours")
+    return all_steps(parsed).where("temperature IS NOT NULL").drop("precipitation_hours")
 
 
 def hourly_amount(amount: ColumnOrName, hours: int) -> Column:
