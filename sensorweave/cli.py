@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorweave import queries
+from sensorweave.graph.turtle import export_turtle
 from sensorweave.plans.equipment.context import equipment_federation
 from sensorweave.plans.equipment.upkeep import AccumulatedGraph
 from sensorweave.plans.forecasts.incremental import ForecastLoads, MergedMeasurements
@@ -17,9 +18,9 @@ from sensorweave.plans.forecasts.ingest import ingest_forecasts
 from sensorweave.plans.forecasts.report import run_coastal_report
 from sensorweave.plans.readings.storage import CompactedMeasurements
 from sensorweave.plans.stations.deliveries import StoredRegister
-from sensorweave.plans.stations.graph_jobs import GraphStore, build_station_graph, export_turtle
+from sensorweave.plans.stations.graph_jobs import GraphStore, build_station_graph
 from sensorweave.plans.stations.mapping import federation, station_graph
-from sensorweave.plans.stations.questions import coastal_temperatures
+from sensorweave.plans.stations.questions import coldest_coastal_first
 from sensorweave.plans.stations.register import read_register
 from sensorweave.series import Question
 from sensorweave.session import start_session
@@ -123,9 +124,8 @@ def coastal_stats(
     spark: SparkSession, register: str, measurements: str, register_format: str = "parquet", save_to: str | None = None
 ) -> None:
     """Temperature statistics of the coastal stations, coldest first."""
-    graph = station_graph(read_register(spark, register, register_format))
-    stats = coastal_temperatures(graph, read_parquet(spark, measurements, "measurements"))
-    _deliver(stats.orderBy("avg_temp"), save_to)
+    stations = read_register(spark, register, register_format)
+    _deliver(coldest_coastal_first(stations, read_parquet(spark, measurements, "measurements")), save_to)
 
 
 def coastal_report(

@@ -42,19 +42,22 @@ def expand_name(name: ColumnOrName, prefixes: Mapping[str, str]) -> Column:
     return F.coalesce(F.concat(base, F.substr(name, colon + 1)), name)
 
 
-def lower_case(text: ColumnOrName) -> Column:
+def lower_case(column: str) -> Column:
     """The same as ``lower``.
 
     Spark spends several seconds in every executor on building its Unicode case tables when they
     are first needed. Category names are nearly always ASCII, which needs no tables.
     """
-    return F.when(_is_ascii(text), _ascii_lower(text)).otherwise(F.lower(text))
+    text = f"`{column}`"
+    return F.expr(f"if({_is_ascii(text)}, {_ascii_lower(text)}, lower({text}))")
 
 
-def title_case(text: ColumnOrName) -> Column:
+def title_case(column: str) -> Column:
     """Lower-case the text, then capitalise each space-separated word."""
-    words = F.transform(F.split(_ascii_lower(text), " "), _ascii_capitalise)
-    return F.when(_is_ascii(text), F.array_join(words, " ")).otherwise(F.initcap(F.lower(text)))
+    text = f"`{column}`"
+    capitalised = f"translate(left(word, 1), '{ascii_lowercase}', '{ascii_uppercase}') || substr(word, 2)"
+    words = f"transform(split({_ascii_lower(text)}, ' '), word -> {capitalised})"
+    return F.expr(f"if({_is_ascii(text)}, array_join({words}, ' '), initcap(lower({text})))")
 
 
 def camel_case(column_name: str) -> str:
@@ -62,13 +65,9 @@ def camel_case(column_name: str) -> str:
     return "".join(word.capitalize() for word in column_name.split("_"))
 
 
-def _is_ascii(text: ColumnOrName) -> Column:
-    return F.octet_length(text) == F.length(text)
+def _is_ascii(text: str) -> str:
+    return f"octet_length({text}) = length({text})"
 
 
-def _ascii_lower(text: ColumnOrName) -> Column:
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
-def _ascii_capitalise(word: Column) -> Column:
-    return F.overlay(word, F.translate(F.substring(word, 1, 1), ascii_lowercase, ascii_uppercase), 1)
+def _ascii_lower(text: str) -> str:
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"

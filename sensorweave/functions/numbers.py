@@ -37,12 +37,18 @@ def rounded_mean(value: ColumnOrName, digits: int) -> Column:
     """Aggregate: the mean of readings taken as decimals, rounded with halves away from zero.
 
     A sum of doubles depends on the order of the rows, so a mean that lies on a half would round
-    differently from run to run. Doubles are used only where a decimal cannot hold the sum.
+    differently from run to run. Readings of up to three decimals, which is nearly all, are summed as
+    whole thousandths, and only the others pay for decimal arithmetic. Doubles are used only where the
+    sum could overflow.
     """
-    decimal = as_decimal(value)
-    exact = F.round(F.try_divide(F.try_sum(decimal), F.count(decimal)), digits).cast("double")
-    all_fit = F.count(decimal) == F.count(value)
-    return F.coalesce(F.when(all_fit, exact), F.round(F.avg(value), digits))
+    value = as_column(value)
+    thousandths = F.rint(value * 1000)
+    is_short = thousandths / 1000 == value
+    short = F.try_sum(F.when(is_short, thousandths.try_cast("bigint"))).cast("decimal(19,0)") / 1000
+    others = F.try_sum(F.when(~is_short, as_decimal(value)))
+    exact = F.try_divide(F.zeroifnull(short) + F.zeroifnull(others), F.count(value))
+    fits = F.sum(F.abs(value)) < _WHOLE_NUMBERS
+    return F.when(fits, F.round(exact, digits).cast("double")).otherwise(F.round(F.avg(value), digits))
 
 
 def round_binary(value: ColumnOrName, digits: int) -> Column:

@@ -1,5 +1,6 @@
 """Writing graphs as Turtle: one triple per line with full IRIs, so every part file stands alone."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,44 +9,48 @@ from pyspark.sql import functions as F
 from sensorweave.functions.names import IRI_FORBIDDEN
 from sensorweave.functions.numbers import is_finite, plain_decimal
 from sensorweave.graph.matching import Graph
-from sensorweave.graph.terms import XSD, Kind
+from sensorweave.graph.terms import XSD
+from sensorweave.sources.folders import Folder
 
 # What a quoted Turtle literal cannot hold as it is. The backslash has to come first.
 _ESCAPES = {"\\": "\\\\", '"': '\\"', "\n": "\\n", "\r": "\\r"}
 
 
 def turtle_lines(graph: Graph) -> DataFrame:
-    """A ``line`` for each triple of the graph."""
-    kind = F.col("o_type")
-    quoted = F.concat(F.lit('"'), F.coalesce(_escaped("o"), _double("o_double")), F.lit('"'))
-    value = (
-        F.when(kind == Kind.IRI.value, _iri("o"))
-        .when(kind == Kind.STRING.value, quoted)
-        .otherwise(F.concat(quoted, F.lit(f"^^<{XSD}"), kind, F.lit(">")))
-    )
-    return graph.triples().select(F.concat_ws(" ", _iri("s"), _iri("p"), value, F.lit(".")).alias("line"))
-
-
-def write_turtle(graph: Graph, folder: str) -> DataFrame:
-    """Replace the content of ``folder`` with UTF-8 Turtle files, and return their lines."""
+    """A ``line`` for each triple of the graph, and none twice."""
+    datatype = F.expr(f"if(o_type = 'string', '', '^^<{XSD}' || o_type || '>')")
+    literal = F.concat(F.lit('"'), F.coalesce(_escaped("o"), _double("o_double")), F.lit('"'), datatype)
+    triples = graph.triples().withColumn("literal", literal)
+    # Encoding is slow, and can give two IRIs one spelling, as with "a b" and "a%20b". Few triples are concerned.
+    unusual = F.expr("concat(s, p, if(o_type = 'iri', o, ''))").rlike(f"[%{IRI_FORBIDDEN}]")
+    return _lines(triples.where(~unusual), F.col).union(_lines(triples.where(unusual), _percent_encoded).distinct())
+
+
+def export_turtle(graph: Graph, output: str) -> DataFrame:
+    """Replace the content of ``{output}/turtle`` with the graph as UTF-8 ``.ttl`` files, and return their lines."""
     lines = turtle_lines(graph)
-    # Encoding can give two IRIs one spelling, "a b" and "a%20b", so only such lines can repeat.
-    encoded = F.col("line").contains("%")
-    unique = lines.where(~encoded).union(lines.where(encoded).distinct())
-    unique.write.mode("overwrite").text(folder, lineSep="\n")
-    return lines.sparkSession.read.text(folder, lineSep="\n").toDF("line")
+    folder = Folder(lines.sparkSession, f"{output}/turtle")
+    folder.claim("export")
+    lines.write.mode("overwrite").text(folder.path, compression="none", lineSep="\n")
+    folder.change_extension(".txt", ".ttl")
+    return lines.sparkSession.read.text(folder.path, lineSep="\n").toDF("line")
+
+
+def _lines(triples: DataFrame, spell_iri: Callable[[str], Column]) -> DataFrame:
+    subject, predicate, node = (F.concat(F.lit("<"), spell_iri(column), F.lit(">")) for column in ("s", "p", "o"))
+    value = F.when(F.expr("o_type = 'iri'"), node).otherwise(F.col("literal"))
+    return triples.select(F.concat_ws(" ", subject, predicate, value, F.lit(".")).alias("line"))
 
 
-def _iri(column: str) -> Column:
-    """Percent-encode the characters that an IRI forbids, and no others."""
-    text, forbidden = F.col(column), f"[{IRI_FORBIDDEN}]"
+def _percent_encoded(column: str) -> Column:
+    """Encode the characters that an IRI forbids, and no others."""
+    forbidden = f"[{IRI_FORBIDDEN}]"
 
     def encode_first(piece: Column) -> Column:
         code = F.format_string("%%%02X", F.ascii(piece))
         return F.when(piece.rlike(forbidden), F.overlay(piece, code, 1, 1)).otherwise(piece)
 
-    encoded = F.array_join(F.transform(F.split(text, f"(?={forbidden})"), encode_first), "")
-    return F.concat(F.lit("<"), F.when(text.rlike(forbidden), encoded).otherwise(text), F.lit(">"))
+    return F.array_join(F.transform(F.split(column, f"(?={forbidden})"), encode_first), "")
 
 
 def _escaped(column: str) -> Column:

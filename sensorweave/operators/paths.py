@@ -11,19 +11,21 @@ from sensorweave.operators.skew import spread_join
 from sensorweave.workspace import Iteration, materialize
 
 
-def ancestors(edges: DataFrame) -> DataFrame:
+def ancestors(edges: DataFrame, *, with_cycles: bool = False) -> DataFrame:
     """Every ``node`` with every other node it reaches (``ancestor``) and the fewest edges (``depth``).
 
     The known length doubles at each step: a shortest path of more than n edges is one of exactly n
-    followed by a shorter one. A hierarchy 1,000 deep takes ten steps.
+    followed by a shorter one. A hierarchy 1,000 deep takes ten steps. ``with_cycles`` also lists a node
+    as its own ancestor if edges lead back to it.
     """
     loop, reach = Iteration(edges.sparkSession, "ancestors"), 1
-    direct = edges.where("s <> o").selectExpr("s AS node", "o AS ancestor", "1 AS depth").distinct()
+    wanted = "true" if with_cycles else "node <> ancestor"
+    direct = edges.selectExpr("s AS node", "o AS ancestor", "1 AS depth").where(wanted).distinct()
     paths = loop.store(direct, pending=F.lit(True))
     while loop.pending:
         heads = paths.where(f"depth = {reach}").selectExpr("node", "ancestor AS via")
         tails = paths.selectExpr("node AS via", "ancestor", f"depth + {reach} AS depth")
-        longer = spread_join(heads, tails, ["via"], fact_rows=loop.rows).where("node <> ancestor")
+        longer = spread_join(heads, tails, ["via"], fact_rows=loop.rows).where(wanted)
         shortest = (
             paths.unionByName(longer.drop("via"))
             .groupBy("node", "ancestor")

@@ -103,15 +103,18 @@ def as_of_join(
 
     The match is added as a struct ``known`` of ``timestamp`` and ``value``, which is null if there
     is none ``within`` reach. Of several values at one instant the highest counts. Both sides are
-    merged into one timeline, so no row is ever paired with a range of candidates.
+    merged into one timeline, so no row is ever paired with a range of candidates. ``rows`` is read
+    several times, and is best stored first if it is costly to compute.
     """
-    asked = rows.select(*keys, TIME, F.lit(True).alias("_asked"))
+    asked = rows.select(*keys, TIME, F.lit(True).alias("_asked")).dropna()
     offered = history.select(*keys, TIME, F.col(value).alias("_value"))
+    relevant = spread_join(offered, rows.select(*keys).distinct(), keys, "left_semi")
     timeline = Timeline(
-        asked.unionByName(offered, allowMissingColumns=True),
+        asked.unionByName(relevant, allowMissingColumns=True),
         keys,
         F.expr("bool_or(_asked) AS _asked"),
         timed_value(F.max("_value")).alias("_now"),
+        skewed_like=asked.unionByName(offered, allowMissingColumns=True),
     )
     latest = F.coalesce("_now", "_earlier")
     known = F.when(F.col(TIME) - latest[TIME] <= F.lit(within), latest)

@@ -57,18 +57,20 @@ def spread_join(
 
     Finding the hot keys takes a pass over the facts' key columns. An upper bound for their number,
     ``fact_rows``, saves it when no key can be hot. If the facts are costly to compute, ``skewed_like``
-    names a cheaper table in which the same keys are hot.
+    names a cheaper table to count instead, by those of the keys that it has.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated context rows")
     keys = list(keys)
     if fact_rows is not None and fact_rows <= rows_per_group(facts.sparkSession):
         return facts.join(context, keys, how)
-    hot = hot_keys(facts if skewed_like is None else skewed_like, keys)
+    counted = facts if skewed_like is None else skewed_like
+    by = [key for key in keys if key in counted.columns]
+    hot = hot_keys(counted, by)
     salt = F.coalesce(F.pmod(F.hash(*facts.columns), PIECES), F.lit(0))
     every_salt = F.expr(f"explode(sequence(0, coalesce({PIECES}, 1) - 1))")
-    salted = facts.join(hot, keys, "left").withColumn(_SALT, salt).drop(PIECES)
-    repeated = context.join(hot, keys, "left").withColumn(_SALT, every_salt).drop(PIECES)
+    salted = facts.join(hot, by, "left").withColumn(_SALT, salt).drop(PIECES)
+    repeated = context.join(hot, by, "left").withColumn(_SALT, every_salt).drop(PIECES)
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 

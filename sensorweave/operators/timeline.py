@@ -51,16 +51,18 @@ class Timeline:
     """Series reduced to instants: one row for each key and ``timestamp``.
 
     ``aggregates`` say what becomes of the rows that share an instant. Keys and timestamps must not
-    be null.
+    be null. Dense days are found by a pass over the rows' keys and times, or over ``skewed_like``,
+    a table with the same dense days that is cheaper to read.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], *aggregates: Column):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], *aggregates: Column, skewed_like: DataFrame | None = None):
         self._keys = list(keys)
         instants = rows.groupBy(*keys, TIME).agg(*aggregates)
         self._columns = instants.columns
 
         day = F.col(TIME).cast("date")
-        dense_days = hot_keys(rows.withColumn("_day", day), [*keys, "_day"])
+        counted = rows if skewed_like is None else skewed_like
+        dense_days = hot_keys(counted.withColumn("_day", day), [*keys, "_day"])
         second = whole_seconds(TIME)
         width = F.expr(f"ceil({DAY // SECOND} / coalesce({PIECES}, 1))")
         self._instants = (
@@ -87,7 +89,7 @@ class Timeline:
         self, *, before: Mapping[str, Fold] | None = None, after: Mapping[str, Fold] | None = None
     ) -> DataFrame:
         """The instants, with named folds over all strictly earlier and all strictly later ones."""
-        totals, carried, results = [], [], []
+        totals, carried, local, results = [], [], {}, []
         for folds, direction in ((before, F.asc), (after, F.desc)):
             slices = _passed(Window.partitionBy(*self._keys).orderBy(direction(_SLICE)))
             instants = _passed(Window.partitionBy(*self._keys, _SLICE).orderBy(direction(TIME)))
@@ -95,11 +97,13 @@ class Timeline:
                 carry = f"_carry_{name}"
                 totals.append(fold.aggregate(fold.column).alias(carry))
                 carried.append(fold.aggregate(carry).over(slices).alias(carry))
-                local = fold.aggregate(fold.column).over(instants)
-                results.append(fold.merge(F.col(carry), local).alias(name))
+                local[name] = fold.aggregate(fold.column).over(instants)
+                results.append(fold.merge(F.col(carry), F.col(name)).alias(name))
+        # One shuffle serves the totals of the slices, the windows within them and the join of the two.
         slice_key = [*self._keys, _SLICE]
-        carries = self._instants.groupBy(*slice_key).agg(*totals).select(*slice_key, *carried)
-        return self._instants.join(carries, slice_key).select(*self._columns, *results)
+        sliced = self._instants.repartition(*slice_key)
+        carries = sliced.groupBy(*slice_key).agg(*totals).select(*slice_key, *carried)
+        return sliced.withColumns(local).join(carries, slice_key).select(*self._columns, *results)
 
     def runs(
         self, state: Column, value: str, *, keep: Column, max_step: timedelta | None = None
@@ -161,9 +165,7 @@ class Timeline:
     ) -> DataFrame:
         """Among the border instants of a series, each is next to the one it lacks in its slice."""
         neighbour = shift(F.struct(*columns))
-        local = self._instants.withColumns(
-            {name: neighbour.over(self._in_slice()), "_border": self._at_border()}
-        )
+        local = self._instants.withColumns({name: neighbour.over(self._in_slice()), "_border": self._at_border()})
         across = neighbour.over(Window.partitionBy(*self._keys).orderBy(TIME))
         borders = local.where("_border").withColumn(name, F.coalesce(name, across))
         return local.where("NOT _border").unionByName(borders).select(*self._columns, name)

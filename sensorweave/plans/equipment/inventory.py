@@ -1,9 +1,10 @@
 """What the equipment graph says about sensors. Only stated triples count; nothing is inferred."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorweave.graph import Const, Kind, Triple, Var
+from sensorweave.operators.skew import spread_join
 from sensorweave.plans.equipment.context import (
     HAS_SENSOR,
     INSTALLED_AT,
@@ -45,7 +46,8 @@ def constraint_semi_join(spark: SparkSession, data_dir: str, *, resource: str =
     monitoring = graph.match(
         Triple(NODE, "hasResource", Const(resource, Kind.STRING)), LINKS.of_sensor(), HAS_SENSOR
     )
-    return graph.match(HAS_SENSOR, IS_GATEWAY).join(monitoring.select("station").distinct(), "station", "left_semi")
+    gateways = monitoring.select("station").distinct().join(graph.match(IS_GATEWAY), "station", "left_semi")
+    return spread_join(graph.match(HAS_SENSOR), gateways, ["station"], "left_semi")
 
 
 def sensor_property_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ def sensor_property_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     properties = [*_NAMEPLATE, INSTALLED_AT]
 
-    def object_of(pattern: Triple):
+    def object_of(pattern: Triple) -> Column:
         return F.expr(f"if(p = '{pattern.predicate}' AND o_type = '{pattern.object.kind.value}', o, NULL)")
 
     return (

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorweave.functions.numbers import is_finite
 from sensorweave.functions.times import DAY, HOUR, floor_time
 from sensorweave.graph import Triple, Var
 from sensorweave.operators.paths import ancestors
@@ -19,11 +20,11 @@ from sensorweave.plans.equipment.context import (
     series_stations,
 )
 from sensorweave.plans.readings.quality import WIDEST_STEP
-from sensorweave.functions.numbers import is_finite
 from sensorweave.series import Question, Readings, Selection, aggregates
 from sensorweave.series.links import NODE
 from sensorweave.series.views import SERIES_KEY
 from sensorweave.sources.tables import read_table
+from sensorweave.workspace import materialize
 
 LOGGER_RESOURCES = ["battery_voltage", "load_current", "cabinet_temperature", "signal_strength"]
 
@@ -69,7 +70,7 @@ def hierarchy_series_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     A series counts once for an asset, however many sensors or paths lead there.
     """
     graph = equipment_graph(spark, data_dir)
-    holders = ancestors(graph.edges("componentOf")).selectExpr("node AS sensor", "ancestor AS asset")
+    holders = ancestors(graph.edges("componentOf"), with_cycles=True).selectExpr("node AS sensor", "ancestor AS asset")
     under = graph.match(*LINKS.patterns()).join(holders, "sensor").select("asset", *SERIES_KEY).distinct()
     return (
         logger_series(spark, data_dir)
@@ -115,8 +116,9 @@ def equipment_weather_asof(spark: SparkSession, data_dir: str, *, within: timede
     resource = "battery_voltage"
     stations = series_stations(equipment_graph(spark, data_dir)).where(F.col("resource") == resource)
     voltages = spread_join(logger_series(spark, data_dir).points(Selection([resource])), stations, SERIES_KEY)
-    weather = weather_at(stations, read_table(spark, data_dir, "measurements"))
-    return as_of_join(voltages, weather, ["station_id"], "temperature", within=within).selectExpr(
+    weather = read_table(spark, data_dir, "measurements")
+    joined = as_of_join(materialize(voltages, "voltages"), weather, ["station_id"], "temperature", within=within)
+    return joined.selectExpr(
         "station_id",
         "id",
         "timestamp",
@@ -124,9 +126,3 @@ def equipment_weather_asof(spark: SparkSession, data_dir: str, *, within: timede
         "known.timestamp AS weather_time",
         "known.value AS temperature",
     )
-
-
-def weather_at(stations: DataFrame, measurements: DataFrame) -> DataFrame:
-    """The temperature readings of the given stations, which are often few among all."""
-    temperatures = measurements.select("station_id", "timestamp", "temperature")
-    return spread_join(temperatures, stations.select("station_id").distinct(), ["station_id"], "left_semi")

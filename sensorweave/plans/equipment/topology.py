@@ -77,7 +77,7 @@ def linked_station_correlation(spark: SparkSession, data_dir: str, *, min_hours:
         .agg(F.expr("avg(temperature) AS here"))
     )
     senders = hourly.join(pairs, "station_id")
-    both = spread_join(senders, hourly.toDF("other_id", "hour", "there"), ["other_id", "hour"])
+    both = spread_join(senders, hourly.toDF("other_id", "hour", "there"), ["other_id", "hour"], skewed_like=pairs)
     varies = " AND ".join(
         f"max({side}) - min({side}) > {_ROUNDING_NOISE} * (1 + max(abs({side})))" for side in ("here", "there")
     )

@@ -1,6 +1,6 @@
 """Keeping the equipment graph in order: merging deliveries, checking them and completing them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorweave.functions.names import expand_name
@@ -108,7 +108,7 @@ def inverse_edge_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and estimated distinct subjects and objects of each predicate, from one pass over the graph."""
 
-    def distinct(column: str):
+    def distinct(column: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(column), SKETCH_BITS))
 
     return (

@@ -4,9 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensorweave.functions.times import time_literal
 from sensorweave.operators.ranking import latest_by
+from sensorweave.plans.forecasts.ingest import landed_documents
 from sensorweave.plans.readings.storage import with_reading_date
 from sensorweave.sources import forecasts
 from sensorweave.sources.folders import Folder
@@ -18,7 +20,7 @@ from sensorweave.workspace import cached, new_folder, side_by_side
 class ForecastLoads:
     """A table in ``{output}/readings`` that takes each document once, however often it is offered.
 
-    A load writes its readings, its rejected documents and the ids that it took, and counts only when
+    A load writes the ids that it takes, their readings and the rejected documents, and counts only when
     it has marked itself complete. What a stopped load left behind is ignored until it is overwritten.
     """
 
@@ -43,14 +45,16 @@ class ForecastLoads:
         load_no = max(complete, default=0) + 1 if load_no is None else load_no
         if load_no in complete:
             return load_no
-        fresh = documents.join(self._of_complete_loads(self._taken), "fetch_id", "left_anti")
+        # Only ids meet the ever longer record. Payloads meet the new ids, whose size is known once they are written.
+        offered = documents.select("fetch_id")
+        self._taken.write(offered.join(self._of_complete_loads(self._taken), "fetch_id", "left_anti"), load_no)
+        fresh = documents.join(self._taken.batch(load_no), "fetch_id", "left_semi")
         with cached(forecasts.parse_documents(fresh)) as parsed:
             readings = forecasts.readings(parsed).select("fetch_id", *forecasts.READING_COLUMNS)
             side_by_side(
                 self._spark,
                 lambda: self._readings.write(readings, load_no),
                 lambda: self._quarantine.write(forecasts.rejected(parsed), load_no),
-                lambda: self._taken.write(parsed.select("fetch_id"), load_no),
             )
         self._progress.mark(f"complete-{load_no}")
         return load_no
@@ -84,9 +88,7 @@ class MergedMeasurements:
         self._table = MergeTable(self._spark, f"{output}/measurements", schema, "reading_date")
         self.quarantine = MergeTable(self._spark, f"{output}/quarantine", forecasts.QUARANTINE_SCHEMA, "status")
         if not self._table.exists():
-            self._table.merge(
-                with_reading_date(measurements), lambda nothing, rows: nothing.unionByName(rows, allowMissingColumns=True)
-            )
+            self._table.replace(with_reading_date(measurements).to(StructType.fromDDL(schema)))
 
     def merge(self, documents: DataFrame) -> None:
         """Merge in the accepted documents and quarantine the others."""
@@ -112,7 +114,7 @@ def forecast_incremental_load(
     spark: SparkSession, data_dir: str, *, first_load_until: datetime = datetime(2025, 3, 23)
 ) -> DataFrame:
     """Load the documents fetched before a time, then all of them, and show which load took each."""
-    documents = read_table(spark, data_dir, "forecast_docs")
+    documents = landed_documents(spark, data_dir)
     table = ForecastLoads(spark, new_folder(spark, "forecast-loads"))
     table.load(documents.where(F.col("fetched_at") < time_literal(first_load_until)), 1)
     table.load(documents, 2)
@@ -130,5 +132,5 @@ def forecast_incremental_load(
 def measurement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurement table after the newest forecast for each station and time has been merged in."""
     table = MergedMeasurements(read_table(spark, data_dir, "measurements"), new_folder(spark, "upsert"))
-    table.merge(read_table(spark, data_dir, "forecast_docs"))
+    table.merge(landed_documents(spark, data_dir))
     return table.read()

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from sensorweave.plans.readings.summaries import size_and_range, warmest
 from sensorweave.sources import forecasts
-from sensorweave.sources.tables import read_table, table_path
-from sensorweave.workspace import cached, new_folder, side_by_side, store
+from sensorweave.sources.sinks import replace_table
+from sensorweave.sources.tables import table_path
+from sensorweave.workspace import cached, new_folder, side_by_side
 
 
 @dataclass(frozen=True)
@@ -35,9 +36,9 @@ def ingest_forecasts(
         measurements, quarantine = write_measurements(parsed, output)
         reports = side_by_side(
             spark,
-            lambda: store(count_by_station(parsed), f"{output}/reports/ingest_counts"),
-            lambda: store(size_and_range(measurements), f"{output}/reports/measurement_summary"),
-            lambda: store(warmest(measurements), f"{output}/reports/warmest_stations"),
+            lambda: replace_table(count_by_station(parsed), f"{output}/reports/ingest_counts"),
+            lambda: replace_table(size_and_range(measurements), f"{output}/reports/measurement_summary"),
+            lambda: replace_table(warmest(measurements), f"{output}/reports/warmest_stations"),
         )
     return Ingest(measurements, quarantine, *reports)
 
@@ -47,8 +48,8 @@ def write_measurements(parsed: DataFrame, output: str) -> list[DataFrame]:
     readings = forecasts.readings(parsed).select(*forecasts.READING_COLUMNS)
     return side_by_side(
         parsed.sparkSession,
-        lambda: store(readings, f"{output}/measurements"),
-        lambda: store(forecasts.rejected(parsed), f"{output}/quarantine"),
+        lambda: replace_table(readings, f"{output}/measurements"),
+        lambda: replace_table(forecasts.rejected(parsed), f"{output}/quarantine"),
     )
 
 
@@ -69,15 +70,20 @@ def check_documents(documents: DataFrame, output: str) -> DataFrame:
     with cached(outcomes.drop("steps")) as checked:
         statuses, _ = side_by_side(
             documents.sparkSession,
-            lambda: store(checked.drop("fetched_at", "payload"), f"{output}/statuses"),
-            lambda: store(forecasts.rejected(checked), f"{output}/quarantine"),
+            lambda: replace_table(checked.drop("fetched_at", "payload"), f"{output}/statuses"),
+            lambda: replace_table(forecasts.rejected(checked), f"{output}/quarantine"),
         )
     return statuses
 
 
+def landed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast documents of a data folder."""
+    return forecasts.read_documents(spark, table_path(data_dir, "forecast_docs"))
+
+
 def read_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings in a data folder's documents, each with its document and its place in it."""
-    return forecasts.readings(forecasts.parse_documents(read_table(spark, data_dir, "forecast_docs")))
+    return forecasts.readings(forecasts.parse_documents(landed_documents(spark, data_dir)))
 
 
 def forecast_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,14 +93,14 @@ def forecast_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_document_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every landed document whether it can be loaded, and if not, why."""
-    return check_documents(read_table(spark, data_dir, "forecast_docs"), new_folder(spark, "document-check"))
+    return check_documents(landed_documents(spark, data_dir), new_folder(spark, "document-check"))
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an ingest would take from each station's documents, and in total, without loading them."""
-    return count_by_station(forecasts.parse_documents(read_table(spark, data_dir, "forecast_docs")))
+    return count_by_station(forecasts.parse_documents(landed_documents(spark, data_dir)))
 
 
 def forecast_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every step of the valid documents, also those without a temperature, to trace where a reading came from."""
-    return forecasts.all_steps(forecasts.parse_documents(read_table(spark, data_dir, "forecast_docs")))
+    return forecasts.all_steps(forecasts.parse_documents(landed_documents(spark, data_dir)))

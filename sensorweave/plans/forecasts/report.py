@@ -11,8 +11,9 @@ from sensorweave.plans.stations.graph_jobs import GraphStore, build_station_grap
 from sensorweave.plans.stations.questions import coastal_temperatures
 from sensorweave.sources.folders import Folder
 from sensorweave.sources.forecasts import parse_documents, read_documents
+from sensorweave.sources.sinks import replace_table
 from sensorweave.sources.tables import read_parquet, table_path
-from sensorweave.workspace import cached, new_folder, side_by_side, store
+from sensorweave.workspace import cached, new_folder, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +49,7 @@ def run_coastal_report(
 
     def write_report() -> None:
         measurements = read_parquet(spark, f"{output}/measurements", "measurements")
-        store(coastal_temperatures(GraphStore(spark, output).read(), measurements), f"{output}/coastal_report")
+        replace_table(coastal_temperatures(GraphStore(spark, output).read(), measurements), f"{output}/coastal_report")
 
     stages = Folder(spark, f"{output}/stages")
     documents = _version(spark, documents_path)

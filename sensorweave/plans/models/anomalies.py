@@ -8,11 +8,11 @@ from sensorweave.operators.regression import LinearFit
 from sensorweave.operators.resampling import as_of_join
 from sensorweave.operators.skew import spread_join
 from sensorweave.plans.equipment.context import equipment_graph, logger_series, series_stations
-from sensorweave.plans.equipment.loggers import weather_at
 from sensorweave.plans.readings.quality import WIDEST_STEP
 from sensorweave.series.views import SERIES_KEY
+from sensorweave.sources.sinks import replace_table
 from sensorweave.sources.tables import read_table
-from sensorweave.workspace import materialize, new_folder, store
+from sensorweave.workspace import materialize, new_folder
 
 # Batteries follow the sun and cabinets the air. no_weather stands in for an unknown air temperature.
 _FIT = LinearFit("value", ["sun_cos", "sun_sin", "air", "no_weather"])
@@ -36,14 +36,14 @@ def score_readings(
     """
     described = materialize(_with_surroundings(points, graph, measurements), "logger-readings")
     moments = _drawn_to_peers(_FIT.moments(described, SERIES_KEY), _FIT.covariances)
-    fits = store(_FIT.solve(moments, ridge=1e-3), f"{output}/model/fits")
+    fits = replace_table(_FIT.solve(moments, ridge=1e-3), f"{output}/model/fits")
 
     fitted = spread_join(described, fits, SERIES_KEY).withColumn("expected", _FIT.prediction())
     spreads = fitted.groupBy(*SERIES_KEY).agg(
         F.expr("count(*) AS observations"),
         F.expr(f"{_MEDIAN_TO_SD}D * percentile_approx(abs(value - expected), 0.5) AS spread"),
     )
-    spreads = store(_drawn_to_peers(spreads, ["spread"]).drop("observations"), f"{output}/model/spreads")
+    spreads = replace_table(_drawn_to_peers(spreads, ["spread"]).drop("observations"), f"{output}/model/spreads")
 
     score = F.expr(f"abs(value - expected) / greatest(spread, {_MIN_SPREAD}D)")
     return (
@@ -57,11 +57,9 @@ def score_readings(
 def _with_surroundings(points: DataFrame, graph: Graph, measurements: DataFrame) -> DataFrame:
     """Add the features. A series at several stations takes the first; one at none has no weather."""
     homes = series_stations(graph).groupBy(*SERIES_KEY).agg(F.expr("min(station_id) AS station_id"))
-    homes = materialize(homes, "series-stations")
-    placed = spread_join(points, homes, SERIES_KEY, "left")
-    weather = weather_at(homes, measurements)
+    placed = materialize(spread_join(points, homes, SERIES_KEY, "left"), "placed-points")
     return (
-        as_of_join(placed, weather, ["station_id"], "temperature", within=WIDEST_STEP)
+        as_of_join(placed, measurements, ["station_id"], "temperature", within=WIDEST_STEP)
         .selectExpr("*", "radians(15 * hour(timestamp) + minute(timestamp) / 4) AS sun")
         .selectExpr(
             *placed.columns,
@@ -81,7 +79,7 @@ def _drawn_to_peers(series: DataFrame, columns: list[str]) -> DataFrame:
         name: F.expr(f"(observations * {name} + {_PEER_WEIGHT} * peer_{name}) / (observations + {_PEER_WEIGHT})")
         for name in columns
     }
-    return series.join(peers, "resource").withColumns(blended).select(*series.columns)
+    return spread_join(series, peers, ["resource"]).withColumns(blended).select(*series.columns)
 
 
 def equipment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

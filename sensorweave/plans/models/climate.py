@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from sensorweave.functions.names import lower_case
 from sensorweave.operators.regression import LinearFit
+from sensorweave.operators.skew import spread_join
+from sensorweave.plans.readings.storage import with_reading_date
 from sensorweave.plans.stations.register import complete_stations
+from sensorweave.sources.folders import Folder
+from sensorweave.sources.sinks import replace_table
 from sensorweave.sources.tables import read_table
-from sensorweave.workspace import cached, materialize, new_folder, store
+from sensorweave.workspace import cached, materialize, new_folder
 
 STATION_TYPES = ["coastal", "mountain", "urban"]
 # Two days of hourly readings; with fewer, a station's averages say little about it.
@@ -50,9 +54,9 @@ def temperature_lapse_model(spark: SparkSession, data_dir: str, *, min_stations:
     """For each day, how the stations' mean temperature changes per kilometre up and per degree north."""
     fit = LinearFit("temperature", ["km", "latitude"])
     sites = complete_stations(read_table(spark, data_dir, "stations"))
+    readings = with_reading_date(read_table(spark, data_dir, "measurements"))
     observations = (
-        read_table(spark, data_dir, "measurements")
-        .groupBy("station_id", F.expr("date(timestamp) AS reading_date"))
+        readings.groupBy("station_id", "reading_date")
         .agg(F.expr("avg(temperature) AS temperature"))
         .join(sites.selectExpr("station_id", "elevation_m / 1000 AS km", "latitude"), "station_id")
     )
@@ -60,7 +64,7 @@ def temperature_lapse_model(spark: SparkSession, data_dir: str, *, min_stations:
     # The error could be had from the moments, but would lose half its digits where the fit is close.
     residual = F.col("temperature") - fit.prediction()
     return (
-        observations.join(days, "reading_date")
+        spread_join(observations, days, ["reading_date"], skewed_like=readings)
         .groupBy("reading_date", "observations", "intercept", "slope_km", "slope_latitude")
         .agg(F.sqrt(F.avg(residual * residual)))
         .toDF("reading_date", "stations", "intercept", "per_km", "per_degree", "rmse")
@@ -104,17 +108,16 @@ def classify_station_types(register: DataFrame, measurements: DataFrame, output:
     ``predicted`` to :func:`station_profiles`. Its accuracy goes to ``{output}/reports/accuracy``.
     """
     labels = register.select("station_id", lower_case("station_type").alias("label"))
-    stations = materialize(
-        station_profiles(measurements).join(labels.where(F.col("label").isin(STATION_TYPES)).distinct(), "station_id", "left"),
-        "type-profiles",
-    )
+    labels = labels.where(F.col("label").isin(STATION_TYPES)).distinct()
+    stations = materialize(station_profiles(measurements).join(labels, "station_id", "left"), "type-profiles")
     trains = F.expr("label IS NOT NULL AND right(station_id, 1) NOT IN ('0', '5')")
     model = _fit_types(stations.where(trains))
+    Folder(register.sparkSession, f"{output}/model").claim("model")
     model.write().overwrite().save(f"{output}/model")
 
     predictions = model.transform(stations.where(~trains)).select("station_id", "label", "predicted")
     accuracy = predictions.selectExpr("count(label) AS held_out", "avg(int(label = predicted)) AS accuracy")
-    return TypeClassification(predictions, store(accuracy, f"{output}/reports/accuracy"))
+    return TypeClassification(predictions, replace_table(accuracy, f"{output}/reports/accuracy"))
 
 
 def _fit_types(training: DataFrame) -> PipelineModel:

@@ -13,8 +13,9 @@ from sensorweave.operators.regression import LinearFit
 from sensorweave.operators.skew import spread_join
 from sensorweave.plans.forecasts.accuracy import observed_temperatures
 from sensorweave.plans.forecasts.ingest import read_forecasts
+from sensorweave.sources.sinks import replace_table
 from sensorweave.sources.tables import read_table
-from sensorweave.workspace import materialize, new_folder, store
+from sensorweave.workspace import materialize, new_folder
 
 # A forecast model smooths the terrain, so its error grows with a station's height.
 _BY_HEIGHT = LinearFit("bias", ["km"])
@@ -44,7 +45,7 @@ class BiasModel:
             F.expr(f"avg(greatest(-{_MAX_ERROR}, least({_MAX_ERROR}, error))) AS bias"),
         )
         stations = materialize(records.join(heights, "station_id", "full"), "station-errors")
-        fallback = store(stations.selectExpr("coalesce(avg(bias), 0) AS bias"), f"{path}/fallback")
+        fallback = replace_table(stations.selectExpr("coalesce(avg(bias), 0) AS bias"), f"{path}/fallback")
         line = _BY_HEIGHT.solve(_BY_HEIGHT.moments(stations.dropna(), []), ridge=0.01)
         biases = (
             stations.withColumn("line", line.selectExpr("struct(intercept, slope_km)").scalar())
@@ -55,7 +56,7 @@ class BiasModel:
                 f"expected + coalesce((bias - expected) * forecasts / (forecasts + {_TRUST_AFTER}), 0) AS bias",
             )
         )
-        return cls(store(biases, f"{path}/stations"), fallback)
+        return cls(replace_table(biases, f"{path}/stations"), fallback)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BiasModel:
@@ -100,7 +101,7 @@ def correct_forecasts(
     )
     return BiasCorrection(
         corrected.select("fetch_id", "timestamp", "station_id", "raw_temp", "corrected_temp"),
-        store(errors, f"{output}/reports/forecast_error"),
+        replace_table(errors, f"{output}/reports/forecast_error"),
     )
 
 

@@ -10,8 +10,9 @@ from sensorweave.operators.regression import LinearFit
 from sensorweave.operators.resampling import timed_value
 from sensorweave.operators.skew import spread_join
 from sensorweave.operators.timeline import Fold, Timeline
+from sensorweave.sources.sinks import replace_table
 from sensorweave.sources.tables import read_table
-from sensorweave.workspace import materialize, new_folder, store
+from sensorweave.workspace import materialize, new_folder
 
 # Everything is a departure from the station's own mean, so that one fit serves all stations.
 _FIT = LinearFit("excess_wind", ["wind_before", "wind_after", "excess_rain"])
@@ -39,7 +40,7 @@ def impute_wind(measurements: DataFrame, output: str, *, held_out_hour: int = 12
 
     solution = _FIT.solve(_FIT.moments(instants.where("excess_wind IS NOT NULL"), []), ridge=1e-3)
     estimate = F.greatest(F.col("usual_wind") + F.zeroifnull(_FIT.prediction()), F.lit(0.0))
-    estimates = store(
+    estimates = replace_table(
         instants.where("excess_wind IS NULL")
         .withColumn("solution", solution.selectExpr("struct(*)").scalar())
         .select("*", "solution.*")
@@ -51,7 +52,7 @@ def impute_wind(measurements: DataFrame, output: str, *, held_out_hour: int = 12
         "sqrt(avg(pow(estimate - actual, 2))) AS rmse",
         "sqrt(avg(pow(usual_wind - actual, 2))) AS rmse_of_station_mean",
     )
-    return WindImputation(estimates.drop("usual_wind"), store(errors, f"{output}/reports/wind_error"))
+    return WindImputation(estimates.drop("usual_wind"), replace_table(errors, f"{output}/reports/wind_error"))
 
 
 def _describe_instants(readings: DataFrame) -> DataFrame:

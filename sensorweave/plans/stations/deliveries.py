@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from sensorweave.operators.ranking import latest_by
 from sensorweave.sources.csv import parse_lines
-from sensorweave.sources.sinks import MergeTable, bucket_of, set_union
+from sensorweave.sources.sinks import MergeTable, bucket_of, replace_table, set_union
 from sensorweave.sources.tables import SCHEMAS, columns_of, read_table
-from sensorweave.workspace import cached, new_folder, side_by_side, store
+from sensorweave.workspace import cached, new_folder, side_by_side
 
 _STATION = columns_of("stations")
 # Rows of the original register have nulls here, so every delivered record is newer.
@@ -24,8 +24,8 @@ def load_deliveries(lines: DataFrame, output: str) -> DataFrame:
     with cached(parse_deliveries(lines)) as parsed:
         records, _ = side_by_side(
             lines.sparkSession,
-            lambda: store(_accepted(parsed).select("line_id", *_STATION), f"{output}/records"),
-            lambda: store(_rejected(parsed), f"{output}/quarantine"),
+            lambda: replace_table(_accepted(parsed).select("line_id", *_STATION), f"{output}/records"),
+            lambda: replace_table(_rejected(parsed), f"{output}/quarantine"),
         )
     return records
 

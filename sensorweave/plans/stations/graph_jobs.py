@@ -9,7 +9,7 @@ from sensorweave.functions.names import local_name
 from sensorweave.graph import RDF_TYPE, Graph, StoredGraph
 from sensorweave.graph.editing import apply_difference, difference
 from sensorweave.graph.terms import TRIPLE_SCHEMA
-from sensorweave.graph.turtle import write_turtle
+from sensorweave.graph.turtle import export_turtle
 from sensorweave.plans.stations.deliveries import updated_register
 from sensorweave.plans.stations.mapping import (
     NS,
@@ -19,9 +19,9 @@ from sensorweave.plans.stations.mapping import (
     station_iris,
 )
 from sensorweave.plans.stations.register import read_register
-from sensorweave.sources.sinks import AppendTable, MergeTable
+from sensorweave.sources.sinks import AppendTable, MergeTable, replace_table
 from sensorweave.sources.tables import read_parquet, read_table, table_path
-from sensorweave.workspace import materialize, new_folder, side_by_side, store
+from sensorweave.workspace import materialize, new_folder, side_by_side
 
 
 class GraphStore:
@@ -82,19 +82,14 @@ def build_station_graph(
     graph, dropped = side_by_side(
         spark,
         lambda: GraphStore(spark, output).replace(station_graph(register, measurands)),
-        lambda: store(unmapped, f"{output}/reports/dropped_stations"),
+        lambda: replace_table(unmapped, f"{output}/reports/dropped_stations"),
     )
     size = graph.triples().selectExpr(
         "count(*) AS triples",
         f"count_if(p = '{RDF_TYPE}' AND o = '{NS}WeatherStation') AS stations",
         f"count_if(p = '{RDF_TYPE}' AND o = '{NS}Sensor') AS sensors",
     )
-    return GraphBuild(graph, dropped, store(size, f"{output}/reports/graph_size"))
-
-
-def export_turtle(graph: Graph, output: str) -> DataFrame:
-    """Replace ``{output}/turtle`` with the graph as Turtle files, and return their lines."""
-    return write_turtle(graph, f"{output}/turtle")
+    return GraphBuild(graph, dropped, replace_table(size, f"{output}/reports/graph_size"))
 
 
 def register_problems(register: DataFrame) -> DataFrame:

@@ -16,11 +16,29 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(path).getFileSystem(settings)
 
+    def claim(self, use: str) -> None:
+        """Make sure that this folder is the library's own, and for this use, before anything in it is replaced.
+
+        A missing or empty folder is claimed by a mark beside it, where an overwrite cannot clear it.
+        """
+        path = self._hadoop_path(self.path)
+        mark = self._hadoop_path(path.getParent(), f"_{path.getName()}.{use}")
+        if not self._files.exists(mark):
+            if self._files.exists(path) and len(self._files.listStatus(path)):
+                raise FileExistsError(f"{self.path} holds files that this job did not write; choose another folder")
+            self._files.create(mark, True).close()
+
     def entries(self, prefix: str) -> list[str]:
         """What follows ``prefix`` in the names of the files and folders that start with it."""
         found = self._files.globStatus(self._child(f"{prefix}*")) or ()
         return [status.getPath().getName().removeprefix(prefix) for status in found]
 
+    def change_extension(self, old: str, new: str) -> None:
+        """Give the part files that Spark has just written here another extension."""
+        for name in self.entries("part-"):
+            if not self._files.rename(self._child(f"part-{name}"), self._child(f"part-{name.removesuffix(old)}{new}")):
+                raise OSError(f"could not rename part-{name} in {self.path}")
+
     def footprint(self) -> tuple[int, int, int]:
         """Number of files, bytes and time of modification, which change when files land or are replaced."""
         path = self._hadoop_path(self.path)

@@ -10,45 +10,69 @@ A document is accepted or rejected as a whole, with one of these statuses:
 - ``ok``.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorweave.functions.columns import ColumnOrName, as_column, matches_whole
+from sensorweave.functions.columns import ColumnOrName, as_column
 from sensorweave.functions.numbers import round_binary
 from sensorweave.operators.skew import fill_cores
 from sensorweave.sources.tables import SCHEMAS, columns_of, read_parquet
 
-# The fields that are read. The two blocks are variants because only their amount has to be well typed.
-DOCUMENT_SCHEMA = """
-    properties STRUCT<timeseries ARRAY<STRUCT<
-        time STRING,
-        data STRUCT<
-            instant STRUCT<details STRUCT<air_temperature DOUBLE, wind_speed DOUBLE>>,
-            next_1_hours VARIANT,
-            next_6_hours VARIANT>>>>
-"""
 QUARANTINE_SCHEMA = f"{SCHEMAS['forecast_docs']}, status string"
 READING_SCHEMA = f"{SCHEMAS['measurements']}, fetch_id bigint, fetched_at timestamp_ntz, step_no int"
 READING_COLUMNS = columns_of("measurements")
 # Among forecasts for one station and time, the greatest in these columns is the newest.
 NEWEST_LAST = ["fetched_at", "fetch_id", "step_no"]
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "malformed",
-}
-_TIME_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
+# The fields of a document that are read.
+_PAYLOAD_SCHEMA = """
+    properties STRUCT<timeseries ARRAY<STRUCT<
+        time STRING,
+        data STRUCT<
+            instant STRUCT<details STRUCT<air_temperature DOUBLE, wind_speed DOUBLE>>,
+            next_1_hours {block},
+            next_6_hours {block}>>>>
+"""
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
+_TIME_FORM = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 _DOCUMENT = ["fetch_id", "station_id", "fetched_at"]
 
 
+class _Block(NamedTuple):
+    """A type to declare for a precipitation block, and SQL for what must be known of such a block ``{0}``."""
+
+    declared: str
+    is_present: str
+    amount: str
+    is_sound: str
+
+
+_USUAL_BLOCK = _Block(
+    declared="STRUCT<details STRUCT<precipitation_amount DOUBLE>>",
+    is_present="{0} IS NOT NULL",
+    amount="{0}.details.precipitation_amount",
+    is_sound="true",
+)
+# A block of another shape merely has no amount. Variants can tell that from a bad amount, but cost more.
+_ANY_BLOCK = _Block(
+    declared="VARIANT",
+    is_present="{0} IS NOT NULL AND NOT is_variant_null({0})",
+    amount="try_variant_get({0}, '$.details.precipitation_amount', 'double')",
+    is_sound="""(schema_of_variant(try_variant_get({0}, '$.details.precipitation_amount'))
+        RLIKE '^(VOID|BIGINT|DECIMAL|DOUBLE)') IS NOT FALSE""",
+)
+
+
 def read_documents(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Landed documents: a Parquet table, or JSON files ``{path}/station_id={id}/{any name}.json``.
 
     A file's time of modification is taken as ``fetched_at`` and a hash of its path as ``fetch_id``.
     """
     if file_format == "parquet":
-        return read_parquet(spark, path, "forecast_docs")
+        # JSON compresses so well that a few splits can hold minutes of parsing.
+        return fill_cores(read_parquet(spark, path, "forecast_docs"), "fetch_id")
     if file_format != "json":
         raise ValueError(f"documents can be parquet or json, not {file_format!r}")
     reader = spark.read.schema("value string, station_id string")
@@ -64,20 +88,18 @@ def read_documents(spark: SparkSession, path: str, file_format: str = "parquet")
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Add each document's ``status``. Accepted ones get ``steps``; only rejected ones keep ``payload``.
 
-    Good documents are parsed once. Only bad ones are looked at again, to say what is wrong.
+    An ordinary document is parsed once. Only the others are looked at again, to see what is wrong.
     """
-    if not documents.isStreaming:
-        documents = fill_cores(documents, "fetch_id")
-    decoded = documents.withColumn("parsed", _parse_sealed(f"STRUCT<{DOCUMENT_SCHEMA}, seal STRING>"))
-    sound = F.expr("parsed.malformed IS NULL AND get(parsed.items, 1).seal <=> string(xxhash64(payload))")
-    steps = F.transform(F.expr("get(parsed.items, 0).properties.timeseries"), _read_step)
-    checked = decoded.withColumn("steps", F.when(sound, steps)).withColumn("status", _status())
-    # A filter cannot be pushed through a generator, which keeps it from repeating the parse.
-    return checked.selectExpr(*_DOCUMENT, "payload", "inline(array(struct(status, steps)))").selectExpr(
-        *_DOCUMENT,
-        "if(status = 'ok', NULL, payload) AS payload",
-        "status",
-        "if(status = 'ok', steps, NULL) AS steps",
+    # A filter cannot be pushed through the generator, which keeps it from repeating the parse.
+    return (
+        documents.selectExpr("*", f"coalesce({_steps(_USUAL_BLOCK)}, {_steps(_ANY_BLOCK)}) AS steps")
+        .selectExpr(*_DOCUMENT, "payload", f"inline(array(struct({_status()} AS status, steps)))")
+        .selectExpr(
+            *_DOCUMENT,
+            "if(status = 'ok', NULL, payload) AS payload",
+            "status",
+            "if(status = 'ok', steps, NULL) AS steps",
+        )
     )
 
 
@@ -118,62 +140,45 @@ def hourly_amount(amount: ColumnOrName, hours: int) -> Column:
     return round_binary(as_column(amount) / hours, 1)
 
 
-def parse_time(text: ColumnOrName) -> Column:
-    """A time written like ``2025-03-08T06:00:00Z``; null for any other spelling or no such time."""
-    wall_clock = F.substring(text, 1, len("2025-03-08T06:00:00"))
-    return F.when(matches_whole(text, _TIME_FORM), wall_clock.try_cast("timestamp_ntz"))
-
-
-def _parse_sealed(item_type: str) -> Column:
-    """Parse the payload as the first item of a list whose second item is the payload's hash.
+def _sealed(item_type: str) -> str:
+    """SQL that parses the payload as the first item of a list whose second item holds the payload's hash.
 
     Spark stops reading after the first JSON value and ignores whatever follows it. The hash comes
     out in second place only if the payload was exactly one value.
     """
-    sealed = F.expr("""concat('{"items":[', payload, ',{"seal":', xxhash64(payload), '}]}')""")
-    return F.from_json(sealed, f"items ARRAY<{item_type}>, malformed STRING", _STRICT)
-
-
-def _read_step(step: Column) -> Column:
-    data = step["data"]
-    details = data["instant"]["details"]
-    one_hour, six_hours = (
-        F.try_variant_get(data[block], "$.details.precipitation_amount", "variant")
-        for block in ("next_1_hours", "next_6_hours")
-    )
-    return F.struct(
-        parse_time(step["time"]).alias("timestamp"),
-        details["air_temperature"].alias("temperature"),
-        details["wind_speed"].alias("wind_speed"),
-        _is_present(data["next_1_hours"]).alias("has_1_hour"),
-        one_hour.try_cast("double").alias("amount_1_hour"),
-        six_hours.try_cast("double").alias("amount_6_hours"),
-        (details.isNotNull() & _is_number_or_absent(one_hour) & _is_number_or_absent(six_hours)).alias("sound"),
-    )
-
-
-def _is_present(value: Column) -> Column:
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
-def _is_number_or_absent(value: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(value).rlike("^(?:VOID|BIGINT|DECIMAL|DOUBLE)"), F.lit(True))
-
-
-def _status() -> Column:
-    of_steps = F.expr(
-        """CASE WHEN exists(steps, step -> NOT step.sound) THEN 'bad_step'
-                WHEN exists(steps, step -> step.timestamp IS NULL) THEN 'bad_time'
-                ELSE 'ok' END"""
-    )
+    text = """concat('{"items":[', payload, ',{"seal":', xxhash64(payload), '}]}')"""
+    return f"from_json({text}, 'items ARRAY<{item_type}>, error STRING', {_STRICT})"
+
+
+def _steps(block: _Block) -> str:
+    """SQL for a document's array of flat steps, which is null unless the payload fits the declared types."""
+    one_hour, six_hours = "step.data.next_1_hours", "step.data.next_6_hours"
+    step = f"""struct(
+        if(step.time RLIKE r'{_TIME_FORM}', try_cast(left(step.time, 19) AS timestamp_ntz), NULL) AS timestamp,
+        step.data.instant.details.air_temperature AS temperature,
+        step.data.instant.details.wind_speed AS wind_speed,
+        {block.is_present.format(one_hour)} AS has_1_hour,
+        {block.amount.format(one_hour)} AS amount_1_hour,
+        {block.amount.format(six_hours)} AS amount_6_hours,
+        step.data.instant.details IS NOT NULL
+            AND {block.is_sound.format(one_hour)} AND {block.is_sound.format(six_hours)} AS is_sound)"""
+    parsed = _sealed(f"STRUCT<{_PAYLOAD_SCHEMA.format(block=block.declared)}, seal STRING>")
+    return f"""transform(array({parsed}), parsed -> if(
+        parsed.error IS NULL AND get(parsed.items, 1).seal = string(xxhash64(payload)),
+        transform(get(parsed.items, 0).properties.timeseries, step -> {step}),
+        NULL))[0]"""
+
+
+def _status() -> str:
     # A field declared as text accepts any JSON value, so these two parses check only the outline.
-    second_item = F.get(_parse_sealed("STRING")["items"], 1)
-    is_json = second_item.eqNullSafe(F.expr("""concat('{"seal":', xxhash64(payload), '}')"""))
-    outline = F.from_json("payload", "properties STRUCT<timeseries ARRAY<STRING>>", _STRICT)
-    return (
-        F.when(F.isnotnull("steps"), of_steps)
-        .when(F.isnull("payload") | matches_whole("payload", r"[ \t\r\n]*"), "empty")
-        .when(~is_json, "not_json")
-        .when(outline["properties"]["timeseries"].isNull(), "no_timeseries")
-        .otherwise("bad_step")
-    )
+    is_json = f"""get({_sealed("STRING")}.items, 1) <=> concat('{{"seal":', xxhash64(payload), '}}')"""
+    array = f"from_json(payload, 'properties STRUCT<timeseries ARRAY<STRING>>', {_STRICT}).properties.timeseries"
+    return rf"""CASE
+        WHEN array_contains(steps.is_sound, false) THEN 'bad_step'
+        WHEN exists(steps.timestamp, time -> time IS NULL) THEN 'bad_time'
+        WHEN steps IS NOT NULL THEN 'ok'
+        WHEN payload IS NULL OR payload NOT RLIKE r'[^ \t\r\n]' THEN 'empty'
+        WHEN NOT {is_json} THEN 'not_json'
+        WHEN {array} IS NULL THEN 'no_timeseries'
+        ELSE 'bad_step'
+    END"""

@@ -1,6 +1,7 @@
-"""Parquet tables that jobs add to and merge into, so that a restart loses and doubles nothing.
+"""Parquet tables that jobs replace, add to and merge into, so that a restart loses and doubles nothing.
 
-Both are plain partitioned Parquet folders that any tool can read. Each has one writer at a time.
+All are plain Parquet folders that any tool can read. Each has one writer at a time, and none is ever
+written over a folder that something else has filled.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -20,6 +21,13 @@ BUCKETS = 8
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the job's own table at ``path`` with ``rows``, and return it as written."""
+    Folder(rows.sparkSession, path).claim("table")
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def bucket_of(*keys: str) -> Column:
     """A partition value that keeps all rows of a key together."""
     return F.pmod(F.xxhash64(*keys), BUCKETS).cast("int")
@@ -45,6 +53,7 @@ class AppendTable:
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Store ``rows`` as batch ``number``."""
+        self._folder.claim("batches")
         rows.write.mode("overwrite").parquet(f"{self._folder.path}/{self._batch_column}={number:d}")
         self._folder.mark("created")
 
@@ -91,6 +100,7 @@ class MergeTable:
 
     def next_number(self) -> int:
         """The number after that of the latest merge."""
+        self._finish_staged()
         return max(map(int, self._history.marks("merged-"))) + 1 if self.exists() else 0
 
     def read(self) -> DataFrame:
@@ -125,6 +135,7 @@ class MergeTable:
         every row of the result. A ``number`` that was merged before is skipped, so ``combine`` need
         not be idempotent as long as a retry passes the same number.
         """
+        self._table.claim("merges")
         self._finish_staged()
         number = self.next_number() if number is None else number
         if not self.exists():

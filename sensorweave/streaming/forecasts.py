@@ -4,6 +4,7 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorweave.operators.skew import fill_cores
 from sensorweave.plans.readings.storage import with_reading_date
 from sensorweave.sources import forecasts
 from sensorweave.sources.sinks import AppendTable, MergeTable, newest_wins
@@ -22,7 +23,7 @@ class _DocumentJob(StreamJob):
         self.quarantine = AppendTable(spark, f"{output}/quarantine", forecasts.QUARANTINE_SCHEMA)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        with cached(forecasts.parse_documents(batch)) as parsed:
+        with cached(forecasts.parse_documents(fill_cores(batch, "fetch_id"))) as parsed:
             side_by_side(
                 self.spark,
                 lambda: self._take(forecasts.readings(parsed), number),

@@ -73,7 +73,8 @@ class CoastalHourly(WindowedStats):
         super().__init__(groups, output, reading="temperature", length="1 hour", slide="1 hour")
 
     def result(self) -> DataFrame:
-        return super().result().toDF("name", "muni_name", "hour_start", "data_points", "avg_temp", "min_temp", "max_temp")
+        hours = super().result()
+        return hours.toDF("name", "muni_name", "hour_start", "data_points", "avg_temp", "min_temp", "max_temp")
 
 
 class SlidingWind(WindowedStats):

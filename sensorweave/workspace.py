@@ -34,15 +34,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``rows`` and return the table as written."""
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, for plans that go on to use them several times."""
-    return store(rows, new_folder(rows.sparkSession, purpose))
+    return _written(rows, new_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
@@ -79,7 +78,7 @@ class Iteration:
         """Write the next state; ``pending`` marks the rows that call for another step."""
         counts = Observation()
         counted = state.observe(counts, F.count("*").alias("rows"), F.count_if(pending).alias("open"))
-        stored = store(counted, f"{self._folder}/{self.steps % 2}")
+        stored = _written(counted, f"{self._folder}/{self.steps % 2}")
         self.steps += 1
         self.rows, self.pending = counts.get["rows"], counts.get["open"]
         return stored

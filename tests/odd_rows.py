@@ -188,11 +188,12 @@ def forecast_docs() -> list[tuple]:
         day, steps = random.choice(_DAYS), []
         for hour in random.choices(range(48), k=20):
             amounts = [None, {}, block(None), block(0), *(block(random.randrange(60) * 3 / 10) for _ in range(4))]
-            blocks = {name: random.choice(amounts) for name in ("next_1_hours", "next_6_hours") if random.random() < 0.6}
+            blocks = {f"next_{hours}_hours": random.choice(amounts) for hours in (1, 6) if random.random() < 0.6}
             temperature = random.choice([None, 0, random.randrange(-50, 50) / 10, random.randrange(-50, 50) / 10])
             steps.append(step(march(day, hour), temperature, random.choice([None, 3, 4.5]), **blocks))
         station_id = random.choice(["ST001", "ST001", "ST003", "TWIN1", "TWIN2", "NULL_name", "ELSE"])
-        documents += [(station_id, march(day - 1, random.choice([0, 0, 24, 30.5])), payload(*steps))] * random.randint(1, 2)
+        fetched_at = march(day - 1, random.choice([0, 0, 24, 30.5]))
+        documents += [(station_id, fetched_at, payload(*steps))] * random.randint(1, 2)
     random.shuffle(documents)
     return [(fetch_id, *document) for fetch_id, document in enumerate(documents)]
 
@@ -216,7 +217,8 @@ def context_triples() -> list[tuple]:
     parts = sensors + [f"eq:part:{number}" for number in range(8)] + places[:3]
     nodes = [f"eq:ts/{number}" for number in range(10)]
     aliases = [*parts, "http://depot.example/1", "old:", "eq", ":x", "who:knows", "a", "\U0001f30a", "～"]
-    literals = ["1", "+1", "-0850", "85", "1.", ".5", ".", "1.0E1", "10.0", "1e", "INF", "+INF", " 1", "2011\n", "٣", ""]
+    literals = ["1", "+1", "-0850", "85", "1.", ".5", ".", "1.0E1", "10.0", "1e"]
+    literals += ["INF", "+INF", " 1", "2011\n", "٣", ""]
     shapes = [
         (45, places, "relaysTo", places, "iri"),
         (5, places[:4] + ["wx:alone"], "type", ["wx:Gateway"], "iri"),
@@ -243,6 +245,13 @@ def context_triples() -> list[tuple]:
         triples += [(subjects[-1], predicate, objects[0], other_kind), (None, predicate, objects[0], kind)]
         triples.append((subjects[0], predicate, None, kind))
     triples += [(o, "installedAt", s, kind) for s, p, o, kind in triples[::2] if p == "hasSensor"]
+    triples += [
+        ("eq:ring-a", "componentOf", "eq:ring-b", "iri"),
+        ("eq:ring-b", "componentOf", "eq:ring-a", "iri"),
+        ("eq:loop", "componentOf", "eq:loop", "iri"),
+        ("wx:loop", "relaysTo", "wx:loop", "iri"),
+        *((sensor, "hasTimeseries", node, "iri") for sensor in ("eq:ring-a", "eq:loop") for node in nodes[:4]),
+    ]
     runs = [datetime(2025, 1, 31), datetime(2025, 2, 1), march(9, 2.5), march(30)]
     rows = [(*triple, random.choice(runs)) for triple in triples for _ in range(random.choice([1, 1, 2, 4]))]
     random.shuffle(rows)
@@ -277,12 +286,13 @@ def retail() -> dict[str, list[tuple]]:
     def maybe(*values: object) -> object:
         return random.choice([None, *values * 3])
 
+    segments, kinds = ["BUILDING", "BUILDING", "building"], ["view", "View", "a/b"]
     customers = [
-        (key, maybe(f"Customer {key}"), maybe(0, 1, 2, 99), maybe(-5.25, 0.0), maybe("BUILDING", "BUILDING", "building"))
+        (key, maybe(f"Customer {key}"), maybe(0, 1, 2, 99), maybe(-5.25, 0.0), maybe(*segments))
         for key in range(-1, 20)
     ]
     events = [
-        (n // 2, maybe(march(9, 2.5)), maybe(*range(-1, 22)), maybe("view", "View", "a/b"), maybe(1.5, n, math.nan), None)
+        (n // 2, maybe(march(9, 2.5)), maybe(*range(-1, 22)), maybe(*kinds), maybe(1.5, n, math.nan), None)
         for n in range(400)
     ]
     return {"customer": customers, "nation": [(0, "NORTH", 0), (1, "NORTH", 0), (2, "SOUTH", 1)], "events": events}

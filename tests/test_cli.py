@@ -49,7 +49,7 @@ def test_a_stored_graph_can_be_refreshed_asked_and_exported(run, tmp_path):
     assert "added" not in run("refresh-graph @stations %out")
     assert "http://example.org/EAST" in run("ask-stations %question.json %out @measurements")
     run("export-graph %out %export")
-    assert any("/EAST>" in part.read_text(encoding="utf-8") for part in tmp_path.glob("export/turtle/part-*"))
+    assert any("/EAST>" in part.read_text(encoding="utf-8") for part in tmp_path.glob("export/turtle/*.ttl"))
 
 
 def test_queries_are_listed_and_run_by_name(run, odd_dir):

@@ -59,7 +59,8 @@ def test_estimates_are_within_their_error(request, spark, name, tables):
 
 def test_daily_summaries_answer_any_range_of_dates(spark, tmp_path):
     def points(*reports):
-        return table(spark, "resource string, id string, timestamp timestamp_ntz", [("volt", key, march(day)) for key, day in reports])
+        rows = [("volt", key, march(day)) for key, day in reports]
+        return table(spark, "resource string, id string, timestamp timestamp_ntz", rows)
 
     activity = DailyActivity(spark, str(tmp_path))
     activity.summarise(points(("a", 8), ("", 8), ("a", 9), ("early", 7)))

@@ -14,7 +14,7 @@ from sensorweave.series import Catalog, LongTable, Question, Readings, Selection
 from sensorweave.series.links import NODE
 from sensorweave.sources.tables import read_table
 from tests.building import march, station, table, write_tables
-from tests.comparing import assert_same_rows, rows_of, run_sql, sorted_rows
+from tests.comparing import assert_same_rows, rows_of, run_sql
 
 ALL_MERGEABLE = {f"figure_{n}": sql for n, sql in enumerate(aggregates.MERGES)}
 
@@ -28,8 +28,9 @@ def weather(spark, odd_dir):
 def catalog(spark):
     wide = [(1, march(8), 0.0, None), (1, march(9), math.nan, 5), (None, march(8), 1.0, 1), (2, None, 1.0, 1)]
     long = [("flow", "1", march(10), 3.0), ("flow", "1", march(10), 3.0), ("level", "2", march(8), math.inf)]
+    pumps = table(spark, "pump int, timestamp timestamp_ntz, flow double, level int", wide)
     return Catalog(
-        WideTable(table(spark, "pump int, timestamp timestamp_ntz, flow double, level int", wide), key="pump", resources=["flow", "level"]),
+        WideTable(pumps, key="pump", resources=["flow", "level"]),
         LongTable(table(spark, "resource string, id string, timestamp timestamp_ntz, value double", long)),
     )
 
@@ -84,8 +85,9 @@ def test_two_series_line_up_in_time(spark, odd_dir, weather):
 
 
 def test_a_question_in_json_can_compare_values_with_the_graph(spark, tmp_path):
-    triples = [("s", "hasTimeseries", "n", "iri"), ("n", "hasExternalId", "L", "string"), ("s", "limit", "2.5", "double")]
-    triples += [("n", "hasResource", "volt", "string"), ("t", "hasTimeseries", "n", "iri"), ("t", "limit", "0", "double")]
+    triples = [("n", "hasExternalId", "L", "string"), ("n", "hasResource", "volt", "string")]
+    for sensor, limit in (("s", "2.5"), ("t", "0")):
+        triples += [(sensor, "hasTimeseries", "n", "iri"), (sensor, "limit", limit, "double")]
     data_dir = write_tables(
         tmp_path,
         context_triples=[(*triple, march(1)) for triple in triples],

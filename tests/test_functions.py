@@ -50,10 +50,11 @@ def test_plain_decimal_is_the_shortest_that_reads_back(evaluate):
 
 
 def test_rounded_mean_takes_readings_as_decimals(spark):
-    groups = {"half": [0.1, 0.2], "minus": [-0.2, -0.3], "sum": [0.1] * 9 + [0.6], "huge": [1e300, 3e300], "none": [None]}
+    groups = {"half": [0.1, 0.2], "minus": [-0.2, -0.3], "sum": [0.1] * 9 + [0.6], "huge": [1e300, 3e300]}
+    groups |= {"none": [None], "long": [0.14999, 0.15, 0.15001], "below": [0.14999999999999, 0.15]}
     rows = table(spark, "key string, x double", [(key, x) for key, values in groups.items() for x in values])
     means = dict(sorted_rows(rows.groupBy("key").agg(numbers.rounded_mean("x", 1))))
-    assert means == {"half": 0.2, "minus": -0.3, "sum": 0.2, "huge": 2e300, "none": None}
+    assert means == {"half": 0.2, "minus": -0.3, "sum": 0.2, "huge": 2e300, "none": None, "long": 0.2, "below": 0.1}
 
 
 def test_a_difference_of_exactly_the_limit_is_not_more(evaluate):

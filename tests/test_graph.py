@@ -11,7 +11,7 @@ from sensorweave import queries
 from sensorweave.equivalent_sql import sql_for
 from sensorweave.graph import Const, DeliveredGraph, Kind, StoredGraph, Template, Triple, Var, map_triples
 from sensorweave.graph.editing import apply_difference, difference, merge_aliases
-from sensorweave.graph.turtle import turtle_lines, write_turtle
+from sensorweave.graph.turtle import export_turtle, turtle_lines
 from tests import odd_rows
 from tests.building import march, table, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql, sorted_rows
@@ -132,7 +132,8 @@ def test_an_unknown_predicate_matches_nothing(spark):
 
 
 def test_a_literal_is_not_the_node_of_the_same_text(spark):
-    rows = [("x", "in", "y", "string"), ("y", "in", "z", "iri"), ("y", "size", "12", "long"), ("y", "size", "?", "long")]
+    rows = [("x", "in", "y", "string"), ("y", "in", "z", "iri")]
+    rows += [("y", "size", "12", "long"), ("y", "size", "?", "long")]
     graph = DeliveredGraph(table(spark, "s string, p string, o string, o_type string", rows * 2))
     assert rows_of(graph.match(Triple(A, "in", B), Triple(B, "in", C))) == []
     assert rows_of(graph.match(Triple(A, "in", B), Triple(A, "size", SIZE))) == [("y", "z", 12)]
@@ -174,5 +175,5 @@ def test_turtle_spells_each_kind(spark, kind, value, written):
 
 def test_a_second_export_replaces_the_first(spark, tmp_path):
     for name in ("first", "Åby"):
-        write_turtle(map_triples(_pairs(spark, [("s", name)]), "p", Kind.STRING), str(tmp_path / "turtle"))
-    assert b"".join(part.read_bytes() for part in tmp_path.glob("turtle/part-*")) == '<s> <p> "Åby" .\n'.encode()
+        export_turtle(map_triples(_pairs(spark, [("s", name)]), "p", Kind.STRING), str(tmp_path))
+    assert b"".join(part.read_bytes() for part in tmp_path.glob("turtle/*.ttl")) == '<s> <p> "Åby" .\n'.encode()

@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from sensorweave import queries
+from sensorweave.equivalent_sql import sql_named
 from sensorweave.graph import DeliveredGraph
 from sensorweave.operators.regression import LinearFit
 from sensorweave.plans.forecasts.ingest import read_forecasts
@@ -17,7 +18,6 @@ from sensorweave.plans.models.anomalies import score_readings
 from sensorweave.plans.models.climate import classify_station_types, station_profiles
 from sensorweave.plans.models.forecast_bias import BiasModel, correct_forecasts
 from sensorweave.plans.models.wind import impute_wind
-from sensorweave.equivalent_sql import sql_named
 from sensorweave.sources.tables import read_table
 from tests.building import march, station, table
 from tests.comparing import assert_same_rows, rows_of, run_sql, sorted_rows
@@ -37,7 +37,8 @@ def test_group_fits_are_least_squares(spark):
     random, fit = Random(1), LinearFit("y", ["a", "b", "c"])
     free = [[random.gauss(60, 5) for _ in range(4)] for _ in range(30)]
     rows = [("free", *row) for row in free]
-    rows += [("constant", a, 0.1, c, y) for a, _, c, y in free] + [("dependent", a, b, a - 2 * b, y) for a, b, _, y in free]
+    rows += [("constant", a, 0.1, c, y) for a, _, c, y in free]
+    rows += [("dependent", a, b, a - 2 * b, y) for a, b, _, y in free]
     solved = fit.solve(fit.moments(table(spark, "key string, a double, b double, c double, y double", rows), ["key"]))
     ((key, *coefficients),) = rows_of(solved.select("key", "intercept", "slope_a", "slope_b", "slope_c"))
     expected, *_ = numpy.linalg.lstsq([[1, *row[:3]] for row in free], [row[3] for row in free])
@@ -78,8 +79,8 @@ def test_station_types_are_learnt_without_the_held_out_labels(register, measurem
 
 
 def test_with_one_known_type_every_station_gets_it(spark, tmp_path):
-    register = table(spark, "stations", [station("A1", station_type="Urban")])
-    readings = table(spark, "measurements", [(key, march(8, n), n, None, None) for key in ("A1", "B") for n in range(48)])
+    register = table(spark, "stations", [station("A", station_type="Urban")])
+    readings = table(spark, "measurements", [(key, march(8, n), n, None, None) for key in "AB" for n in range(48)])
     assert rows_of(classify_station_types(register, readings, str(tmp_path)).predictions) == [("B", None, "urban")]
 
 

@@ -69,8 +69,9 @@ def test_a_stored_graph_reads_only_the_pattern_s_predicate(spark, odd_dir, tmp_p
 
 def test_filtering_on_the_status_does_not_parse_again(spark, odd_dir, explain):
     parsed = forecasts.parse_documents(read_table(spark, odd_dir, "forecast_docs"))
+    parses = explain(parsed).count("from_json(")
     for result in (forecasts.rejected(parsed), forecasts.readings(parsed)):
-        assert explain(result).count("StructField(air_temperature") == 1
+        assert explain(result).count("from_json(") == parses
 
 
 def test_ranking_is_limited_before_the_shuffle(spark, odd_dir, explain):

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from sensorweave import workspace
-from sensorweave.sources.sinks import AppendTable, MergeTable
+from sensorweave.sources.sinks import AppendTable, MergeTable, replace_table
 from tests.building import table
 from tests.comparing import sorted_rows
 from tests.stopping import stop_before_mark
@@ -90,6 +90,21 @@ def test_appending_a_batch_again_replaces_it(spark, tmp_path):
     assert sorted_rows(log.before(1)) == [("a", 1)]
 
 
+def test_no_table_is_written_over_other_files(spark, tmp_path):
+    rows, foreign, other_kind = table(spark, SCHEMA, [("a", 1)]), str(tmp_path / "foreign"), str(tmp_path / "plain")
+    rows.write.parquet(foreign)
+    replace_table(rows, other_kind)
+    for write in (
+        lambda: replace_table(rows.limit(0), foreign),
+        lambda: AppendTable(spark, foreign, SCHEMA).write(rows, 0),
+        lambda: MergeTable(spark, foreign, SCHEMA, "part").replace(rows.limit(0)),
+        lambda: MergeTable(spark, other_kind, SCHEMA, "part").replace(rows.limit(0)),
+    ):
+        with pytest.raises(FileExistsError, match="did not write"):
+            write()
+    assert sorted_rows(spark.read.parquet(foreign, other_kind)) == [("a", 1)] * 2
+
+
 def _cluster_session(settings: dict[str, str]) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 

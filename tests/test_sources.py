@@ -24,7 +24,8 @@ HEADER = ",".join(columns_of("stations"))
 
 
 def _parse(spark, payloads):
-    return forecasts.parse_documents(table(spark, "forecast_docs", [(n, "A", march(8), text) for n, text in enumerate(payloads)]))
+    documents = [(n, "A", march(8), text) for n, text in enumerate(payloads)]
+    return forecasts.parse_documents(table(spark, "forecast_docs", documents))
 
 
 def test_each_document_gets_its_status(spark):
@@ -89,7 +90,8 @@ def test_each_line_gets_its_reason(spark):
 
 def test_register_files_are_read_verbatim(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f'{HEADER}\n007," Ø, ""x""\n\\","",60.5,"",,7,1950\n', encoding="utf-8")
-    assert rows_of(read_register(spark, str(tmp_path), "csv")) == [("007", ' Ø, "x"\n\\', "", 60.5, None, None, 7, 1950)]
+    register = read_register(spark, str(tmp_path), "csv")
+    assert rows_of(register) == [("007", ' Ø, "x"\n\\', "", 60.5, None, None, 7, 1950)]
 
 
 @pytest.mark.parametrize(
@@ -145,7 +147,8 @@ def test_only_summaries_leave_the_database(spark, database, monkeypatch):
     statements, query = [], Database.query
     monkeypatch.setattr(Database, "query", lambda self, spark, sql: statements.append(sql) or query(self, spark, sql))
     register = table(spark, "stations", [station("Å "), station("å", station_type="urban")])
-    assert rows_of(coastal_temperatures_in_database(register, database, "readings")) == [("Å ", "Station Å ", 3, 3, 2, 4)]
+    answer = coastal_temperatures_in_database(register, database, "readings")
+    assert rows_of(answer) == [("Å ", "Station Å ", 3, 3, 2, 4)]
     assert len(statements) == database.connections
     assert all(sql.startswith("SELECT") and "GROUP BY" in sql and '"timestamp" >=' in sql for sql in statements)
 

@@ -102,14 +102,14 @@ def test_late_voltages_move_and_split_alarms(spark, tmp_path):
 
 
 def test_a_running_job_follows_new_files(spark, tmp_path):
-    write_file(tmp_path / "landing" / "0.parquet", "series_points", [("battery_voltage", "L", march(8), 12.0, march(8))])
+    write_file(tmp_path / "landing/0.parquet", "series_points", [("battery_voltage", "L", march(8), 12.0, march(8))])
     job = PowerJoin(spark, str(tmp_path / "output"))
     running = job.start(stream_parquet(spark, str(tmp_path / "landing"), job.source_table))
     try:
         running.processAllAvailable()
         assert rows_of(job.result()) == []
         write_file(tmp_path / "1.parquet", "series_points", [("load_current", "L", march(8), 0.5, march(20))])
-        (tmp_path / "1.parquet").rename(tmp_path / "landing" / "1.parquet")
+        (tmp_path / "1.parquet").rename(tmp_path / "landing/1.parquet")
         running.processAllAvailable()
         assert rows_of(job.result()) == [("L", march(8), 12.0, 0.5, 6.0)]
     finally:
