@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from sensorweave.functions.columns import ColumnOrName, as_column
 
+LARGEST = sys.float_info.max
+
 # Multiplying by this splits a double into two halves of 26 bits (Dekker, 1971).
 _SPLITTER = 2.0**27 + 1
 # From here on, doubles have no fraction left to round.
@@ -15,7 +17,7 @@ _WHOLE_NUMBERS = 2.0**52
 
 def is_finite(value: ColumnOrName) -> Column:
     """False for NaN and the infinities, null for null. Written as a range so that scans take it."""
-    return as_column(value).between(-sys.float_info.max, sys.float_info.max)
+    return as_column(value).between(-LARGEST, LARGEST)
 
 
 def as_decimal(value: ColumnOrName) -> Column:

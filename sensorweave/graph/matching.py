@@ -57,7 +57,7 @@ class StoredGraph(Graph):
         return self._table
 
     def edges(self, predicate: str, kind: Kind = Kind.IRI) -> DataFrame:
-        value = "o_double" if kind is Kind.DOUBLE else f"CAST(o AS {kind.spark_type})"
+        value = "o_double" if kind is Kind.DOUBLE else f"try_cast(o AS {kind.spark_type})"
         return _of_predicate(self._table, predicate, kind).selectExpr("s", f"{value} AS o")
 
 

@@ -38,6 +38,11 @@ class Template:
         if unknown:
             raise ValueError(f"the body uses {unknown}, which is not among the parameters")
 
+    def together_with(self, other: Template) -> Template:
+        """One template that gives the triples of both, so that patterns over them need no join."""
+        parameters = list(dict.fromkeys([*self.parameters, *other.parameters]))
+        return Template(parameters, [*self.body, *other.body], [*self.non_blank, *other.non_blank])
+
     def with_inverse(self, predicate: str, inverse: str) -> Template:
         """This template with an edge of ``inverse`` back along each of its edges of ``predicate``."""
         forward = [triple for triple in self.body if triple.predicate == predicate]

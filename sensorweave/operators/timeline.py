@@ -99,11 +99,10 @@ class Timeline:
                 carried.append(fold.aggregate(carry).over(slices).alias(carry))
                 local[name] = fold.aggregate(fold.column).over(instants)
                 results.append(fold.merge(F.col(carry), F.col(name)).alias(name))
-        # One shuffle serves the totals of the slices, the windows within them and the join of the two.
         slice_key = [*self._keys, _SLICE]
-        sliced = self._instants.repartition(*slice_key)
-        carries = sliced.groupBy(*slice_key).agg(*totals).select(*slice_key, *carried)
-        return sliced.withColumns(local).join(carries, slice_key).select(*self._columns, *results)
+        carries = self._instants.groupBy(*slice_key).agg(*totals).select(*slice_key, *carried)
+        # The join reuses the windows' shuffle and sort. As a left join, it can only broadcast the carries.
+        return self._instants.withColumns(local).join(carries, slice_key, "left").select(*self._columns, *results)
 
     def runs(
         self, state: Column, value: str, *, keep: Column, max_step: timedelta | None = None

@@ -23,6 +23,8 @@ _BY_HEIGHT = LinearFit("bias", ["km"])
 _TRUST_AFTER = 10
 # Larger errors are spikes of the thermometer rather than of the forecast, and count as this much.
 _MAX_ERROR = 10.0
+# Rounding hides the order in which sums were taken, so that reruns agree exactly.
+_DIGITS = 6
 
 
 @dataclass(frozen=True)
@@ -45,16 +47,15 @@ class BiasModel:
             F.expr(f"avg(greatest(-{_MAX_ERROR}, least({_MAX_ERROR}, error))) AS bias"),
         )
         stations = materialize(records.join(heights, "station_id", "full"), "station-errors")
-        fallback = replace_table(stations.selectExpr("coalesce(avg(bias), 0) AS bias"), f"{path}/fallback")
+        overall = stations.selectExpr(f"round(coalesce(avg(bias), 0), {_DIGITS}) AS bias")
+        fallback = replace_table(overall, f"{path}/fallback")
         line = _BY_HEIGHT.solve(_BY_HEIGHT.moments(stations.dropna(), []), ridge=0.01)
         biases = (
             stations.withColumn("line", line.selectExpr("struct(intercept, slope_km)").scalar())
             .select("*", "line.*")
             .withColumn("expected", F.coalesce(_BY_HEIGHT.prediction(), fallback.scalar()))
-            .selectExpr(
-                "station_id",
-                f"expected + coalesce((bias - expected) * forecasts / (forecasts + {_TRUST_AFTER}), 0) AS bias",
-            )
+            .withColumn("trust", F.expr(f"forecasts / (forecasts + {_TRUST_AFTER})"))
+            .selectExpr("station_id", f"round(expected + coalesce((bias - expected) * trust, 0), {_DIGITS}) AS bias")
         )
         return cls(replace_table(biases, f"{path}/stations"), fallback)
 

@@ -39,7 +39,8 @@ def impute_wind(measurements: DataFrame, output: str, *, held_out_hour: int = 12
     instants = materialize(_describe_instants(readings), "wind-instants")
 
     solution = _FIT.solve(_FIT.moments(instants.where("excess_wind IS NOT NULL"), []), ridge=1e-3)
-    estimate = F.greatest(F.col("usual_wind") + F.zeroifnull(_FIT.prediction()), F.lit(0.0))
+    # Rounding hides the order in which sums were taken, so that reruns agree exactly.
+    estimate = F.round(F.greatest(F.col("usual_wind") + F.zeroifnull(_FIT.prediction()), F.lit(0.0)), 4)
     estimates = replace_table(
         instants.where("excess_wind IS NULL")
         .withColumn("solution", solution.selectExpr("struct(*)").scalar())

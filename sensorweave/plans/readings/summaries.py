@@ -1,7 +1,5 @@
 """Summaries of the measurement table that need no context. Repeated rows all count."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,8 +57,10 @@ def approx_busiest_stations(spark: SparkSession, data_dir: str, *, percent: floa
 
     Counts combine before the shuffle, so exact ones cost no more than a sketch would.
     """
-    counts = read_table(spark, data_dir, "measurements").groupBy("station_id").agg(F.expr("count(*) AS readings"))
-    # No more stations than this can have such a share.
-    largest = counts.orderBy(F.desc("readings")).limit(math.ceil(100 / percent))
-    with_total = largest.withColumn("total", counts.selectExpr("sum(readings)").scalar())
-    return with_total.where(F.col("readings") * 100 >= F.col("total") * percent)
+    readings = read_table(spark, data_dir, "measurements")
+    return (
+        readings.groupBy("station_id")
+        .agg(F.expr("count(*) AS readings"))
+        .withColumn("total", readings.selectExpr("count(*)").scalar())
+        .where(F.col("readings") * 100 >= F.col("total") * percent)
+    )

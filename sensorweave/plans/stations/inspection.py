@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorweave.graph import RDF_TYPE, Triple, Var
 from sensorweave.plans.stations.mapping import (
+    LINKS,
+    SENSOR_TEMPLATE,
     label_graph,
-    link_graph,
     measurement_series,
     read_station_graph,
-    sensor_graph,
     sensors,
     station_iris,
 )
@@ -35,12 +35,12 @@ def station_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triples that describe the sensors, including the edges to and from their stations."""
-    return sensor_graph(station_sensors(spark, data_dir)).triples()
+    return SENSOR_TEMPLATE.expand(station_sensors(spark, data_dir), keys=["sensor"]).triples()
 
 
 def series_link_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triples that lead from each sensor to the id and resource of its readings."""
-    return link_graph(station_sensors(spark, data_dir)).triples()
+    return LINKS.template().expand(station_sensors(spark, data_dir), keys=["node"]).triples()
 
 
 def category_label_triples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,16 +104,6 @@ def sensors(register: DataFrame, measurands: DataFrame) -> DataFrame:
     )
 
 
-def sensor_graph(sensor_rows: DataFrame) -> MappedGraph:
-    """Each sensor's class and measurand, and its station in both directions."""
-    return SENSOR_TEMPLATE.expand(sensor_rows, keys=["sensor"])
-
-
-def link_graph(sensor_rows: DataFrame) -> MappedGraph:
-    """Each sensor's series node, with the external id and resource of its readings."""
-    return LINKS.template().expand(sensor_rows, keys=["sensor", "node"])
-
-
 def label_graph(register: DataFrame) -> MappedGraph:
     """Every spelling of a municipality or station type as a label of its node."""
     iris = station_iris()
@@ -128,12 +118,10 @@ def station_graph(register: DataFrame, measurands: DataFrame | None = None) -> M
     """
     if measurands is None:
         measurands = lookup_table(register.sparkSession, MEASURANDS, SCHEMAS["measurands"])
-    sensor_rows = sensors(register, measurands)
     return STATION_TEMPLATE.expand(register.distinct(), station_iris(), keys=["station_id"]).merge(
         label_graph(register),
         MEASURAND_TEMPLATE.expand(measurands, {"measurand": mint_iri(NS, "local_name")}, keys=["measurand"]),
-        sensor_graph(sensor_rows),
-        link_graph(sensor_rows),
+        SENSOR_TEMPLATE.together_with(LINKS.template()).expand(sensors(register, measurands), keys=["sensor", "node"]),
     )
 
 

@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorweave.functions.numbers import is_finite
-from sensorweave.functions.times import floor_time, time_literal
+from sensorweave.functions.numbers import LARGEST
+from sensorweave.functions.times import floor_time, utc_text
 from sensorweave.series.aggregates import PARTIALS, partials_for
 
 SERIES_KEY = ["resource", "id"]
@@ -33,23 +33,21 @@ class Selection:
         """Those of the offered resources that are wanted."""
         return [name for name in offered if self.resources is None or name in self.resources]
 
-    def allows_time(self, time: Column) -> Column:
-        """Whether a timestamp is present and within the bounds."""
-        allowed = time.isNotNull()
-        if self.since is not None:
-            allowed &= time >= time_literal(self.since)
-        if self.until is not None:
-            allowed &= time < time_literal(self.until)
-        return allowed
-
-    def allows_value(self, value: Column) -> Column:
-        """Whether a value is finite and within the bounds."""
-        allowed = is_finite(value)
-        if self.at_least is not None:
-            allowed &= value >= self.at_least
-        if self.at_most is not None:
-            allowed &= value <= self.at_most
-        return allowed
+    def of_resources(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``resource`` is wanted."""
+        return rows if self.resources is None else rows.where(F.col("resource").isin(*self.resources))
+
+    def allows_time(self, time: str) -> str:
+        """Spark SQL for whether a timestamp is present and within the bounds."""
+        bounds = [(">=", self.since), ("<", self.until)]
+        within = [f"{time} {sign} TIMESTAMP_NTZ '{utc_text(bound)}'" for sign, bound in bounds if bound is not None]
+        return " AND ".join([f"{time} IS NOT NULL", *within])
+
+    def allows_value(self, value: str) -> str:
+        """Spark SQL for whether a value is finite and within the bounds."""
+        lowest = -LARGEST if self.at_least is None else max(float(self.at_least), -LARGEST)
+        highest = LARGEST if self.at_most is None else min(float(self.at_most), LARGEST)
+        return f"{value} >= double('{lowest}') AND {value} <= double('{highest}')"
 
 
 EVERYTHING = Selection()
@@ -90,10 +88,8 @@ class LongTable(SeriesView):
         ).where("resource IS NOT NULL AND id IS NOT NULL")
 
     def points(self, selection: Selection = EVERYTHING) -> DataFrame:
-        wanted = selection.allows_time(F.col("timestamp")) & selection.allows_value(F.col("value"))
-        if selection.resources is not None:
-            wanted &= F.col("resource").isin(*selection.resources)
-        return self._rows.where(wanted)
+        wanted = f"{selection.allows_time('timestamp')} AND {selection.allows_value('value')}"
+        return selection.of_resources(self._rows).where(wanted)
 
 
 class WideTable(SeriesView):
@@ -139,23 +135,19 @@ class WideTable(SeriesView):
         """The rows that hold a selected point, with all other values blanked, and their columns."""
         wanted = selection.among(self._resources)
         table, resources = (self._table, wanted) if wanted else (self._table.limit(0), self._resources)
-        values = {name: F.col(f"`{name}`").cast("double") for name in resources}
-        allowed = {name: selection.allows_value(value) for name, value in values.items()}
-        key, time = F.col(self._key), F.col(self._time)
-        rows = table.where(
-            key.isNotNull() & selection.allows_time(time) & reduce(Column.__or__, allowed.values())
-        ).select(
-            key.alias("_key"),
-            time.alias("timestamp"),
-            *(F.when(allowed[name], values[name]).alias(name) for name in resources),
-        )
-        return rows, resources
+        key, time = f"`{self._key}`", f"`{self._time}`"
+        allowed = {name: selection.allows_value(f"double(`{name}`)") for name in resources}
+        values = [f"if({allowed[name]}, double(`{name}`), NULL) AS `{name}`" for name in resources]
+        rows = table.where(f"{key} IS NOT NULL AND {selection.allows_time(time)} AND ({' OR '.join(allowed.values())})")
+        return rows.selectExpr(f"{key} AS _key", f"{time} AS timestamp", *values), resources
 
     def _by_series(
         self, wide: DataFrame, resources: Sequence[str], kept: Sequence[str], content: str
     ) -> DataFrame:
-        series_id = self._external_id(F.col("_key").cast("string"), F.col("resource"))
-        long = wide.unpivot(["_key", *kept], [f"`{name}`" for name in resources], "resource", content)
+        series_id = self._external_id(F.col("_key"), F.col("resource"))
+        # Without the aliases, Spark fails to see that two uses of the result can share a shuffle.
+        carried = [F.expr("string(_key) AS _key"), *(F.expr(f"{name} AS {name}") for name in kept)]
+        long = wide.unpivot(carried, [f"`{name}`" for name in resources], "resource", content)
         return long.select("resource", series_id.alias("id"), *kept, content)
 
 

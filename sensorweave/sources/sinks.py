@@ -171,7 +171,7 @@ class MergeTable:
 
     def _publish(self) -> None:
         writer = self._read(self._staging).write.partitionBy(self._partition).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._table.path)
+        writer.option("partitionOverwriteMode", "DYNAMIC").parquet(self._table.path)
         # A dynamic overwrite leaves alone the partitions for which it has no rows.
         nothing = self._empty.drop(self._partition)
         for name in self._staging.marks("emptied-"):
@@ -187,4 +187,4 @@ class MergeTable:
         # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
         balanced = rows.select(*self._empty.columns).hint("rebalance", self._partition)
         writer = balanced.write.partitionBy(self._partition).mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(folder.path)
+        writer.option("partitionOverwriteMode", "STATIC").parquet(folder.path)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables up to date.
 
 Readings arrive days late and none may be lost, so no watermark can ever close a window, and Spark's
-state store would have to hold all history. These jobs keep their state in partitioned tables instead,
-and each micro-batch reads and rewrites only the partitions that it touches.
+state store would have to hold all history. These jobs keep their state in tables instead. A micro-batch
+appends to them or rewrites the partitions that it touches, so large tables call for long intervals.
 """

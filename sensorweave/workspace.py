@@ -49,6 +49,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` while several writes use them. Spark recomputes what an executor loses."""
     rows.persist()
     try:
+        # Writes that start together would each compute the rows that none of them has cached yet.
+        rows.count()
         yield rows
     finally:
         rows.unpersist()
