@@ -247,4 +247,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("sensorweave").setLevel(logging.INFO)
     if "spark" in inspect.signature(command).parameters:
         arguments["spark"] = start_session()
-    command(**arguments)
+    try:
+        command(**arguments)
+    except (FileExistsError, FileNotFoundError) as refusal:
+        raise SystemExit(str(refusal)) from refusal

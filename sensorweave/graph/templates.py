@@ -128,8 +128,7 @@ def map_triples(table: DataFrame, predicate: str, kind: Kind) -> MappedGraph:
 
 def category_labels(table: DataFrame, column: str, node: Column) -> MappedGraph:
     """Label the ``node`` made from each distinct value of ``column`` with that value."""
-    values = table.select(column).distinct()
-    return map_triples(values.select(node, column).toDF("subject", "object"), RDFS_LABEL, Kind.STRING)
+    return map_triples(table.select(node, column).toDF("subject", "object"), RDFS_LABEL, Kind.STRING)
 
 
 class _Instances:

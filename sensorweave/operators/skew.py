@@ -53,7 +53,8 @@ def spread_join(
 
     The facts of a hot key are salted by a hash of their content, and only the context rows of that
     key are repeated for each salt. The context may be of any size; Spark still broadcasts it when
-    it measures it to be small.
+    it measures it to be small. Equal rows get equal salts, which makes retries safe; a flood of exact
+    copies is left to the skew handling of adaptive execution.
 
     Finding the hot keys takes a pass over the facts' key columns. An upper bound for their number,
     ``fact_rows``, saves it when no key can be hot. If the facts are costly to compute, ``skewed_like``
@@ -93,6 +94,6 @@ def number_copies(rows: DataFrame, number: str) -> DataFrame:
 
 
 def fill_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Shuffle a scan ahead of costly work on each row, if it has fewer splits than there are cores."""
+    """Shuffle a scan ahead of costly work on each row, if its splits would leave most cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores / 2 else rows

@@ -37,7 +37,7 @@ class DailyActivity:
         """Each resource's ``points`` and ``active`` series from one date to another, both included."""
         return (
             self._table.read()
-            .where(F.col("reading_date").between(first, last))
+            .where(F.col("month").between(first.replace(day=1), last) & F.col("reading_date").between(first, last))
             .groupBy("resource")
             .agg(F.expr("sum(points) AS points"), F.expr("hll_sketch_estimate(hll_union_agg(ids)) AS active"))
         )

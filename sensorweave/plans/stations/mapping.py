@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorweave.functions.columns import ColumnOrName
 from sensorweave.functions.names import mint_iri, title_case
 from sensorweave.graph import (
     RDF_TYPE,
@@ -17,11 +16,13 @@ from sensorweave.graph import (
     category_labels,
 )
 from sensorweave.operators.lookups import lookup_rows, lookup_table
-from sensorweave.series import Federation, Links, WideTable
+from sensorweave.series import Federation, IdFormat, Links, WideTable
 from sensorweave.sources.tables import SCHEMAS, read_table
 
 NS = "http://example.org/"
 LINKS = Links(NS)
+# The id by which the graph and the measurement table both know a series.
+EXTERNAL_ID = IdFormat("{key}_sensor_{resource}")
 
 # The measured quantities: column name, last piece of the IRI, label and unit.
 MEASURANDS = [
@@ -77,11 +78,6 @@ def station_iris() -> dict[str, Column]:
     }
 
 
-def external_id(station_id: ColumnOrName, resource: ColumnOrName) -> Column:
-    """The id by which the graph and the measurement table both know a series."""
-    return F.concat(station_id, F.lit("_sensor_"), resource)
-
-
 def sensors(register: DataFrame, measurands: DataFrame) -> DataFrame:
     """One sensor for each station and measurand, with its nodes and its series' id and resource.
 
@@ -93,7 +89,7 @@ def sensors(register: DataFrame, measurands: DataFrame) -> DataFrame:
         register.select("station_id")
         .distinct()
         .select("station_id", F.explode(nodes).alias("resource", "measurand"))
-        .withColumn("id", external_id("station_id", "resource"))
+        .withColumn("id", EXTERNAL_ID.column("station_id", "resource"))
         .withColumns(
             {
                 "station": mint_iri(NS, "station_id"),
@@ -132,7 +128,7 @@ def read_station_graph(spark: SparkSession, data_dir: str) -> MappedGraph:
 
 def measurement_series(measurements: DataFrame) -> WideTable:
     """The reading columns as series, under the ids that the graph uses."""
-    return WideTable(measurements, key="station_id", resources=RESOURCES, external_id=external_id)
+    return WideTable(measurements, key="station_id", resources=RESOURCES, ids=EXTERNAL_ID)
 
 
 def federation(graph: Graph, measurements: DataFrame) -> Federation:

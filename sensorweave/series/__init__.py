@@ -3,11 +3,12 @@
 from sensorweave.series.federation import Federation
 from sensorweave.series.links import Links
 from sensorweave.series.questions import Question, Readings
-from sensorweave.series.views import Catalog, LongTable, Selection, SeriesView, WideTable
+from sensorweave.series.views import Catalog, IdFormat, LongTable, Selection, SeriesView, WideTable
 
 __all__ = [
     "Catalog",
     "Federation",
+    "IdFormat",
     "Links",
     "LongTable",
     "Question",

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
@@ -11,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorweave.functions.columns import ColumnOrName
 from sensorweave.functions.numbers import LARGEST
 from sensorweave.functions.times import floor_time, utc_text
 from sensorweave.series.aggregates import PARTIALS, partials_for
@@ -28,14 +30,17 @@ class Selection:
     until: datetime | None = None
     at_least: float | None = None
     at_most: float | None = None
+    ids: Collection[str] | None = None
 
     def among(self, offered: Sequence[str]) -> list[str]:
         """Those of the offered resources that are wanted."""
         return [name for name in offered if self.resources is None or name in self.resources]
 
-    def of_resources(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``resource`` is wanted."""
-        return rows if self.resources is None else rows.where(F.col("resource").isin(*self.resources))
+    def of_series(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``resource`` and ``id`` are wanted."""
+        for column, wanted in zip(SERIES_KEY, (self.resources, self.ids)):
+            rows = rows if wanted is None else rows.where(F.col(column).isin(sorted(wanted)))
+        return rows
 
     def allows_time(self, time: str) -> str:
         """Spark SQL for whether a timestamp is present and within the bounds."""
@@ -53,6 +58,32 @@ class Selection:
 EVERYTHING = Selection()
 
 
+@dataclass(frozen=True)
+class IdFormat:
+    """How the id of a series is made from a table's ``{key}`` and, if need be, the ``{resource}``."""
+
+    pattern: str = "{key}"
+
+    def __post_init__(self):
+        if self.pattern.count("{key}") != 1:
+            raise ValueError(f"{self.pattern!r} must hold {{key}} exactly once")
+
+    def column(self, key: ColumnOrName, resource: ColumnOrName) -> Column:
+        """The id for the given columns."""
+        fields = {"{key}": key, "{resource}": resource}
+        pieces = [piece for piece in re.split(r"(\{key\}|\{resource\})", self.pattern) if piece]
+        return F.concat(*(fields[piece] if piece in fields else F.lit(piece) for piece in pieces))
+
+    def keys_of(self, ids: Iterable[str], resources: Iterable[str]) -> list[str]:
+        """The keys behind some ids. A scan can skip by the stored key, but not by an id computed from it."""
+        shapes = [
+            "(.*)".join(re.escape(side.replace("{resource}", resource)) for side in self.pattern.split("{key}"))
+            for resource in resources
+        ]
+        found = (re.fullmatch(shape, series_id, re.DOTALL) for series_id in ids for shape in shapes)
+        return sorted({match[1] for match in found if match})
+
+
 class SeriesView(ABC):
     """A lazy view of series. A point needs an id, a time and a finite value; repeats all count."""
 
@@ -89,14 +120,11 @@ class LongTable(SeriesView):
 
     def points(self, selection: Selection = EVERYTHING) -> DataFrame:
         wanted = f"{selection.allows_time('timestamp')} AND {selection.allows_value('value')}"
-        return selection.of_resources(self._rows).where(wanted)
+        return selection.of_series(self._rows).where(wanted)
 
 
 class WideTable(SeriesView):
-    """A table with a column for each resource.
-
-    ``external_id`` makes the id of a series from the ``key`` column and the resource's name.
-    """
+    """A table with a column for each resource, and a ``key`` column that says whose readings a row holds."""
 
     def __init__(
         self,
@@ -104,18 +132,18 @@ class WideTable(SeriesView):
         *,
         key: str,
         resources: Sequence[str],
-        external_id: Callable[[Column, Column], Column] = lambda key, resource: key,
+        ids: IdFormat = IdFormat(),
         time: str = "timestamp",
     ):
         lacking = [name for name in (key, time, *resources) if name not in table.columns]
         if lacking or not resources:
             raise ValueError(f"expected key, time and resource columns; the table lacks {lacking}")
         self._table, self._key, self._time = table, key, time
-        self._resources, self._external_id = list(resources), external_id
+        self._resources, self._ids = list(resources), ids
 
     def points(self, selection: Selection = EVERYTHING) -> DataFrame:
         rows, resources = self._selected(selection)
-        return self._by_series(rows, resources, ["timestamp"], "value").where("value IS NOT NULL")
+        return selection.of_series(self._by_series(rows, resources, ["timestamp"], "value")).where("value IS NOT NULL")
 
     def summaries(
         self, wanted: Collection[str], selection: Selection = EVERYTHING, every: timedelta | None = None
@@ -128,7 +156,7 @@ class WideTable(SeriesView):
         ]
         wide = rows.groupBy("_key", *period(every)).agg(*columns)
         periods = [PERIOD] if every else []
-        series = self._by_series(wide, resources, periods, "_summary")
+        series = selection.of_series(self._by_series(wide, resources, periods, "_summary"))
         return series.select(*SERIES_KEY, *periods, "_summary.*").where("_points > 0")
 
     def _selected(self, selection: Selection) -> tuple[DataFrame, list[str]]:
@@ -136,6 +164,8 @@ class WideTable(SeriesView):
         wanted = selection.among(self._resources)
         table, resources = (self._table, wanted) if wanted else (self._table.limit(0), self._resources)
         key, time = f"`{self._key}`", f"`{self._time}`"
+        if selection.ids is not None:
+            table = table.where(F.expr(f"string({key})").isin(self._ids.keys_of(selection.ids, resources)))
         allowed = {name: selection.allows_value(f"double(`{name}`)") for name in resources}
         values = [f"if({allowed[name]}, double(`{name}`), NULL) AS `{name}`" for name in resources]
         rows = table.where(f"{key} IS NOT NULL AND {selection.allows_time(time)} AND ({' OR '.join(allowed.values())})")
@@ -144,7 +174,7 @@ class WideTable(SeriesView):
     def _by_series(
         self, wide: DataFrame, resources: Sequence[str], kept: Sequence[str], content: str
     ) -> DataFrame:
-        series_id = self._external_id(F.col("_key"), F.col("resource"))
+        series_id = self._ids.column("_key", "resource")
         # Without the aliases, Spark fails to see that two uses of the result can share a shuffle.
         carried = [F.expr("string(_key) AS _key"), *(F.expr(f"{name} AS {name}") for name in kept)]
         long = wide.unpivot(carried, [f"`{name}`" for name in resources], "resource", content)

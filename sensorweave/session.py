@@ -7,7 +7,9 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Split a skewed join partition even if the next operator then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a call site for every column expression triples the time to build a plan.
+    # Loops and micro-batches repeat more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording a call site makes every column expression about three times as slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

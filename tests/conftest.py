@@ -18,9 +18,11 @@ def spark() -> Iterator[SparkSession]:
     session = start_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
+            # Without a checksum file beside every file, small tables are written faster.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.session.timeZone": "America/New_York",
         }
     )

@@ -63,6 +63,14 @@ def test_saving_never_overwrites(run, odd_dir, tmp_path):
         run(f"query measurement_summary {odd_dir} --save-to %taken")
 
 
+def test_a_job_does_not_replace_its_own_input(spark, run, odd_dir, tmp_path):
+    readings = spark.read.parquet(table_path(odd_dir, "measurements"))
+    readings.write.parquet(str(tmp_path / "out/measurements"))
+    with pytest.raises(SystemExit, match="did not write"):
+        run("compact %out/measurements %out")
+    assert spark.read.parquet(str(tmp_path / "out/measurements")).count() == readings.count()
+
+
 def test_a_stream_that_needs_the_register_says_so(run):
     with pytest.raises(SystemExit, match="needs --register"):
         run("stream coastal-hourly @measurements %out")

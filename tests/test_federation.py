@@ -42,6 +42,8 @@ def catalog(spark):
         (Selection(["level"]), [5]),
         (Selection(["unknown"]), []),
         (Selection([]), []),
+        (Selection(["flow"], ids=["1", "2"]), [0, 3, 3]),
+        (Selection(ids=["01"]), []),
         (Selection(since=march(9), until=march(10)), [5]),
         (Selection(at_least=0, at_most=3), [0, 3, 3]),
     ],
@@ -64,6 +66,18 @@ def test_summarising_first_equals_joining_first(spark, odd_dir, weather, layout)
     assert_same_rows(federation.answer(summarised), federation.answer(joined))
 
 
+@pytest.mark.parametrize(("limit", "filters_scan"), [(2, True), (1, False)])
+def test_the_ids_of_few_series_filter_the_scan(weather, monkeypatch, capsys, limit, filters_scan):
+    monkeypatch.setattr("sensorweave.series.federation.MAX_IDS_IN_FILTER", limit)
+    readings = Readings(NODE, aggregates.VALUE_STATS, Selection(["wind_speed"]))
+    question = Question([questions.NAME, *questions.WIND_SERIES], "name = 'Twin'", [readings], ["station"])
+    narrowed = weather.answer(replace(question, series=[replace(readings, few_series=True)]))
+    narrowed.explain("formatted")
+    assert ("In(station_id, [TWIN1,TWIN2])" in capsys.readouterr().out) == filters_scan
+    assert narrowed.count() == 2
+    assert_same_rows(narrowed, weather.answer(question))
+
+
 def test_two_series_line_up_in_time(spark, odd_dir, weather):
     patterns, series = [questions.IS_COASTAL, questions.NAME], []
     for column, node, *_ in mapping.MEASURANDS[1:]:

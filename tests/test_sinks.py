@@ -114,6 +114,14 @@ def test_intermediate_tables_go_to_the_shared_folder():
     assert workspace.new_folder(session, "paths").startswith("hdfs:///shared/paths-")
 
 
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert workspace.shared_folder(session) == workspace.shared_folder(session) == str(next(tmp_path.iterdir()))
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.new_folder(_cluster_session({}), "paths")

@@ -125,12 +125,19 @@ def database(spark, measurements, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "selection", [Selection(), Selection(["wind_speed"], march(15), march(22), at_least=3), Selection(["unknown"])]
+    "selection",
+    [
+        Selection(),
+        Selection(["wind_speed"], march(15), march(22), at_least=3),
+        Selection(["unknown"]),
+        Selection(ids=["Å_sensor_temperature", "o'clock_sensor_temperature"]),
+        Selection(ids=["å_sensor_wind_speed", "\\_sensor_wind_speed"]),
+    ],
 )
 def test_a_database_table_is_the_same_series(spark, database, measurements, selection):
     in_files = mapping.measurement_series(measurements)
     in_database = DatabaseTable(
-        spark, database, "readings", key="station_id", resources=mapping.RESOURCES, external_id=mapping.external_id
+        spark, database, "readings", key="station_id", resources=mapping.RESOURCES, ids=mapping.EXTERNAL_ID
     )
     assert_same_rows(in_database.points(selection), in_files.points(selection))
     for every in (None, DAY):
