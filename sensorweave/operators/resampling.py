@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorweave.functions.times import floor_time, hours_between
@@ -91,9 +91,7 @@ def trailing_mean(rows: DataFrame, keys: Sequence[str], value: str, span: timede
     )
     readings = F.expr("_tail_count + _head_count + _new_count")
     mean = F.expr("_tail_sum + _head_sum + _new_sum") / readings
-    return sums.where("_new_count > 0").select(
-        *keys, TIME, readings.alias("readings"), mean.alias("mean")
-    )
+    return sums.where("_new_count > 0").select(*keys, TIME, readings.alias("readings"), mean.alias("mean"))
 
 
 def as_of_join(
@@ -106,26 +104,17 @@ def as_of_join(
     merged into one timeline, so no row is ever paired with a range of candidates. ``rows`` is read
     several times, and is best stored first if it is costly to compute.
     """
-    asked = rows.select(*keys, TIME, F.lit(True).alias("_asked")).dropna()
-    offered = history.select(*keys, TIME, F.col(value).alias("_value"))
+    asked = rows.select(*keys, TIME, F.lit(True).alias("asked"))
+    offered = history.select(*keys, TIME, F.col(value).alias("value"))
     relevant = spread_join(offered, rows.select(*keys).distinct(), keys, "left_semi")
     timeline = Timeline(
         asked.unionByName(relevant, allowMissingColumns=True),
         keys,
-        F.expr("bool_or(_asked) AS _asked"),
-        timed_value(F.max("_value")).alias("_now"),
+        F.expr("bool_or(asked) AS asked"),
+        F.expr("max(value) AS value"),
         skewed_like=asked.unionByName(offered, allowMissingColumns=True),
     )
-    latest = F.coalesce("_now", "_earlier")
+    latest = F.expr(f"if(value IS NULL, struct(before.{TIME}, before.value), struct({TIME}, value))")
     known = F.when(F.col(TIME) - latest[TIME] <= F.lit(within), latest)
-    answers = (
-        timeline.with_folds(before={"_earlier": Fold.highest("_now")})
-        .where("_asked")
-        .select(*keys, TIME, known.alias("known"))
-    )
+    answers = timeline.with_nearest(F.isnotnull("value")).where("asked").select(*keys, TIME, known.alias("known"))
     return spread_join(rows, answers, [*keys, TIME], "left")
-
-
-def timed_value(value: Column) -> Column:
-    """A struct of ``timestamp`` and ``value`` that sorts by time; null where the value is."""
-    return F.when(value.isNotNull(), F.struct(TIME, value.alias("value")))

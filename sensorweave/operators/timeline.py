@@ -50,14 +50,15 @@ class Fold:
 class Timeline:
     """Series reduced to instants: one row for each key and ``timestamp``.
 
-    ``aggregates`` say what becomes of the rows that share an instant. Keys and timestamps must not
-    be null. Dense days are found by a pass over the rows' keys and times, or over ``skewed_like``,
+    ``aggregates`` say what becomes of the rows that share an instant. Rows with a null key or time
+    are left out. Dense days are found by a pass over the rows' keys and times, or over ``skewed_like``,
     a table with the same dense days that is cheaper to read.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], *aggregates: Column, skewed_like: DataFrame | None = None):
         self._keys = list(keys)
-        instants = rows.groupBy(*keys, TIME).agg(*aggregates)
+        placed = rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in (*keys, TIME)))
+        instants = placed.groupBy(*keys, TIME).agg(*aggregates)
         self._columns = instants.columns
 
         day = F.col(TIME).cast("date")
@@ -73,9 +74,7 @@ class Timeline:
 
     def where(self, condition: Column) -> Timeline:
         """The timeline of those instants that meet a condition."""
-        narrowed = copy.copy(self)
-        narrowed._instants = self._instants.where(condition)
-        return narrowed
+        return self._over(self._instants.where(condition))
 
     def with_previous(self, *columns: str) -> DataFrame:
         """The instants, each with a struct ``previous`` of its predecessor's ``columns``."""
@@ -85,6 +84,13 @@ class Timeline:
         """The instants, each with a struct ``next`` of its successor's ``columns``."""
         return self._with_neighbour("next", F.lead, columns)
 
+    def with_nearest(self, condition: Column) -> DataFrame:
+        """The instants, each with the nearest other ones that meet a condition, as structs ``before`` and ``after``."""
+        # Carrying whole instants gives both passes of the fold the same input, so that it is computed once.
+        whole = F.when(condition, F.struct(*self._columns[len(self._keys) :]))
+        marked = self._over(self._instants.withColumn("_whole", whole))
+        return marked.with_folds(before={"before": Fold.highest("_whole")}, after={"after": Fold.lowest("_whole")})
+
     def with_folds(
         self, *, before: Mapping[str, Fold] | None = None, after: Mapping[str, Fold] | None = None
     ) -> DataFrame:
@@ -169,6 +175,11 @@ class Timeline:
         borders = local.where("_border").withColumn(name, F.coalesce(name, across))
         return local.where("NOT _border").unionByName(borders).select(*self._columns, name)
 
+    def _over(self, instants: DataFrame) -> Timeline:
+        changed = copy.copy(self)
+        changed._instants = instants
+        return changed
+
     def _in_slice(self) -> WindowSpec:
         return Window.partitionBy(*self._keys, _SLICE).orderBy(TIME)
 

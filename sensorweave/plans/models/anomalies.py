@@ -74,6 +74,7 @@ def _with_surroundings(points: DataFrame, graph: Graph, measurements: DataFrame)
 
 def _drawn_to_peers(series: DataFrame, columns: list[str]) -> DataFrame:
     """Blend each series' ``columns`` with their mean over its resource, by how many readings it has."""
+    series = materialize(series, "series-figures")
     peers = series.groupBy("resource").agg(*(F.expr(f"avg({name}) AS peer_{name}") for name in columns))
     blended = {
         name: F.expr(f"(observations * {name} + {_PEER_WEIGHT} * peer_{name}) / (observations + {_PEER_WEIGHT})")

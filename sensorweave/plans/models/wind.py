@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from sensorweave.functions.times import hours_between
 from sensorweave.operators.regression import LinearFit
-from sensorweave.operators.resampling import timed_value
 from sensorweave.operators.skew import spread_join
-from sensorweave.operators.timeline import Fold, Timeline
+from sensorweave.operators.timeline import Timeline
 from sensorweave.sources.sinks import replace_table
 from sensorweave.sources.tables import read_table
 from sensorweave.workspace import materialize, new_folder
@@ -68,15 +67,15 @@ def _describe_instants(readings: DataFrame) -> DataFrame:
         ["station_id"],
         F.expr("avg(wind_speed) AS actual"),
         F.expr("avg(precipitation) AS rain"),
-        timed_value(F.avg("seen")).alias("seen"),
+        F.expr("avg(seen) AS seen"),
     )
-    instants = timeline.with_folds(before={"before": Fold.highest("seen")}, after={"after": Fold.lowest("seen")})
+    instants = timeline.with_nearest(F.isnotnull("seen"))
     return spread_join(instants, usual, ["station_id"], skewed_like=readings).select(
         "station_id",
         "timestamp",
         "actual",
         "usual_wind",
-        F.expr("seen.value - usual_wind AS excess_wind"),
+        F.expr("seen - usual_wind AS excess_wind"),
         F.expr("coalesce(rain - usual_rain, 0) AS excess_rain"),
         _fading("before").alias("wind_before"),
         _fading("after").alias("wind_after"),
@@ -85,7 +84,7 @@ def _describe_instants(readings: DataFrame) -> DataFrame:
 
 def _fading(neighbour: str) -> Column:
     distance = F.abs(hours_between(f"{neighbour}.timestamp", "timestamp"))
-    return F.zeroifnull(F.expr(f"{neighbour}.value - usual_wind") * F.exp(-distance / _MEMORY_HOURS))
+    return F.zeroifnull(F.expr(f"{neighbour}.seen - usual_wind") * F.exp(-distance / _MEMORY_HOURS))
 
 
 def wind_speed_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sensorweave.functions.columns import ColumnOrName
 from sensorweave.functions.numbers import LARGEST
 from sensorweave.functions.times import floor_time, utc_text
+from sensorweave.operators.skew import number_copies
 from sensorweave.series.aggregates import PARTIALS, partials_for
 
 SERIES_KEY = ["resource", "id"]
@@ -98,6 +99,14 @@ class SeriesView(ABC):
         aggregates = [_partial(name, "value").alias(name) for name in partials_for(wanted)]
         return self.points(selection).groupBy(*SERIES_KEY, *period(every)).agg(*aggregates)
 
+    def labelled_points(self) -> DataFrame:
+        """All points, each with a ``label`` that no other point of its series has.
+
+        It is made of the row's content and a running number among equal rows, so it does not depend on how
+        the rows happen to be stored.
+        """
+        return _labelled(self.points(), ["value"])
+
 
 class LongTable(SeriesView):
     """A table with a row for each value. The keywords say what its columns are called."""
@@ -159,6 +168,12 @@ class WideTable(SeriesView):
         series = selection.of_series(self._by_series(wide, resources, periods, "_summary"))
         return series.select(*SERIES_KEY, *periods, "_summary.*").where("_points > 0")
 
+    def labelled_points(self) -> DataFrame:
+        """Labels whole rows, which takes one shuffled row for all their points."""
+        rows, resources = self._selected(EVERYTHING)
+        points = self._by_series(_labelled(rows, resources), resources, ["timestamp", "label"], "value")
+        return points.where("value IS NOT NULL")
+
     def _selected(self, selection: Selection) -> tuple[DataFrame, list[str]]:
         """The rows that hold a selected point, with all other values blanked, and their columns."""
         wanted = selection.among(self._resources)
@@ -203,5 +218,11 @@ def period(every: timedelta | None) -> list[Column]:
     return [floor_time("timestamp", every).alias(PERIOD)] if every else []
 
 
+def _labelled(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    content = ", ".join(f"coalesce(string(`{name}`), '')" for name in values)
+    label = f"concat_ws('_', replace(string(timestamp), ' ', 'T'), {content}, label)"
+    return number_copies(rows, "label").withColumn("label", F.expr(label))
+
+
 def _partial(name: str, column: str) -> Column:
     return F.expr(PARTIALS[name].format(value=f"`{column}`", time="timestamp"))

@@ -17,7 +17,8 @@ class WindowedStats(StreamJob):
     """Keeps count, sum and range of one reading for each group of stations and time window.
 
     ``groups`` has a row for each station that counts: its ``station_id`` and the text columns to group
-    by. The table, ``{output}/windows``, has a folder for each day.
+    by. The table, ``{output}/windows``, has a folder for each day. A change to ``groups`` applies to later
+    batches only.
     """
 
     source_table = "measurements"

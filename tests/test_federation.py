@@ -54,6 +54,11 @@ def test_a_selection_narrows_every_view(catalog, selection, values):
     assert rows_of(totals) == [(len(values),)]
 
 
+def test_equal_points_get_different_labels(catalog):
+    labels = rows_of(catalog.labelled_points().where("resource = 'flow'").select("label"))
+    assert len(labels) == len(set(labels)) == 3
+
+
 @pytest.mark.parametrize("layout", ["wide", "long"])
 def test_summarising_first_equals_joining_first(spark, odd_dir, weather, layout):
     if layout == "wide":

@@ -74,5 +74,14 @@ def test_filtering_on_the_status_does_not_parse_again(spark, odd_dir, explain):
         assert explain(result).count("from_json(") == parses
 
 
+@pytest.mark.parametrize("name", ["rolling_temperature", "hourly_resample", "equipment_weather_asof"])
+def test_both_passes_over_a_timeline_share_one_scan(spark, odd_dir, capsys, name):
+    result = getattr(queries, name)(spark, odd_dir)
+    result.collect()
+    result.explain()
+    executed, _, _ = capsys.readouterr().out.partition("== Initial Plan ==")
+    assert len(re.findall(r"FileScan parquet \[[^]]*\btemperature#", executed)) == 1
+
+
 def test_ranking_is_limited_before_the_shuffle(spark, odd_dir, explain):
     assert re.search(r"row_number\(\), 3, Partial", explain(queries.windiest_per_municipality(spark, odd_dir)))

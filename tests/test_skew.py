@@ -7,9 +7,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from sensorweave.graph import DeliveredGraph, Triple, Var
 from sensorweave.operators import skew
 from sensorweave.operators.lookups import lookup_rows
 from sensorweave.operators.ranking import exact_median, latest_by, top_per_group
+from sensorweave.operators.timeline import Timeline
 from tests.building import table
 from tests.comparing import assert_same_rows, rows_of, sorted_rows
 
@@ -50,6 +52,32 @@ def test_no_task_gets_most_of_a_hot_key(spark):
     assert max(shares.values()) < 4_000
 
 
+def test_adaptive_execution_can_split_a_hot_node_of_a_pattern(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    parts = table(session, "context_triples", [(str(n), "in", "0", "iri", None) for n in range(5_000)])
+    matches = DeliveredGraph(parts).match(Triple(Var("a"), "in", Var("b")), Triple(Var("b"), "in", Var("c")))
+    assert len(matches.collect()) == 5_000
+    matches.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_dense_series_is_walked_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(skew.ROWS_PER_GROUP_SETTING, "100")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    one_day = session.range(8_640).selectExpr(
+        "'hot' AS key", "TIMESTAMP_NTZ '2025-03-09 00:00:00' + id * INTERVAL 10 SECONDS AS timestamp"
+    )
+    walked = Timeline(one_day, ["key"], F.count("*").alias("rows")).with_next("rows")
+    shares = Counter(rows_of(walked.select(F.spark_partition_id())))
+    assert shares.total() == 8_640
+    assert max(shares.values()) < 3_500
+
+
 def test_joins_that_keep_context_rows_are_refused(facts, context):
     with pytest.raises(ValueError, match="repeated context rows"):
         skew.spread_join(facts, context, ["key"], "full")
