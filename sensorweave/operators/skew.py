@@ -51,10 +51,10 @@ def spread_join(
 ) -> DataFrame:
     """``facts.join(context, keys, how)`` for facts of which one key may hold any share.
 
-    The facts of a hot key are salted by a hash of their content, and only the context rows of that
-    key are repeated for each salt. The context may be of any size; Spark still broadcasts it when
-    it measures it to be small. Equal rows get equal salts, which makes retries safe; a flood of exact
-    copies is left to the skew handling of adaptive execution.
+    The facts of a hot key are salted, and only the context rows of that key are repeated for each salt.
+    The context may be of any size; Spark still broadcasts it when it measures it to be small. A salt
+    comes from a row's content and its input partition, so exact copies are spread too, and a retried
+    task salts alike whatever order its rows arrive in. Filter the facts before the join, not after.
 
     Finding the hot keys takes a pass over the facts' key columns. An upper bound for their number,
     ``fact_rows``, saves it when no key can be hot. If the facts are costly to compute, ``skewed_like``
@@ -68,7 +68,7 @@ def spread_join(
     counted = facts if skewed_like is None else skewed_like
     by = [key for key in keys if key in counted.columns]
     hot = hot_keys(counted, by)
-    salt = F.coalesce(F.pmod(F.hash(*facts.columns), PIECES), F.lit(0))
+    salt = F.coalesce(F.pmod(F.hash(F.spark_partition_id(), *facts.columns), PIECES), F.lit(0))
     every_salt = F.expr(f"explode(sequence(0, coalesce({PIECES}, 1) - 1))")
     salted = facts.join(hot, by, "left").withColumn(_SALT, salt).drop(PIECES)
     repeated = context.join(hot, by, "left").withColumn(_SALT, every_salt).drop(PIECES)

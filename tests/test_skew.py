@@ -40,12 +40,13 @@ def test_keys_beyond_the_limit_are_joined_whole(facts, context, monkeypatch):
     assert_same_rows(skew.spread_join(facts, context, ["key"], "left"), facts.join(context, "key", "left"))
 
 
-def test_no_task_gets_most_of_a_hot_key(spark):
+@pytest.mark.parametrize("content", ["id", "id div 10000"], ids=["distinct rows", "exact copies"])
+def test_no_task_gets_most_of_a_hot_key(spark, content):
     session = spark.newSession()
     session.conf.set(skew.ROWS_PER_GROUP_SETTING, "100")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    facts = session.range(10_000).selectExpr("'hot' AS key", "id")
+    facts = session.range(0, 10_000, numPartitions=100).selectExpr("if(id < 0, 'cold', 'hot') AS key", content)
     joined = skew.spread_join(facts, table(session, "key string", [("hot",)]), ["key"])
     shares = Counter(rows_of(joined.select(F.spark_partition_id())))
     assert shares.total() == 10_000
