@@ -44,11 +44,16 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         rows.where(F.isnotnull(value))
         .groupBy(*keys, value)
         .agg(F.expr("count(*) AS _rows"))
-        .withColumns({"_upto": F.sum("_rows").over(so_far), "_all": F.sum("_rows").over(whole)})
-        .where("2 * _upto >= _all AND 2 * (_upto - _rows) <= _all")
-        .groupBy(*keys)
-        .agg(F.min(value).alias("_low"), F.max(value).alias("_high"), F.max("_all").alias("values"))
+        .withColumns(
+            {
+                "_upto": F.sum("_rows").over(so_far),
+                "values": F.sum("_rows").over(whole),
+                "_next": F.lead(value).over(group),
+            }
+        )
+        .where("2 * (_upto - _rows) < `values` AND `values` <= 2 * _upto")
     )
-    between = F.try_add(as_decimal("_low"), as_decimal("_high")).cast("double") / 2
-    median = F.coalesce(F.expr("if(_low = _high, _low, NULL)"), between, F.expr("_low / 2 + _high / 2"))
+    low, high = F.col(value), F.col("_next")
+    between = F.coalesce(F.try_add(as_decimal(low), as_decimal(high)).cast("double") / 2, low / 2 + high / 2)
+    median = F.when(F.expr("2 * _upto = `values`"), between).otherwise(low)
     return middle.select(*keys, median.alias("median"), "values")

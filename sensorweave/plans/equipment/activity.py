@@ -5,14 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorweave.functions.sketches import distinct_sketch
 from sensorweave.plans.equipment.context import logger_series
-from sensorweave.plans.readings.storage import with_reading_date
-from sensorweave.sources.sinks import MergeTable
+from sensorweave.sources.sinks import MergeTable, with_reading_date
 from sensorweave.workspace import new_folder
 
-# 2^14 registers, which gives a standard error of 0.8 percent in at most 16 kB.
-SKETCH_BITS = 14
-
 
 class DailyActivity:
     """The number of points and a HyperLogLog sketch of their ids, for each resource and day."""
@@ -26,7 +23,7 @@ class DailyActivity:
         days = (
             with_reading_date(points)
             .groupBy("resource", "reading_date")
-            .agg(F.expr("count(*) AS points"), F.hll_sketch_agg(F.xxhash64("id"), SKETCH_BITS).alias("ids"))
+            .agg(F.expr("count(*) AS points"), distinct_sketch("id").alias("ids"))
             .withColumn("month", F.trunc("reading_date", "month"))
         )
         self._table.merge(

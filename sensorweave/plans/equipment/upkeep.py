@@ -1,13 +1,13 @@
 """Keeping the equipment graph in order: merging deliveries, checking them and completing them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorweave.functions.names import expand_name
+from sensorweave.functions.sketches import distinct_sketch
 from sensorweave.graph.editing import merge_aliases
 from sensorweave.graph.ontology import Ontology
 from sensorweave.operators.lookups import lookup_rows
-from sensorweave.plans.equipment.activity import SKETCH_BITS
 from sensorweave.plans.equipment.context import equipment_graph
 from sensorweave.sources.sinks import AppendTable, MergeTable, bucket_of
 from sensorweave.sources.tables import SCHEMAS, read_table
@@ -36,7 +36,8 @@ class AccumulatedGraph:
         complete = F.expr("s IS NOT NULL AND o IS NOT NULL")
 
         def log_new(table: AppendTable, rows: DataFrame) -> None:
-            table.write(rows.distinct().subtract(table.before(number)), number)
+            same_runs = table.before(number).join(rows.select("mapped_at").distinct(), "mapped_at", "left_semi")
+            table.write(rows.distinct().subtract(same_runs.select(*rows.columns)), number)
 
         side_by_side(
             self._spark,
@@ -107,12 +108,9 @@ def inverse_edge_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and estimated distinct subjects and objects of each predicate, from one pass over the graph."""
-
-    def distinct(column: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(column), SKETCH_BITS))
-
+    subjects, objects = (F.hll_sketch_estimate(distinct_sketch(column)) for column in ("s", "o"))
     return (
         equipment_graph(spark, data_dir)
         .rows.groupBy("p", "o_type")
-        .agg(F.expr("count(*) AS row_count"), distinct("s").alias("subjects"), distinct("o").alias("objects"))
+        .agg(F.expr("count(*) AS row_count"), subjects.alias("subjects"), objects.alias("objects"))
     )

@@ -9,10 +9,9 @@ from pyspark.sql.types import StructType
 from sensorweave.functions.times import time_literal
 from sensorweave.operators.ranking import latest_by
 from sensorweave.plans.forecasts.ingest import landed_documents
-from sensorweave.plans.readings.storage import with_reading_date
 from sensorweave.sources import forecasts
 from sensorweave.sources.folders import Folder
-from sensorweave.sources.sinks import AppendTable, MergeTable, set_union
+from sensorweave.sources.sinks import AppendTable, MergeTable, set_union, with_reading_date
 from sensorweave.sources.tables import SCHEMAS, read_table
 from sensorweave.workspace import cached, new_folder, side_by_side
 

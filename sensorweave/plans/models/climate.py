@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from sensorweave.functions.names import lower_case
 from sensorweave.operators.regression import LinearFit
 from sensorweave.operators.skew import spread_join
-from sensorweave.plans.readings.storage import with_reading_date
 from sensorweave.plans.stations.register import complete_stations
 from sensorweave.sources.folders import Folder
-from sensorweave.sources.sinks import replace_table
+from sensorweave.sources.sinks import replace_table, with_reading_date
 from sensorweave.sources.tables import read_table
 from sensorweave.workspace import cached, materialize, new_folder
 

@@ -5,9 +5,8 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorweave.operators.skew import fill_cores
-from sensorweave.plans.readings.storage import with_reading_date
 from sensorweave.sources import forecasts
-from sensorweave.sources.sinks import AppendTable, MergeTable, newest_wins
+from sensorweave.sources.sinks import AppendTable, MergeTable, newest_wins, with_reading_date
 from sensorweave.sources.tables import SCHEMAS, stream_table
 from sensorweave.streaming.job import StreamJob
 from sensorweave.workspace import cached, new_folder, side_by_side

@@ -35,8 +35,9 @@ class SeriesLinks(StreamJob):
         self._links = MergeTable(spark, f"{output}/links", schema, "month")
 
     def process(self, batch: DataFrame, number: int) -> None:
-        known = _first_sent(self._parts.before(number)).withColumnRenamed("sent_at", "known_at")
-        news = _first_sent(_link_parts(batch)).join(known, _PART, "left")
+        arrived = _first_sent(_link_parts(batch))
+        earlier = self._parts.before(number).join(arrived, _PART, "left_semi")
+        news = arrived.join(_first_sent(earlier).withColumnRenamed("sent_at", "known_at"), _PART, "left")
         self._parts.write(news.where("known_at IS NULL OR sent_at < known_at").drop("known_at"), number)
 
         nodes = self._parts.batch(number).select("node").distinct()

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from sensorweave.functions.numbers import is_finite
 from sensorweave.operators.skew import spread_join
 from sensorweave.operators.timeline import Timeline
-from sensorweave.plans.readings.storage import with_reading_date
 from sensorweave.series import LongTable, Selection
-from sensorweave.sources.sinks import AppendTable, MergeTable, newest_wins
+from sensorweave.sources.sinks import AppendTable, MergeTable, newest_wins, with_reading_date
 from sensorweave.sources.tables import SCHEMAS, stream_table
 from sensorweave.streaming.job import StreamJob
 from sensorweave.workspace import new_folder, side_by_side
