@@ -136,11 +136,20 @@ def test_a_question_without_series_lists_matches(weather):
     assert rows_of(weather.answer(question)) == [(90,), (90,)]
 
 
+def test_matches_can_be_aggregated_without_series(weather):
+    question = Question(
+        [questions.NAME, questions.HAS_SENSOR], group_by=["name"], aggregates={"sensors": "count(*)"}, order_by=["name"]
+    )
+    assert rows_of(weather.answer(replace(question, having="sensors > 3"))) == [("Same line", 6), ("Twin", 6)]
+
+
 def test_unanswerable_questions_are_refused(weather):
     with pytest.raises(ValueError, match="lined up"):
         Question([INSTALLED_AT], series=[Readings(NODE, {"n": aggregates.COUNT})] * 2)
     with pytest.raises(ValueError, match="groups need"):
         Question([INSTALLED_AT], series=[Readings(NODE)], group_by=["station"])
+    with pytest.raises(ValueError, match="belong to a series"):
+        Question([INSTALLED_AT], series=[Readings(NODE)], aggregates={"n": aggregates.COUNT})
     with pytest.raises(ValueError, match="would hide"):
         weather.answer(Question([Triple(NODE, "label", Var("id", Kind.STRING))], series=[Readings(NODE)]))
 

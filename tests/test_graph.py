@@ -139,6 +139,12 @@ def test_a_literal_is_not_the_node_of_the_same_text(spark):
     assert rows_of(graph.match(Triple(A, "in", B), Triple(A, "size", SIZE))) == [("y", "z", 12)]
 
 
+def test_delivered_triples_become_a_set_and_keep_unreadable_numbers(spark):
+    objects = ["10.0", "1.0E1", "tall", None]
+    graph = DeliveredGraph(table(spark, "context_triples", [("x", "height", o, "double", None) for o in objects]))
+    assert sorted_rows(graph.triples().select("o", "o_double")) == [(None, 10.0), ("tall", None)]
+
+
 def test_a_difference_turns_one_graph_into_the_other(spark):
     old, new = PART.expand(_parts(spark)), PART.expand(_parts(spark, [("x", "y", 8), ("v", "y", 7), PART_ROWS[1]]))
     changes = difference(old, new)
