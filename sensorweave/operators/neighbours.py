@@ -1,8 +1,9 @@
-"""Exact nearest neighbours on the globe, with work that does not grow with the density of points.
+"""Exact nearest neighbours on the globe, on a grid that adapts to the density of the points.
 
 A grid as wide as the search radius compares everything within that radius, which is quadratic when
 more points fill the same area. Here each position first gets a radius of its own that is certain to
-hold enough neighbours, and then searches a grid whose cells fit that radius.
+hold enough neighbours, and then searches a grid whose cells fit that radius. The finest cells are four
+metres wide, because whole metres tie below that; distinct positions so close together are all compared.
 """
 
 import math
