@@ -22,16 +22,16 @@ def rows_per_group(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_GROUP_SETTING, str(DEFAULT_ROWS_PER_GROUP)))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
     """The keys worth splitting, each with its number of ``PIECES``, marked for broadcast.
 
     The result has at most ``MAX_HOT_KEYS`` rows. It comes from exact counts and a total order, so
-    every task and every retry sees the same one.
+    every task and every retry sees the same one. Each row counts as many as the expression ``weight`` says.
     """
     size = rows_per_group(rows.sparkSession)
     largest = (
         rows.groupBy(*keys)
-        .agg(F.expr("count(*) AS _rows"))
+        .agg(F.expr(f"sum({weight}) AS _rows"))
         .where(f"_rows > {size}")
         .orderBy(F.desc("_rows"), *keys)
         .limit(MAX_HOT_KEYS)
@@ -48,6 +48,7 @@ def spread_join(
     *,
     fact_rows: int | None = None,
     skewed_like: DataFrame | None = None,
+    weight: str = "1",
 ) -> DataFrame:
     """``facts.join(context, keys, how)`` for facts of which one key may hold any share.
 
@@ -58,7 +59,8 @@ def spread_join(
 
     Finding the hot keys takes a pass over the facts' key columns. An upper bound for their number,
     ``fact_rows``, saves it when no key can be hot. If the facts are costly to compute, ``skewed_like``
-    names a cheaper table to count instead, by those of the keys that it has.
+    names a cheaper table to count instead, by those of the keys that it has. If that table holds counts
+    already, ``weight`` names their column.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated context rows")
@@ -67,7 +69,7 @@ def spread_join(
         return facts.join(context, keys, how)
     counted = facts if skewed_like is None else skewed_like
     by = [key for key in keys if key in counted.columns]
-    hot = hot_keys(counted, by)
+    hot = hot_keys(counted, by, weight)
     salt = F.coalesce(F.pmod(F.hash(F.spark_partition_id(), *facts.columns), PIECES), F.lit(0))
     every_salt = F.expr(f"explode(sequence(0, coalesce({PIECES}, 1) - 1))")
     salted = facts.join(hot, by, "left").withColumn(_SALT, salt).drop(PIECES)
@@ -75,6 +77,12 @@ def spread_join(
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def join_summary(facts: DataFrame, summary: DataFrame, keys: Sequence[str], count: str, how: str = "inner") -> DataFrame:
+    """Join facts to a stored summary of them: one row for each key, whose column ``count`` shows the hot ones."""
+    large = summary.where(F.col(count) > rows_per_group(facts.sparkSession))
+    return spread_join(facts, summary, keys, how, skewed_like=large, weight=count)
+
+
 def number_copies(rows: DataFrame, number: str) -> DataFrame:
     """Add a column that counts 1, 2, 3 … through each set of equal rows.
 

@@ -1,7 +1,11 @@
 """Listing folders and marking progress in them, on whichever file system a job's tables are."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
+RENAMES_AT_ONCE = 32
+
 
 class Folder:
     """A folder, which need not exist yet.
@@ -35,10 +39,14 @@ class Folder:
 
     def change_extension(self, old: str, new: str) -> None:
         """Give the part files that Spark has just written here another extension."""
-        for name in self.entries("part-"):
+
+        def rename(name: str) -> None:
             if not self._files.rename(self._child(f"part-{name}"), self._child(f"part-{name.removesuffix(old)}{new}")):
                 raise OSError(f"could not rename part-{name} in {self.path}")
 
+        with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+            list(pool.map(rename, self.entries("part-")))
+
     def footprint(self) -> tuple[int, int, int]:
         """Number of files, bytes and time of modification, which change when files land or are replaced."""
         path = self._hadoop_path(self.path)
