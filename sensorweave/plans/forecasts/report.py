@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorweave.plans.forecasts.ingest import write_measurements
 from sensorweave.plans.stations.graph_jobs import GraphStore, build_station_graph
 from sensorweave.plans.stations.questions import coastal_temperatures
-from sensorweave.sources.folders import Folder
+from sensorweave.sources.folders import Folder, fingerprint
 from sensorweave.sources.forecasts import parse_documents, read_documents
 from sensorweave.sources.sinks import replace_table
 from sensorweave.sources.tables import read_parquet, table_path
@@ -64,7 +64,7 @@ def run_coastal_report(
 
 
 def _version(spark: SparkSession, *paths: str | None) -> str:
-    state = [(path, Folder(spark, path).footprint()) for path in paths if path]
+    state = [(path, fingerprint(spark, path)) for path in paths if path]
     return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
 
 

@@ -1,6 +1,7 @@
 """Listing folders and marking progress in them, on whichever file system a job's tables are."""
 
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,10 @@ class Folder:
         found = self._files.globStatus(self._child(f"{prefix}*")) or ()
         return [status.getPath().getName().removeprefix(prefix) for status in found]
 
+    def partitions(self, column: str) -> list[tuple[str, str]]:
+        """The value, as text, and the path of each partition by a column."""
+        return [(unquote(name), f"{self.path}/{column}={name}") for name in self.entries(f"{column}=")]
+
     def change_extension(self, old: str, new: str) -> None:
         """Give the part files that Spark has just written here another extension."""
 
@@ -47,12 +52,6 @@ class Folder:
         with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
             list(pool.map(rename, self.entries("part-")))
 
-    def footprint(self) -> tuple[int, int, int]:
-        """Number of files, bytes and time of modification, which change when files land or are replaced."""
-        path = self._hadoop_path(self.path)
-        content = self._files.getContentSummary(path)
-        return content.getFileCount(), content.getLength(), self._files.getFileStatus(path).getModificationTime()
-
     def mark(self, name: str) -> None:
         """Set a mark; setting it again does nothing."""
         if not self.is_marked(name):
@@ -68,3 +67,9 @@ class Folder:
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+def fingerprint(spark: SparkSession, path: str) -> tuple[int, int | None]:
+    """The number of files under a path, and a hash of each one's name, size and time. No content is read."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return tuple(files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())

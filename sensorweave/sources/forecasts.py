@@ -44,31 +44,36 @@ class _Block(NamedTuple):
     """A type to declare for a precipitation block, and SQL for what must be known of such a block ``{0}``."""
 
     declared: str
-    is_present: str
     amount: str
     is_sound: str
+    payload: str = "payload"
+
+
+def _amount_as(kind: str) -> str:
+    schema = f"details STRUCT<precipitation_amount {kind}>"
+    return f"from_json({{0}}, '{schema}', {_STRICT}).details.precipitation_amount"
 
 
 _USUAL_BLOCK = _Block(
     declared="STRUCT<details STRUCT<precipitation_amount DOUBLE>>",
-    is_present="{0} IS NOT NULL",
     amount="{0}.details.precipitation_amount",
     is_sound="true",
 )
-# A block of another shape merely has no amount. Variants can tell that from a bad amount, but cost more.
+# A block of another shape merely has no amount. Parsing each block's text apart tells that from a bad amount,
+# but costs more. A block that is a string gets a letter in front, so that its content cannot pass for an object.
 _ANY_BLOCK = _Block(
-    declared="VARIANT",
-    is_present="{0} IS NOT NULL AND NOT is_variant_null({0})",
-    amount="try_variant_get({0}, '$.details.precipitation_amount', 'double')",
-    is_sound="""(schema_of_variant(try_variant_get({0}, '$.details.precipitation_amount'))
-        RLIKE '^(VOID|BIGINT|DECIMAL|DOUBLE)') IS NOT FALSE""",
+    declared="STRING",
+    amount=_amount_as("DOUBLE"),
+    is_sound=f"({_amount_as('STRING')} IS NULL OR {_amount_as('DOUBLE')} IS NOT NULL)",
+    payload=r"""regexp_replace(payload, r'_hours"\s*:\s*"', '$0x')""",
 )
 
 
 def read_documents(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Landed documents: a Parquet table, or JSON files ``{path}/station_id={id}/{any name}.json``.
 
-    A file's time of modification is taken as ``fetched_at`` and a hash of its path as ``fetch_id``.
+    A file's time of modification is taken as ``fetched_at``. Its ``fetch_id`` is a hash of that time, its
+    path and its content, so a file that has been replaced is a new document.
     """
     if file_format == "parquet":
         # JSON compresses so well that a few splits can hold minutes of parsing.
@@ -77,7 +82,7 @@ def read_documents(spark: SparkSession, path: str, file_format: str = "parquet")
         raise ValueError(f"documents can be parquet or json, not {file_format!r}")
     reader = spark.read.schema("value string, station_id string")
     return reader.text(path, wholetext=True, pathGlobFilter="*.json").selectExpr(
-        "xxhash64(_metadata.file_path) AS fetch_id",
+        "xxhash64(_metadata.file_path, _metadata.file_modification_time, value) AS fetch_id",
         "station_id",
         """TIMESTAMP_NTZ '1970-01-01 00:00:00'
             + unix_micros(_metadata.file_modification_time) * INTERVAL '0.000001' SECOND AS fetched_at""",
@@ -140,13 +145,13 @@ def hourly_amount(amount: ColumnOrName, hours: int) -> Column:
     return round_binary(as_column(amount) / hours, 1)
 
 
-def _sealed(item_type: str) -> str:
+def _sealed(item_type: str, payload: str = "payload") -> str:
     """SQL that parses the payload as the first item of a list whose second item holds the payload's hash.
 
     Spark stops reading after the first JSON value and ignores whatever follows it. The hash comes
     out in second place only if the payload was exactly one value.
     """
-    text = """concat('{"items":[', payload, ',{"seal":', xxhash64(payload), '}]}')"""
+    text = f"""concat('{{"items":[', {payload}, ',{{"seal":', xxhash64(payload), '}}]}}')"""
     return f"from_json({text}, 'items ARRAY<{item_type}>, error STRING', {_STRICT})"
 
 
@@ -157,12 +162,12 @@ def _steps(block: _Block) -> str:
         if(step.time RLIKE r'{_TIME_FORM}', try_cast(left(step.time, 19) AS timestamp_ntz), NULL) AS timestamp,
         step.data.instant.details.air_temperature AS temperature,
         step.data.instant.details.wind_speed AS wind_speed,
-        {block.is_present.format(one_hour)} AS has_1_hour,
+        {one_hour} IS NOT NULL AS has_1_hour,
         {block.amount.format(one_hour)} AS amount_1_hour,
         {block.amount.format(six_hours)} AS amount_6_hours,
         step.data.instant.details IS NOT NULL
             AND {block.is_sound.format(one_hour)} AND {block.is_sound.format(six_hours)} AS is_sound)"""
-    parsed = _sealed(f"STRUCT<{_PAYLOAD_SCHEMA.format(block=block.declared)}, seal STRING>")
+    parsed = _sealed(f"STRUCT<{_PAYLOAD_SCHEMA.format(block=block.declared)}, seal STRING>", block.payload)
     return f"""transform(array({parsed}), parsed -> if(
         parsed.error IS NULL AND get(parsed.items, 1).seal = string(xxhash64(payload)),
         transform(get(parsed.items, 0).properties.timeseries, step -> {step}),
