@@ -31,7 +31,7 @@ def top_per_group(
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """For each key, the ``median`` of a column and the number of its non-null ``values``.
+    """For each key, the ``median``, ``lowest`` and ``highest`` of a column and the number of its non-null ``values``.
 
     Groups are reduced to a count for each distinct value, which is then sorted with spilling;
     Spark's own ``median`` holds each group in memory. The two middle values of an even count are
@@ -48,6 +48,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
             {
                 "_upto": F.sum("_rows").over(so_far),
                 "values": F.sum("_rows").over(whole),
+                "lowest": F.min(value).over(whole),
+                "highest": F.max(value).over(whole),
                 "_next": F.lead(value).over(group),
             }
         )
@@ -56,4 +58,4 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     low, high = F.col(value), F.col("_next")
     between = F.coalesce(F.try_add(as_decimal(low), as_decimal(high)).cast("double") / 2, low / 2 + high / 2)
     median = F.when(F.expr("2 * _upto = `values`"), between).otherwise(low)
-    return middle.select(*keys, median.alias("median"), "values")
+    return middle.select(*keys, median.alias("median"), "values", "lowest", "highest")

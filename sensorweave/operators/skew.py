@@ -49,13 +49,15 @@ def spread_join(
     fact_rows: int | None = None,
     skewed_like: DataFrame | None = None,
     weight: str = "1",
+    repeats: bool = True,
 ) -> DataFrame:
     """``facts.join(context, keys, how)`` for facts of which one key may hold any share.
 
-    The facts of a hot key are salted, and only the context rows of that key are repeated for each salt.
-    The context may be of any size; Spark still broadcasts it when it measures it to be small. A salt
-    comes from a row's content and its input partition, so exact copies are spread too, and a retried
-    task salts alike whatever order its rows arrive in. Filter the facts before the join, not after.
+    A context that is small enough for Spark to broadcast is joined plainly, as the facts then stay where they
+    are. Otherwise the facts of a hot key are salted, and only the context rows of that key are repeated for
+    each salt. A salt comes from a row's content and its input partition, so exact copies are spread too, and a
+    retried task salts alike whatever order its rows arrive in. Later filters cannot pass such a salt, so filter
+    the facts first, or turn ``repeats`` off if they hold no copies.
 
     Finding the hot keys takes a pass over the facts' key columns. An upper bound for their number,
     ``fact_rows``, saves it when no key can be hot. If the facts are costly to compute, ``skewed_like``
@@ -65,18 +67,25 @@ def spread_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated context rows")
     keys = list(keys)
-    if fact_rows is not None and fact_rows <= rows_per_group(facts.sparkSession):
+    if fact_rows is not None and fact_rows <= rows_per_group(facts.sparkSession) or _gets_broadcast(context):
         return facts.join(context, keys, how)
     counted = facts if skewed_like is None else skewed_like
     by = [key for key in keys if key in counted.columns]
     hot = hot_keys(counted, by, weight)
-    salt = F.coalesce(F.pmod(F.hash(F.spark_partition_id(), *facts.columns), PIECES), F.lit(0))
+    origin = F.spark_partition_id() if repeats else F.lit(0)
+    salt = F.coalesce(F.pmod(F.hash(origin, *facts.columns), PIECES), F.lit(0))
     every_salt = F.expr(f"explode(sequence(0, coalesce({PIECES}, 1) - 1))")
     salted = facts.join(hot, by, "left").withColumn(_SALT, salt).drop(PIECES)
     repeated = context.join(hot, by, "left").withColumn(_SALT, every_salt).drop(PIECES)
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def _gets_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within the session's limit for broadcasts."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return limit >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def join_summary(facts: DataFrame, summary: DataFrame, keys: Sequence[str], count: str, how: str = "inner") -> DataFrame:
     """Join facts to a stored summary of them: one row for each key, whose column ``count`` shows the hot ones."""
     large = summary.where(F.col(count) > rows_per_group(facts.sparkSession))

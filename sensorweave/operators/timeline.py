@@ -58,19 +58,23 @@ class Timeline:
     def __init__(self, rows: DataFrame, keys: Sequence[str], *aggregates: Column, skewed_like: DataFrame | None = None):
         self._keys = list(keys)
         placed = rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in (*keys, TIME)))
-        instants = placed.groupBy(*keys, TIME).agg(*aggregates)
-        self._columns = instants.columns
-
         day = F.col(TIME).cast("date")
         counted = rows if skewed_like is None else skewed_like
         dense_days = hot_keys(counted.withColumn("_day", day), [*keys, "_day"])
         second = whole_seconds(TIME)
         width = F.expr(f"ceil({DAY // SECOND} / coalesce({PIECES}, 1))")
-        self._instants = (
-            instants.withColumn("_day", day)
+        sliced = (
+            placed.withColumn("_day", day)
             .join(dense_days, [*keys, "_day"], "left")
-            .select(*self._columns, (second - second % (DAY // SECOND) % width).alias(_SLICE))
+            .withColumn(_SLICE, second - second % (DAY // SECOND) % width)
         )
+        # An ordinary day is shuffled once, to where its instants are both made and walked. On a dense day,
+        # one instant may hold any number of rows, so these are reduced before they are brought together.
+        slice_key = [*keys, _SLICE]
+        ordinary = sliced.where(F.isnull(PIECES)).repartition(*slice_key).groupBy(*slice_key, TIME).agg(*aggregates)
+        dense = sliced.where(F.isnotnull(PIECES)).groupBy(*slice_key, TIME).agg(*aggregates).repartition(*slice_key)
+        self._instants = ordinary.union(dense)
+        self._columns = [name for name in self._instants.columns if name != _SLICE]
 
     def where(self, condition: Column) -> Timeline:
         """The timeline of those instants that meet a condition."""

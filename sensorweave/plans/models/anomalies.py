@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sensorweave.graph import Graph
 from sensorweave.operators.regression import LinearFit
 from sensorweave.operators.resampling import as_of_join
-from sensorweave.operators.skew import spread_join
+from sensorweave.operators.skew import join_summary, spread_join
 from sensorweave.plans.equipment.context import equipment_graph, logger_series, series_stations
 from sensorweave.plans.readings.quality import WIDEST_STEP
 from sensorweave.series.views import SERIES_KEY
@@ -38,7 +38,7 @@ def score_readings(
     moments = _drawn_to_peers(_FIT.moments(described, SERIES_KEY), _FIT.covariances)
     fits = replace_table(_FIT.solve(moments, ridge=1e-3), f"{output}/model/fits")
 
-    fitted = spread_join(described, fits, SERIES_KEY).withColumn("expected", _FIT.prediction())
+    fitted = join_summary(described, fits, SERIES_KEY, "observations").withColumn("expected", _FIT.prediction())
     spreads = fitted.groupBy(*SERIES_KEY).agg(
         F.expr("count(*) AS observations"),
         F.expr(f"{_MEDIAN_TO_SD}D * percentile_approx(abs(value - expected), 0.5) AS spread"),
@@ -47,7 +47,7 @@ def score_readings(
 
     score = F.expr(f"abs(value - expected) / greatest(spread, {_MIN_SPREAD}D)")
     return (
-        spread_join(described, fits.join(spreads, SERIES_KEY), SERIES_KEY)
+        spread_join(described, fits.join(spreads, SERIES_KEY), SERIES_KEY, skewed_like=fits, weight="observations")
         .withColumn("expected", _FIT.prediction())
         .select(*points.columns, "station_id", "air_temperature", "expected", score.alias("score"))
         .withColumn("is_anomaly", F.col("score") > threshold)
@@ -57,7 +57,7 @@ def score_readings(
 def _with_surroundings(points: DataFrame, graph: Graph, measurements: DataFrame) -> DataFrame:
     """Add the features. A series at several stations takes the first; one at none has no weather."""
     homes = series_stations(graph).groupBy(*SERIES_KEY).agg(F.expr("min(station_id) AS station_id"))
-    placed = materialize(spread_join(points, homes, SERIES_KEY, "left"), "placed-points")
+    placed = spread_join(points, materialize(homes, "series-homes"), SERIES_KEY, "left")
     return (
         as_of_join(placed, measurements, ["station_id"], "temperature", within=WIDEST_STEP)
         .selectExpr("*", "radians(15 * hour(timestamp) + minute(timestamp) / 4) AS sun")

@@ -24,7 +24,6 @@ MIN_READINGS = 48
 
 _TYPE_FEATURES = ["avg_temp", "sd_temp", "daily_swing", "avg_wind", "avg_precipitation"]
 _CLIMATE_FEATURES = ["avg_temp", "sd_temp", "avg_wind"]
-_STATIONS_PER_PARTITION = 500_000
 _SEED = 1
 
 
@@ -70,19 +69,20 @@ def temperature_lapse_model(spark: SparkSession, data_dir: str, *, min_stations:
     )
 
 
-def climate_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 5) -> DataFrame:
-    """Stations grouped into five local climates by k-means on their temperature and wind."""
+def climate_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 5, partitions: int = 16) -> DataFrame:
+    """Stations grouped into five local climates by k-means on their temperature and wind.
+
+    The fit runs in as many tasks as ``partitions`` at any size. Its seeding depends on that number alone.
+    """
     profiles = station_profiles(read_table(spark, data_dir, "measurements")).where("avg_wind IS NOT NULL")
     profiles = materialize(profiles.select("station_id", *_CLIMATE_FEATURES), "climate-profiles")
-    stations = profiles.count()
-    if not stations:
+    if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
 
     # The seeding samples partition by partition. For reruns to agree, neither the layout of the rows
     # nor the last digits of their averages may depend on how the input was split.
     steady = {f"steady_{name}": F.round(name, 6) for name in _CLIMATE_FEATURES}
     points = VectorAssembler(inputCols=list(steady), outputCol="unscaled").transform(profiles.withColumns(steady))
-    partitions = 1 + stations // _STATIONS_PER_PARTITION
     stages = [
         StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
         KMeans(k=clusters, seed=_SEED, maxIter=50, tol=0.01, predictionCol="cluster"),

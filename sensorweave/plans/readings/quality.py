@@ -2,17 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorweave.functions.numbers import differ_by_more
 from sensorweave.functions.times import HOUR, floor_time, hours_between
 from sensorweave.operators.ranking import exact_median
 from sensorweave.operators.sessions import silences
-from sensorweave.operators.skew import spread_join
+from sensorweave.operators.skew import join_summary
 from sensorweave.operators.timeline import Timeline
 from sensorweave.plans.stations.register import complete_stations
 from sensorweave.sources.tables import read_table
+from sensorweave.workspace import materialize
 
 # Stations report every one, three or six hours; a longer step is an outage.
 WIDEST_STEP = timedelta(hours=6)
@@ -75,20 +76,24 @@ def peer_temperature_outliers(
 ) -> DataFrame:
     """The temperatures that are far from the median of their municipality's stations in that hour.
 
-    Each station has one vote, its own median, however often it reports.
+    Each station has one vote, its own median, however often it reports. One pass over the readings takes the votes.
+    A second fetches the readings of the few station-hours whose lowest or highest one is out of line.
     """
     places = complete_stations(read_table(spark, data_dir, "stations")).select("station_id", "muni_name")
-    readings = read_table(spark, data_dir, "measurements").select("station_id", "timestamp", "temperature")
-    placed = spread_join(readings, places, ["station_id"]).withColumn("hour", floor_time("timestamp", HOUR))
-
-    votes = exact_median(placed, ["muni_name", "hour", "station_id"], "temperature")
-    peers = (
-        exact_median(votes, ["muni_name", "hour"], "median")
-        .where(F.col("values") >= min_peers)
-        .selectExpr("muni_name", "hour", "median AS peer_median")
+    readings = read_table(spark, data_dir, "measurements").select(
+        "station_id", "timestamp", "temperature", floor_time("timestamp", HOUR).alias("hour")
     )
+    hours = exact_median(readings, ["station_id", "hour"], "temperature")
+    votes = materialize(hours.join(places, "station_id"), "station-hours")
+    peers = exact_median(votes, ["muni_name", "hour"], "median").where(F.col("values") >= min_peers)
+    peers = materialize(peers.selectExpr("muni_name", "hour", "median AS peer_median", "`values` AS peers"), "peers")
+
+    def is_far(value: str) -> Column:
+        return differ_by_more(value, "peer_median", tolerance)
+
+    suspects = join_summary(votes, peers, ["muni_name", "hour"], "peers").where(is_far("lowest") | is_far("highest"))
     return (
-        spread_join(placed, peers, ["muni_name", "hour"])
-        .where(differ_by_more("temperature", "peer_median", tolerance))
+        join_summary(readings, materialize(suspects, "suspect-hours"), ["station_id", "hour"], "values")
+        .where(is_far("temperature"))
         .select("station_id", "timestamp", "temperature", "muni_name", "peer_median")
     )

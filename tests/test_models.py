@@ -7,6 +7,7 @@ from random import Random
 import numpy
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from sensorweave import queries
@@ -65,6 +66,13 @@ def test_climates_are_tight_and_do_not_depend_on_partitioning(spark, sample_dir)
     assert_same_rows(queries.climate_clusters(other, sample_dir), result)
 
 
+def test_clusters_are_fitted_in_several_tasks_at_any_size(spark, odd_dir, monkeypatch):
+    tasks, fit = [], KMeans._fit
+    monkeypatch.setattr(KMeans, "_fit", lambda self, rows: tasks.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    queries.climate_clusters(spark, odd_dir)
+    assert tasks == [16]
+
+
 def test_station_types_are_learnt_without_the_held_out_labels(register, measurements, tmp_path):
     result = classify_station_types(register, measurements, str(tmp_path / "true"))
     held_out = [(label, predicted) for _, label, predicted in rows_of(result.predictions) if label]
