@@ -1,30 +1,28 @@
-"""Changing graphs: differences between two versions, and merging the names of one thing."""
+"""Changing graphs: differences between two versions, full names for prefixed ones, and one name for each thing."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorweave.graph.matching import DeliveredGraph, Graph
-from sensorweave.graph.terms import TRIPLE_COLUMNS
+from sensorweave.operators.changes import row_difference
 from sensorweave.operators.components import component_roots
 from sensorweave.operators.skew import spread_join
 
 
 def difference(old: Graph, new: Graph) -> DataFrame:
     """The triples that only one graph holds, with the ``outcome`` ``added`` or ``removed``."""
-    both = old.triples().selectExpr("*", "-1 AS side").union(new.triples().selectExpr("*", "1"))
-    return (
-        both.groupBy(*TRIPLE_COLUMNS)
-        .agg(F.expr("sum(side) AS balance"))
-        .where("balance <> 0")
-        .selectExpr(*TRIPLE_COLUMNS, "if(balance > 0, 'added', 'removed') AS outcome")
-    )
-
-
-def apply_difference(triples: DataFrame, changes: DataFrame) -> DataFrame:
-    """The long-form ``triples`` after ``changes``. Applying the same changes again does nothing."""
-    changed = F.expr(" AND ".join(f"old.{name} <=> change.{name}" for name in TRIPLE_COLUMNS))
-    untouched = triples.alias("old").join(changes.alias("change"), changed, "left_anti")
-    return untouched.unionByName(changes.where("outcome = 'added'").drop("outcome"))
+    return row_difference(old.triples(), new.triples())
+
+
+def with_full_names(statements: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Add ``s_full`` and ``o_full``, in which a name's ``prefix`` and colon are replaced by its ``base_iri``."""
+    rows = statements
+    for name, is_node in (("s", "true"), ("o", "o_type = 'iri'")):
+        prefix = F.expr(f"if({is_node} AND contains({name}, ':'), substring_index({name}, ':', 1), NULL) AS prefix")
+        full = f"coalesce(base_iri || substr({name}, length(prefix) + 2), {name}) AS {name}_full"
+        joined = spread_join(rows.select("*", prefix), prefixes, ["prefix"], "left", skewed_like=statements.select(prefix))
+        rows = joined.selectExpr(*rows.columns, full)
+    return rows
 
 
 def merge_aliases(graph: DeliveredGraph, same_as: str) -> DataFrame:

@@ -1,140 +1,107 @@
 """Checking and completing a graph by its vocabulary, a table of ``term``, ``relation``, ``target``.
 
-A vocabulary is small and a graph is not. What the axioms imply for each class and predicate is
-therefore worked out first, and the graph then meets those rules in a single broadcast join.
+What the axioms imply for each class and predicate is worked out first, as paths through the vocabulary.
+The graph then meets those rules in a single join. Both may be of any size.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable, Iterator
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorweave.functions.columns import matches_whole
-from sensorweave.functions.names import lookup
 from sensorweave.graph.matching import DeliveredGraph
 from sensorweave.graph.terms import LEXICAL_FORMS, Kind
-from sensorweave.operators.lookups import lookup_rows, lookup_table
+from sensorweave.operators.paths import ancestors
+from sensorweave.operators.skew import spread_join
 from sensorweave.workspace import Iteration
 
 
-class _Rule(NamedTuple):
-    """A triple of predicate ``p`` (and, if given, object ``if_class``) implies another triple."""
-
-    p: str
-    if_class: str | None
-    needs_node: bool
-    swapped: bool
-    then_p: str
-    then_class: str | None
+def _fact(role: str, name: str, swapped: str = "swapped") -> str:
+    """SQL for a fact about a pair of nodes: an ``edge`` between them, or the first's being a ``subject`` or ``member``."""
+    return f"named_struct('role', '{role}', 'name', {name}, 'swapped', {swapped})"
 
 
-_RULE_SCHEMA = (
-    "p string, if_class string, needs_node boolean, swapped boolean, then_p string, then_class string"
-)
+# For each kind of axiom, the facts that it leads from and to.
+_STEPS = {
+    "subClassOf": [(_fact("member", "term"), _fact("member", "target"))],
+    "domain": [(_fact(role, "term"), _fact("member", "target")) for role in ("edge", "subject")],
+    "range": [(_fact("edge", "term"), _fact("member", "target", "NOT swapped"))],
+    "inverseOf": [
+        (_fact("edge", "term"), _fact("edge", "target", "NOT swapped")),
+        (_fact("edge", "target"), _fact("edge", "term", "NOT swapped")),
+    ],
+}
 
 
 class Ontology:
     """The axioms ``subClassOf``, ``inverseOf``, ``domain``, ``range`` and ``datatype``."""
 
     def __init__(self, axioms: DataFrame, type_predicate: str = "type"):
-        self._type = type_predicate
-        self._targets: dict[str, dict[str, set[str]]] = defaultdict(dict)
-        for term, relation, target in lookup_rows(axioms.select("term", "relation", "target")):
-            self._targets[relation].setdefault(term, set()).add(target)
-            if relation == "inverseOf":
-                self._targets[relation].setdefault(target, set()).add(term)
+        self._axioms, self._type = axioms, F.lit(type_predicate)
 
     def violations(self, graph: DeliveredGraph) -> DataFrame:
         """The triples whose object is not what its predicate declares, with ``expected`` and ``problem``.
 
         The problem is ``wrong_type``, or ``bad_literal`` if the type is right but the text is not.
         """
-        declared = {predicate: Kind.IRI.value for predicate in self._targets["range"]}
-        declared |= {predicate: min(kinds) for predicate, kinds in self._targets["datatype"].items()}
+        declared = (
+            self._axioms.where("relation IN ('range', 'datatype')")
+            .groupBy(F.col("term").alias("p"))
+            .agg(F.expr("coalesce(min(if(relation = 'datatype', target, NULL)), 'iri') AS expected"))
+        )
         problem = F.when(F.expr("o_type <> expected"), "wrong_type")
         for kind, form in LEXICAL_FORMS.items():
             malformed = (F.col("expected") == kind.value) & ~matches_whole("o", form)
             problem = problem.when(malformed, "bad_literal")
         return (
-            graph.rows.withColumn("expected", lookup("p", declared))
-            .withColumn("problem", problem)
+            spread_join(graph.rows, declared, ["p"])
+            .select(*graph.rows.columns, "expected", problem.alias("problem"))
             .where("problem IS NOT NULL")
             .distinct()
         )
 
     def inferred(self, graph: DeliveredGraph) -> DataFrame:
         """The edges and class memberships (``s``, ``p``, ``o``) that follow but are not yet stated."""
-        rules = lookup_table(graph.rows.sparkSession, set(self._rules()), _RULE_SCHEMA)
-        known = _apply(rules, graph.rows.withColumn("stated", F.lit(True)))
+        rules = self._rules()
+        known = self._apply(rules, graph.rows.withColumn("stated", F.lit(True)))
         # One pass is complete, unless the vocabulary makes memberships the premise of further rules.
-        if self._type in self._predicates():
+        if not self._axioms.where((F.col("term") == self._type) | (F.col("target") == self._type)).isEmpty():
             loop = Iteration(graph.rows.sparkSession, "inference")
             known = loop.store(known, pending=F.col("new"))
             while loop.pending:
-                known = loop.store(_apply(rules, known), pending=F.col("new"))
+                known = loop.store(self._apply(rules, known), pending=F.col("new"))
         return known.where("NOT stated").select("s", "p", "o")
 
-    def _predicates(self) -> set[str]:
-        return {term for each in ("inverseOf", "domain", "range") for term in self._targets[each]}
-
-    def _of(self, relation: str, term: str) -> set[str]:
-        return self._targets[relation].get(term, set())
-
-    def _with_superclasses(self, classes: Iterable[str]) -> set[str]:
-        return _reachable(classes, lambda name: self._of("subClassOf", name))
-
-    def _rules(self) -> Iterator[_Rule]:
-        for name, parents in self._targets["subClassOf"].items():
-            for parent in self._with_superclasses(parents):
-                yield _Rule(self._type, name, True, False, self._type, parent)
-        for predicate in self._predicates():
-            for name in self._with_superclasses(self._of("domain", predicate)):
-                yield _Rule(predicate, None, False, False, self._type, name)
-            yield from self._edge_rules(predicate)
-
-    def _edge_rules(self, predicate: str) -> Iterator[_Rule]:
-        """What an edge implies: its inverses, theirs in turn, and the classes of all their ends."""
-        itself = (predicate, False)
-        readings = _reachable(
-            [itself], lambda edge: [(other, not edge[1]) for other in self._of("inverseOf", edge[0])]
+    def _rules(self) -> DataFrame:
+        """Each ``premise`` with the ``role``, ``name`` and ``swapped`` of every fact that follows from it."""
+        steps = [
+            f"if(relation = '{relation}', struct({given} AS s, {implied} AS o), NULL)"
+            for relation, pairs in _STEPS.items()
+            for given, implied in pairs
+        ]
+        both_ways = self._axioms.selectExpr("*", "explode(array(false, true)) AS swapped")
+        implications = ancestors(both_ways.selectExpr(f"inline(array_compact(array({', '.join(steps)})))"))
+        return implications.where("NOT node.swapped").selectExpr("node AS premise", "ancestor.*")
+
+    def _apply(self, rules: DataFrame, triples: DataFrame) -> DataFrame:
+        """All edges after one pass of the rules, marked as ``stated`` by the graph or ``new`` this pass."""
+        edge, subject, member = _fact("edge", "p", "false"), _fact("subject", "p", "false"), _fact("member", "o", "false")
+        premises = (
+            F.when(F.expr("o_type <> 'iri'"), F.expr(f"array({subject})"))
+            .when(F.col("p") == self._type, F.expr(f"array({edge}, {member})"))
+            .otherwise(F.expr(f"array({edge})"))
         )
-        ends = {False: set(), True: set()}
-        for other, swapped in readings:
-            if (other, swapped) != itself:
-                yield _Rule(predicate, None, True, swapped, other, None)
-            ends[swapped] |= self._with_superclasses(self._of("domain", other))
-            ends[not swapped] |= self._with_superclasses(self._of("range", other))
-        ends[False] -= self._with_superclasses(self._of("domain", predicate))
-        for swapped, names in ends.items():
-            for name in names:
-                yield _Rule(predicate, None, True, swapped, self._type, name)
-
-
-def _apply(rules: DataFrame, triples: DataFrame) -> DataFrame:
-    """All edges after one pass of the rules, marked as ``stated`` by the graph or ``new`` this pass."""
-    derived = (
-        triples.join(rules, "p")
-        .where("(o_type = 'iri' OR NOT needs_node) AND (if_class IS NULL OR if_class = o)")
-        .selectExpr(
-            "if(swapped, o, s)", "then_p", "coalesce(then_class, if(swapped, s, o))", "false", "true"
+        derived = spread_join(triples.select("s", "o", F.explode(premises).alias("premise")), rules, ["premise"]).select(
+            F.expr("if(swapped, o, s)"),
+            F.when(F.expr("role = 'edge'"), F.col("name")).otherwise(self._type),
+            F.expr("if(role = 'edge', if(swapped, s, o), name)"),
+            F.lit(False),
+            F.lit(True),
+        )
+        return (
+            triples.where("o_type = 'iri'")
+            .selectExpr("s", "p", "o", "stated", "false AS new")
+            .union(derived)
+            .groupBy("s", "p", "o")
+            .agg(F.expr("bool_or(stated) AS stated"), F.expr("bool_and(new) AS new"))
+            .withColumn("o_type", F.lit(Kind.IRI.value))
         )
-    )
-    return (
-        triples.where("o_type = 'iri'")
-        .selectExpr("s", "p", "o", "stated", "false AS new")
-        .union(derived)
-        .groupBy("s", "p", "o")
-        .agg(F.expr("bool_or(stated) AS stated"), F.expr("bool_and(new) AS new"))
-        .withColumn("o_type", F.lit(Kind.IRI.value))
-    )
-
-
-def _reachable(start: Iterable[Hashable], successors: Callable) -> set:
-    """The vocabulary terms reached from ``start`` in any number of steps, cycles included."""
-    found, frontier = set(), set(start)
-    while frontier:
-        found |= frontier
-        frontier = {after for term in frontier for after in successors(term)} - found
-    return found

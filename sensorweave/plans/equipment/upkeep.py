@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorweave.functions.names import expand_name
 from sensorweave.functions.sketches import distinct_sketch
-from sensorweave.graph.editing import merge_aliases
+from sensorweave.graph.editing import merge_aliases, with_full_names
 from sensorweave.graph.ontology import Ontology
-from sensorweave.operators.lookups import lookup_rows
 from sensorweave.plans.equipment.context import equipment_graph
-from sensorweave.sources.sinks import AppendTable, MergeTable, bucket_of
+from sensorweave.sources.sinks import DEFAULT_BUCKETS, AppendTable, BufferedTable
 from sensorweave.sources.tables import SCHEMAS, read_table
 from sensorweave.workspace import new_folder, side_by_side
 
@@ -20,13 +18,13 @@ class AccumulatedGraph:
     """The triples of all mapping runs so far in ``{output}/graph``, each once.
 
     A run is known by its ``mapped_at``. ``{output}/sent`` records which run sent which triple, so a run
-    may be delivered late, in parts or again without being counted twice.
+    may be delivered late, in parts or again without being counted twice. A merge writes only what is new to it.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, *, buckets: int = DEFAULT_BUCKETS):
         self._spark = spark
         schema = "s string, p string, o string, o_type string, first_mapped_at timestamp_ntz, runs bigint, bucket int"
-        self._graph = MergeTable(spark, f"{output}/graph", schema, "bucket")
+        self._graph = BufferedTable(spark, f"{output}/graph", schema, "bucket", _add_runs, buckets=buckets)
         self._sent = AppendTable(spark, f"{output}/sent", SCHEMAS["context_triples"])
         self.quarantine = AppendTable(spark, f"{output}/quarantine", SCHEMAS["context_triples"])
 
@@ -34,9 +32,12 @@ class AccumulatedGraph:
         """Merge in the output of some runs. Rows without a subject or object are quarantined."""
         number = self._graph.next_number()
         complete = F.expr("s IS NOT NULL AND o IS NOT NULL")
+        # Parquet statistics skip the files of all other runs.
+        span = delivered.selectExpr("string(min(mapped_at))", "string(max(mapped_at))").first()
+        in_span = F.col("mapped_at").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
 
         def log_new(table: AppendTable, rows: DataFrame) -> None:
-            same_runs = table.before(number).join(rows.select("mapped_at").distinct(), "mapped_at", "left_semi")
+            same_runs = table.before(number).where(in_span)
             table.write(rows.distinct().subtract(same_runs.select(*rows.columns)), number)
 
         side_by_side(
@@ -45,7 +46,11 @@ class AccumulatedGraph:
             lambda: log_new(self.quarantine, delivered.where(~complete)),
         )
         news = self._sent.batch(number).selectExpr(*_TRIPLE, "mapped_at AS first_mapped_at", "1L AS runs")
-        self._graph.merge(news.withColumn("bucket", bucket_of(*_TRIPLE)), _add_runs, number=number)
+        self._graph.add(news.withColumn("bucket", self._graph.bucket_of(*_TRIPLE)), number)
+
+    def compact(self) -> None:
+        """Fold the merges so far into the table's own files."""
+        self._graph.compact()
 
     def read(self) -> DataFrame:
         """Each triple with the time of the first run that sent it and the number of runs that did."""
@@ -72,10 +77,7 @@ def graph_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every triple with its prefixed names also written as full IRIs. Literals are left alone."""
-    prefixes = dict(lookup_rows(read_table(spark, data_dir, "prefixes")))
-    full_object = F.when(F.expr("o_type = 'iri'"), expand_name("o", prefixes)).otherwise(F.col("o"))
-    triples = equipment_graph(spark, data_dir).statements()
-    return triples.withColumns({"s_full": expand_name("s", prefixes), "o_full": full_object})
+    return with_full_names(equipment_graph(spark, data_dir).statements(), read_table(spark, data_dir, "prefixes"))
 
 
 def same_as_merge(spark: SparkSession, data_dir: str) -> DataFrame:

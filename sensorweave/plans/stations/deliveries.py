@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sensorweave.operators.ranking import latest_by
 from sensorweave.sources.csv import parse_lines
-from sensorweave.sources.sinks import MergeTable, bucket_of, replace_table, set_union
+from sensorweave.sources.sinks import DEFAULT_BUCKETS, BufferedTable, replace_table, set_union
 from sensorweave.sources.tables import SCHEMAS, columns_of, read_table
 from sensorweave.workspace import cached, new_folder, side_by_side
 
@@ -39,15 +39,16 @@ class StoredRegister:
     """A copy of the register in ``{output}/register`` that deliveries are merged into.
 
     Each row remembers the delivery it came from, so files may arrive in any order and more than once.
+    A delivery writes only its own records.
     """
 
-    def __init__(self, register: DataFrame, output: str):
+    def __init__(self, register: DataFrame, output: str, *, buckets: int = DEFAULT_BUCKETS):
         """Open the copy, starting it from ``register`` if there is none yet."""
         self._spark = register.sparkSession
         schema = f"{SCHEMAS['stations']}, issued_at timestamp_ntz, line_id bigint, bucket int"
-        self._table = MergeTable(self._spark, f"{output}/register", schema, "bucket")
-        self.quarantine = MergeTable(
-            self._spark, f"{output}/quarantine", f"{SCHEMAS['station_lines']}, reason string", "reason"
+        self._table = BufferedTable(self._spark, f"{output}/register", schema, "bucket", _newest, buckets=buckets)
+        self.quarantine = BufferedTable(
+            self._spark, f"{output}/quarantine", f"{SCHEMAS['station_lines']}, reason string", "reason", set_union
         )
         if not self._table.exists():
             self._merge(register)
@@ -58,15 +59,19 @@ class StoredRegister:
             side_by_side(
                 self._spark,
                 lambda: self._merge(_accepted(parsed)),
-                lambda: self.quarantine.merge(_rejected(parsed), set_union),
+                lambda: self.quarantine.add(_rejected(parsed)),
             )
 
     def read(self) -> DataFrame:
         """One row for each station."""
         return self._table.read().select(*_STATION)
 
+    def compact(self) -> None:
+        """Fold the deliveries so far into the tables' own files."""
+        side_by_side(self._spark, self._table.compact, self.quarantine.compact)
+
     def _merge(self, records: DataFrame) -> None:
-        self._table.merge(records.withColumn("bucket", bucket_of("station_id")), _newest)
+        self._table.add(records.withColumn("bucket", self._table.bucket_of("station_id")))
 
 
 def _accepted(parsed: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from sensorweave.functions.names import local_name
 from sensorweave.graph import RDF_TYPE, Graph, StoredGraph
-from sensorweave.graph.editing import apply_difference, difference
+from sensorweave.graph.editing import difference
 from sensorweave.graph.terms import TRIPLE_SCHEMA
 from sensorweave.graph.turtle import export_turtle
+from sensorweave.operators.changes import apply_difference
 from sensorweave.plans.stations.deliveries import updated_register
 from sensorweave.plans.stations.mapping import (
     NS,
@@ -19,7 +20,7 @@ from sensorweave.plans.stations.mapping import (
     station_iris,
 )
 from sensorweave.plans.stations.register import read_register
-from sensorweave.sources.sinks import AppendTable, MergeTable, replace_table
+from sensorweave.sources.sinks import AppendTable, BufferedTable, replace_table
 from sensorweave.sources.tables import read_parquet, read_table, table_path
 from sensorweave.workspace import materialize, new_folder, side_by_side
 
@@ -29,7 +30,9 @@ class GraphStore:
 
     def __init__(self, spark: SparkSession, output: str):
         self._output = output
-        self._table = MergeTable(spark, f"{output}/graph", TRIPLE_SCHEMA, "p")
+        self._table = BufferedTable(
+            spark, f"{output}/graph", TRIPLE_SCHEMA, "p", apply_difference, change_columns=["outcome string"]
+        )
         self._changes = AppendTable(
             spark, f"{output}/graph_changes", f"{TRIPLE_SCHEMA}, outcome string", "refresh_no"
         )
@@ -49,14 +52,18 @@ class GraphStore:
         """Make the stored graph equal to ``graph``, and return the triples added and removed.
 
         The list goes to ``{output}/graph_changes`` before the graph is touched, so a stop cannot leave
-        a change unpublished. Predicates without a change are not rewritten.
+        a change unpublished. Only the changed triples are written.
         """
         number = self._table.next_number()
         self._changes.write(difference(self.read(), graph), number)
         changes = self._changes.batch(number)
-        self._table.merge(changes, apply_difference, number=number)
+        self._table.add(changes, number)
         return changes
 
+    def compact(self) -> None:
+        """Fold the refreshes so far into the graph's own files."""
+        self._table.compact()
+
 
 @dataclass(frozen=True)
 class GraphBuild:

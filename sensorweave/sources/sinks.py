@@ -15,8 +15,7 @@ from sensorweave.operators.ranking import latest_by
 from sensorweave.sources.folders import Folder
 
 MAX_PARTITIONS = 100_000
-# Tables without a date to partition by are spread over this many folders, each of many files.
-BUCKETS = 8
+DEFAULT_BUCKETS = 8
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -33,11 +32,6 @@ def with_reading_date(readings: DataFrame) -> DataFrame:
     return readings.selectExpr("*", "date(timestamp) AS reading_date")
 
 
-def bucket_of(*keys: str) -> Column:
-    """A partition value that keeps all rows of a key together."""
-    return F.pmod(F.xxhash64(*keys), BUCKETS).cast("int")
-
-
 def set_union(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """A way to combine that adds the rows which are not stored yet."""
     return stored.unionByName(rows).distinct()
@@ -108,9 +102,14 @@ class MergeTable:
         self._finish_staged()
         return max(map(int, self._history.marks("merged-"))) + 1 if self.exists() else 0
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Read again after each merge."""
-        return self._read(self._table) if self.exists() else self._empty
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows as they are now, or those of some partitions. Read again after each merge."""
+        if not self.exists():
+            return self._empty
+        if partitions is None:
+            return self._read(self._table)
+        folders = [path for value, path in self._table.partitions(self._partition) if value in partitions]
+        return _read_folders(self._spark, self._schema, self._table.path, folders).select(*self._empty.columns)
 
     def partitions(self) -> set[str]:
         """The partitions that the table has."""
@@ -149,8 +148,7 @@ class MergeTable:
             self._history.mark("created")
         elif not self.has_merged(number):
             touched = scope() if scope else self.partitions_of(changes)
-            stored = self.read().where(F.col(self._partition).cast("string").isin(list(touched)))
-            self._write(combine(stored, changes), self._staging)
+            self._write(combine(self.read(touched), changes), self._staging)
             for name in self._folders_in(self._table) - self._folders_in(self._staging):
                 if unquote(name) in touched:
                     self._staging.mark(f"emptied-{name}")
@@ -158,9 +156,9 @@ class MergeTable:
             self._staging.mark(f"staged-{number}")
             self._finish_staged()
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Replace the whole table. The old rows stay readable until the new ones are computed."""
-        self.merge(rows, lambda stored, changes: changes, scope=self.partitions)
+        self.merge(rows, lambda stored, changes: changes, number=number, scope=self.partitions)
 
     def _check_scope(self, touched: Collection[str]) -> None:
         staged = {unquote(name) for name in self._folders_in(self._staging)}
@@ -189,7 +187,115 @@ class MergeTable:
         return self._spark.read.schema(self._schema).parquet(folder.path).select(*self._empty.columns)
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        balanced = rows.select(*self._empty.columns).hint("rebalance", self._partition)
-        writer = balanced.write.partitionBy(self._partition).mode("overwrite")
-        writer.option("partitionOverwriteMode", "STATIC").parquet(folder.path)
+        _write_partitioned(rows.select(*self._empty.columns), self._partition, folder.path)
+
+
+class BufferedTable:
+    """A partitioned table to which a batch of changes is added at no more than the cost of writing that batch.
+
+    Batches wait in ``{path}_pending``. Reading gives ``combine(stored rows, waiting rows)`` for the partitions
+    that have any, and :meth:`compact` makes that permanent, which tools that read the folder itself need.
+    ``combine`` must give the same for several batches at once as for one after another. Changes have the
+    table's columns, and those in ``change_columns`` too.
+
+    ``buckets`` is the number of values of :meth:`bucket_of`. A table keeps the one that it was created with.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: str,
+        combine: Combine,
+        *,
+        change_columns: Sequence[str] = (),
+        buckets: int = DEFAULT_BUCKETS,
+    ):
+        self._spark, self._partition, self._combine = spark, partition, combine
+        self._change_schema = ", ".join([schema, *change_columns, "batch_no int"])
+        self._stored = MergeTable(spark, path, schema, partition)
+        self._pending = Folder(spark, f"{path}_pending")
+        self._buckets = int(min(self._pending.marks("buckets-"), default=buckets))
+
+    def exists(self) -> bool:
+        """Whether a first batch has been stored."""
+        return self._stored.exists()
+
+    def next_number(self) -> int:
+        """The number after that of the latest batch."""
+        return max([self._stored.next_number(), *(number + 1 for number in self._waiting_batches())])
+
+    def bucket_of(self, *keys: str) -> Column:
+        """A partition value that keeps all rows of a key together."""
+        return F.pmod(F.xxhash64(*keys), self._buckets).cast("int")
+
+    def partitions(self) -> set[str]:
+        """The partitions that have stored or waiting rows."""
+        return self._stored.partitions() | {value for value, _ in self._waiting_folders()}
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` fall in."""
+        return self._stored.partitions_of(rows)
+
+    def add(self, changes: DataFrame, number: int | None = None) -> None:
+        """Add a batch. Numbers ascend, and one that has been added before is skipped."""
+        upcoming = self.next_number()
+        number = upcoming if number is None else number
+        if number < upcoming:
+            return
+        self._pending.claim("pending")
+        self._pending.mark(f"buckets-{self._buckets}")
+        if self.exists():
+            _write_partitioned(changes, self._partition, f"{self._pending.path}/batch_no={number}")
+            self._pending.mark(f"{self._waiting_mark()}{number}")
+        else:
+            self._stored.merge(changes, self._combine, number=number)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows as they are now, or those of some partitions, whose files alone are listed and read."""
+        waiting = [(value, path) for value, path in self._waiting_folders() if partitions is None or value in partitions]
+        if not waiting:
+            return self._stored.read(partitions)
+        touched = {value for value, _ in waiting}
+        settled = self._stored.read(set(self._stored.partitions() if partitions is None else partitions) - touched)
+        return settled.unionByName(self._combine(self._stored.read(touched), self._changes(waiting)))
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The partitions that ``rows`` fall in."""
+        return self.read(self.partitions_of(rows) if self.exists() else ())
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table, waiting batches included."""
+        self._stored.replace(rows, self.next_number())
+
+    def compact(self) -> None:
+        """Rewrite the partitions for which batches wait. Those batches are not read again, and may be removed."""
+        if batches := self._waiting_batches():
+            waiting = self._waiting_folders()
+            touched = {value for value, _ in waiting}
+            self._stored.merge(self._changes(waiting), self._combine, number=max(batches), scope=lambda: touched)
+
+    def _waiting_mark(self) -> str:
+        return f"from-{self._stored.next_number()}-added-"
+
+    def _waiting_batches(self) -> list[int]:
+        return [int(number) for number in self._pending.marks(self._waiting_mark())]
+
+    def _waiting_folders(self) -> list[tuple[str, str]]:
+        batches = (Folder(self._spark, f"{self._pending.path}/batch_no={number}") for number in self._waiting_batches())
+        return [folder for batch in batches for folder in batch.partitions(self._partition)]
+
+    def _changes(self, folders: Sequence[tuple[str, str]]) -> DataFrame:
+        paths = [path for _, path in folders]
+        return _read_folders(self._spark, self._change_schema, self._pending.path, paths).drop("batch_no")
+
+
+def _read_folders(spark: SparkSession, schema: str, table: str, folders: Sequence[str]) -> DataFrame:
+    return spark.read.schema(schema).option("basePath", table).parquet(*folders) if folders else empty_table(spark, schema)
+
+
+def _write_partitioned(rows: DataFrame, partition: str, path: str) -> None:
+    # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+    writer = rows.hint("rebalance", partition).write.partitionBy(partition).mode("overwrite")
+    writer.option("partitionOverwriteMode", "STATIC").parquet(path)

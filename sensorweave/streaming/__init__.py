@@ -2,5 +2,6 @@
 
 Readings arrive days late and none may be lost, so no watermark can ever close a window, and Spark's
 state store would have to hold all history. These jobs keep their state in tables instead. A micro-batch
-appends to them or rewrites the partitions that it touches, so large tables call for long intervals.
+reads only the partitions that it touches. Tables of rows take it as a batch of changes and are compacted
+now and then; tables of summaries rewrite those partitions.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorweave.operators.skew import fill_cores
 from sensorweave.sources import forecasts
-from sensorweave.sources.sinks import AppendTable, MergeTable, newest_wins, with_reading_date
+from sensorweave.sources.sinks import AppendTable, newest_wins, with_reading_date
 from sensorweave.sources.tables import SCHEMAS, stream_table
 from sensorweave.streaming.job import StreamJob
 from sensorweave.workspace import cached, new_folder, side_by_side
@@ -55,11 +55,11 @@ class LatestForecast(_DocumentJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = f"{forecasts.READING_SCHEMA}, reading_date date"
-        self._latest = MergeTable(spark, f"{output}/latest", schema, "reading_date")
+        newest = newest_wins(["station_id", "timestamp"], forecasts.NEWEST_LAST)
+        self._latest = self._buffered_table("latest", schema, "reading_date", newest)
 
     def _take(self, readings: DataFrame, number: int) -> None:
-        combine = newest_wins(["station_id", "timestamp"], forecasts.NEWEST_LAST)
-        self._latest.merge(with_reading_date(readings), combine, number=number)
+        self._latest.add(with_reading_date(readings), number)
 
     def result(self) -> DataFrame:
         return self._latest.read().drop("step_no", "reading_date")

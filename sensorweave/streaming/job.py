@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sensorweave.sources.sinks import BufferedTable, Combine
+
 
 class StreamJob(ABC):
     """A job that folds a stream into tables under ``output``.
@@ -15,9 +17,11 @@ class StreamJob(ABC):
     """
 
     source_table: str
+    compact_every = 32
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark, self.output = spark, output
+        self._buffered: list[BufferedTable] = []
 
     @abstractmethod
     def process(self, batch: DataFrame, number: int) -> None:
@@ -27,9 +31,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as it is now."""
 
+    def compact(self) -> None:
+        """Fold waiting batches into the job's tables. A running job does so itself, every ``compact_every`` batches."""
+        for table in self._buffered:
+            table.compact()
+
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Follow ``stream``, for instance with ``processingTime="1 minute"``."""
-        writer = stream.writeStream.foreachBatch(self.process)
+        writer = stream.writeStream.foreachBatch(self._process_and_compact)
         writer = writer.option("checkpointLocation", f"{self.output}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -37,3 +46,12 @@ class StreamJob(ABC):
         """Take in all that has landed and not been seen, then stop and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
+
+    def _process_and_compact(self, batch: DataFrame, number: int) -> None:
+        self.process(batch, number)
+        if number % self.compact_every == 0:
+            self.compact()
+
+    def _buffered_table(self, name: str, schema: str, partition: str, combine: Combine, **options) -> BufferedTable:
+        self._buffered.append(BufferedTable(self.spark, f"{self.output}/{name}", schema, partition, combine, **options))
+        return self._buffered[-1]

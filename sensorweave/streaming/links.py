@@ -1,16 +1,15 @@
 """The links from sensors to series, kept current while their triples arrive in any order."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorweave.graph import Triple
+from sensorweave.operators.skew import spread_join
 from sensorweave.plans.equipment.context import LINKS
-from sensorweave.sources.sinks import AppendTable, MergeTable
+from sensorweave.sources.sinks import DEFAULT_BUCKETS, Combine
 from sensorweave.sources.tables import stream_table
 from sensorweave.streaming.job import StreamJob
-from sensorweave.workspace import new_folder
+from sensorweave.workspace import cached, new_folder
 
 # Each of a link's three triples ties its series node to one other end: a sensor, an id or a resource.
 _PART = ["node", "role", "other"]
@@ -20,40 +19,34 @@ _LINK = ["sensor", "node", "resource", "id"]
 class SeriesLinks(StreamJob):
     """Keeps every complete link in ``{output}/links``, with the time by which all of it had been sent.
 
-    ``{output}/parts`` logs each triple when it is first seen, and again only if an earlier run turns out
-    to have sent it. Only the nodes with such news are matched again, so resent triples cost no rewrite.
+    ``{output}/parts`` holds each triple with the time when it was first sent. A batch reads those of its
+    nodes' ``buckets``, and writes only the triples and links that are new or turn out to be older.
     """
 
     source_table = "context_triples"
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, *, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, output)
-        self._parts = AppendTable(
-            spark, f"{output}/parts", "node string, role string, other string, sent_at timestamp_ntz"
-        )
-        schema = "sensor string, node string, resource string, id string, complete_at timestamp_ntz, month date"
-        self._links = MergeTable(spark, f"{output}/links", schema, "month")
+        parts = "node string, role string, other string, bucket int, sent_at timestamp_ntz"
+        links = "sensor string, node string, resource string, id string, bucket int, complete_at timestamp_ntz"
+        self._parts = self._buffered_table("parts", parts, "bucket", _earliest("sent_at"), buckets=buckets)
+        self._links = self._buffered_table("links", links, "bucket", _earliest("complete_at"))
 
     def process(self, batch: DataFrame, number: int) -> None:
-        arrived = _first_sent(_link_parts(batch))
-        earlier = self._parts.before(number).join(arrived, _PART, "left_semi")
-        news = arrived.join(_first_sent(earlier).withColumnRenamed("sent_at", "known_at"), _PART, "left")
-        self._parts.write(news.where("known_at IS NULL OR sent_at < known_at").drop("known_at"), number)
-
-        nodes = self._parts.batch(number).select("node").distinct()
-        links = _complete_links(_first_sent(self._parts.read().join(nodes, "node", "left_semi")))
-
-        def old_and_new_months() -> set[str]:
-            outdated = self._links.read().join(nodes, "node", "left_semi")
-            return self._links.partitions_of(outdated.unionByName(links))
-
-        def replace_nodes(stored: DataFrame, current: DataFrame) -> DataFrame:
-            return stored.join(nodes, "node", "left_anti").unionByName(current)
-
-        self._links.merge(links, replace_nodes, number=number, scope=old_and_new_months)
+        arrived = _link_parts(batch).withColumn("bucket", self._parts.bucket_of("node"))
+        known = spread_join(self._parts.read_around(arrived), arrived.select("node").distinct(), ["node"], "left_semi")
+        current = (
+            arrived.unionByName(known.withColumn("known_at", F.col("sent_at")), allowMissingColumns=True)
+            .groupBy(*_PART, "bucket")
+            .agg(F.expr("min(sent_at) AS sent_at"), F.expr("NOT min(sent_at) <=> min(known_at) AS is_news"))
+        )
+        # The links go first, since once the parts are stored, a second try finds no news in them.
+        with cached(current) as parts:
+            self._links.add(_changed_links(parts), number)
+            self._parts.add(parts.where("is_news").drop("is_news"), number)
 
     def result(self) -> DataFrame:
-        return self._links.read().drop("month")
+        return self._links.read().drop("bucket")
 
 
 def _link_parts(triples: DataFrame) -> DataFrame:
@@ -71,19 +64,24 @@ def _link_parts(triples: DataFrame) -> DataFrame:
     )
 
 
-def _first_sent(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*_PART).agg(F.expr("min(sent_at) AS sent_at"))
+def _earliest(time: str) -> Combine:
+    def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return stored.unionByName(rows).groupBy(*stored.drop(time).columns).agg(F.min(time).alias(time))
+
+    return combine
 
 
-def _complete_links(parts: DataFrame) -> DataFrame:
-    ends = [
-        parts.where(f"role = '{role}'").selectExpr("node", f"other AS {role}", f"sent_at AS {role}_at")
+def _changed_links(parts: DataFrame) -> DataFrame:
+    sensors, resources, ids = (
+        parts.where(f"role = '{role}'").selectExpr(
+            "node", "bucket", f"other AS {role}", f"sent_at AS {role}_at", f"is_news AS new_{role}"
+        )
         for role in ("sensor", "resource", "id")
-    ]
+    )
     return (
-        reduce(lambda one, other: one.join(other, "node"), ends)
-        .selectExpr(*_LINK, "greatest(sensor_at, resource_at, id_at) AS complete_at")
-        .selectExpr("*", "trunc(date(complete_at), 'month') AS month")
+        spread_join(sensors, resources.join(ids, ["node", "bucket"]), ["node", "bucket"])
+        .where("new_sensor OR new_resource OR new_id")
+        .selectExpr(*_LINK, "bucket", "greatest(sensor_at, resource_at, id_at) AS complete_at")
     )
 
 

@@ -1,24 +1,35 @@
 """Tables kept up from the loggers' feed, which resends, corrects and delays its values."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorweave.functions.numbers import is_finite
+from sensorweave.operators.changes import apply_difference, row_difference
 from sensorweave.operators.skew import spread_join
 from sensorweave.operators.timeline import Timeline
 from sensorweave.series import LongTable, Selection
-from sensorweave.sources.sinks import AppendTable, MergeTable, newest_wins, with_reading_date
+from sensorweave.sources.sinks import AppendTable, BufferedTable, newest_wins, with_reading_date
 from sensorweave.sources.tables import SCHEMAS, stream_table
 from sensorweave.streaming.job import StreamJob
-from sensorweave.workspace import new_folder, side_by_side
+from sensorweave.workspace import cached, new_folder, side_by_side
+
+# History lies in a partition for each day and bucket of loggers. Large feeds should ask for more buckets.
+DAY_BUCKETS = 2
 
 _INSTANT = ["id", "timestamp"]
+_STILL_OPEN = "TIMESTAMP_NTZ '9999-12-31 00:00:00'"
+
 
+def _placed(rows: DataFrame, table: BufferedTable, time: str = "timestamp") -> DataFrame:
+    """Add each row's partition, ``part``, such as ``1_2025-03-08``."""
+    return rows.withColumn("part", F.concat_ws("_", table.bucket_of("id"), F.expr(f"date({time})")))
 
-def _since_earliest(history: DataFrame, recent: DataFrame) -> DataFrame:
-    """The history from the first ``timestamp`` in ``recent`` on; Parquet statistics skip older files."""
-    (earliest,) = recent.selectExpr("string(min(timestamp))").first()
-    return history.where(F.col("timestamp") >= F.lit(earliest).cast("timestamp_ntz"))
+
+def _read_onward(table: BufferedTable, starts: DataFrame, time: str) -> DataFrame:
+    """The partitions of these loggers' buckets, each from its own earliest start on."""
+    firsts = sorted(table.partitions_of(_placed(starts, table, time)), reverse=True) if table.exists() else []
+    first_of = {part.partition("_")[0]: part for part in firsts}
+    return table.read({part for part in table.partitions() if part >= first_of.get(part.partition("_")[0], "~")})
 
 
 class CleanPoints(StreamJob):
@@ -29,15 +40,15 @@ class CleanPoints(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = SCHEMAS[self.source_table]
-        self._points = MergeTable(spark, f"{output}/points", f"{schema}, reading_date date", "reading_date")
+        newest = newest_wins(["resource", *_INSTANT], ["received_at", "value"])
+        self._points = self._buffered_table("points", f"{schema}, reading_date date", "reading_date", newest)
         self.quarantine = AppendTable(spark, f"{output}/quarantine", schema)
 
     def process(self, batch: DataFrame, number: int) -> None:
         good = F.isnotnull("value") & is_finite("value")
-        combine = newest_wins(["resource", *_INSTANT], ["received_at", "value"])
         side_by_side(
             self.spark,
-            lambda: self._points.merge(with_reading_date(batch.where(good)), combine, number=number),
+            lambda: self._points.add(with_reading_date(batch.where(good)), number),
             lambda: self.quarantine.write(batch.where(~good), number),
         )
 
@@ -54,18 +65,21 @@ class PowerJoin(StreamJob):
 
     source_table = "series_points"
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, *, buckets: int = DAY_BUCKETS):
         super().__init__(spark, output)
         instant = "id string, timestamp timestamp_ntz"
-        self._entries = AppendTable(spark, f"{output}/entries", f"resource string, {instant}, value double")
+        entry = f"resource string, {instant}, value double, part string"
+        self._entries = self._buffered_table("entries", entry, "part", DataFrame.unionByName, buckets=buckets)
         self._power = AppendTable(spark, f"{output}/power", f"{instant}, voltage double, amperes double, power double")
 
     def process(self, batch: DataFrame, number: int) -> None:
-        arrived = LongTable(batch).points(Selection(["battery_voltage", "load_current"]))
-        known = _since_earliest(self._entries.before(number), arrived)
-        self._entries.write(arrived.distinct().join(known, arrived.columns, "left_anti"), number)
-        new = self._entries.batch(number)
-        self._power.write(_power(new, known.union(new)).union(_power(known, new)), number)
+        if number < self._entries.next_number():
+            return
+        arrived = _placed(LongTable(batch).points(Selection(["battery_voltage", "load_current"])), self._entries)
+        known = self._entries.read_around(arrived)
+        with cached(arrived.distinct().join(known, arrived.columns, "left_anti")) as new:
+            self._power.write(_power(new, known.union(new)).union(_power(known, new)), number)
+            self._entries.add(new, number)
 
     def result(self) -> DataFrame:
         return self._power.read().drop("batch_no")
@@ -74,76 +88,84 @@ class PowerJoin(StreamJob):
 def _power(with_voltage: DataFrame, with_current: DataFrame) -> DataFrame:
     volts = with_voltage.where("resource = 'battery_voltage'").selectExpr(*_INSTANT, "value AS voltage")
     amperes = with_current.where("resource = 'load_current'").selectExpr(*_INSTANT, "value AS amperes")
-    return volts.join(amperes, _INSTANT).selectExpr("*", "voltage * amperes AS power")
+    return spread_join(volts, amperes, _INSTANT).selectExpr("*", "voltage * amperes AS power")
 
 
 class VoltageAlarms(StreamJob):
     """Keeps each logger's low-battery alarms in ``{output}/alarms``.
 
-    An alarm is raised below one voltage and cleared only at a higher one, so it does not flap. Since a
-    late value can move, split or join alarms, the values are kept in ``{output}/voltages``, and a
-    logger's alarms are worked out again from the first one that can change.
+    An alarm is raised below one voltage and cleared only at a higher one, so it does not flap. A late value can
+    move, split or join alarms. So the values are kept in ``{output}/voltages``, and each day's runs of low
+    and of high ones in ``{output}/runs``. A batch reads the values of its own days only. Alarms are then worked
+    out again from the runs, starting with the first alarm that can change.
     """
 
     source_table = "series_points"
 
-    def __init__(self, spark: SparkSession, output: str, *, raise_below: float = 11.8, clear_at: float = 12.4):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        *,
+        raise_below: float = 11.8,
+        clear_at: float = 12.4,
+        buckets: int = DAY_BUCKETS,
+    ):
         if clear_at < raise_below:
             raise ValueError("an alarm cannot clear below the voltage that raises it")
         super().__init__(spark, output)
         self._raise_below, self._clear_at = raise_below, clear_at
-        self._voltages = AppendTable(spark, f"{output}/voltages", "id string, timestamp timestamp_ntz, value double")
-        schema = "id string, raised_at timestamp_ntz, cleared_at timestamp_ntz, min_voltage double, raised_date date"
-        self._alarms = MergeTable(spark, f"{output}/alarms", schema, "raised_date")
+        voltage = "id string, timestamp timestamp_ntz, part string, value double"
+        alarm = "id string, raised_at timestamp_ntz, cleared_at timestamp_ntz, min_voltage double, part string"
+        revised = {"change_columns": ["outcome string"], "buckets": buckets}
+        self._voltages = self._buffered_table("voltages", voltage, "part", _lowest, buckets=buckets)
+        self._runs = self._buffered_table("runs", voltage, "part", apply_difference, **revised)
+        self._alarms = self._buffered_table("alarms", alarm, "part", apply_difference, **revised)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        voltages = LongTable(batch).points(Selection(["battery_voltage"]))
-        self._voltages.write(_lowest(voltages), number)
-        restarts = self._restart_times(self._voltages.batch(number))
-
-        history = _since_earliest(self._voltages.read(), restarts.selectExpr("restart AS timestamp"))
-        replayed = self._find_alarms(spread_join(history, restarts, ["id"]).where("timestamp >= restart"))
-
-        def replace_replayed(stored: DataFrame, alarms: DataFrame) -> DataFrame:
-            settled = stored.join(restarts, "id", "left").where("restart IS NULL OR raised_at < restart")
-            return settled.drop("restart").unionByName(alarms)
-
-        reach = restarts.selectExpr("date(restart) AS raised_date")
-        self._alarms.merge(replayed, replace_replayed, number=number, scope=lambda: self._alarms.partitions_from(reach))
-
-    def _restart_times(self, arrived: DataFrame) -> DataFrame:
-        """For each logger in the batch, its first new value or the start of the alarm open at that time."""
-        first_new = arrived.groupBy("id").agg(F.expr("min(timestamp) AS restart"))
-        open_then = (
-            self._alarms.read()
-            .join(first_new, "id")
-            .where("raised_at < restart AND (cleared_at IS NULL OR cleared_at >= restart)")
+        voltages = _placed(LongTable(batch).points(Selection(["battery_voltage"])).drop("resource"), self._voltages)
+        self._voltages.add(voltages, number)
+        midnight = "CAST(date(timestamp) AS timestamp_ntz) AS midnight"
+        with cached(voltages.selectExpr("id", "part", midnight).distinct()) as days:
+            self._runs.add(self._changed_runs(days), number)
+            self._alarms.add(self._changed_alarms(days.groupBy("id").agg(F.expr("min(midnight) AS restart"))), number)
+
+    def _changed_runs(self, days: DataFrame) -> DataFrame:
+        """A run is stored like a single reading, with its first time and its lowest value."""
+        parts = self._voltages.partitions_of(days)
+        values, old = (
+            spread_join(table.read(parts), days, ["id", "part"], "left_semi") for table in (self._voltages, self._runs)
         )
-        candidates = first_new.union(open_then.select("id", "raised_at"))
-        return candidates.groupBy("id").agg(F.expr("min(restart) AS restart"))
+        runs = self._runs_in(values, ["id", "part"], keep=F.lit(True))
+        return row_difference(old, runs.selectExpr("id", "part", "start_time AS timestamp", "lowest AS value"))
+
+    def _changed_alarms(self, first_days: DataFrame) -> DataFrame:
+        """Alarms lie by the day when they cleared, so those that ended before a logger's first new day are not read."""
+        old = (
+            _read_onward(self._alarms, first_days, "restart")
+            .join(first_days, "id")
+            .where(f"coalesce(cleared_at, {_STILL_OPEN}) >= restart")
+            .drop("restart")
+        )
+        restarts = first_days.union(old.select("id", "raised_at")).groupBy("id").agg(F.expr("min(restart) AS restart"))
+        replayed = _read_onward(self._runs, restarts, "restart").join(restarts, "id").where("timestamp >= restart")
+        new = self._runs_in(replayed, ["id"], keep=F.col("state")).selectExpr(
+            "id", "start_time AS raised_at", "next_time AS cleared_at", "lowest AS min_voltage"
+        )
+        return row_difference(old, _placed(new, self._alarms, f"coalesce(cleared_at, {_STILL_OPEN})"))
 
-    def _find_alarms(self, voltages: DataFrame) -> DataFrame:
+    def _runs_in(self, voltages: DataFrame, keys: list[str], keep: Column) -> DataFrame:
         """Values between the thresholds change nothing. Without them, an alarm is a run of low values."""
         low = F.col("value") < self._raise_below
-        instants = Timeline(voltages, ["id"], F.expr("min(value) AS value"))
-        return (
-            instants.where(low | (F.col("value") >= self._clear_at))
-            .runs(low, "value", keep=F.col("state"))
-            .selectExpr(
-                "id",
-                "start_time AS raised_at",
-                "next_time AS cleared_at",
-                "lowest AS min_voltage",
-                "date(start_time) AS raised_date",
-            )
-        )
+        instants = Timeline(voltages, keys, F.expr("min(value) AS value"))
+        return instants.where(low | (F.col("value") >= self._clear_at)).runs(low, "value", keep=keep)
 
     def result(self) -> DataFrame:
-        return self._alarms.read().drop("raised_date")
+        return self._alarms.read().drop("part")
 
 
-def _lowest(voltages: DataFrame) -> DataFrame:
-    return voltages.groupBy(*_INSTANT).agg(F.expr("min(value) AS value"))
+def _lowest(stored: DataFrame, voltages: DataFrame) -> DataFrame:
+    return stored.unionByName(voltages).groupBy(*_INSTANT, "part").agg(F.expr("min(value) AS value"))
 
 
 def stream_point_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from sensorweave import workspace
-from sensorweave.sources.sinks import AppendTable, MergeTable, replace_table
+from sensorweave.sources.sinks import AppendTable, BufferedTable, MergeTable, replace_table
 from tests.building import table
 from tests.comparing import sorted_rows
 from tests.stopping import stop_before_mark
@@ -81,6 +81,27 @@ def test_a_merge_cannot_overwrite_what_it_has_not_read(spark, open_table, merge)
     assert sorted_rows(open_table().read()) == [("a", 1), ("b", 1)]
 
 
+@pytest.mark.parametrize("mark", ["added-1", "added-2", "staged-2", "merged-2", "added-3"])
+def test_buffered_batches_count_once_wherever_a_job_stops(spark, tmp_path, mark):
+    def run_job():
+        totals = BufferedTable(spark, str(tmp_path / "totals"), SCHEMA, "part", _add)
+        for number, rows in enumerate([[("a", 1), ("b c/d%", 1)], [("b c/d%", 2)], [("new", 4)], [("a", 8)]]):
+            totals.add(table(spark, SCHEMA, rows), number)
+            if number == 2:
+                totals.compact()
+        return totals
+
+    with stop_before_mark(mark):
+        run_job()
+    assert sorted_rows(run_job().read()) == [("a", 9), ("b c/d%", 3), ("new", 4)]
+
+
+def test_a_table_keeps_its_number_of_buckets(spark, tmp_path):
+    BufferedTable(spark, str(tmp_path / "totals"), SCHEMA, "part", _add, buckets=3).add(table(spark, SCHEMA, []))
+    bucket = BufferedTable(spark, str(tmp_path / "totals"), SCHEMA, "part", _add, buckets=50).bucket_of("id")
+    assert spark.range(100).select(bucket).distinct().count() == 3
+
+
 def test_appending_a_batch_again_replaces_it(spark, tmp_path):
     log = AppendTable(spark, str(tmp_path / "log"), SCHEMA)
     assert sorted_rows(log.read()) == []
