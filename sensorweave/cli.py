@@ -2,16 +2,14 @@
 
 import argparse
 import inspect
-import json
 import logging
 from collections.abc import Callable, Sequence
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorweave import queries
 from sensorweave.graph.turtle import export_turtle
-from sensorweave.plans.equipment.context import equipment_federation
+from sensorweave.plans.equipment import context as equipment
 from sensorweave.plans.equipment.upkeep import AccumulatedGraph
 from sensorweave.plans.forecasts.incremental import ForecastLoads, MergedMeasurements
 from sensorweave.plans.forecasts.ingest import ingest_forecasts
@@ -19,13 +17,16 @@ from sensorweave.plans.forecasts.report import run_coastal_report
 from sensorweave.plans.readings.storage import CompactedMeasurements
 from sensorweave.plans.stations.deliveries import StoredRegister
 from sensorweave.plans.stations.graph_jobs import GraphStore, build_station_graph
-from sensorweave.plans.stations.mapping import federation, station_graph
+from sensorweave.plans.stations.mapping import LINKS, station_graph, stored_measurements
 from sensorweave.plans.stations.questions import coldest_coastal_first
 from sensorweave.plans.stations.register import read_register
-from sensorweave.series import Question
+from sensorweave.series import Federation, Question
+from sensorweave.series.domains import answer_from_files, read_json
 from sensorweave.session import start_session
+from sensorweave.sources.database import Database, Store
 from sensorweave.sources.forecasts import read_documents
-from sensorweave.sources.tables import read_parquet, stream_parquet
+from sensorweave.sources.sinks import DEFAULT_BUCKETS
+from sensorweave.sources.tables import read_parquet, stream_parquet, table_path
 from sensorweave.streaming.forecasts import ForecastIngest, LatestForecast
 from sensorweave.streaming.links import SeriesLinks
 from sensorweave.streaming.loggers import CleanPoints, PowerJoin, VoltageAlarms
@@ -43,6 +44,16 @@ STREAM_JOBS = {
     "series-links": SeriesLinks,
 }
 
+
+def _store(location: str) -> Store:
+    if not location.startswith("jdbc:"):
+        return location
+    url, _, table = location.rpartition("#")
+    if not url or not table:
+        raise argparse.ArgumentTypeError("a database table is written as jdbc:URL#TABLE")
+    return Database(url), table
+
+
 # What each parameter of a command means. Those with a default become options.
 _ARGUMENTS = {
     "documents": {"help": "landed forecast documents"},
@@ -57,6 +68,11 @@ _ARGUMENTS = {
     "data_dir": {"help": "a folder with the tables as NAME.parquet"},
     "name": {"choices": queries.__all__, "metavar": "name", "help": "one of the names that list-queries prints"},
     "question": {"help": "a JSON file that declares the question"},
+    "domain": {"help": "a JSON file that declares templates, mappings and resources"},
+    "weather": {"type": _store, "help": "the measurements: a Parquet table, or jdbc:URL#TABLE"},
+    "loggers": {"type": _store, "help": "the loggers' history: a Parquet table, or jdbc:URL#TABLE"},
+    "buckets": {"type": int, "help": "the number of partitions, if the table is new"},
+    "fold": {"action": "store_true", "help": "then fold all waiting changes into the table's own files"},
     "save_to": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
     "job": {"choices": list(STREAM_JOBS)},
     "source": {"help": "the folder into which Parquet files land"},
@@ -92,11 +108,19 @@ def compact(spark: SparkSession, measurements: str, output: str) -> None:
 
 
 def update_register(
-    spark: SparkSession, register: str, lines: str, output: str, register_format: str = "parquet"
+    spark: SparkSession,
+    register: str,
+    lines: str,
+    output: str,
+    register_format: str = "parquet",
+    buckets: int = DEFAULT_BUCKETS,
+    fold: bool = False,
 ) -> None:
     """Merge CSV deliveries into a copy of the register."""
-    stored = StoredRegister(read_register(spark, register, register_format), output)
+    stored = StoredRegister(read_register(spark, register, register_format), output, buckets=buckets)
     stored.apply(read_parquet(spark, lines, "station_lines"))
+    if fold:
+        stored.compact()
 
 
 def build_graph(spark: SparkSession, register: str, output: str, register_format: str = "parquet") -> None:
@@ -104,10 +128,15 @@ def build_graph(spark: SparkSession, register: str, output: str, register_format
     _deliver(build_station_graph(spark, register, output, register_format=register_format).size)
 
 
-def refresh_graph(spark: SparkSession, register: str, graph: str, register_format: str = "parquet") -> None:
+def refresh_graph(
+    spark: SparkSession, register: str, graph: str, register_format: str = "parquet", fold: bool = False
+) -> None:
     """Bring a stored graph in line with a changed register, and publish the changes."""
-    changes = GraphStore(spark, graph).refresh(station_graph(read_register(spark, register, register_format)))
+    stored = GraphStore(spark, graph)
+    changes = stored.refresh(station_graph(read_register(spark, register, register_format)))
     _deliver(changes.groupBy("outcome").count())
+    if fold:
+        stored.compact()
 
 
 def export_graph(spark: SparkSession, graph: str, output: str) -> None:
@@ -115,9 +144,14 @@ def export_graph(spark: SparkSession, graph: str, output: str) -> None:
     export_turtle(GraphStore(spark, graph).read(), output)
 
 
-def merge_triples(spark: SparkSession, triples: str, output: str) -> None:
+def merge_triples(
+    spark: SparkSession, triples: str, output: str, buckets: int = DEFAULT_BUCKETS, fold: bool = False
+) -> None:
     """Merge the output of mapping runs into the stored equipment graph."""
-    AccumulatedGraph(spark, output).merge(read_parquet(spark, triples, "context_triples"))
+    stored = AccumulatedGraph(spark, output, buckets=buckets)
+    stored.merge(read_parquet(spark, triples, "context_triples"))
+    if fold:
+        stored.compact()
 
 
 def coastal_stats(
@@ -141,17 +175,35 @@ def coastal_report(
     _deliver(run_coastal_report(spark, documents, register, output, **formats).orderBy("avg_temp"))
 
 
-def ask_stations(
-    spark: SparkSession, question: str, graph: str, measurements: str, save_to: str | None = None
-) -> None:
+def ask(spark: SparkSession, question: str, domain: str, data_dir: str, save_to: str | None = None) -> None:
+    """Answer a declared question over a domain of your own."""
+    _deliver(answer_from_files(spark, domain, question, data_dir), save_to)
+
+
+def ask_stations(spark: SparkSession, question: str, graph: str, weather: Store, save_to: str | None = None) -> None:
     """Answer a declared question over a stored station graph and a measurement table."""
-    weather = federation(GraphStore(spark, graph).read(), read_parquet(spark, measurements, "measurements"))
-    _deliver(weather.answer(_read_question(question)), save_to)
+    federation = Federation(GraphStore(spark, graph).read(), stored_measurements(spark, weather), LINKS)
+    _deliver(federation.answer(Question.from_json(read_json(question))), save_to)
 
 
-def ask_equipment(spark: SparkSession, question: str, data_dir: str, save_to: str | None = None) -> None:
+def ask_equipment(
+    spark: SparkSession, question: str, data_dir: str, loggers: Store | None = None, save_to: str | None = None
+) -> None:
     """Answer a declared question over the equipment graph and the logger series."""
-    _deliver(equipment_federation(spark, data_dir).answer(_read_question(question)), save_to)
+    series = equipment.stored_points(spark, loggers or table_path(data_dir, "series_points"))
+    federation = Federation(equipment.equipment_graph(spark, data_dir), series, equipment.LINKS)
+    _deliver(federation.answer(Question.from_json(read_json(question))), save_to)
+
+
+def daily_report(
+    spark: SparkSession,
+    data_dir: str,
+    weather: Store | None = None,
+    loggers: Store | None = None,
+    save_to: str | None = None,
+) -> None:
+    """Summarise by day every Celsius series of the coastal stations, from files or databases."""
+    _deliver(queries.cross_store_daily_report(spark, data_dir, weather_store=weather, logger_store=loggers), save_to)
 
 
 def stream(
@@ -162,6 +214,7 @@ def stream(
     register: str | None = None,
     register_format: str = "parquet",
     every: str | None = None,
+    fold: bool = False,
 ) -> None:
     """Keep a table up to date from files that land in a folder."""
     kind = STREAM_JOBS[job]
@@ -176,6 +229,8 @@ def stream(
         running.start(rows, processingTime=every).awaitTermination()
     else:
         running.catch_up(rows)
+    if fold:
+        running.compact()
 
 
 def query(spark: SparkSession, name: str, data_dir: str, save_to: str | None = None) -> None:
@@ -201,8 +256,10 @@ _COMMANDS = [
     merge_triples,
     coastal_stats,
     coastal_report,
+    ask,
     ask_stations,
     ask_equipment,
+    daily_report,
     stream,
     query,
     list_queries,
@@ -216,10 +273,6 @@ def _deliver(result: DataFrame, save_to: str | None = None) -> None:
         result.show(truncate=60)
 
 
-def _read_question(path: str) -> Question:
-    return Question.from_json(json.loads(Path(path).read_text(encoding="utf-8")))
-
-
 def _purpose(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 

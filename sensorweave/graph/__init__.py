@@ -1,7 +1,7 @@
 """Knowledge graphs as DataFrames: map tables through templates, match patterns, export Turtle."""
 
 from sensorweave.graph.matching import DeliveredGraph, Graph, StoredGraph
-from sensorweave.graph.templates import MappedGraph, Template, category_labels, map_triples
+from sensorweave.graph.templates import MappedGraph, Template, category_labels, label_template, map_triples
 from sensorweave.graph.terms import RDF_TYPE, RDFS_LABEL, Const, Kind, Triple, Var
 
 __all__ = [
@@ -17,5 +17,6 @@ __all__ = [
     "Triple",
     "Var",
     "category_labels",
+    "label_template",
     "map_triples",
 ]

@@ -4,11 +4,28 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorweave.graph.terms import TRIPLE_COLUMNS, Const, Kind, Term, Triple
+from sensorweave.graph.terms import TRIPLE_COLUMNS, Const, Kind, Term, Triple, Var
+from sensorweave.operators.skew import spread_join
+
+
+class Bindings(NamedTuple):
+    """The matches of some patterns, and those of their variables of which one value may fill any share of the rows."""
+
+    rows: DataFrame
+    crowded: frozenset[str]
+
+    @classmethod
+    def of_edges(cls, edges: DataFrame, pattern: Triple) -> Bindings:
+        """The matches of one pattern. Any number of subjects may point at the same object."""
+        crowded = [pattern.object.name] if isinstance(pattern.object, Var) else []
+        return cls(bind(edges, zip(pattern.ends, ("s", "o"))), frozenset(crowded))
 
 
 class Graph(ABC):
@@ -26,25 +43,24 @@ class Graph(ABC):
         """A row for each way to satisfy all patterns at once, with a column for each variable.
 
         A node that lacks a property gives no row, and one with several values gives several.
-        Patterns are joined in the order given, as far as they connect.
+        Patterns are joined in the order given, as far as they connect. A node that very many others
+        point at, such as a class or a unit, is spread over many tasks.
         """
         _check_variables(patterns)
-        matches, *waiting = self._pattern_tables(patterns)
+        first, *waiting = self._bindings(patterns)
+        matches, joined = first.rows, [first]
         while waiting:
             bound = set(matches.columns)
-            connected = [n for n, table in enumerate(waiting) if bound.intersection(table.columns)]
+            connected = [n for n, table in enumerate(waiting) if bound.intersection(table.rows.columns)]
             if not connected:
-                raise ValueError(f"no pattern joins {waiting[0].columns} to {matches.columns}")
+                raise ValueError(f"no pattern joins {waiting[0].rows.columns} to {matches.columns}")
             table = waiting.pop(connected[0])
-            shared = [name for name in table.columns if name in bound]
-            matches = matches.join(table, shared, "left_semi" if shared == table.columns else "inner")
+            matches = _join(matches, joined, table)
+            joined.append(table)
         return matches
 
-    def _pattern_tables(self, patterns: Sequence[Triple]) -> list[DataFrame]:
-        return [self._pattern_table(pattern) for pattern in patterns]
-
-    def _pattern_table(self, pattern: Triple) -> DataFrame:
-        return bind(self.edges(pattern.predicate, pattern.object.kind), zip(pattern.ends, ("s", "o")))
+    def _bindings(self, patterns: Sequence[Triple]) -> list[Bindings]:
+        return [Bindings.of_edges(self.edges(pattern.predicate, pattern.object.kind), pattern) for pattern in patterns]
 
 
 class StoredGraph(Graph):
@@ -95,13 +111,27 @@ def bind(table: DataFrame, terms: Iterable[tuple[Term, str]]) -> DataFrame:
 
     A variable that is set against two columns requires them to be equal.
     """
-    columns: dict[str, str] = {}
-    for term, column in terms:
+    columns, conditions = {}, []
+    for term, column in dict.fromkeys(terms):
         if isinstance(term, Const):
-            table = table.where(F.col(column) == term.column())
+            conditions.append(F.col(column) == term.column())
         elif columns.setdefault(term.name, column) != column:
-            table = table.where(F.col(column) == F.col(columns[term.name]))
-    return table.selectExpr(*(f"`{column}` AS `{name}`" for name, column in columns.items()))
+            conditions.append(F.col(column) == F.col(columns[term.name]))
+    matching = table.where(reduce(and_, conditions)) if conditions else table
+    return matching.selectExpr(*(f"`{column}` AS `{name}`" for name, column in columns.items()))
+
+
+def _join(matches: DataFrame, joined: Sequence[Bindings], table: Bindings) -> DataFrame:
+    """Extend the matches, which come from the ``joined`` tables, and salt the side that may be crowded."""
+    shared = [name for name in table.rows.columns if name in matches.columns]
+    how = "left_semi" if shared == table.rows.columns else "inner"
+    for earlier in joined:
+        if earlier.crowded.issuperset(shared):
+            return spread_join(matches, table.rows, shared, how, skewed_like=earlier.rows, repeats=False)
+    if how == "inner" and table.crowded.issuperset(shared):
+        columns = dict.fromkeys([*shared, *matches.columns, *table.rows.columns])
+        return spread_join(table.rows, matches, shared, repeats=False).select(*columns)
+    return matches.join(table.rows, shared, how)
 
 
 def _of_predicate(table: DataFrame, predicate: str, kind: Kind) -> DataFrame:

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from functools import reduce
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorweave.functions.columns import matches_whole
 from sensorweave.functions.names import IRI_FORBIDDEN
-from sensorweave.graph.matching import Graph, bind
-from sensorweave.graph.terms import LEXICAL_FORMS, RDFS_LABEL, Const, Kind, Term, Triple, Var
+from sensorweave.graph.matching import Bindings, Graph, bind
+from sensorweave.graph.terms import LEXICAL_FORMS, RDFS_LABEL, Const, Kind, Triple, Var
 from sensorweave.operators.lookups import empty_table
 
 Arguments = Mapping[str, Column]
@@ -52,7 +53,12 @@ class Template:
         return replace(self, body=[*self.body, *backward])
 
     def expand(
-        self, table: DataFrame, arguments: Arguments | None = None, *, keys: Sequence[str] = ()
+        self,
+        table: DataFrame,
+        arguments: Arguments | None = None,
+        *,
+        keys: Sequence[str] = (),
+        carrying: Sequence[Template] = (),
     ) -> MappedGraph:
         """The graph that the rows of ``table`` give.
 
@@ -62,17 +68,23 @@ class Template:
 
         ``keys`` names parameters of which each alone is known to identify a row. That saves the
         shuffles for removing repeats, and the joins between patterns that describe the same row.
+        ``carrying`` saves joins too. It names templates that are expanded elsewhere, at most once for
+        a subject, and whose arguments for the nodes that a row refers to are repeated in that row.
         """
-        values = self._values(table, arguments)
-        unknown = set(keys) - set(values.columns)
+        unknown = set(keys) - {parameter.name for parameter in self.parameters}
         if unknown:
             raise ValueError(f"the keys {sorted(unknown)} are not among the parameters")
-        types = dict(values.dtypes)
-        typed = [f"{_typed(each, types[each.name])} AS `{each.name}`" for each in self.parameters]
-        usable = [f"`{each.name}` IS NOT NULL" for each in self.parameters]
-        usable += [f"NOT startswith(`{name}`, '_:')" for name in self.non_blank]
-        rows = values.selectExpr(*typed).where(" AND ".join(usable))
-        return MappedGraph([_Instances(self.body, rows, frozenset(keys))])
+        parameters = reduce(Template.together_with, carrying, self).parameters
+        columns = _argument_columns(parameters, table, arguments or {})
+
+        def usable_rows() -> DataFrame:
+            values = table.select(*columns)
+            types = dict(values.dtypes)
+            typed = [f"{_typed(each, types[each.name])} AS `{each.name}`" for each in parameters]
+            return values.selectExpr(*typed).where(self._usable())
+
+        carried = {triple: template._usable() for template in carrying for triple in template.body}
+        return MappedGraph([_Instances(self.body, usable_rows, frozenset(keys), carried)])
 
     def check(
         self, table: DataFrame, arguments: Arguments | None = None, *, identify_by: Sequence[str]
@@ -82,7 +94,8 @@ class Template:
         ``missing``, ``bad_type`` and ``blank_node`` cost a row its triples. Rows with a ``bad_iri``
         or a ``bad_year`` are mapped as they are, but stricter graph tools may refuse them.
         """
-        values = self._values(table, arguments, F.struct(*identify_by).alias("_row"))
+        columns = _argument_columns(self.parameters, table, arguments or {})
+        values = table.select(*columns, F.struct(*identify_by).alias("_row"))
         types = dict(values.dtypes)
         problems = [self._problem(each, types[each.name]).alias(each.name) for each in self.parameters]
         return (
@@ -92,14 +105,10 @@ class Template:
             .select("_row.*", "parameter", "problem")
         )
 
-    def _values(self, table: DataFrame, arguments: Arguments | None, *extra: Column) -> DataFrame:
-        arguments = arguments or {}
-        names = [parameter.name for parameter in self.parameters]
-        lacking = [name for name in names if name not in arguments and name not in table.columns]
-        if lacking:
-            raise ValueError(f"the table has no column for the parameters {lacking}")
-        values = [arguments[name].alias(name) if name in arguments else name for name in names]
-        return table.select(*values, *extra)
+    def _usable(self) -> str:
+        """SQL for whether a row of typed arguments gives its triples."""
+        present = [f"`{each.name}` IS NOT NULL" for each in self.parameters]
+        return " AND ".join([*present, *(f"NOT startswith(`{name}`, '_:')" for name in self.non_blank)])
 
     def _problem(self, parameter: Var, given_type: str) -> Column:
         value, typed = F.col(parameter.name), F.expr(_typed(parameter, given_type))
@@ -113,6 +122,14 @@ class Template:
         return problem
 
 
+def _argument_columns(parameters: Sequence[Var], table: DataFrame, arguments: Arguments) -> list[Column | str]:
+    names = [parameter.name for parameter in parameters]
+    lacking = [name for name in names if name not in arguments and name not in table.columns]
+    if lacking:
+        raise ValueError(f"the table has no column for the parameters {lacking}")
+    return [arguments[name].alias(name) if name in arguments else name for name in names]
+
+
 def _typed(parameter: Var, given_type: str) -> str:
     """SQL for an argument in its parameter's type. Going through text keeps 1.5 from becoming 1."""
     if given_type == parameter.kind.spark_type:
@@ -126,24 +143,39 @@ def map_triples(table: DataFrame, predicate: str, kind: Kind) -> MappedGraph:
     return Template([subject, value], [Triple(subject, predicate, value)]).expand(table)
 
 
+def label_template(category: str) -> Template:
+    """Labels the node ``category`` with the text ``{category}_label``."""
+    node, label = Var(category), Var(f"{category}_label", Kind.STRING)
+    return Template([node, label], [Triple(node, RDFS_LABEL, label)])
+
+
 def category_labels(table: DataFrame, column: str, node: Column) -> MappedGraph:
     """Label the ``node`` made from each distinct value of ``column`` with that value."""
-    return map_triples(table.select(node, column).toDF("subject", "object"), RDFS_LABEL, Kind.STRING)
+    return label_template(column).expand(table, {column: node, f"{column}_label": F.col(column)})
 
 
 class _Instances:
-    """A template's body and its rows of arguments, with a column for every term of the body."""
-
-    def __init__(self, body: Sequence[Triple], arguments: DataFrame, keys: frozenset[str]):
+    """A template's body and its rows of arguments. ``carried`` gives each carried triple's condition."""
+
+    def __init__(
+        self,
+        body: Sequence[Triple],
+        arguments: Callable[[], DataFrame],
+        keys: frozenset[str],
+        carried: Mapping[Triple, str],
+    ):
         self.body = list(dict.fromkeys(body))
-        self.keys = keys
-        ends = dict.fromkeys(term for triple in self.body for term in triple.ends)
+        self.keys, self.carried, self._arguments = keys, carried, arguments
+        ends = dict.fromkeys(term for triple in (*self.body, *carried) for term in triple.ends)
         self._columns = {
             term: term.name if isinstance(term, Var) else f"_constant_{n}" for n, term in enumerate(ends)
         }
-        self.rows = arguments.withColumns(
-            {name: term.column() for term, name in self._columns.items() if isinstance(term, Const)}
-        )
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """A column for every term. The plan is built only if a question needs it."""
+        constants = {name: term.column() for term, name in self._columns.items() if isinstance(term, Const)}
+        return self._arguments().withColumns(constants) if constants else self._arguments()
 
     def columns(self, triple: Triple) -> list[str]:
         """The columns that hold the subject and the object of a body triple."""
@@ -170,23 +202,52 @@ class _Instances:
         )
 
 
-@dataclass
-class _SameRow:
-    """Patterns that must all be answered by one row of the same instances."""
+class _Source(NamedTuple):
+    """A body triple, and the instances that give it."""
 
-    instances: _Instances
-    terms: list[tuple[Term, str]] = field(default_factory=list)
+    part: _Instances
+    triple: Triple
 
-    def also_answers(self, instances: _Instances, terms: Iterable[tuple[Term, str]]) -> bool:
-        shared = (column for term, column in terms if (term, column) in self.terms)
-        return instances is self.instances and not instances.keys.isdisjoint(shared)
+
+class _SameRow:
+    """Patterns that one row of the same instances answers together."""
+
+    def __init__(self, pattern: Triple, source: _Source):
+        self._part, self._conditions = source.part, {}
+        self._terms = list(zip(pattern.ends, source.part.columns(source.triple)))
+
+    def take(self, pattern: Triple, source: _Source) -> bool:
+        """Add a pattern with this one source, if it is about a node whose triples stand in the row."""
+        is_own = source.part is self._part
+        if not is_own and source.triple not in self._part.carried:
+            return False
+        terms = list(zip(pattern.ends, self._part.columns(source.triple)))
+        anchors = [(term, column) for term, column in terms if column in self._part.keys] if is_own else terms[:1]
+        if not any(anchor in self._terms for anchor in anchors):
+            return False
+        self._terms += terms
+        if not is_own:
+            self._conditions[self._part.carried[source.triple]] = None
+        return True
+
+    def bindings(self) -> Bindings:
+        rows = self._part.rows.where(" AND ".join(self._conditions)) if self._conditions else self._part.rows
+        crowded = (term.name for term, column in self._terms if isinstance(term, Var) and column not in self._part.keys)
+        return Bindings(bind(rows, self._terms), frozenset(crowded))
 
 
 class MappedGraph(Graph):
     """A graph that is a view over the tables it was mapped from. Nothing is copied."""
 
-    def __init__(self, parts: Sequence[_Instances]):
-        self._parts = list(dict.fromkeys(parts))
+    def __init__(self, parts: Sequence[_Instances], apart: Collection[Var] = ()):
+        self._parts, self._apart = list(dict.fromkeys(parts)), frozenset(apart)
+
+    def with_nodes_apart(self, *parameters: str) -> MappedGraph:
+        """This graph with the promise that no node is an argument for two of the parameters of these names.
+
+        A pattern then reads only the templates that can describe its nodes, and not, say, every label.
+        """
+        return MappedGraph(self._parts, [Var(name) for name in parameters])
 
     def merge(self, *others: MappedGraph) -> MappedGraph:
         """The union of this graph and others. A triple that several of them hold counts once."""
@@ -207,42 +268,55 @@ class MappedGraph(Graph):
         return reduce(DataFrame.union, once)
 
     def edges(self, predicate: str, kind: Kind = Kind.IRI) -> DataFrame:
-        sources = self._sources(Triple(Var("s"), predicate, Var("o", kind)))
+        return self._edges(self._sources(Triple(Var("s"), predicate, Var("o", kind))), kind)
+
+    def _edges(self, sources: Sequence[_Source], kind: Kind) -> DataFrame:
         if not sources:
             return empty_table(self._parts[0].rows.sparkSession, f"s string, o {kind.spark_type}")
         pairs = [part.rows.select(*part.columns(triple)) for part, triple in sources]
         edges = reduce(DataFrame.union, pairs).toDF("s", "o")
-        return edges if len(sources) == 1 and self._is_only_source(*sources[0]) else edges.distinct()
-
-    def _pattern_tables(self, patterns: Sequence[Triple]) -> list[DataFrame]:
-        """Read the properties of a node from its one source row instead of joining them together."""
-        tables: list[DataFrame | _SameRow] = []
-        for pattern in patterns:
-            sources = self._sources(pattern)
-            if len(sources) != 1 or not sources[0][0].never_repeats(sources[0][1]):
-                tables.append(self._pattern_table(pattern))
+        return edges if _is_set(sources) else edges.distinct()
+
+    def _bindings(self, patterns: Sequence[Triple]) -> list[Bindings]:
+        """Read the properties of a node from a row that holds them all, instead of joining them together."""
+        sources, tables = self._fitting_sources(patterns), {}
+        waiting = sorted(sources, key=lambda pattern: -sum(len(part.carried) for part, _ in sources[pattern]))
+        while waiting:
+            pattern = waiting.pop(0)
+            if not _is_set(sources[pattern]):
+                tables[pattern] = Bindings.of_edges(self._edges(sources[pattern], pattern.object.kind), pattern)
                 continue
-            part, triple = sources[0]
-            terms = list(zip(pattern.ends, part.columns(triple)))
-            groups = (table for table in tables if isinstance(table, _SameRow))
-            group = next((group for group in groups if group.also_answers(part, terms)), None)
-            if group is None:
-                tables.append(_SameRow(part, terms))
-            else:
-                group.terms += terms
-        return [
-            bind(table.instances.rows, table.terms) if isinstance(table, _SameRow) else table
-            for table in tables
-        ]
-
-    def _sources(self, pattern: Triple) -> list[tuple[_Instances, Triple]]:
+            row = _SameRow(pattern, *sources[pattern])
+            while taken := [other for other in waiting if len(sources[other]) == 1 and row.take(other, *sources[other])]:
+                waiting = [other for other in waiting if other not in taken]
+            tables[pattern] = row.bindings()
+        return [tables[pattern] for pattern in sources if pattern in tables]
+
+    def _fitting_sources(self, patterns: Sequence[Triple]) -> dict[Triple, list[_Source]]:
+        """The sources of each pattern, less those whose nodes are apart from what another pattern binds."""
+        sources, excluded = {pattern: self._sources(pattern) for pattern in patterns}, set()
+        for pattern, own in sources.items():
+            for side, term in enumerate(pattern.ends):
+                given = {triple.ends[side] for _, triple in own}
+                if given <= self._apart:
+                    excluded |= {(term, parameter) for parameter in self._apart - given}
+        return {
+            pattern: [source for source in own if excluded.isdisjoint(zip(pattern.ends, source.triple.ends))]
+            for pattern, own in sources.items()
+        }
+
+    def _sources(self, pattern: Triple) -> list[_Source]:
         """The body triples that can give a triple of this shape."""
-        return [(part, each) for part in self._parts for each in part.body if _overlap(each, pattern)]
+        return [_Source(part, each) for part in self._parts for each in part.body if _overlap(each, pattern)]
 
     def _is_only_source(self, part: _Instances, triple: Triple) -> bool:
         return part.never_repeats(triple) and len(self._sources(triple)) == 1
 
 
+def _is_set(sources: Sequence[_Source]) -> bool:
+    return len(sources) == 1 and sources[0].part.never_repeats(sources[0].triple)
+
+
 def _overlap(one: Triple, other: Triple) -> bool:
     if one.predicate != other.predicate or one.object.kind is not other.object.kind:
         return False

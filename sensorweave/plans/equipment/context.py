@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorweave.functions.names import strip_prefix
 from sensorweave.graph import DeliveredGraph, Graph, Triple, Var
-from sensorweave.series import Federation, Links, LongTable
+from sensorweave.series import Federation, Links, LongTable, SeriesView
 from sensorweave.series.links import SENSOR
-from sensorweave.sources.tables import read_table
+from sensorweave.sources.database import DatabaseLog, Store
+from sensorweave.sources.tables import read_parquet, read_table
 
 # The equipment graph uses short predicates, and calls station ST001 wx:ST001.
 LINKS = Links()
@@ -29,6 +30,11 @@ def logger_series(spark: SparkSession, data_dir: str) -> LongTable:
     return LongTable(read_table(spark, data_dir, "series_points"))
 
 
+def stored_points(spark: SparkSession, store: Store) -> SeriesView:
+    """The same series from a history in files or in a database."""
+    return LongTable(read_parquet(spark, store, "series_points")) if isinstance(store, str) else DatabaseLog(spark, *store)
+
+
 def equipment_federation(spark: SparkSession, data_dir: str) -> Federation:
     """The equipment graph joined up with the logger series."""
     return Federation(equipment_graph(spark, data_dir), logger_series(spark, data_dir), LINKS)

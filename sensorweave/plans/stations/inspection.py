@@ -12,6 +12,7 @@ from sensorweave.plans.stations.mapping import (
     sensors,
     station_iris,
 )
+from sensorweave.plans.stations.register import one_row_per_station
 from sensorweave.series import Selection
 from sensorweave.sources.tables import read_table
 
@@ -30,12 +31,15 @@ def station_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor that each station gets for each measurand, with all its names."""
-    return sensors(read_table(spark, data_dir, "stations"), read_table(spark, data_dir, "measurands"))
+    stations = one_row_per_station(read_table(spark, data_dir, "stations"))
+    return sensors(stations, read_table(spark, data_dir, "measurands")).select(
+        "station_id", "resource", "measurand", "id", station_iris()["station_id"].alias("station"), "sensor", "node"
+    )
 
 
 def sensor_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triples that describe the sensors, including the edges to and from their stations."""
-    return SENSOR_TEMPLATE.expand(station_sensors(spark, data_dir), keys=["sensor"]).triples()
+    return SENSOR_TEMPLATE.expand(station_sensors(spark, data_dir), station_iris(), keys=["sensor"]).triples()
 
 
 def series_link_triples(spark: SparkSession, data_dir: str) -> DataFrame:

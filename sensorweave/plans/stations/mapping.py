@@ -1,5 +1,7 @@
 """From the register to a graph of stations and sensors, with the measurement table as its series."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,13 @@ from sensorweave.graph import (
     Triple,
     Var,
     category_labels,
+    label_template,
 )
 from sensorweave.operators.lookups import lookup_rows, lookup_table
-from sensorweave.series import Federation, IdFormat, Links, WideTable
-from sensorweave.sources.tables import SCHEMAS, read_table
+from sensorweave.plans.stations.register import one_row_per_station
+from sensorweave.series import Federation, IdFormat, Links, SeriesView, WideTable
+from sensorweave.sources.database import DatabaseTable, Store
+from sensorweave.sources.tables import SCHEMAS, columns_of, read_parquet, read_table
 
 NS = "http://example.org/"
 LINKS = Links(NS)
@@ -65,7 +70,7 @@ MEASURAND_TEMPLATE = _entity_template(
 )
 
 SENSOR_TEMPLATE = _entity_template(
-    SENSOR, NS + "Sensor", {NS + "measurand": MEASURAND, NS + "installedAt": STATION}
+    SENSOR, NS + "Sensor", {NS + "measurand": MEASURAND, NS + "installedAt": Var("station_id")}
 ).with_inverse(NS + "installedAt", NS + "hasSensor")
 
 
@@ -78,25 +83,19 @@ def station_iris() -> dict[str, Column]:
     }
 
 
-def sensors(register: DataFrame, measurands: DataFrame) -> DataFrame:
-    """One sensor for each station and measurand, with its nodes and its series' id and resource.
+def sensors(stations: DataFrame, measurands: DataFrame) -> DataFrame:
+    """Each station's row once for each measurand, with that one's attributes and the names of its sensor and series.
 
     The few measurands become a constant array, so stations are multiplied where they lie.
     """
-    quantities = lookup_rows(measurands.select("measurand", "local_name"), MAX_MEASURANDS)
-    nodes = F.create_map(*(F.lit(text) for name, local in sorted(quantities) for text in (name, NS + local)))
-    return (
-        register.select("station_id")
-        .distinct()
-        .select("station_id", F.explode(nodes).alias("resource", "measurand"))
-        .withColumn("id", EXTERNAL_ID.column("station_id", "resource"))
-        .withColumns(
-            {
-                "station": mint_iri(NS, "station_id"),
-                "sensor": mint_iri(NS, "id"),
-                "node": mint_iri(NS + "ts/", "id"),
-            }
-        )
+    quantities = [
+        {"resource": name, "measurand": NS + local_name, "label": label, "unit": unit}
+        for name, local_name, label, unit in lookup_rows(measurands.select(columns_of("measurands")), MAX_MEASURANDS)
+    ]
+    declared = "array<struct<resource string, measurand string, label string, unit string>>"
+    series_id = EXTERNAL_ID.column("station_id", "resource")
+    return stations.select("*", F.inline(F.from_json(F.lit(json.dumps(quantities)), declared))).withColumns(
+        {"id": series_id, "sensor": mint_iri(NS, series_id), "node": mint_iri(NS + "ts/", series_id)}
     )
 
 
@@ -110,15 +109,25 @@ def label_graph(register: DataFrame) -> MappedGraph:
 def station_graph(register: DataFrame, measurands: DataFrame | None = None) -> MappedGraph:
     """The whole graph, as a view over the register. Without ``measurands``, the standard three.
 
-    A station with a null attribute gets no description, but still has its sensors and series.
+    A station with a null attribute gets no description, but still has its sensors and series. A register with
+    differing rows for one station is refused. A sensor's row carries what is known of its station, municipality
+    and measurand, so most questions need no join. Only a type can have several labels, and is looked up.
     """
     if measurands is None:
         measurands = lookup_table(register.sparkSession, MEASURANDS, SCHEMAS["measurands"])
-    return STATION_TEMPLATE.expand(register.distinct(), station_iris(), keys=["station_id"]).merge(
+    stations, place = one_row_per_station(register), label_template("municipality")
+    arguments = station_iris() | {"municipality_label": F.col("municipality")}
+    graph = STATION_TEMPLATE.expand(stations, arguments, keys=["station_id"], carrying=[place]).merge(
         label_graph(register),
         MEASURAND_TEMPLATE.expand(measurands, {"measurand": mint_iri(NS, "local_name")}, keys=["measurand"]),
-        SENSOR_TEMPLATE.together_with(LINKS.template()).expand(sensors(register, measurands), keys=["sensor", "node"]),
+        SENSOR_TEMPLATE.together_with(LINKS.template()).expand(
+            sensors(stations, measurands),
+            arguments,
+            keys=["sensor", "node"],
+            carrying=[STATION_TEMPLATE, place, MEASURAND_TEMPLATE],
+        ),
     )
+    return graph.with_nodes_apart("station_id", "municipality", "station_type", "measurand", "sensor", "node")
 
 
 def read_station_graph(spark: SparkSession, data_dir: str) -> MappedGraph:
@@ -131,6 +140,13 @@ def measurement_series(measurements: DataFrame) -> WideTable:
     return WideTable(measurements, key="station_id", resources=RESOURCES, ids=EXTERNAL_ID)
 
 
+def stored_measurements(spark: SparkSession, store: Store) -> SeriesView:
+    """The same series from a measurement table in files or in a database."""
+    if isinstance(store, str):
+        return measurement_series(read_parquet(spark, store, "measurements"))
+    return DatabaseTable(spark, *store, key="station_id", resources=RESOURCES, ids=EXTERNAL_ID)
+
+
 def federation(graph: Graph, measurements: DataFrame) -> Federation:
     """A mapped or stored station graph, joined up with a measurement table."""
     return Federation(graph, measurement_series(measurements), LINKS)

@@ -11,7 +11,7 @@ from sensorweave.functions.names import lower_case
 from sensorweave.functions.numbers import round_binary
 from sensorweave.operators.neighbours import nearest_neighbours
 from sensorweave.sources.csv import read_csv_files
-from sensorweave.sources.tables import SCHEMAS, read_parquet, read_table
+from sensorweave.sources.tables import SCHEMAS, columns_of, read_parquet, read_table
 
 FORECAST_SERVICE = "https://forecast.example/compact"
 
@@ -25,6 +25,17 @@ def read_register(spark: SparkSession, path: str, file_format: str = "parquet")
     raise ValueError(f"the register can be parquet or csv, not {file_format!r}")
 
 
+def one_row_per_station(register: DataFrame) -> DataFrame:
+    """The register without repeats. A job that reads this fails if two rows of a station differ."""
+    attributes = f"struct({', '.join(columns_of('stations')[1:])})"
+    agreed = f"""if(min({attributes}) = max({attributes}), min({attributes}),
+        raise_error(concat('the register has differing rows for station ', station_id))) AS agreed"""
+    # Adding zero makes one value of 0.0 and -0.0, which compare equal but are written differently.
+    unsigned = {name: F.expr(f"{name} + 0D") for name in ("latitude", "longitude")}
+    stations = register.where("station_id IS NOT NULL").withColumns(unsigned).groupBy("station_id")
+    return stations.agg(F.expr(agreed)).selectExpr("station_id", "agreed.*")
+
+
 def complete_stations(register: DataFrame) -> DataFrame:
     """One row for each station that has all its attributes, which is what the graph calls a station.
 

@@ -1,6 +1,7 @@
 """Every query in one place. Each takes a session and a data folder, and returns a DataFrame."""
 
 from sensorweave.plans.equipment.activity import approx_active_series
+from sensorweave.plans.equipment.daily_report import cross_store_daily_report
 from sensorweave.plans.equipment.inventory import chain_join, constraint_semi_join, sensor_property_table, star_join
 from sensorweave.plans.equipment.loggers import (
     equipment_weather_asof,
@@ -65,6 +66,7 @@ from sensorweave.plans.readings.summaries import (
     warmest_stations,
 )
 from sensorweave.plans.retail.customers import custom_domain_stats, template_expand
+from sensorweave.plans.retail.orders import declared_domain_report
 from sensorweave.plans.stations.deliveries import station_csv_load, station_register_upsert
 from sensorweave.plans.stations.graph_jobs import (
     graph_size,
@@ -100,102 +102,4 @@ from sensorweave.streaming.links import stream_series_links
 from sensorweave.streaming.loggers import stream_point_upsert, stream_power_join, stream_voltage_alarms
 from sensorweave.streaming.weather import stream_coastal_hourly, stream_sliding_wind, stream_wind_episodes
 
-__all__ = [
-    "approx_active_series",
-    "approx_busiest_stations",
-    "approx_graph_profile",
-    "approx_reading_quantiles",
-    "category_label_triples",
-    "chain_join",
-    "class_members",
-    "climate_clusters",
-    "coastal_stations",
-    "coastal_temperature_stats",
-    "constraint_semi_join",
-    "context_cube",
-    "custom_domain_stats",
-    "equipment_ancestors",
-    "equipment_anomaly_scores",
-    "equipment_weather_asof",
-    "expand_prefix",
-    "federated_pattern_query",
-    "first_readings",
-    "forecast_bias_correction",
-    "forecast_document_check",
-    "forecast_error_by_lead",
-    "forecast_incremental_load",
-    "forecast_ingest",
-    "forecast_revisions",
-    "forecast_steps",
-    "forecast_to_coastal_report",
-    "frost_spells",
-    "graph_merge",
-    "graph_series_join",
-    "graph_size",
-    "hierarchy_series_rollup",
-    "hourly_resample",
-    "ingest_counts",
-    "inverse_edge_check",
-    "latest_sensor_values",
-    "linked_station_correlation",
-    "measurand_series",
-    "measurement_compaction",
-    "measurement_summary",
-    "measurement_upsert",
-    "municipality_daily_weather",
-    "municipality_measurand_stats",
-    "nearest_stations",
-    "northern_coastal_average",
-    "northern_stations",
-    "ontology_inference",
-    "ontology_type_check",
-    "peer_temperature_outliers",
-    "reading_conflicts",
-    "reading_gaps",
-    "relay_hops_to_gateway",
-    "relay_networks",
-    "relay_outage_impact",
-    "request_urls",
-    "resource_catalog",
-    "rolling_temperature",
-    "same_as_merge",
-    "sensor_overview",
-    "sensor_property_table",
-    "sensor_triples",
-    "series_compression",
-    "series_filter",
-    "series_link_audit",
-    "series_link_triples",
-    "series_pivot",
-    "series_rollup",
-    "star_join",
-    "station_coverage",
-    "station_csv_load",
-    "station_graph_build",
-    "station_graph_refresh",
-    "station_nodes",
-    "station_register_upsert",
-    "station_sensors",
-    "station_stats",
-    "station_type_classifier",
-    "stream_coastal_hourly",
-    "stream_forecast_ingest",
-    "stream_latest_forecast",
-    "stream_point_upsert",
-    "stream_power_join",
-    "stream_series_links",
-    "stream_sliding_wind",
-    "stream_voltage_alarms",
-    "stream_wind_episodes",
-    "stuck_sensors",
-    "temperature_lapse_model",
-    "template_check",
-    "template_expand",
-    "time_weighted_daily",
-    "turtle_export",
-    "virtual_triples",
-    "warmest_stations",
-    "wet_and_windy_readings",
-    "wind_speed_imputation",
-    "windiest_per_municipality",
-]
+__all__ = sorted(name for name, query in globals().items() if callable(query))

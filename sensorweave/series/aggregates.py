@@ -1,5 +1,6 @@
 """The aggregates that can be taken for each series first and merged once the graph is joined."""
 
+import re
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
@@ -50,6 +51,26 @@ MERGES = {
 }
 
 
+# Other ways to write them. A point has no nulls, so counting any of its columns counts the points.
+_SYNONYMS = {
+    **{f"count({counted})": COUNT for counted in ("1", "value", "timestamp", "id", "resource")},
+    "mean(value)": MEAN,
+    "max_by(value, timestamp)": LAST_VALUE,
+    "count(DISTINCT id, resource)": SERIES_COUNT,
+}
+
+
+def mergeable(aggregates: Mapping[str, str]) -> dict[str, str] | None:
+    """The same aggregates as keys of ``MERGES``, however they are spelled; None unless that holds for all."""
+
+    def bare(sql: str) -> list[str]:
+        return re.findall(r"\w+|[^\s`]", sql.lower())
+
+    spellings = [(bare(sql), known) for sql, known in (*zip(MERGES, MERGES), *_SYNONYMS.items())]
+    found = {name: known for name, sql in aggregates.items() for words, known in spellings if words == bare(sql)}
+    return found if len(found) == len(aggregates) else None
+
+
 def partials_for(aggregates: Iterable[str]) -> list[str]:
     """The summaries that these aggregates need. The count is always among them."""
     needed = {"_points"}.union(*(MERGES[aggregate].partials for aggregate in aggregates))

@@ -4,27 +4,36 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorweave.functions.columns import ColumnOrName
+from sensorweave.functions.columns import ColumnOrName, as_column
 from sensorweave.functions.numbers import LARGEST
 from sensorweave.functions.times import floor_time, utc_text
+from sensorweave.operators.lookups import lookup_rows
 from sensorweave.operators.skew import number_copies
 from sensorweave.series.aggregates import PARTIALS, partials_for
 
 SERIES_KEY = ["resource", "id"]
 PERIOD = "period_start"
+# Resources are kinds of reading, like the columns of a table. A graph that names more is refused.
+MAX_RESOURCES = 100_000
+
+Period = timedelta | Literal["month", "year"]
 
 
 @dataclass(frozen=True)
 class Selection:
-    """The points wanted from a view. ``until`` is exclusive and the other bounds are inclusive."""
+    """The points wanted from a view. ``until`` is exclusive and the other bounds are inclusive.
+
+    ``key_ranges`` comes from :meth:`narrowed_to`. It lets a view skip data, but does not oblige it to.
+    """
 
     resources: Sequence[str] | None = None
     since: datetime | None = None
@@ -32,6 +41,23 @@ class Selection:
     at_least: float | None = None
     at_most: float | None = None
     ids: Collection[str] | None = None
+    key_ranges: Mapping[tuple[str, str], tuple] = field(default_factory=dict, hash=False)
+
+    def narrowed_to(self, series: DataFrame, view: SeriesView) -> Selection:
+        """This selection with only the resources that ``series`` names, and the range of each one's stored keys.
+
+        One small aggregate finds both, so the plan is the same for ten series as for a billion.
+        """
+        keys = sorted(view.stored_keys())
+        ranges = F.expr(f"struct({', '.join(f'array(min({key}), max({key}))' for key in keys)})")
+        found = lookup_rows(series.groupBy("resource").agg(ranges), MAX_RESOURCES)
+        key_ranges = {(name, key): tuple(ends) for name, own in found for key, ends in zip(keys, own) if None not in ends}
+        return replace(self, resources=self.among(sorted(name for name, _ in found)), key_ranges=key_ranges)
+
+    def key_range(self, key: str, resources: Iterable[str]) -> tuple | None:
+        """The lowest and highest stored key that these resources need, if that is known."""
+        ends = [end for name in resources for end in self.key_ranges.get((name, key), ())]
+        return (min(ends), max(ends)) if ends else None
 
     def among(self, offered: Sequence[str]) -> list[str]:
         """Those of the offered resources that are wanted."""
@@ -49,10 +75,14 @@ class Selection:
         within = [f"{time} {sign} TIMESTAMP_NTZ '{utc_text(bound)}'" for sign, bound in bounds if bound is not None]
         return " AND ".join([f"{time} IS NOT NULL", *within])
 
+    def value_range(self) -> tuple[float, float]:
+        """The lowest and highest value wanted, both finite."""
+        lowest = -LARGEST if self.at_least is None else max(float(self.at_least), -LARGEST)
+        return lowest, LARGEST if self.at_most is None else min(float(self.at_most), LARGEST)
+
     def allows_value(self, value: str) -> str:
         """Spark SQL for whether a value is finite and within the bounds."""
-        lowest = -LARGEST if self.at_least is None else max(float(self.at_least), -LARGEST)
-        highest = LARGEST if self.at_most is None else min(float(self.at_most), LARGEST)
+        lowest, highest = self.value_range()
         return f"{value} >= double('{lowest}') AND {value} <= double('{highest}')"
 
 
@@ -75,6 +105,14 @@ class IdFormat:
         pieces = [piece for piece in re.split(r"(\{key\}|\{resource\})", self.pattern) if piece]
         return F.concat(*(fields[piece] if piece in fields else F.lit(piece) for piece in pieces))
 
+    def key_sql(self) -> str:
+        """Spark SQL for the key within the columns ``id`` and ``resource`` of a series."""
+        before, after = (
+            f"({len(side.replace('{resource}', ''))} + {side.count('{resource}')} * length(resource))"
+            for side in self.pattern.split("{key}")
+        )
+        return f"substr(id, 1 + {before}, length(id) - {before} - {after})"
+
     def keys_of(self, ids: Iterable[str], resources: Iterable[str]) -> list[str]:
         """The keys behind some ids. A scan can skip by the stored key, but not by an id computed from it."""
         shapes = [
@@ -92,8 +130,12 @@ class SeriesView(ABC):
     def points(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The ``resource``, ``id``, ``timestamp`` and ``value`` of each selected point."""
 
+    @abstractmethod
+    def stored_keys(self) -> set[str]:
+        """Spark SQL, over the ``resource`` and ``id`` of a series, for each key by which the view can skip data."""
+
     def summaries(
-        self, wanted: Collection[str], selection: Selection = EVERYTHING, every: timedelta | None = None
+        self, wanted: Collection[str], selection: Selection = EVERYTHING, every: Period | None = None
     ) -> DataFrame:
         """What the ``wanted`` aggregates need to know of each series, or of each of its periods."""
         aggregates = [_partial(name, "value").alias(name) for name in partials_for(wanted)]
@@ -129,33 +171,50 @@ class LongTable(SeriesView):
 
     def points(self, selection: Selection = EVERYTHING) -> DataFrame:
         wanted = f"{selection.allows_time('timestamp')} AND {selection.allows_value('value')}"
-        return selection.of_series(self._rows).where(wanted)
+        rows = _within(self._rows, "id", selection.key_range("id", selection.resources or ()))
+        return selection.of_series(rows).where(wanted)
+
+    def stored_keys(self) -> set[str]:
+        return {"id"}
 
 
 class WideTable(SeriesView):
-    """A table with a column for each resource, and a ``key`` column that says whose readings a row holds."""
+    """A table with several resources in a row, and a ``key`` that says whose readings they are.
+
+    ``resources`` lists columns, or maps names to expressions. ``key`` and ``time`` may be expressions too.
+    """
 
     def __init__(
         self,
         table: DataFrame,
         *,
-        key: str,
-        resources: Sequence[str],
+        key: ColumnOrName,
+        resources: Sequence[str] | Mapping[str, ColumnOrName],
         ids: IdFormat = IdFormat(),
-        time: str = "timestamp",
+        time: ColumnOrName = "timestamp",
     ):
-        lacking = [name for name in (key, time, *resources) if name not in table.columns]
+        values = resources if isinstance(resources, Mapping) else {name: name for name in resources}
+        columns = [("_key", key), ("timestamp", time), *values.items()]
+        lacking = [given for _, given in columns if isinstance(given, str) and given not in table.columns]
         if lacking or not resources:
             raise ValueError(f"expected key, time and resource columns; the table lacks {lacking}")
-        self._table, self._key, self._time = table, key, time
+        self._table = table.select(
+            *(as_column(f"`{given}`" if isinstance(given, str) else given).alias(name) for name, given in columns)
+        )
         self._resources, self._ids = list(resources), ids
+        # Only texts and whole numbers are sure to keep their order on the way through Python.
+        key_type = self._table.dtypes[0][1]
+        self._stored_key = f"try_cast({ids.key_sql()} AS {key_type})" if key_type in ("string", "int", "bigint") else "NULL"
+
+    def stored_keys(self) -> set[str]:
+        return {self._stored_key}
 
     def points(self, selection: Selection = EVERYTHING) -> DataFrame:
         rows, resources = self._selected(selection)
         return selection.of_series(self._by_series(rows, resources, ["timestamp"], "value")).where("value IS NOT NULL")
 
     def summaries(
-        self, wanted: Collection[str], selection: Selection = EVERYTHING, every: timedelta | None = None
+        self, wanted: Collection[str], selection: Selection = EVERYTHING, every: Period | None = None
     ) -> DataFrame:
         """Summarises all columns in one pass by the raw key, and only then makes series of them."""
         rows, resources = self._selected(selection)
@@ -178,13 +237,14 @@ class WideTable(SeriesView):
         """The rows that hold a selected point, with all other values blanked, and their columns."""
         wanted = selection.among(self._resources)
         table, resources = (self._table, wanted) if wanted else (self._table.limit(0), self._resources)
-        key, time = f"`{self._key}`", f"`{self._time}`"
+        table = _within(table, "_key", selection.key_range(self._stored_key, resources))
         if selection.ids is not None:
-            table = table.where(F.expr(f"string({key})").isin(self._ids.keys_of(selection.ids, resources)))
+            table = table.where(F.expr("string(_key)").isin(self._ids.keys_of(selection.ids, resources)))
         allowed = {name: selection.allows_value(f"double(`{name}`)") for name in resources}
         values = [f"if({allowed[name]}, double(`{name}`), NULL) AS `{name}`" for name in resources]
-        rows = table.where(f"{key} IS NOT NULL AND {selection.allows_time(time)} AND ({' OR '.join(allowed.values())})")
-        return rows.selectExpr(f"{key} AS _key", f"{time} AS timestamp", *values), resources
+        placed = f"_key IS NOT NULL AND {selection.allows_time('timestamp')}"
+        rows = table.where(f"{placed} AND ({' OR '.join(allowed.values())})")
+        return rows.selectExpr("_key", "timestamp", *values), resources
 
     def _by_series(
         self, wide: DataFrame, resources: Sequence[str], kept: Sequence[str], content: str
@@ -205,19 +265,28 @@ class Catalog(SeriesView):
     def points(self, selection: Selection = EVERYTHING) -> DataFrame:
         return reduce(DataFrame.unionByName, (view.points(selection) for view in self._views))
 
+    def stored_keys(self) -> set[str]:
+        return set().union(*(view.stored_keys() for view in self._views))
+
     def summaries(
-        self, wanted: Collection[str], selection: Selection = EVERYTHING, every: timedelta | None = None
+        self, wanted: Collection[str], selection: Selection = EVERYTHING, every: Period | None = None
     ) -> DataFrame:
         """Each view summarises in its own way. A series that spans views gets a row from each."""
         parts = (view.summaries(wanted, selection, every) for view in self._views)
         return reduce(DataFrame.unionByName, parts)
 
 
-def period(every: timedelta | None) -> list[Column]:
-    """The grouping column for periods of this length, or nothing."""
+def period(every: Period | None) -> list[Column]:
+    """The grouping column for periods of this length or of the calendar, or nothing."""
+    if every in ("month", "year"):
+        return [F.expr(f"CAST(trunc(date(timestamp), '{every}') AS timestamp_ntz) AS {PERIOD}")]
     return [floor_time("timestamp", every).alias(PERIOD)] if every else []
 
 
+def _within(rows: DataFrame, column: str, ends: tuple | None) -> DataFrame:
+    return rows.where(F.col(column).between(*ends)) if ends else rows
+
+
 def _labelled(rows: DataFrame, values: Sequence[str]) -> DataFrame:
     content = ", ".join(f"coalesce(string(`{name}`), '')" for name in values)
     label = f"concat_ws('_', replace(string(timestamp), ' ', 'T'), {content}, label)"

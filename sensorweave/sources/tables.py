@@ -24,6 +24,11 @@ SCHEMAS = {
         "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string"
     ),
     "nation": "n_nationkey int, n_name string, n_regionkey int",
+    "orders": "o_orderkey bigint, o_custkey bigint, o_orderpriority string",
+    "lineitem": (
+        "l_orderkey bigint, l_quantity double, l_extendedprice double, l_discount double, "
+        "l_returnflag string, l_shipdate timestamp_ntz"
+    ),
     "events": (
         "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, "
         "props string"

@@ -1,10 +1,10 @@
 """Sessions and data folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sensorweave.operators.skew import ROWS_PER_GROUP_SETTING
 from sensorweave.session import start_session
@@ -57,3 +57,26 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without rows, apart from the measurands."""
     tables = {name: rows if name == "measurands" else [] for name, rows in odd_rows.all_tables().items()}
     return write_tables(tmp_path_factory.mktemp("empty"), **tables)
+
+
+@pytest.fixture
+def explain(capsys: pytest.CaptureFixture) -> Callable[[DataFrame], str]:
+    """Gives a result's physical plan."""
+
+    def physical_plan(result: DataFrame) -> str:
+        result.explain("formatted")
+        return capsys.readouterr().out
+
+    return physical_plan
+
+
+@pytest.fixture
+def executed_plan(capsys: pytest.CaptureFixture) -> Callable[[DataFrame], str]:
+    """Computes a result, and gives the plan that adaptive execution ended up with."""
+
+    def final_plan(result: DataFrame) -> str:
+        result.collect()
+        result.explain()
+        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+    return final_plan

@@ -251,6 +251,8 @@ def context_triples() -> list[tuple]:
         ("eq:loop", "componentOf", "eq:loop", "iri"),
         ("wx:loop", "relaysTo", "wx:loop", "iri"),
         *((sensor, "hasTimeseries", node, "iri") for sensor in ("eq:ring-a", "eq:loop") for node in nodes[:4]),
+        *((node, "hasUnit", "unit:celsius", "iri") for node in nodes[::2]),
+        (nodes[1], "hasUnit", "unit:celsius", "string"),
     ]
     runs = [datetime(2025, 1, 31), datetime(2025, 2, 1), march(9, 2.5), march(30)]
     rows = [(*triple, random.choice(runs)) for triple in triples for _ in range(random.choice([1, 1, 2, 4]))]
@@ -295,7 +297,14 @@ def retail() -> dict[str, list[tuple]]:
         (n // 2, maybe(march(9, 2.5)), maybe(*range(-1, 22)), maybe(*kinds), maybe(1.5, n, math.nan), None)
         for n in range(400)
     ]
-    return {"customer": customers, "nation": [(0, "NORTH", 0), (1, "NORTH", 0), (2, "SOUTH", 1)], "events": events}
+    orders = [(key, maybe(*range(-1, 22)), maybe("1-URGENT", "1-URGENT", "1-urgent")) for key in range(-2, 120)]
+    shipped = [datetime(1995, 12, 31, 23, 30), datetime(1996, 1, 1), march(9, 2.5)]
+    items = [
+        (n % 125 - 2, maybe(0.0, 3.0), maybe(9.5, n, math.inf), maybe(0.0, 0.05), maybe("R", "r"), maybe(*shipped))
+        for n in range(900)
+    ]
+    nations = [(0, "NORTH", 0), (1, "NORTH", 0), (2, "SOUTH", 1)]
+    return {"customer": customers, "nation": nations, "events": events, "orders": orders, "lineitem": items + items[:99]}
 
 
 @cache

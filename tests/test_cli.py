@@ -5,6 +5,7 @@ import json
 import pytest
 
 from sensorweave import cli, queries
+from sensorweave.plans.retail.orders import DOMAIN_FILE, QUESTION_FILE
 from sensorweave.sources.tables import table_path
 
 
@@ -43,15 +44,22 @@ def test_jobs_write_plain_parquet_tables(spark, run, tmp_path, line, written):
 
 
 def test_a_stored_graph_can_be_refreshed_asked_and_exported(run, tmp_path):
-    question = {"patterns": [["?station", "http://example.org/longitude", 179.99, "double"]]}
+    question = {"prefixes": {"wx": "http://example.org/"}, "patterns": [["?station", "wx:longitude", 179.99, "double"]]}
     (tmp_path / "question.json").write_text(json.dumps(question))
     assert "triples" in run("build-graph @stations %out")
-    assert "added" not in run("refresh-graph @stations %out")
+    assert "added" not in run("refresh-graph @stations %out --fold")
     assert "http://example.org/EAST" in run("ask-stations %question.json %out @measurements")
     run("export-graph %out %export")
     assert any("/EAST>" in part.read_text(encoding="utf-8") for part in tmp_path.glob("export/turtle/*.ttl"))
 
 
+def test_declared_domains_and_the_daily_report_have_commands(run, odd_dir):
+    assert "net_revenue" in run(f"ask {QUESTION_FILE} {DOMAIN_FILE} {odd_dir}")
+    assert "temperature" in run(f"daily-report {odd_dir} --loggers @series_points")
+    with pytest.raises(SystemExit):
+        run(f"daily-report {odd_dir} --weather jdbc:derby:memory:without_a_table")
+
+
 def test_queries_are_listed_and_run_by_name(run, odd_dir):
     assert [line.split(":")[0] for line in run("list-queries").splitlines()] == queries.__all__
     assert "1969-12-31 22:30:00" in run(f"query measurement_summary {odd_dir}")

@@ -1,6 +1,7 @@
 """Series views, and questions that span them and a graph."""
 
 import math
+import re
 from dataclasses import replace
 
 import pytest
@@ -71,16 +72,39 @@ def test_summarising_first_equals_joining_first(spark, odd_dir, weather, layout)
     assert_same_rows(federation.answer(summarised), federation.answer(joined))
 
 
-@pytest.mark.parametrize(("limit", "filters_scan"), [(2, True), (1, False)])
-def test_the_ids_of_few_series_filter_the_scan(weather, monkeypatch, capsys, limit, filters_scan):
-    monkeypatch.setattr("sensorweave.series.federation.MAX_IDS_IN_FILTER", limit)
-    readings = Readings(NODE, aggregates.VALUE_STATS, Selection(["wind_speed"]))
-    question = Question([questions.NAME, *questions.WIND_SERIES], "name = 'Twin'", [readings], ["station"])
-    narrowed = weather.answer(replace(question, series=[replace(readings, few_series=True)]))
-    narrowed.explain("formatted")
-    assert ("In(station_id, [TWIN1,TWIN2])" in capsys.readouterr().out) == filters_scan
-    assert narrowed.count() == 2
-    assert_same_rows(narrowed, weather.answer(question))
+def test_ten_and_ten_thousand_series_narrow_the_scan_alike(spark, tmp_path, explain):
+    ids = [f"S{number:05}" for number in range(10_100)]
+    data_dir = write_tables(
+        tmp_path,
+        stations=[station(key, elevation_m=number) for number, key in enumerate(ids)],
+        measurands=mapping.MEASURANDS,
+        measurements=[(key, march(8), 1.0, 2.0, None) for key in ids],
+    )
+    weather = mapping.federation(mapping.read_station_graph(spark, data_dir), read_table(spark, data_dir, "measurements"))
+    plans = []
+    for wanted in (10, 10_000):
+        patterns, readings = [questions.ELEVATION, *questions.WIND_SERIES], Readings(NODE, {"total": aggregates.SUM})
+        answer = weather.answer(Question(patterns, f"elevation < {wanted}", [readings]))
+        plans.append(explain(answer))
+        assert f"LessThanOrEqual(station_id,{ids[wanted - 1]})" in plans[-1]
+        assert "temperature:double" not in plans[-1]
+        assert rows_of(answer) == [(2.0 * wanted,)]
+    assert re.sub(r"\d+", "", plans[0]) == re.sub(r"\d+", "", plans[1])
+
+
+@pytest.mark.parametrize("spelling", ["AVG(value)", "count(value)", " Mean( `value` )", "COUNT(1)"])
+def test_the_spelling_of_an_aggregate_does_not_pick_the_plan(spark, odd_dir, explain, spelling):
+    readings = Readings(NODE, {"figure": spelling})
+    question = Question([INSTALLED_AT, LINKS.of_sensor()], series=[readings], group_by=["station"])
+    federation = equipment_federation(spark, odd_dir)
+    assert "_points#" in explain(federation.answer(question))
+    joined_first = replace(question, series=[replace(readings, where="true")])
+    assert_same_rows(federation.answer(question), federation.answer(joined_first))
+
+
+def test_a_catalog_is_narrowed_by_the_keys_of_each_view(spark, catalog):
+    wanted = table(spark, "resource string, id string", [("flow", "1"), ("flow", "not a number")])
+    assert sorted(value for *_, value in rows_of(catalog.points(Selection().narrowed_to(wanted, catalog)))) == [0, 3, 3]
 
 
 def test_two_series_line_up_in_time(spark, odd_dir, weather):

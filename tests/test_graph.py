@@ -9,9 +9,11 @@ from hypothesis import strategies as st
 
 from sensorweave import queries
 from sensorweave.equivalent_sql import sql_for
-from sensorweave.graph import Const, DeliveredGraph, Kind, StoredGraph, Template, Triple, Var, map_triples
-from sensorweave.graph.editing import apply_difference, difference, merge_aliases
+from sensorweave.graph import RDFS_LABEL, Const, DeliveredGraph, Kind, StoredGraph, Template, Triple, Var, map_triples
+from sensorweave.graph.editing import difference, merge_aliases
 from sensorweave.graph.turtle import export_turtle, turtle_lines
+from sensorweave.operators.changes import apply_difference
+from sensorweave.plans.stations import mapping, questions
 from tests import odd_rows
 from tests.building import march, table, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql, sorted_rows
@@ -127,6 +129,28 @@ def test_matching_equals_trying_every_binding(spark, patterns, stored):
     assert sorted_rows(matches.select(*names)) == expected
 
 
+@pytest.mark.parametrize(
+    "patterns",
+    [
+        [questions.NAME, *questions.MUNICIPALITY_NAME, *questions.TYPE_NAME, *questions.SENSOR_UNIT],
+        [questions.MEASURAND_NAME, *questions.SENSOR_UNIT[::-1], questions.IS_COASTAL],
+        [questions.HAS_SENSOR, Triple(mapping.STATION, mapping.NS + "hasSensor", A), questions.LATITUDE],
+        [*questions.MUNICIPALITY_NAME, Triple(A, mapping.NS + "municipality", Var("municipality"))],
+        [questions.NAME],
+    ],
+)
+def test_carried_properties_match_like_stored_ones(spark, odd_dir, patterns):
+    graph = mapping.read_station_graph(spark, odd_dir)
+    matches = graph.match(*patterns)
+    assert_same_rows(matches, StoredGraph(graph.triples()).match(*patterns).select(matches.columns))
+
+
+def test_a_carried_property_does_not_hide_what_is_merged_in(spark, odd_dir):
+    nickname = map_triples(_pairs(spark, [(mapping.NS + "TWIN1", "Nickname")]), RDFS_LABEL, Kind.STRING)
+    matches = mapping.read_station_graph(spark, odd_dir).merge(nickname).match(questions.HAS_SENSOR, questions.NAME)
+    assert matches.where("name = 'Nickname'").count() == 3
+
+
 def test_an_unknown_predicate_matches_nothing(spark):
     assert rows_of(PART.expand(_parts(spark)).match(Triple(A, "unknown", SIZE))) == []
 
@@ -163,6 +187,17 @@ def test_inference_follows_axioms_about_membership_itself(spark, tmp_path):
     assert_same_rows(query(spark, data_dir), run_sql(data_dir, sql_for(query)))
 
 
+@pytest.mark.parametrize("query", [queries.ontology_inference, queries.ontology_type_check, queries.expand_prefix])
+def test_a_vocabulary_may_be_large(spark, tmp_path, query):
+    data_dir = write_tables(
+        tmp_path,
+        context_triples=[*odd_rows.context_triples(), ("p77:thing", "type", "class10000", "iri", march(1))],
+        axioms=[*odd_rows.axioms(), *((f"class{n}", "subClassOf", f"class{n // 10}") for n in range(10_001))],
+        prefixes=[(f"p{n}", f"urn:{n}:") for n in range(10_001)],
+    )
+    assert_same_rows(query(spark, data_dir), run_sql(data_dir, sql_for(query)))
+
+
 @pytest.mark.parametrize(
     ("kind", "value", "written"),
     [

@@ -1,6 +1,7 @@
 """Jobs that keep tables can be run again, run in another order, and restarted after a stop."""
 
 import logging
+import os
 
 import pytest
 
@@ -12,6 +13,7 @@ from sensorweave.plans.readings.storage import CompactedMeasurements
 from sensorweave.plans.stations.deliveries import StoredRegister, load_deliveries
 from sensorweave.plans.stations.graph_jobs import GraphStore, build_station_graph
 from sensorweave.plans.stations.mapping import NS, station_graph
+from sensorweave.sources.forecasts import read_documents
 from sensorweave.sources.tables import columns_of
 from tests.building import march, payload, station, step, table, write_file
 from tests.comparing import assert_same_rows, rows_of, sorted_rows
@@ -106,6 +108,34 @@ def test_the_report_catches_up_with_new_documents(spark, landed, output, caplog)
     assert "keeping the finished stage graph" in caplog.messages
 
 
+def _land_json(folder, temperature, modified):
+    document = folder / "json" / "station_id=A" / "latest.json"
+    document.parent.mkdir(parents=True, exist_ok=True)
+    document.write_text(payload(step(march(10), temperature)))
+    os.utime(document, (modified, modified))
+    return str(folder / "json")
+
+
+def test_a_replaced_file_is_loaded_as_a_new_document(spark, tmp_path, output):
+    loads = ForecastLoads(spark, output)
+    for temperature in (1.0, 9.0, 9.0):
+        loads.load(read_documents(spark, _land_json(tmp_path, temperature, modified=1), "json"))
+    assert sorted_rows(loads.readings().select("load_no", "temperature")) == [(1, 1.0), (2, 9.0)]
+
+
+def test_the_report_notices_a_file_replaced_by_one_as_long(spark, landed, tmp_path, output):
+    for temperature in (1.0, 9.0):
+        documents = _land_json(tmp_path, temperature, modified=temperature)
+        report = run_coastal_report(spark, documents, landed[1], output, documents_format="json")
+        assert rows_of(report.select("avg_temp")) == [(temperature,)]
+
+
+def test_differing_rows_for_one_station_are_refused(spark, tmp_path, output):
+    write_file(tmp_path / "register.parquet", "stations", [station("A"), station("A", name=None)])
+    with pytest.raises(Exception, match="differing rows for station A"):
+        build_station_graph(spark, str(tmp_path / "register.parquet"), output)
+
+
 def test_days_are_compacted_and_replaced_one_by_one(spark, output):
     first, second, late = (("A", march(day, 23), 1.0, None, rain) for day, rain in ((8, None), (9, None), (8, 0.0)))
     days = CompactedMeasurements(spark, output)
@@ -157,12 +187,13 @@ def test_an_incomplete_station_is_reported_and_keeps_its_sensors(spark, landed,
     assert set(rows_of(build.graph.triples().where(f"s = '{NS}B'").select("p"))) == {(NS + "hasSensor",)}
 
 
-@pytest.mark.parametrize("mark", ["staged-1", "merged-1"])
+@pytest.mark.parametrize("mark", ["graph_changes/created", "added-1", "staged-1", "merged-1"])
 def test_a_stopped_refresh_ends_with_the_same_graph_and_changes(spark, output, mark):
     old, new = (station_graph(table(spark, "stations", [row])) for row in (station("A"), station("A", name=None)))
     GraphStore(spark, output).replace(old)
     with stop_before_mark(mark):
         GraphStore(spark, output).refresh(new)
+        GraphStore(spark, output).compact()
     stored = GraphStore(spark, output)
     stored.refresh(new)
     assert_same_rows(stored.read().triples(), new.triples())
@@ -174,13 +205,15 @@ def test_a_graph_that_was_never_stored_is_not_taken_for_empty(spark, output):
         GraphStore(spark, output).read()
 
 
-def test_runs_may_be_delivered_late_in_parts_and_again(spark, output):
+@pytest.mark.parametrize("mark", ["added-1", "staged-1"])
+def test_runs_may_be_delivered_late_in_parts_and_again(spark, output, mark):
     def runs(*sent):
         return table(spark, "context_triples", [("s", "p", o, "iri", march(day)) for o, day in sent])
 
     AccumulatedGraph(spark, output).merge(runs(("x", 12), (None, 12)))
-    with stop_before_mark("staged-1"):
+    with stop_before_mark(mark):
         AccumulatedGraph(spark, output).merge(runs(("x", 9)))
+        AccumulatedGraph(spark, output).compact()
     graph = AccumulatedGraph(spark, output)
     graph.merge(runs(("x", 9), ("x", 12), ("y", 12), ("y", 12), (None, 12)))
     assert sorted_rows(graph.read().drop("s", "p", "o_type")) == [("x", march(9), 2), ("y", march(12), 1)]

@@ -3,26 +3,18 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 
 from sensorweave import queries
+from sensorweave.plans.readings import quality
 from sensorweave.plans.stations.graph_jobs import GraphStore
 from sensorweave.plans.stations.mapping import read_station_graph
 from sensorweave.plans.stations.questions import ELEVATION, IS_COASTAL, IS_STATION, LATITUDE
 from sensorweave.sources import forecasts
 from sensorweave.sources.tables import read_table
+from sensorweave.workspace import materialize
 from tests.comparing import rows_of
 
 
-@pytest.fixture
-def explain(capsys):
-    def physical_plan(result: DataFrame) -> str:
-        result.explain("formatted")
-        return capsys.readouterr().out
-
-    return physical_plan
-
-
 def _scans(plan: str, column: str) -> list[str]:
     """The descriptions of the scans that read a column."""
     return [part for part in plan.split("\n\n") if re.search(rf"ReadSchema: .*\b{column}:", part)]
@@ -75,13 +67,30 @@ def test_filtering_on_the_status_does_not_parse_again(spark, odd_dir, explain):
 
 
 @pytest.mark.parametrize("name", ["rolling_temperature", "hourly_resample", "equipment_weather_asof"])
-def test_both_passes_over_a_timeline_share_one_scan(spark, odd_dir, capsys, name):
-    result = getattr(queries, name)(spark, odd_dir)
-    result.collect()
-    result.explain()
-    executed, _, _ = capsys.readouterr().out.partition("== Initial Plan ==")
+def test_both_passes_over_a_timeline_share_one_scan(spark, odd_dir, executed_plan, name):
+    executed = executed_plan(getattr(queries, name)(spark, odd_dir))
     assert len(re.findall(r"FileScan parquet \[[^]]*\btemperature#", executed)) == 1
 
 
 def test_ranking_is_limited_before_the_shuffle(spark, odd_dir, explain):
     assert re.search(r"row_number\(\), 3, Partial", explain(queries.windiest_per_municipality(spark, odd_dir)))
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [("coastal_temperature_stats", 1), ("coastal_stations", 1), ("municipality_measurand_stats", 1), ("sensor_overview", 2)],
+)
+def test_station_questions_read_the_register_at_most_twice(spark, odd_dir, explain, name, scans):
+    assert explain(getattr(queries, name)(spark, odd_dir)).count("stations.parquet") == scans
+
+
+def test_ordinary_days_are_shuffled_once(spark, odd_dir, executed_plan):
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", executed_plan(queries.frost_spells(spark, odd_dir)))
+    assert len([keys for keys in shuffles if "_slice" in keys or "timestamp" in keys]) == 1
+
+
+def test_outliers_take_two_passes_over_the_readings(splitting_spark, odd_dir, explain, monkeypatch):
+    plans = []
+    monkeypatch.setattr(quality, "materialize", lambda rows, use: plans.append(explain(rows)) or materialize(rows, use))
+    plans.append(explain(queries.peer_temperature_outliers(splitting_spark, odd_dir)))
+    assert "".join(plans).count("measurements.parquet") == 2

@@ -7,12 +7,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from sensorweave.graph import DeliveredGraph, Triple, Var
+from sensorweave.graph import DeliveredGraph, StoredGraph, Triple, Var
 from sensorweave.operators import skew
 from sensorweave.operators.lookups import lookup_rows
 from sensorweave.operators.ranking import exact_median, latest_by, top_per_group
 from sensorweave.operators.timeline import Timeline
-from tests.building import table
+from sensorweave.plans.stations import questions
+from sensorweave.plans.stations.mapping import station_graph
+from tests.building import station, table
 from tests.comparing import assert_same_rows, rows_of, sorted_rows
 
 
@@ -66,6 +68,28 @@ def test_adaptive_execution_can_split_a_hot_node_of_a_pattern(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("stored", [False, True], ids=["mapped", "stored"])
+@pytest.mark.parametrize(
+    "patterns", [questions.TYPE_NAME, questions.TYPE_NAME[::-1], questions.SENSOR_UNIT], ids=["type", "label first", "measurand"]
+)
+def test_no_task_gets_most_of_a_type_or_measurand(spark, patterns, stored):
+    session = spark.newSession()
+    session.conf.set(skew.ROWS_PER_GROUP_SETTING, "10")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    register = table(session, "stations", [station(str(number)) for number in range(1_000)])
+    graph = station_graph(register, table(session, "measurands", [("temperature", "Warmth", "Warmth", "degrees")]))
+    matches = (StoredGraph(graph.triples()) if stored else graph).match(*patterns)
+    shares = Counter(rows_of(matches.select(F.spark_partition_id())))
+    assert shares.total() == 1_000
+    assert max(shares.values()) < 200
+
+
+def test_a_context_that_gets_broadcast_needs_no_counting_pass(spark, explain):
+    assert "Aggregate" not in explain(skew.spread_join(spark.range(10**9), spark.range(10), ["id"]))
+
+
 def test_a_dense_series_is_walked_by_many_tasks(spark):
     session = spark.newSession()
     session.conf.set(skew.ROWS_PER_GROUP_SETTING, "100")
@@ -113,4 +137,6 @@ def test_medians_are_exact(request, session):
     tenths = {size: [random.randrange(-9, 9) for _ in range(size)] for size in range(1, 40)}
     rows = [(size, value / 10) for size, values in tenths.items() for value in values] + [(1, None), (0, None)]
     medians = exact_median(table(request.getfixturevalue(session), "key int, x double", rows), ["key"], "x")
-    assert sorted_rows(medians) == [(size, statistics.median(values) / 10, size) for size, values in tenths.items()]
+    assert sorted_rows(medians) == [
+        (size, statistics.median(values) / 10, size, min(values) / 10, max(values) / 10) for size, values in tenths.items()
+    ]

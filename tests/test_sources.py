@@ -2,20 +2,21 @@
 
 import os
 import uuid
-from datetime import timezone
+from datetime import timedelta, timezone
 
 import pytest
 
+from sensorweave import queries
 from sensorweave.functions.times import DAY
 from sensorweave.plans.readings.storage import copy_to_database
 from sensorweave.plans.stations import mapping
 from sensorweave.plans.stations.deliveries import parse_deliveries
 from sensorweave.plans.stations.questions import coastal_temperatures_in_database
 from sensorweave.plans.stations.register import read_register
-from sensorweave.series import Selection, aggregates
+from sensorweave.series import LongTable, Selection, aggregates
 from sensorweave.sources import forecasts
-from sensorweave.sources.database import Database, DatabaseTable
-from sensorweave.sources.tables import columns_of
+from sensorweave.sources.database import Database, DatabaseLog, DatabaseTable
+from sensorweave.sources.tables import columns_of, read_table
 from tests import odd_rows
 from tests.building import block, march, payload, station, step, table
 from tests.comparing import assert_same_rows, rows_of, sorted_rows
@@ -45,6 +46,12 @@ def test_each_document_gets_its_status(spark):
     ]
 
 
+def test_a_block_of_another_shape_may_meet_repeated_keys(spark):
+    steps = step(march(8), next_6_hours=[], next_1_hours={"a": 1, "b": 2, **block(0.4)}), step(march(9), next_1_hours='{"details": {"precipitation_amount": 7}}')
+    readings = forecasts.readings(_parse(spark, [payload(*steps).replace('"b"', '"a"')]))
+    assert sorted_rows(readings.select("step_no", "precipitation")) == [(1, 0.4), (2, None)]
+
+
 def test_precipitation_falls_back_only_without_the_hourly_block(spark):
     cases = [
         ({"next_1_hours": block(0.4), "next_6_hours": block(6)}, 0.4),
@@ -141,18 +148,50 @@ def test_a_database_table_is_the_same_series(spark, database, measurements, sele
     )
     assert_same_rows(in_database.points(selection), in_files.points(selection))
     for every in (None, DAY):
-        one, other = (
-            view.summaries(aggregates.VALUE_STATS.values(), selection, every)
-            .groupBy("id")
-            .agg(*aggregates.merged(aggregates.VALUE_STATS))
-            for view in (in_database, in_files)
-        )
-        assert_same_rows(one, other)
-
-
-def test_only_summaries_leave_the_database(spark, database, monkeypatch):
-    statements, query = [], Database.query
-    monkeypatch.setattr(Database, "query", lambda self, spark, sql: statements.append(sql) or query(self, spark, sql))
+        assert_same_rows(_figures(in_database, selection, every), _figures(in_files, selection, every))
+
+
+def _figures(view, selection, every):
+    wanted = {**aggregates.VALUE_STATS, "first": aggregates.FIRST_TIME, "last": aggregates.LAST_TIME}
+    summaries = view.summaries(wanted.values(), selection, every)
+    return summaries.groupBy("resource", "id", *["period_start"] * bool(every)).agg(*aggregates.merged(wanted))
+
+
+@pytest.fixture
+def statements(monkeypatch):
+    """The SQL that is sent to databases."""
+    sent, query = [], Database.query
+    monkeypatch.setattr(Database, "query", lambda self, spark, sql: sent.append(sql) or query(self, spark, sql))
+    return sent
+
+
+@pytest.mark.parametrize("every", ["year", "month", timedelta(hours=6), timedelta(seconds=90)])
+@pytest.mark.parametrize("since", [None, march(15)])
+def test_open_time_ranges_are_split_and_periods_are_taken_in_the_database(
+    spark, database, measurements, statements, every, since
+):
+    kelvin = DatabaseTable(spark, database, "readings", key="station_id", resources={"kelvin": '"temperature" + 273'})
+    in_files = LongTable(measurements.selectExpr("*", "'kelvin' AS resource", "temperature + 273 AS value"), key="station_id")
+    assert_same_rows(_figures(kelvin, Selection(since=since), every), _figures(in_files, Selection(since=since), every))
+    extremes, *parts = statements
+    assert "MIN(" in extremes and len(parts) == database.connections
+    assert all('MAX("timestamp")' in sql and sql.endswith('"unit"') for sql in parts)
+
+
+def test_the_daily_report_is_the_same_from_a_database(spark, odd_dir, database, statements):
+    copy_to_database(read_table(spark, odd_dir, "measurements"), database, "weather")
+    points = read_table(spark, odd_dir, "series_points").where("value IS NULL OR abs(value) < 1e300")
+    database.create_table(points, "loggers", "resource VARCHAR(40), id VARCHAR(40)")
+    stores = {"weather_store": (database, "weather"), "logger_store": (database, "loggers")}
+    report = queries.cross_store_daily_report(spark, odd_dir, **stores)
+    assert_same_rows(report, queries.cross_store_daily_report(spark, odd_dir))
+    assert set(rows_of(report.select("store"))) == {("weather",), ("logger",)}
+    assert all("GROUP BY" in sql or "WHERE" not in sql for sql in statements)
+    assert not any("wind_speed" in sql or "signal_strength" in sql for sql in statements)
+    assert_same_rows(DatabaseLog(spark, database, "loggers").points(), LongTable(points).points())
+
+
+def test_only_summaries_leave_the_database(spark, database, statements):
     register = table(spark, "stations", [station("Å "), station("å", station_type="urban")])
     answer = coastal_temperatures_in_database(register, database, "readings")
     assert rows_of(answer) == [("Å ", "Station Å ", 3, 3, 2, 4)]
