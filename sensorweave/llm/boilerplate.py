@@ -13,7 +13,9 @@ from sensorweave.workspace import materialize
 DOUBT_ERRORS = 6
 
 
-def remove_boilerplate(docs: DataFrame, *, site: str = "source", min_sites: int = 10, sketch_bits: int = 12) -> DataFrame:
+def remove_boilerplate(
+    docs: DataFrame, *, site: str = "source", min_sites: int = 10, sketch_bits: int = 12
+) -> DataFrame:
     """The documents without the lines that occur on ``min_sites`` or more distinct values of the column ``site``.
 
     Lines end at ``\\n`` and are compared without the white space around them. Every occurrence of such a line
@@ -44,10 +46,9 @@ def remove_boilerplate(docs: DataFrame, *, site: str = "source", min_sites: int
 
 
 def line_occurrences(docs: DataFrame, site: str) -> DataFrame:
-    """A row for each line that is not blank: its document's ``key`` and ``site``, its ``position`` and its hash ``line``."""
-    lines = docs.select(
-        document_key(), F.col(site).alias("site"), "text"
-    ).select("key", "site", F.posexplode(F.split("text", "\n")).alias("position", "content"))
+    """Each line that is not blank: its document's ``key`` and ``site``, its ``position`` and its hash, ``line``."""
+    texts = docs.select(document_key(), F.col(site).alias("site"), "text")
+    lines = texts.select("key", "site", F.posexplode(F.split("text", "\n")).alias("position", "content"))
     content = _trimmed(F.col("content"))
     return lines.where(content != "").select("key", "site", "position", digest(content).alias("line"))
 

@@ -24,7 +24,9 @@ _LINE_BREAKS_AS_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _IGNORED = (string.digits + string.punctuation).encode()
 
 
-def train_dictionaries(docs: DataFrame, *, sample_documents: int = 512, dictionary_bytes: int = 1 << 17) -> dict[str, bytes]:
+def train_dictionaries(
+    docs: DataFrame, *, sample_documents: int = 512, dictionary_bytes: int = 1 << 17
+) -> dict[str, bytes]:
     """A raw-content dictionary for each value of ``lang``, the most frequent language first.
 
     A dictionary is up to ``dictionary_bytes`` of excerpts from at most ``sample_documents`` distinct texts
@@ -45,7 +47,8 @@ def train_dictionaries(docs: DataFrame, *, sample_documents: int = 512, dictiona
         .where("draw <= passing")
         .select("lang", "draw", F.left("text", F.lit(EXCERPT_CHARS)).alias("excerpt"))
         .distinct()
-        .withColumns({"place": F.row_number().over(in_order), "filled": F.sum(F.octet_length("excerpt")).over(in_order)})
+        .withColumn("place", F.row_number().over(in_order))
+        .withColumn("filled", F.sum(F.octet_length("excerpt")).over(in_order))
         .where(f"place <= {sample_documents} AND filled - octet_length(excerpt) < {dictionary_bytes}")
         .groupBy("lang")
         .agg(F.expr("array_join(sort_array(collect_list(struct(place, excerpt))).excerpt, ' ') AS content"))
@@ -67,7 +70,8 @@ def identify(docs: DataFrame, dictionaries: Mapping[str, bytes], *, min_margin:
     Every row gives one row, whether repeated or without an id, and no rows give none. Other columns are ignored.
     """
     classifier = PerWorker(docs.sparkSession, Classifier, dict(dictionaries), min_margin)
-    return map_column(docs.select("doc_id", "text"), "text", lambda texts: classifier.get().classify(texts), RESULT_FIELDS)
+    texts = docs.select("doc_id", "text")
+    return map_column(texts, "text", lambda some: classifier.get().classify(some), RESULT_FIELDS)
 
 
 class Classifier:
@@ -92,8 +96,15 @@ class Classifier:
 
     def compressed_sizes(self, texts: pa.Array) -> np.ndarray:
         """Bytes by language and text."""
-        blocks = [[text[at : at + BLOCK_BYTES] for at in range(0, len(text), BLOCK_BYTES)] for text in _normalised(texts)]
-        return np.array([[sum(map(len, map(own.compress, text))) for text in blocks] for own in self._compressors], float)
+        sizes = np.zeros((len(self._compressors), len(texts)))
+        blocks = [_blocks(text) for text in _normalised(texts)]
+        for own, compressor in zip(sizes, self._compressors):
+            own[:] = [sum(len(compressor.compress(block)) for block in text) for text in blocks]
+        return sizes
+
+
+def _blocks(text: bytes) -> list[bytes]:
+    return [text[start : start + BLOCK_BYTES] for start in range(0, len(text), BLOCK_BYTES)]
 
 
 def _normalised(texts: pa.Array) -> list[bytes]:

@@ -43,7 +43,7 @@ class Level:
 
 @dataclass(frozen=True)
 class Recipe:
-    """What to mix: ``total_tokens``, or else ``share`` times the corpus, with no document above ``max_epochs`` times."""
+    """What to mix: ``total_tokens``, or else ``share`` times the corpus, from at most ``max_epochs`` passes."""
 
     levels: Sequence[Level]
     total_tokens: int | None = None
@@ -53,7 +53,7 @@ class Recipe:
 
 
 def mix(docs: DataFrame, recipe: Recipe, *, tokens: Column | None = None) -> DataFrame:
-    """Each chosen document once for each ``epoch`` in which it is taken, with ``draw``, ``n_tokens`` and ``leaf_budget``.
+    """Each document once for each ``epoch`` that takes it, with ``draw``, ``n_tokens`` and ``leaf_budget``.
 
     A leaf's documents line up anew in each epoch, by a ``draw`` from the seed, the epoch, ``doc_id`` and
     ``text``. The leaf takes the shortest run of whole documents through its epochs that reaches its budget.

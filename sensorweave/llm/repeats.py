@@ -81,7 +81,8 @@ class Units:
         """The same for the window with the lowest hash in each possible passage."""
         if self.passage_words is None or len(hashes) < self.passage_words:
             return np.empty((2, 0), np.int64)
-        choices = sliding_window_view(window_hashes(hashes, self.window_words), self.passage_words - self.window_words + 1)
+        per_passage = self.passage_words - self.window_words + 1
+        choices = sliding_window_view(window_hashes(hashes, self.window_words), per_passage)
         passages = words.window_starts(self.passage_words)
         picked = np.zeros(len(hashes), bool)
         for some in np.array_split(passages, 1 + len(passages) // 10_000):

@@ -65,7 +65,7 @@ def top_k(index: DataFrame, queries: DataFrame, k: int = 10, *, batch_components
     folder = new_folder(spark, "search-hits")
     for number in range(batches):
         batch = queries.where(F.pmod(F.xxhash64("vec_id", "vector"), F.lit(batches)) == number).toArrow()
-        shared = spark.sparkContext.broadcast([group for part in batch.combine_chunks().to_batches() for group in _matrices(part)])
+        shared = spark.sparkContext.broadcast([group for part in batch.to_batches() for group in _matrices(part)])
         _scan(index, shared, k).write.parquet(f"{folder}/batch={number}")
         shared.unpersist()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -145,7 +145,9 @@ class Search:
             for at, scores in enumerate(queries @ corners.T):
                 self._refine(first + at, ids, vectors[:, :shared], scores + below[at], scores + above[at])
 
-    def _refine(self, query: int, ids: np.ndarray, vectors: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> None:
+    def _refine(
+        self, query: int, ids: np.ndarray, vectors: np.ndarray, lowest: np.ndarray, highest: np.ndarray
+    ) -> None:
         """Read vectors from the most promising on, until the k-th hit beats the bound of the next."""
         k, (best_ids, best_scores) = self._k, self._best[query]
         to_beat = best_scores[-1] if len(best_scores) == k else -np.inf

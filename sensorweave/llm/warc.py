@@ -178,13 +178,16 @@ def reassemble(records: DataFrame) -> DataFrame:
         {"n_segments": F.expr("1 + coalesce(array_size(tail), 0)"), "status": F.expr(status)}
     )
     # Only strings can be concatenated from an array in one pass. The casts leave the bytes as they are.
-    whole_block = F.expr("if(status = 'ok', concat(block, binary(array_join(CAST(tail.block AS array<string>), ''))), NULL)")
-    orphans = tails.selectExpr("record_id", "'continuation' AS record_type", "size(tail) AS n_segments", "'orphan' AS status")
+    rest = F.expr("binary(array_join(CAST(tail.block AS array<string>), ''))")
+    whole_block = F.when(F.col("status") == "ok", F.concat("block", rest))
+    orphans = tails.selectExpr(
+        "record_id", "'continuation' AS record_type", "size(tail) AS n_segments", "'orphan' AS status"
+    ).join(firsts.select("record_id").distinct(), "record_id", "left_anti")
     return (
         records.where(~is_segment)
         .selectExpr("*", "1 AS n_segments", "if(block IS NULL, 'truncated', 'ok') AS status")
         .unionByName(joined.withColumn("block", whole_block).drop("tail"))
-        .unionByName(orphans.join(firsts.select("record_id").distinct(), "record_id", "left_anti"), allowMissingColumns=True)
+        .unionByName(orphans, allowMissingColumns=True)
         .drop("origin_id", "segment", "total_length")
     )
 

@@ -36,7 +36,7 @@ def test_rough_sketches_still_give_the_exact_answer(spark):
 
 def test_odd_rows(spark):
     long = "\n".join(f"menu\nline {number}" for number in range(30_000))
-    rows = [(1, None), (2, ""), (None, "menu\nx"), (None, "y\nmenu"), (3, "z\nmenu"), (3, "z\nmenu"), (4, long, None, "b")]
+    rows = [(1, None), (2, ""), (None, "menu\nx"), (None, "y\nmenu"), *[(3, "z\nmenu")] * 2, (4, long, None, "b")]
     cleaned = remove_boilerplate(with_clashing_columns(documents(spark, rows)), min_sites=2)
     assert sorted_rows(cleaned.select("doc_id", "text", "n_lines")) == [
         (None, "x", 2),

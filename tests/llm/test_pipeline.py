@@ -45,15 +45,16 @@ def test_each_stage_takes_effect(spark, labelled_dir):
 
     encoder = PretokenEncoder(load_definition(TRAINING_TOKENIZER))
     expected = [(doc_id, encoder.encode_plainly(text).tobytes()) for doc_id, text in texts["source_mixing"]]
-    assert Counter(rows_of(corpus_pipeline.tokenize(spark, docs, labelled_dir).select("doc_id", "ids"))) == Counter(expected)
+    encoded = corpus_pipeline.tokenize(spark, docs, labelled_dir)
+    assert Counter(rows_of(encoded.select("doc_id", "ids"))) == Counter(expected)
 
 
-@pytest.mark.parametrize(("stage", "rows_left"), list(zip(dict(corpus_pipeline.STAGES).values(), [3, 5, 5, 3, 5])))
+# The mix drops the two rows without words, but is short of English and takes the repeated row in two epochs.
+@pytest.mark.parametrize(("stage", "rows_left"), list(zip(dict(corpus_pipeline.STAGES).values(), [3, 5, 5, 5, 5])))
 def test_each_stage_takes_odd_rows(spark, labelled_dir, stage, rows_left):
     rows = [(1, None), (2, ""), (3, CLEAN[3]), (3, CLEAN[3]), (None, prose(4, 50_000), None, None)]
     result = stage(spark, with_clashing_columns(_with_sizes(spark, rows)), labelled_dir)
-    # The mix is short of English here, so it takes the repeated row in two epochs.
-    assert result.count() == rows_left + 2 * (stage is corpus_pipeline.mix_sources)
+    assert result.count() == rows_left
 
 
 def test_no_documents(spark, labelled_dir):

@@ -30,7 +30,7 @@ def test_lines_equal_a_plain_walk_through_the_corpus(spark):
 
 
 def test_paragraphs_and_another_ranking(spark):
-    rows = [(1, "a b\nc d\n\nonly one", "en", None), (2, "a b\n \na b c\nd", "en", "late"), (3, "a b c d", "en", "early")]
+    rows = [(1, "a b\nc d\n\nonly one", "en", None), (2, "a b\n \na b c\nd", "en", "2nd"), (3, "a b c d", "en", "1st")]
     cleaned = remove_repeats(documents(spark, rows), Units(True, 2, None), rank_by="source")
     assert sorted_rows(cleaned.select("doc_id", "text")) == [(1, "\nonly one"), (2, "a b\n \n"), (3, "a b c d")]
 

@@ -51,7 +51,7 @@ def test_queries_in_several_batches_over_several_tasks(spark):
 
 def test_odd_rows(spark):
     unusable = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1e30, 1.0]]
-    rows = [(0, [1.0, -0.0001]), (0, [1.0, -0.0001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.0, 1.0, 9.0]), (None, [1.0])]
+    rows = [*[(0, [1.0, -0.0001]), (1, [0.5])] * 2, (2, []), (3, [0.0, 1.0, 9.0]), (None, [1.0])]
     embeddings = table(spark, "vec_id bigint, embedding array<float>", [*rows, *enumerate(unusable, 100)])
     vectors = embeddings.select("vec_id", fixed_point("embedding").alias("vector"))
     found = top_k(build_index(vectors), vectors.where("vec_id = 0 OR vec_id >= 100"))

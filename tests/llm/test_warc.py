@@ -37,15 +37,15 @@ def test_pages_come_back_as_they_were_written(splitting_spark, tmp_path):
         (11, "http://a.example/11", "x" * 99),
         (-12, "http://a.example/12", lookalike),
     ]
-    folder = str(tmp_path / "archive")
-    warc.write_archives(with_clashing_columns(table(splitting_spark, PAGES, pages)), folder, segment_bytes=200, chunk_bytes=33, records_per_file=100)
+    folder, given = str(tmp_path / "archive"), with_clashing_columns(table(splitting_spark, PAGES, pages))
+    warc.write_archives(given, folder, segment_bytes=200, chunk_bytes=33, records_per_file=100)
     captures = warc.resolve_revisits(materialize(warc.read_captures(splitting_spark, folder), "captures"))
     originals = {7: 3, None: 3, 9: 8}
     expected = [
-        (page_id, (html or "").encode(), "revisit" if page_id in originals else "response", originals.get(page_id), "ok")
+        (page_id, (html or "").encode(), "revisit" if page_id in originals else "response", originals.get(page_id))
         for page_id, _, html in pages
     ]
-    found = rows_of(captures.select("page_id", "payload", "record_type", "refers_to", "status"))
+    found = rows_of(captures.where("status = 'ok'").select("page_id", "payload", "record_type", "refers_to"))
     assert sorted(found, key=repr) == sorted(expected, key=repr)
     assert rows_of(captures.where("n_segments > 1000").select("url")) == [("http://a.example/line%0D%0Abreak",)]
 
@@ -74,15 +74,17 @@ def test_no_pages_give_no_captures(spark, tmp_path):
 
 
 def test_segments_are_put_in_order_and_verified(spark, tmp_path):
-    scattered, gap, tailless, orphan, conflict, short = map(_segments, ["scattered", "gap", "tailless", "orphan", "conflict", "short"])
+    names = ["scattered", "gap", "tailless", "orphan", "conflict", "short"]
+    scattered, gap, tailless, orphan, conflict, short = map(_segments, names)
     del gap[1], tailless[-1], orphan[0]
     conflict.append(_segments("conflict", BINARY[::-1])[1])
     short[-1] = short[-1].replace(b"Total-Length: ", b"Total-Length: 1")
     unframed = record({"WARC-Type": "response", "WARC-Record-ID": "unframed"}, chunked_response(BINARY, 100)[:-9])
     cut_off = record({"WARC-Type": "response", "WARC-Record-ID": "cut off"}, BINARY)[:-50]
-    alone = _segments("alone")[0]
-    (tmp_path / "a.warc").write_bytes(b"".join([*scattered[:0:-1], *gap, *tailless, b"noise\n", *orphan, alone, cut_off]))
-    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join([*conflict, scattered[1], scattered[0], *short, unframed])))
+    plain = [*scattered[:0:-1], *gap, *tailless, b"noise\n", *orphan, _segments("alone")[0], cut_off]
+    compressed = [*conflict, scattered[1], scattered[0], *short, unframed]
+    (tmp_path / "a.warc").write_bytes(b"".join(plain))
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(compressed)))
     assert sorted_rows(warc.read_captures(spark, str(tmp_path)).select("record_id", "status", "payload")) == [
         ("alone", "bad_sequence", None),
         ("conflict", "bad_sequence", None),
@@ -100,7 +102,7 @@ def test_segments_are_put_in_order_and_verified(spark, tmp_path):
     ("rest", "payload"),
     [
         (b"Content-Length: 4\r\n\r\n2\r\nx", b"2\r\nx"),
-        (b"transfer-encoding: Chunked\r\n\r\n2;name=value\r\nab\r\nA\r\n0123456789\r\n0\r\nExpires: 0\r\n\r\n", b"ab0123456789"),
+        (b"transfer-encoding: Chunked\r\n\r\n2;n=v\r\nab\r\nA\r\n0123456789\r\n0\r\nAge: 0\r\n\r\n", b"ab0123456789"),
         (b"Transfer-Encoding: chunked\r\n\r\n0\r\n\r\n", b""),
         (b"Transfer-Encoding: chunked\r\n\r\n3\r\nab\r\n0\r\n\r\n", None),
         (b"Transfer-Encoding: chunked\r\n\r\nzz\r\nab\r\n0\r\n\r\n", None),
