@@ -20,7 +20,8 @@ def with_full_names(statements: DataFrame, prefixes: DataFrame) -> DataFrame:
     for name, is_node in (("s", "true"), ("o", "o_type = 'iri'")):
         prefix = F.expr(f"if({is_node} AND contains({name}, ':'), substring_index({name}, ':', 1), NULL) AS prefix")
         full = f"coalesce(base_iri || substr({name}, length(prefix) + 2), {name}) AS {name}_full"
-        joined = spread_join(rows.select("*", prefix), prefixes, ["prefix"], "left", skewed_like=statements.select(prefix))
+        used = statements.select(prefix)
+        joined = spread_join(rows.select("*", prefix), prefixes, ["prefix"], "left", skewed_like=used)
         rows = joined.selectExpr(*rows.columns, full)
     return rows
 

@@ -16,7 +16,7 @@ from sensorweave.workspace import Iteration
 
 
 def _fact(role: str, name: str, swapped: str = "swapped") -> str:
-    """SQL for a fact about a pair of nodes: an ``edge`` between them, or the first's being a ``subject`` or ``member``."""
+    """SQL for a fact about two nodes: an ``edge`` between them, or that the first is a ``subject`` or ``member``."""
     return f"named_struct('role', '{role}', 'name', {name}, 'swapped', {swapped})"
 
 
@@ -84,13 +84,15 @@ class Ontology:
 
     def _apply(self, rules: DataFrame, triples: DataFrame) -> DataFrame:
         """All edges after one pass of the rules, marked as ``stated`` by the graph or ``new`` this pass."""
-        edge, subject, member = _fact("edge", "p", "false"), _fact("subject", "p", "false"), _fact("member", "o", "false")
+        edge, subject = _fact("edge", "p", "false"), _fact("subject", "p", "false")
+        member = _fact("member", "o", "false")
         premises = (
             F.when(F.expr("o_type <> 'iri'"), F.expr(f"array({subject})"))
             .when(F.col("p") == self._type, F.expr(f"array({edge}, {member})"))
             .otherwise(F.expr(f"array({edge})"))
         )
-        derived = spread_join(triples.select("s", "o", F.explode(premises).alias("premise")), rules, ["premise"]).select(
+        facts = triples.select("s", "o", F.explode(premises).alias("premise"))
+        derived = spread_join(facts, rules, ["premise"]).select(
             F.expr("if(swapped, o, s)"),
             F.when(F.expr("role = 'edge'"), F.col("name")).otherwise(self._type),
             F.expr("if(role = 'edge', if(swapped, s, o), name)"),

@@ -216,8 +216,11 @@ class _SameRow:
         self._part, self._conditions = source.part, {}
         self._terms = list(zip(pattern.ends, source.part.columns(source.triple)))
 
-    def take(self, pattern: Triple, source: _Source) -> bool:
-        """Add a pattern with this one source, if it is about a node whose triples stand in the row."""
+    def take(self, pattern: Triple, sources: Sequence[_Source]) -> bool:
+        """Add a pattern if it has a single source, and is about a node whose triples from there stand in the row."""
+        if len(sources) != 1:
+            return False
+        (source,) = sources
         is_own = source.part is self._part
         if not is_own and source.triple not in self._part.carried:
             return False
@@ -287,7 +290,7 @@ class MappedGraph(Graph):
                 tables[pattern] = Bindings.of_edges(self._edges(sources[pattern], pattern.object.kind), pattern)
                 continue
             row = _SameRow(pattern, *sources[pattern])
-            while taken := [other for other in waiting if len(sources[other]) == 1 and row.take(other, *sources[other])]:
+            while taken := [other for other in waiting if row.take(other, sources[other])]:
                 waiting = [other for other in waiting if other not in taken]
             tables[pattern] = row.bindings()
         return [tables[pattern] for pattern in sources if pattern in tables]

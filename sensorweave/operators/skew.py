@@ -86,10 +86,10 @@ def _gets_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def join_summary(facts: DataFrame, summary: DataFrame, keys: Sequence[str], count: str, how: str = "inner") -> DataFrame:
+def join_summary(facts: DataFrame, summary: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     """Join facts to a stored summary of them: one row for each key, whose column ``count`` shows the hot ones."""
     large = summary.where(F.col(count) > rows_per_group(facts.sparkSession))
-    return spread_join(facts, summary, keys, how, skewed_like=large, weight=count)
+    return spread_join(facts, summary, keys, skewed_like=large, weight=count)
 
 
 def number_copies(rows: DataFrame, number: str) -> DataFrame:

@@ -32,7 +32,9 @@ def logger_series(spark: SparkSession, data_dir: str) -> LongTable:
 
 def stored_points(spark: SparkSession, store: Store) -> SeriesView:
     """The same series from a history in files or in a database."""
-    return LongTable(read_parquet(spark, store, "series_points")) if isinstance(store, str) else DatabaseLog(spark, *store)
+    if isinstance(store, str):
+        return LongTable(read_parquet(spark, store, "series_points"))
+    return DatabaseLog(spark, *store)
 
 
 def equipment_federation(spark: SparkSession, data_dir: str) -> Federation:

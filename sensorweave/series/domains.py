@@ -138,7 +138,9 @@ def read_json(path: str | Path) -> dict[str, Any]:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
-def answer_from_files(spark: SparkSession, domain_file: str | Path, question_file: str | Path, data_dir: str) -> DataFrame:
+def answer_from_files(
+    spark: SparkSession, domain_file: str | Path, question_file: str | Path, data_dir: str
+) -> DataFrame:
     """Answer a declared question, which may use the domain's prefixes, over that domain's tables in a data folder."""
     domain = Domain.from_json(read_json(domain_file))
     tables = {name: spark.read.parquet(table_path(data_dir, name)) for name in domain.table_names}

@@ -41,7 +41,7 @@ class Selection:
     at_least: float | None = None
     at_most: float | None = None
     ids: Collection[str] | None = None
-    key_ranges: Mapping[tuple[str, str], tuple] = field(default_factory=dict, hash=False)
+    key_ranges: Mapping[tuple[str, str], Sequence] = field(default_factory=dict, hash=False)
 
     def narrowed_to(self, series: DataFrame, view: SeriesView) -> Selection:
         """This selection with only the resources that ``series`` names, and the range of each one's stored keys.
@@ -51,7 +51,7 @@ class Selection:
         keys = sorted(view.stored_keys())
         ranges = F.expr(f"struct({', '.join(f'array(min({key}), max({key}))' for key in keys)})")
         found = lookup_rows(series.groupBy("resource").agg(ranges), MAX_RESOURCES)
-        key_ranges = {(name, key): tuple(ends) for name, own in found for key, ends in zip(keys, own) if None not in ends}
+        key_ranges = {(name, key): ends for name, own in found for key, ends in zip(keys, own) if None not in ends}
         return replace(self, resources=self.among(sorted(name for name, _ in found)), key_ranges=key_ranges)
 
     def key_range(self, key: str, resources: Iterable[str]) -> tuple | None:
@@ -204,7 +204,8 @@ class WideTable(SeriesView):
         self._resources, self._ids = list(resources), ids
         # Only texts and whole numbers are sure to keep their order on the way through Python.
         key_type = self._table.dtypes[0][1]
-        self._stored_key = f"try_cast({ids.key_sql()} AS {key_type})" if key_type in ("string", "int", "bigint") else "NULL"
+        is_ordered = key_type in ("string", "int", "bigint")
+        self._stored_key = f"try_cast({ids.key_sql()} AS {key_type})" if is_ordered else "NULL"
 
     def stored_keys(self) -> set[str]:
         return {self._stored_key}

@@ -1,7 +1,7 @@
 """Parquet tables that jobs replace, add to and merge into, so that a restart loses and doubles nothing.
 
-All are plain Parquet folders that any tool can read. Each has one writer at a time, and none is ever
-written over a folder that something else has filled.
+All are plain Parquet folders that any tool can read, a buffered table as of its last compaction. Each has one
+writer at a time, and none is ever written over a folder that something else has filled.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -254,7 +254,7 @@ class BufferedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now, or those of some partitions, whose files alone are listed and read."""
-        waiting = [(value, path) for value, path in self._waiting_folders() if partitions is None or value in partitions]
+        waiting = [folder for folder in self._waiting_folders() if partitions is None or folder[0] in partitions]
         if not waiting:
             return self._stored.read(partitions)
         touched = {value for value, _ in waiting}
@@ -292,7 +292,9 @@ class BufferedTable:
 
 
 def _read_folders(spark: SparkSession, schema: str, table: str, folders: Sequence[str]) -> DataFrame:
-    return spark.read.schema(schema).option("basePath", table).parquet(*folders) if folders else empty_table(spark, schema)
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).option("basePath", table).parquet(*folders)
 
 
 def _write_partitioned(rows: DataFrame, partition: str, path: str) -> None:

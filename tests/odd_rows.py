@@ -303,8 +303,9 @@ def retail() -> dict[str, list[tuple]]:
         (n % 125 - 2, maybe(0.0, 3.0), maybe(9.5, n, math.inf), maybe(0.0, 0.05), maybe("R", "r"), maybe(*shipped))
         for n in range(900)
     ]
+    items += items[:99]
     nations = [(0, "NORTH", 0), (1, "NORTH", 0), (2, "SOUTH", 1)]
-    return {"customer": customers, "nation": nations, "events": events, "orders": orders, "lineitem": items + items[:99]}
+    return {"customer": customers, "nation": nations, "events": events, "orders": orders, "lineitem": items}
 
 
 @cache

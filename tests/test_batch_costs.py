@@ -39,8 +39,8 @@ def _spoil(files) -> None:
     assert [file.write_bytes(b"not Parquet") for file in files]
 
 
-def _points(spark, resource, days_and_values):
-    return table(spark, "series_points", [(resource, "L", march(day), value, march(30)) for day, value in days_and_values])
+def _points(spark, resource, by_day):
+    return table(spark, "series_points", [(resource, "L", march(day), value, march(30)) for day, value in by_day])
 
 
 def test_merging_triples_writes_only_those(spark, tmp_path):
@@ -51,7 +51,8 @@ def test_merging_triples_writes_only_those(spark, tmp_path):
     graph.merge(run(LARGE, 8))
     assert _rows_written(tmp_path, lambda: graph.merge(run(SMALL, 9))) == 2 * SMALL
     graph.compact()
-    assert rows_of(spark.read.parquet(str(tmp_path / "graph")).selectExpr("count(*)", "sum(runs)")) == [(LARGE, LARGE + SMALL)]
+    compacted = spark.read.parquet(str(tmp_path / "graph"))
+    assert rows_of(compacted.selectExpr("count(*)", "sum(runs)")) == [(LARGE, LARGE + SMALL)]
 
 
 def test_a_delivery_writes_only_its_records_and_their_triples(spark, tmp_path):
@@ -96,7 +97,8 @@ def test_a_new_link_reads_one_bucket_and_no_stored_link(spark, tmp_path):
     sent = [(f"n{n}", p, "x", "string", march(8)) for n in range(50) for p in ("hasExternalId", "hasResource")]
     job = SeriesLinks(spark, str(tmp_path))
     job.process(table(spark, "context_triples", [*sent, ("old", "hasTimeseries", "n7", "iri", march(8))]), 0)
-    others = [file for file in tmp_path.glob("parts/*/*.parquet") if "n7" not in pyarrow.parquet.read_table(file)["node"].to_pylist()]
+    buckets = tmp_path.glob("parts/*/*.parquet")
+    others = [file for file in buckets if "n7" not in pyarrow.parquet.read_table(file)["node"].to_pylist()]
     _spoil([*others, *tmp_path.glob("links/*/*.parquet")])
     new = table(spark, "context_triples", [("new", "hasTimeseries", "n7", "iri", march(9))])
     assert _rows_written(tmp_path, lambda: job.process(new, 1)) == 2

@@ -80,8 +80,8 @@ def test_ten_and_ten_thousand_series_narrow_the_scan_alike(spark, tmp_path, expl
         measurands=mapping.MEASURANDS,
         measurements=[(key, march(8), 1.0, 2.0, None) for key in ids],
     )
-    weather = mapping.federation(mapping.read_station_graph(spark, data_dir), read_table(spark, data_dir, "measurements"))
-    plans = []
+    graph, plans = mapping.read_station_graph(spark, data_dir), []
+    weather = mapping.federation(graph, read_table(spark, data_dir, "measurements"))
     for wanted in (10, 10_000):
         patterns, readings = [questions.ELEVATION, *questions.WIND_SERIES], Readings(NODE, {"total": aggregates.SUM})
         answer = weather.answer(Question(patterns, f"elevation < {wanted}", [readings]))

@@ -78,7 +78,12 @@ def test_ranking_is_limited_before_the_shuffle(spark, odd_dir, explain):
 
 @pytest.mark.parametrize(
     ("name", "scans"),
-    [("coastal_temperature_stats", 1), ("coastal_stations", 1), ("municipality_measurand_stats", 1), ("sensor_overview", 2)],
+    [
+        ("coastal_temperature_stats", 1),
+        ("coastal_stations", 1),
+        ("municipality_measurand_stats", 1),
+        ("sensor_overview", 2),
+    ],
 )
 def test_station_questions_read_the_register_at_most_twice(spark, odd_dir, explain, name, scans):
     assert explain(getattr(queries, name)(spark, odd_dir)).count("stations.parquet") == scans

@@ -70,7 +70,9 @@ def test_adaptive_execution_can_split_a_hot_node_of_a_pattern(spark, capsys):
 
 @pytest.mark.parametrize("stored", [False, True], ids=["mapped", "stored"])
 @pytest.mark.parametrize(
-    "patterns", [questions.TYPE_NAME, questions.TYPE_NAME[::-1], questions.SENSOR_UNIT], ids=["type", "label first", "measurand"]
+    "patterns",
+    [questions.TYPE_NAME, questions.TYPE_NAME[::-1], questions.SENSOR_UNIT],
+    ids=["type", "label first", "measurand"],
 )
 def test_no_task_gets_most_of_a_type_or_measurand(spark, patterns, stored):
     session = spark.newSession()
@@ -138,5 +140,6 @@ def test_medians_are_exact(request, session):
     rows = [(size, value / 10) for size, values in tenths.items() for value in values] + [(1, None), (0, None)]
     medians = exact_median(table(request.getfixturevalue(session), "key int, x double", rows), ["key"], "x")
     assert sorted_rows(medians) == [
-        (size, statistics.median(values) / 10, size, min(values) / 10, max(values) / 10) for size, values in tenths.items()
+        (size, statistics.median(values) / 10, size, min(values) / 10, max(values) / 10)
+        for size, values in tenths.items()
     ]

@@ -47,7 +47,10 @@ def test_each_document_gets_its_status(spark):
 
 
 def test_a_block_of_another_shape_may_meet_repeated_keys(spark):
-    steps = step(march(8), next_6_hours=[], next_1_hours={"a": 1, "b": 2, **block(0.4)}), step(march(9), next_1_hours='{"details": {"precipitation_amount": 7}}')
+    steps = [
+        step(march(8), next_6_hours=[], next_1_hours={"a": 1, "b": 2, **block(0.4)}),
+        step(march(9), next_1_hours='{"details": {"precipitation_amount": 7}}'),
+    ]
     readings = forecasts.readings(_parse(spark, [payload(*steps).replace('"b"', '"a"')]))
     assert sorted_rows(readings.select("step_no", "precipitation")) == [(1, 0.4), (2, None)]
 
@@ -171,7 +174,8 @@ def test_open_time_ranges_are_split_and_periods_are_taken_in_the_database(
     spark, database, measurements, statements, every, since
 ):
     kelvin = DatabaseTable(spark, database, "readings", key="station_id", resources={"kelvin": '"temperature" + 273'})
-    in_files = LongTable(measurements.selectExpr("*", "'kelvin' AS resource", "temperature + 273 AS value"), key="station_id")
+    computed = measurements.selectExpr("*", "'kelvin' AS resource", "temperature + 273 AS value")
+    in_files = LongTable(computed, key="station_id")
     assert_same_rows(_figures(kelvin, Selection(since=since), every), _figures(in_files, Selection(since=since), every))
     extremes, *parts = statements
     assert "MIN(" in extremes and len(parts) == database.connections
