@@ -77,11 +77,12 @@ class Template:
         parameters = reduce(Template.together_with, carrying, self).parameters
         columns = _argument_columns(parameters, table, arguments or {})
 
-        def usable_rows() -> DataFrame:
-            values = table.select(*columns)
+        def usable_rows(*constants: Column) -> DataFrame:
+            values = table.select(*columns, *constants)
             types = dict(values.dtypes)
-            typed = [f"{_typed(each, types[each.name])} AS `{each.name}`" for each in parameters]
-            return values.selectExpr(*typed).where(self._usable())
+            miscast = [each for each in parameters if types[each.name] != each.kind.spark_type]
+            casts = {each.name: F.expr(_typed(each, types[each.name])) for each in miscast}
+            return (values.withColumns(casts) if casts else values).where(self._usable())
 
         carried = {triple: template._usable() for template in carrying for triple in template.body}
         return MappedGraph([_Instances(self.body, usable_rows, frozenset(keys), carried)])
@@ -160,7 +161,7 @@ class _Instances:
     def __init__(
         self,
         body: Sequence[Triple],
-        arguments: Callable[[], DataFrame],
+        arguments: Callable[..., DataFrame],
         keys: frozenset[str],
         carried: Mapping[Triple, str],
     ):
@@ -174,8 +175,8 @@ class _Instances:
     @cached_property
     def rows(self) -> DataFrame:
         """A column for every term. The plan is built only if a question needs it."""
-        constants = {name: term.column() for term, name in self._columns.items() if isinstance(term, Const)}
-        return self._arguments().withColumns(constants) if constants else self._arguments()
+        constants = [(term, name) for term, name in self._columns.items() if isinstance(term, Const)]
+        return self._arguments(*(term.column().alias(name) for term, name in constants))
 
     def columns(self, triple: Triple) -> list[str]:
         """The columns that hold the subject and the object of a body triple."""

@@ -69,7 +69,8 @@ class Const:
         """The constant as a column of its kind's type."""
         if isinstance(self.value, datetime):
             return time_literal(self.value)
-        return F.lit(self.value).cast(self.kind.spark_type)
+        is_text = isinstance(self.value, str) and self.kind.spark_type == "string"
+        return F.lit(self.value) if is_text else F.lit(self.value).cast(self.kind.spark_type)
 
 
 Term = Var | Const

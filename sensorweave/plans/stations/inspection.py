@@ -49,7 +49,7 @@ def series_link_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_label_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of municipalities and station types, which show where the register's spelling varies."""
-    return label_graph(read_table(spark, data_dir, "stations")).triples()
+    return label_graph(read_table(spark, data_dir, "stations"), station_iris()).triples()
 
 
 def class_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,9 +99,8 @@ def sensors(stations: DataFrame, measurands: DataFrame) -> DataFrame:
     )
 
 
-def label_graph(register: DataFrame) -> MappedGraph:
-    """Every spelling of a municipality or station type as a label of its node."""
-    iris = station_iris()
+def label_graph(register: DataFrame, iris: dict[str, Column]) -> MappedGraph:
+    """Every spelling of a municipality or station type as a label of its node among the ``iris``."""
     places, types = (category_labels(register, name, iris[name]) for name in ("municipality", "station_type"))
     return places.merge(types)
 
@@ -118,7 +117,7 @@ def station_graph(register: DataFrame, measurands: DataFrame | None = None) -> M
     stations, place = one_row_per_station(register), label_template("municipality")
     arguments = station_iris() | {"municipality_label": F.col("municipality")}
     graph = STATION_TEMPLATE.expand(stations, arguments, keys=["station_id"], carrying=[place]).merge(
-        label_graph(register),
+        label_graph(register, arguments),
         MEASURAND_TEMPLATE.expand(measurands, {"measurand": mint_iri(NS, "local_name")}, keys=["measurand"]),
         SENSOR_TEMPLATE.together_with(LINKS.template()).expand(
             sensors(stations, measurands),
