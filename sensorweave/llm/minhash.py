@@ -62,10 +62,10 @@ class Similarity:
         """
         length = self.bands * self.band_values
         ends = [*range(BATCH_VALUES, length, BATCH_VALUES), length]
+        share, rate = self.miss_probability / len(ends), self.match_rate
 
         def fewest(compared: int) -> int:
-            share = self.miss_probability / len(ends)
-            return bisect_left(range(compared), share, key=lambda matches: at_most(matches, compared + 1, self.match_rate))
+            return bisect_left(range(compared), share, key=lambda matches: at_most(matches, compared + 1, rate))
 
         return [(end, fewest(end)) for end in ends]
 
@@ -103,12 +103,11 @@ class Similarity:
     def screen(self, cell: list[dict]) -> Iterator[dict]:
         """The members of a cell that are in a pair which the signatures cannot rule out, with their ``partners``.
 
-        Pairs are made of a ``left`` and a ``right`` member in different components. A pair that also meets in
-        a band before the cell's ``band`` is left to that one.
+        Pairs are made of a ``left`` and a ``right`` member in different components. A pair belongs to the first band
+        in which it meets. If a member lists ``bands``, its pairs of other bands are left to other cells.
         """
-        ids, components, sizes, is_left, is_right = (
-            np.array([member[name] for member in cell]) for name in ("doc_id", "component", "n_shingles", "left", "right")
-        )
+        names = ("doc_id", "component", "n_shingles", "left", "right")
+        ids, components, sizes, is_left, is_right = (np.array([member[name] for member in cell]) for name in names)
         left, right = np.flatnonzero(is_left)[:, None], np.flatnonzero(is_right)
         either_way = is_right[left] & is_left[right]
         is_open = np.where(either_way, components[left] < components[right], components[left] != components[right])
@@ -116,18 +115,21 @@ class Similarity:
         if not is_open.any():
             return
         signatures = np.frombuffer(b"".join(member["signature"] for member in cell), np.uint8).reshape(len(cell), -1)
-        earlier = self._band_keys(signatures, min(member["band"] for member in cell))
-        rows, columns = np.nonzero(is_open & (earlier[left] != earlier[right]).all(axis=2))
+        rows, columns = np.nonzero(is_open & self._is_own(cell, signatures, left, right))
         ones, others = self.survivors(signatures, left[rows, 0], right[columns])
         partners = {member: [] for member in {*ones.tolist(), *others.tolist()}}
         for member, partner in zip(ones.tolist(), ids[others].tolist()):
             partners[member].append(partner)
         yield from (cell[member] | {"partners": found} for member, found in partners.items())
 
-    def _band_keys(self, signatures: np.ndarray, bands: int) -> np.ndarray:
-        keys = np.zeros((len(signatures), bands, 8), np.uint8)
-        keys[:, :, : self.band_values] = signatures.reshape(len(signatures), -1, self.band_values)[:, :bands]
-        return keys.view(np.uint64)[:, :, 0]
+    def _is_own(self, cell: list[dict], signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys, listed = np.zeros((len(cell), self.bands, 8), np.uint8), np.zeros((len(cell), self.bands), bool)
+        keys[:, :, : self.band_values] = signatures.reshape(len(cell), self.bands, self.band_values)
+        keys = keys.view(np.uint64)[:, :, 0]
+        for member, own in zip(cell, listed):
+            own[member["bands"] or slice(None)] = True
+        meets = keys[left] == keys[right]
+        return meets.any(axis=2) & listed[left, meets.argmax(axis=2)]
 
     def survivors(self, signatures: np.ndarray, ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those pairs of rows of ``signatures`` that have enough matches at every checkpoint."""

@@ -1,9 +1,12 @@
 """Grouping near-duplicate documents, without ever listing the pairs within a group.
 
-Equal texts are collapsed first. The others fall into one bucket for each band of their signature, and are
-compared in two passes. The first holds every member of a bucket against its pivot, the member with the smallest
-id, which joins a large group of near copies with linear work. The second compares all pairs that share a bucket
-and are still in different components, so no candidate is lost. Both run in cells of bounded size.
+Equal texts are collapsed first. The others fall into one bucket for each band of their signature. A bucket's
+pivot is its member with the smallest id, and the other members of all the buckets of one pivot are its crowd.
+Documents that share many buckets thus travel together only once.
+
+The first pass holds each crowd against its pivot, which joins a large group of near copies with linear work.
+The second compares the pairs of a crowd that share a bucket and are still in different components, so no
+candidate is lost. Both run in cells of bounded size.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -42,14 +45,14 @@ def find_components(
     sketched = map_column(texts.withColumn("digest", digest(F.col("text"))), "text", similarity.sketch, _SKETCH_FIELDS)
     sketches = materialize(sketched, "signatures")
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    members = _bucket_members(linkable, similarity).withColumn(
+    members = _crowds(linkable, similarity).withColumn(
         "load", F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // block_documents))
     )
     suspects = _suspects(texts, members, similarity)
 
     pivot_links = _links(_pivot_cells(members), suspects, similarity)
     roots = component_roots(pivot_links.union(_copy_links(linkable))).toDF("doc_id", "root")
-    others = _with_component(members.where("doc_id <> pivot AND size > 2"), roots)
+    others = _with_component(members.where("size > 2"), roots)
     merged = component_roots(_links(_remaining_cells(others), suspects, similarity)).toDF("component", "root")
 
     labelled = _with_component(sketches.select("doc_id", "n_shingles"), roots)
@@ -77,8 +80,8 @@ def _copy_links(sketches: DataFrame) -> DataFrame:
     return join_summary(sketches.selectExpr("digest", "doc_id AS s"), copied, ["digest"], "copies").select("s", "o")
 
 
-def _bucket_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each distinct text in each ``bucket`` that it shares, with that bucket's ``pivot`` and ``size``."""
+def _crowds(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of each ``pivot``'s crowd, with the ``bands`` that put them there and the largest bucket ``size``."""
     distinct = sketches.groupBy("digest", "n_shingles", "signature").agg(F.min("doc_id").alias("doc_id"))
     width = similarity.band_values
     banded = distinct.selectExpr("*", f"explode(sequence(0, {similarity.bands - 1})) AS band").selectExpr(
@@ -86,12 +89,18 @@ def _bucket_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     )
     counted = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
     shared = materialize(counted.where("size > 1"), "shared-buckets")
-    return materialize(join_summary(banded, shared, ["bucket"], "size"), "bucket-members")
+    members = (
+        join_summary(banded, shared, ["bucket"], "size")
+        .where("doc_id <> pivot")
+        .groupBy("pivot", "doc_id")
+        .agg(F.max("n_shingles").alias("n_shingles"), F.max("size").alias("size"), F.collect_set("band").alias("bands"))
+    )
+    return materialize(members, "crowds")
 
 
 def _suspects(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Text and signature of the documents that share any bucket, set aside so that the corpus is read only once more."""
-    ids = members.select("doc_id")
+    """Text and signature of the documents that share a bucket, set aside so that the corpus is read just once more."""
+    ids = members.selectExpr("explode(array(doc_id, pivot)) AS doc_id")
     possible, _ = split_by_filter(texts, ids, "doc_id")
     found = possible.distinct().join(ids.distinct(), "doc_id", "left_semi")
     sketched = map_column(found, "text", similarity.sketch, _SKETCH_FIELDS, keep=True)
@@ -99,32 +108,30 @@ def _suspects(texts: DataFrame, members: DataFrame, similarity: Similarity) -> D
 
 
 def _pivot_cells(members: DataFrame) -> DataFrame:
-    """Cells of a pivot and one block of those who share a bucket with it."""
-    spokes = (
-        members.where("doc_id <> pivot")
-        .groupBy("pivot", "doc_id")
-        .agg(F.expr(f"ceil(max(size * load) / {BLOCK_SHINGLES}) AS blocks"))
-    )
-    ends = spokes.selectExpr(
-        "xxhash64(pivot, blocks, pmod(xxhash64(doc_id), blocks)) AS cell", "pivot", "explode(array(doc_id, pivot)) AS doc_id"
-    )
-    return ends.distinct().selectExpr(
-        "cell", "doc_id", "doc_id AS component", "0 AS band", "doc_id <> pivot AS left", "doc_id = pivot AS right"
-    )
+    """Cells of a pivot and one block of its crowd."""
+    spokes = members.withColumn("blocks", F.expr(f"ceil(size * load / {BLOCK_SHINGLES})"))
+    cell = "xxhash64(pivot, blocks, pmod(xxhash64(doc_id), blocks)) AS cell"
+    ends = spokes.selectExpr(cell, "pivot", "explode(array(doc_id, pivot)) AS doc_id").distinct()
+    sides = ["doc_id <> pivot AS left", "doc_id = pivot AS right"]
+    return ends.selectExpr("cell", "doc_id", "doc_id AS component", "CAST(NULL AS array<int>) AS bands", *sides)
 
 
 def _remaining_cells(members: DataFrame) -> DataFrame:
-    """Cells of two blocks of a bucket, which together cover all its pairs of different components.
+    """Cells of two blocks of a crowd, which together cover all its pairs of different components.
 
-    The bucket's largest component gets blocks of its own, which need not meet each other.
+    The crowd's largest component gets blocks of its own, which need not meet each other.
     """
-    loads = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"), F.count("*").alias("members"))
+    loads = members.groupBy("pivot", "component").agg(F.sum("load").alias("load"), F.count("*").alias("members"))
     divided = (
-        loads.groupBy("bucket")
-        .agg(F.expr("sum(members) AS members"), F.expr("sum(load) AS total"), F.expr("max(struct(load, component)) AS bulk"))
+        loads.groupBy("pivot")
+        .agg(
+            F.expr("sum(members) AS members"),
+            F.expr("sum(load) AS total"),
+            F.expr("max(struct(load, component)) AS bulk"),
+        )
         .where("total > bulk.load")
         .selectExpr(
-            "bucket",
+            "pivot",
             "members",
             "bulk.component AS largest",
             f"ceil(bulk.load / {BLOCK_SHINGLES}) AS bulk_blocks",
@@ -134,11 +141,11 @@ def _remaining_cells(members: DataFrame) -> DataFrame:
     own_block = """if(component = largest,
         mixed_blocks + pmod(xxhash64(doc_id), bulk_blocks), pmod(xxhash64(doc_id), mixed_blocks)) AS own"""
     met_blocks = "explode(sequence(0, mixed_blocks + if(component = largest, 0, bulk_blocks) - 1)) AS met"
-    cell = "xxhash64(bucket, least(own, met), greatest(own, met)) AS cell"
+    cell = "xxhash64(pivot, least(own, met), greatest(own, met)) AS cell"
     return (
-        join_summary(members, materialize(divided, "divided-buckets"), ["bucket"], "members")
+        join_summary(members, materialize(divided, "divided-crowds"), ["pivot"], "members")
         .selectExpr("*", own_block, met_blocks)
-        .selectExpr(cell, "doc_id", "component", "band", "own <= met AS left", "own >= met AS right")
+        .selectExpr(cell, "doc_id", "component", "bands", "own <= met AS left", "own >= met AS right")
     )
 
 
