@@ -5,13 +5,14 @@ Ids are packed as little-endian unsigned 32-bit integers, the form in which trai
 
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from sensorweave.llm.batches import PerWorker, flat_bytes, map_column, map_rows
 from sensorweave.llm.joins import digest
@@ -24,20 +25,21 @@ AGREEING_TOKENS = 24
 Encoded = tuple[str, np.ndarray]
 
 
-def encode(docs: DataFrame, tokenizer_file: str, *, leaf_chars: int = 16_384) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, *, leaf_chars: int = 16_384, decoded: bool = False) -> DataFrame:
     """``doc_id``, ``n_tokens`` and the packed ``ids`` of each whole text, with no special tokens added.
 
     A text that is longer than a leaf is halved again and again, also in the middle of a word. Its leaves are
     dealt out over the cluster, encoded there, and put together pair by pair with ``concatenate``. Shorter
-    texts are encoded where they are read.
+    texts are encoded where they are read. ``decoded`` adds the ``text`` that ``decode`` would, in the same worker.
 
     A null text is encoded as an empty one. Every row gives one row, whether repeated or without an id, and no
     rows give none. Other columns are ignored.
     """
-    encoder = PerWorker(docs.sparkSession, PretokenEncoder, load_definition(tokenizer_file))
+    codec = PerWorker(docs.sparkSession, Codec, load_definition(tokenizer_file))
+    fields = "ids binary, text string" if decoded else "ids binary"
 
-    def encode_texts(texts: pa.Array) -> list[pa.Array]:
-        return [encoder.get().encode(texts)]
+    def finished(ids: pa.Array) -> list[pa.Array]:
+        return [ids, codec.get().decode(ids)] if decoded else [ids]
 
     def deal(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
@@ -47,24 +49,25 @@ def encode(docs: DataFrame, tokenizer_file: str, *, leaf_chars: int = 16_384) ->
     def assemble(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
             parts = [(leaf["text"], np.frombuffer(leaf["ids"], ID_TYPE)) for leaf in row["leaves"]]
-            whole = {"doc_id": row["doc_id"], "ids": concatenate(parts, encoder.get().encode_plainly)[1].tobytes()}
-            yield from (whole for _ in range(row["copies"]))
+            _, ids = concatenate(parts, codec.get().encode_plainly)
+            values = (column[0].as_py() for column in finished(pa.array([ids.tobytes()])))
+            yield from repeat(dict(zip(["ids", "text"], values), doc_id=row["doc_id"]), row["copies"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     is_long = F.octet_length("text") > leaf_chars
     long_texts = texts.where(is_long).withColumn("content", digest(F.col("text")))
     dealt = map_rows(long_texts, deal, "doc_id long, content binary, position int, text string").hint("rebalance")
     gathered = (
-        map_column(dealt, "text", encode_texts, "ids binary", keep=True)
+        map_column(dealt, "text", lambda some: [codec.get().encode(some)], "ids binary", keep=True)
         .groupBy("doc_id", "content")
         .agg(
             F.sort_array(F.collect_set(F.struct("position", "text", "ids"))).alias("leaves"),
             F.expr("count_if(position = 0) AS copies"),
         )
     )
-    short = map_column(texts.where(~is_long), "text", encode_texts, "ids binary")
-    encoded = short.union(map_rows(gathered, assemble, "doc_id long, ids binary"))
-    return encoded.selectExpr("doc_id", f"length(ids) div {ID_TYPE.itemsize} AS n_tokens", "ids")
+    short = map_column(texts.where(~is_long), "text", lambda some: finished(codec.get().encode(some)), fields)
+    encoded = short.union(map_rows(gathered, assemble, f"doc_id long, {fields}"))
+    return encoded.selectExpr("doc_id", f"length(ids) div {ID_TYPE.itemsize} AS n_tokens", "* EXCEPT (doc_id)")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -72,8 +75,8 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Ids that the vocabulary lacks are skipped. Other columns pass through, unless they are called ``text``.
     """
-    decoder = PerWorker(encoded.sparkSession, Decoder, load_definition(tokenizer_file))
-    return map_column(encoded.drop("text"), "ids", lambda ids: [decoder.get().decode(ids)], "text string", keep=True)
+    codec = PerWorker(encoded.sparkSession, Codec, load_definition(tokenizer_file))
+    return map_column(encoded.drop("text"), "ids", lambda ids: [codec.get().decode(ids)], "text string", keep=True)
 
 
 def leaves(text: str, leaf_chars: int) -> list[str]:
@@ -108,8 +111,8 @@ def concatenate(parts: Sequence[Encoded], encode_text: Callable[[str], np.ndarra
         left_agrees = reach >= len(left) or _agreement(tail[::-1], left_ids[::-1]) >= changed_left + AGREEING_TOKENS
         right_agrees = reach >= len(right) or _agreement(head, right_ids) >= changed_right + AGREEING_TOKENS
         if left_agrees and right_agrees:
-            mended = across[same_start : len(across) - same_end]
-            return left + right, np.concatenate([left_ids[: len(left_ids) - changed_left], mended, right_ids[changed_right:]])
+            before, after = left_ids[: len(left_ids) - changed_left], right_ids[changed_right:]
+            return left + right, np.concatenate([before, across[same_start : len(across) - same_end], after])
         reach *= 2
 
 
@@ -119,19 +122,20 @@ def _agreement(one: np.ndarray, other: np.ndarray) -> int:
     return int(np.flatnonzero(one[:shared] != other[:shared]).min(initial=shared))
 
 
-class Decoder:
-    """Turns packed ids into texts."""
+class Codec(PretokenEncoder):
+    """An encoder that also turns packed ids back into texts."""
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        ids = range(max(self._tokenizer.get_vocab().values()) + 1)
-        self._tokens = pa.array([self._tokenizer.id_to_token(token_id) for token_id in ids], pa.string())
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        ids = range(max(self.tokenizer.get_vocab().values()) + 1)
+        return pa.array([self.tokenizer.id_to_token(token_id) for token_id in ids], pa.string())
 
-    def decode(self, packed: pa.Array) -> pa.Array | list[str]:
+    def decode(self, packed: pa.Array) -> pa.Array:
         """The text of each sequence. A tokenizer without a decoder joins its tokens with spaces."""
         data, bounds = flat_bytes(packed)
         ids, bounds = data.view(ID_TYPE), bounds // ID_TYPE.itemsize
         all_known = not self._tokens.null_count and ids.max(initial=0) < len(self._tokens)
-        if self._tokenizer.decoder is None and all_known:
+        if self.tokenizer.decoder is None and all_known:
             return pc.binary_join(pa.ListArray.from_arrays(bounds, self._tokens.take(ids)), " ")
-        return [self._tokenizer.decode(own.tolist(), skip_special_tokens=False) for own in np.split(ids, bounds[1:-1])]
+        sequences = np.split(ids, bounds[1:-1])
+        return pa.array([self.tokenizer.decode(own.tolist(), skip_special_tokens=False) for own in sequences])

@@ -56,8 +56,7 @@ def closest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
-    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), TRAINING_TOKENIZER)
-    decoded = bpe.decode(encoded, TRAINING_TOKENIZER)
+    decoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), TRAINING_TOKENIZER, decoded=True)
     return decoded.selectExpr("doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256")
 
 

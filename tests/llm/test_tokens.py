@@ -80,8 +80,10 @@ def test_odd_rows_are_encoded_and_decoded(spark, file):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         decoded = tokenizer.decode(ids, skip_special_tokens=False)
         expected.append((doc_id, len(ids), struct.pack(f"<{len(ids)}I", *ids), decoded))
-    encoded = bpe.encode(with_clashing_columns(documents(spark, ODD_ROWS)), file, leaf_chars=1_000)
-    assert sorted(rows_of(bpe.decode(encoded, file)), key=repr) == sorted(expected, key=repr)
+    docs = with_clashing_columns(documents(spark, ODD_ROWS))
+    in_two_steps = bpe.decode(bpe.encode(docs, file, leaf_chars=1_000), file)
+    for result in (in_two_steps, bpe.encode(docs, file, leaf_chars=1_000, decoded=True)):
+        assert sorted(rows_of(result), key=repr) == sorted(expected, key=repr)
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark):
@@ -91,9 +93,10 @@ def test_null_and_unknown_ids_decode_to_nothing(spark):
 
 @pytest.mark.parametrize("slots", [1, 1 << 16])
 def test_odd_rows_are_counted_whatever_the_table(spark, capsys, slots):
-    docs, encoder = with_clashing_columns(documents(spark, ODD_ROWS)), PretokenEncoder(load_definition(COUNTING_TOKENIZER))
+    docs = with_clashing_columns(documents(spark, ODD_ROWS))
     counts = count_tokens(docs, COUNTING_TOKENIZER, table=frequent_lengths(docs, COUNTING_TOKENIZER, slots=slots))
-    expected = [(doc_id, len((text or "").encode()), len(encoder.encode_plainly(text or ""))) for doc_id, text in ODD_ROWS]
+    encode = PretokenEncoder(load_definition(COUNTING_TOKENIZER)).encode_plainly
+    expected = [(doc_id, len((text or "").encode()), len(encode(text or ""))) for doc_id, text in ODD_ROWS]
     assert sorted(rows_of(counts), key=repr) == sorted(expected, key=repr)
     counts.explain()
     assert "Exchange" not in capsys.readouterr().out
