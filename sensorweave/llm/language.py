@@ -114,6 +114,10 @@ def _normalised(texts: pa.Array) -> list[bytes]:
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    """Faster levels search a dictionary too haphazardly to judge short texts, and miss matches as short as a word."""
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        5, source_size=BLOCK_BYTES, dict_size=len(content), min_match=4
+    )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=3)
-    return zstandard.ZstdCompressor(dict_data=dictionary)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
