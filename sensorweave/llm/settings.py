@@ -11,13 +11,13 @@ TOKEN_LIMIT = 512
 
 # The curated sources by domain. Every other source is general web text.
 CURATED_SOURCES = {
-    "reference": ["src1", "src2", "src3", "src4"],
+    "books": ["src1", "src2", "src3", "src4"],
     "news": ["src5", "src6", "src7", "src8", "src9"],
 }
 
 TRAINING_MIX = Recipe(
     levels=[
-        Level("domain", {"web": 0.45, "news": 0.3, "reference": 0.25}),
+        Level("domain", {"web": 0.45, "news": 0.3, "books": 0.25}),
         Level("lang", {"en": 0.46, "de": 0.18, "fr": 0.18, "es": 0.18}, default=0.02),
         Level("source"),
     ],

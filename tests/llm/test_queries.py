@@ -52,7 +52,7 @@ def test_held_out_languages_are_recognised(spark, sample_dir):
 def test_the_mixture_follows_the_domain_weights(spark, sample_dir):
     tokens = dict(rows_of(queries.training_mixture(spark, sample_dir).groupBy("domain").sum("n_tokens")))
     shares = {domain: own / sum(tokens.values()) for domain, own in tokens.items()}
-    assert shares == pytest.approx({"web": 0.45, "news": 0.3, "reference": 0.25}, abs=0.03)
+    assert shares == pytest.approx({"web": 0.45, "news": 0.3, "books": 0.25}, abs=0.03)
 
 
 def test_quality_verdicts_spare_good_documents(spark, sample_dir):
