@@ -37,7 +37,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals, and whether the rules calibrated for its language keep it."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     signals = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return quality.assess(docs, labels).select("doc_id", *signals, "base_failed", "kept", "failed_rules", "level", "risk_bound")
+    outcome = ["base_failed", "kept", "failed_rules", "level", "risk_bound"]
+    return quality.assess(docs, labels).select("doc_id", *signals, *outcome)
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
