@@ -61,18 +61,17 @@ class Timeline:
         day = F.col(TIME).cast("date")
         counted = rows if skewed_like is None else skewed_like
         dense_days = hot_keys(counted.withColumn("_day", day), [*keys, "_day"])
-        second = whole_seconds(TIME)
-        width = F.expr(f"ceil({DAY // SECOND} / coalesce({PIECES}, 1))")
-        sliced = (
-            placed.withColumn("_day", day)
-            .join(dense_days, [*keys, "_day"], "left")
-            .withColumn(_SLICE, second - second % (DAY // SECOND) % width)
-        )
+        marked = placed.withColumn("_day", day).join(dense_days, [*keys, "_day"], "left")
+        midnight = F.expr(f"unix_date(_day) * {DAY // SECOND}L")
+        second, width = whole_seconds(TIME) % (DAY // SECOND), F.expr(f"ceil({DAY // SECOND} / {PIECES})")
+        ordinary = marked.where(F.isnull(PIECES)).withColumn(_SLICE, midnight)
+        dense = marked.where(F.isnotnull(PIECES)).withColumn(_SLICE, midnight + second - second % width)
+
         # An ordinary day is shuffled once, to where its instants are both made and walked. On a dense day,
         # one instant may hold any number of rows, so these are reduced before they are brought together.
         slice_key = [*keys, _SLICE]
-        ordinary = sliced.where(F.isnull(PIECES)).repartition(*slice_key).groupBy(*slice_key, TIME).agg(*aggregates)
-        dense = sliced.where(F.isnotnull(PIECES)).groupBy(*slice_key, TIME).agg(*aggregates).repartition(*slice_key)
+        ordinary = ordinary.repartition(*slice_key).groupBy(*slice_key, TIME).agg(*aggregates)
+        dense = dense.groupBy(*slice_key, TIME).agg(*aggregates).repartition(*slice_key)
         self._instants = ordinary.union(dense)
         self._columns = [name for name in self._instants.columns if name != _SLICE]
 

@@ -1,7 +1,6 @@
 """One daily report over two stores, in which the graphs alone decide what is read from each."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorweave.functions.names import strip_prefix
 from sensorweave.functions.times import DAY

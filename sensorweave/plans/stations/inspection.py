@@ -6,6 +6,7 @@ from sensorweave.graph import RDF_TYPE, Triple, Var
 from sensorweave.plans.stations.mapping import (
     LINKS,
     SENSOR_TEMPLATE,
+    each_measurand,
     label_graph,
     measurement_series,
     read_station_graph,
@@ -32,7 +33,7 @@ def station_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor that each station gets for each measurand, with all its names."""
     stations = one_row_per_station(read_table(spark, data_dir, "stations"))
-    return sensors(stations, read_table(spark, data_dir, "measurands")).select(
+    return sensors(stations, each_measurand(read_table(spark, data_dir, "measurands"))).select(
         "station_id", "resource", "measurand", "id", station_iris()["station_id"].alias("station"), "sensor", "node"
     )
 

@@ -18,11 +18,11 @@ from sensorweave.graph import (
     category_labels,
     label_template,
 )
-from sensorweave.operators.lookups import lookup_rows, lookup_table
+from sensorweave.operators.lookups import lookup_rows
 from sensorweave.plans.stations.register import one_row_per_station
 from sensorweave.series import Federation, IdFormat, Links, SeriesView, WideTable
 from sensorweave.sources.database import DatabaseTable, Store
-from sensorweave.sources.tables import SCHEMAS, columns_of, read_parquet, read_table
+from sensorweave.sources.tables import columns_of, read_parquet, read_table
 
 NS = "http://example.org/"
 LINKS = Links(NS)
@@ -83,20 +83,25 @@ def station_iris() -> dict[str, Column]:
     }
 
 
-def sensors(stations: DataFrame, measurands: DataFrame) -> DataFrame:
-    """Each station's row once for each measurand, with that one's attributes and the names of its sensor and series.
+def each_measurand(measurands: DataFrame | None) -> Column:
+    """Gives a row once for each measurand, with its ``resource``, node, ``label`` and ``unit``.
 
-    The few measurands become a constant array, so stations are multiplied where they lie.
+    The few measurands become a constant array, so rows are multiplied where they lie.
     """
+    rows = MEASURANDS if measurands is None else lookup_rows(measurands[columns_of("measurands")], MAX_MEASURANDS)
     quantities = [
         {"resource": name, "measurand": NS + local_name, "label": label, "unit": unit}
-        for name, local_name, label, unit in lookup_rows(measurands.select(columns_of("measurands")), MAX_MEASURANDS)
+        for name, local_name, label, unit in rows
     ]
     declared = "array<struct<resource string, measurand string, label string, unit string>>"
+    return F.inline(F.from_json(F.lit(json.dumps(quantities)), declared))
+
+
+def sensors(stations: DataFrame, measurands: Column) -> DataFrame:
+    """Each station's row with :func:`each_measurand`, and the names of that sensor and its series."""
     series_id = EXTERNAL_ID.column("station_id", "resource")
-    return stations.select("*", F.inline(F.from_json(F.lit(json.dumps(quantities)), declared))).withColumns(
-        {"id": series_id, "sensor": mint_iri(NS, series_id), "node": mint_iri(NS + "ts/", series_id)}
-    )
+    names = {"id": series_id, "sensor": mint_iri(NS, series_id), "node": mint_iri(NS + "ts/", series_id)}
+    return stations.select("*", measurands).withColumns(names)
 
 
 def label_graph(register: DataFrame, iris: dict[str, Column]) -> MappedGraph:
@@ -112,15 +117,14 @@ def station_graph(register: DataFrame, measurands: DataFrame | None = None) -> M
     differing rows for one station is refused. A sensor's row carries what is known of its station, municipality
     and measurand, so most questions need no join. Only a type can have several labels, and is looked up.
     """
-    if measurands is None:
-        measurands = lookup_table(register.sparkSession, MEASURANDS, SCHEMAS["measurands"])
+    quantities, one_row = each_measurand(measurands), register.sparkSession.range(1, numPartitions=1)
     stations, place = one_row_per_station(register), label_template("municipality")
     arguments = station_iris() | {"municipality_label": F.col("municipality")}
     graph = STATION_TEMPLATE.expand(stations, arguments, keys=["station_id"], carrying=[place]).merge(
         label_graph(register, arguments),
-        MEASURAND_TEMPLATE.expand(measurands, {"measurand": mint_iri(NS, "local_name")}, keys=["measurand"]),
+        MEASURAND_TEMPLATE.expand(one_row.select(quantities), keys=["measurand"]),
         SENSOR_TEMPLATE.together_with(LINKS.template()).expand(
-            sensors(stations, measurands),
+            sensors(stations, quantities),
             arguments,
             keys=["sensor", "node"],
             carrying=[STATION_TEMPLATE, place, MEASURAND_TEMPLATE],
