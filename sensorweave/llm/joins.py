@@ -33,13 +33,18 @@ def split_by_filter(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataF
 def attach(rows: DataFrame, findings: DataFrame) -> DataFrame:
     """A left join on ``key`` with a stored table, in which rows that surely have no match skip the shuffle."""
     possible, others = split_by_filter(rows, findings, "key")
-    return possible.join(findings, "key", "left").unionByName(others, allowMissingColumns=True)
+    return possible.join(_hashed(findings), "key", "left").unionByName(others, allowMissingColumns=True)
 
 
 def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows, unchanged, whose ``key`` is not in the column of that name of the stored table ``unwanted``."""
     possible, others = split_by_filter(docs.select(key.alias("key"), F.struct("*").alias("row")), unwanted, "key")
-    return possible.join(unwanted, "key", "left_anti").unionByName(others).select("row.*")
+    return possible.join(_hashed(unwanted), "key", "left_anti").unionByName(others).select("row.*")
+
+
+def _hashed(findings: DataFrame) -> DataFrame:
+    """Findings grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort."""
+    return findings.hint("shuffle_hash")
 
 
 def unpack(rows: DataFrame, **columns: Column) -> DataFrame:
