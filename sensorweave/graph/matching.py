@@ -106,12 +106,12 @@ class DeliveredGraph(Graph):
         return sent.selectExpr("s", f"try_cast(o AS {kind.spark_type}) AS o").where("o IS NOT NULL")
 
 
-def bind(table: DataFrame, terms: Iterable[tuple[Term, str]]) -> DataFrame:
-    """Name columns after the variables set against them, and filter on the constants.
+def bind(table: DataFrame, terms: Iterable[tuple[Term, str]], *required: Column) -> DataFrame:
+    """Name columns after the variables set against them, and filter on the constants and what is ``required``.
 
     A variable that is set against two columns requires them to be equal.
     """
-    columns, conditions = {}, []
+    columns, conditions = {}, list(required)
     for term, column in dict.fromkeys(terms):
         if isinstance(term, Const):
             conditions.append(F.col(column) == term.column())

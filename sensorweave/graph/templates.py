@@ -235,9 +235,9 @@ class _SameRow:
         return True
 
     def bindings(self) -> Bindings:
-        rows = self._part.rows.where(" AND ".join(self._conditions)) if self._conditions else self._part.rows
+        condition = [F.expr(" AND ".join(self._conditions))] if self._conditions else []
         crowded = (term.name for term, column in self._terms if isinstance(term, Var) and column not in self._part.keys)
-        return Bindings(bind(rows, self._terms), frozenset(crowded))
+        return Bindings(bind(self._part.rows, self._terms, *condition), frozenset(crowded))
 
 
 class MappedGraph(Graph):
@@ -277,8 +277,8 @@ class MappedGraph(Graph):
     def _edges(self, sources: Sequence[_Source], kind: Kind) -> DataFrame:
         if not sources:
             return empty_table(self._parts[0].rows.sparkSession, f"s string, o {kind.spark_type}")
-        pairs = [part.rows.select(*part.columns(triple)) for part, triple in sources]
-        edges = reduce(DataFrame.union, pairs).toDF("s", "o")
+        ends = [(part.rows, *part.columns(triple)) for part, triple in sources]
+        edges = reduce(DataFrame.union, [rows.selectExpr(f"`{s}` AS s", f"`{o}` AS o") for rows, s, o in ends])
         return edges if _is_set(sources) else edges.distinct()
 
     def _bindings(self, patterns: Sequence[Triple]) -> list[Bindings]:

@@ -1,6 +1,8 @@
 """From the register to a graph of stations and sensors, with the measurement table as its series."""
 
 import json
+from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +76,8 @@ SENSOR_TEMPLATE = _entity_template(
 ).with_inverse(NS + "installedAt", NS + "hasSensor")
 
 
-def station_iris() -> dict[str, Column]:
+@cache
+def station_iris() -> Mapping[str, Column]:
     """The nodes that a register row names, by the column that each is made from."""
     return {
         "station_id": mint_iri(NS, "station_id"),
@@ -83,6 +86,12 @@ def station_iris() -> dict[str, Column]:
     }
 
 
+@cache
+def _sensor_names() -> Mapping[str, Column]:
+    series_id = EXTERNAL_ID.column("station_id", "resource")
+    return {"id": series_id, "sensor": mint_iri(NS, series_id), "node": mint_iri(NS + "ts/", series_id)}
+
+
 def each_measurand(measurands: DataFrame | None) -> Column:
     """Gives a row once for each measurand, with its ``resource``, node, ``label`` and ``unit``.
 
@@ -99,13 +108,12 @@ def each_measurand(measurands: DataFrame | None) -> Column:
 
 def sensors(stations: DataFrame, measurands: Column) -> DataFrame:
     """Each station's row with :func:`each_measurand`, and the names of that sensor and its series."""
-    series_id = EXTERNAL_ID.column("station_id", "resource")
-    names = {"id": series_id, "sensor": mint_iri(NS, series_id), "node": mint_iri(NS + "ts/", series_id)}
-    return stations.select("*", measurands).withColumns(names)
+    return stations.select("*", measurands).withColumns(_sensor_names())
 
 
-def label_graph(register: DataFrame, iris: dict[str, Column]) -> MappedGraph:
-    """Every spelling of a municipality or station type as a label of its node among the ``iris``."""
+def label_graph(register: DataFrame) -> MappedGraph:
+    """Every spelling of a municipality or station type as a label of its node."""
+    iris = station_iris()
     places, types = (category_labels(register, name, iris[name]) for name in ("municipality", "station_type"))
     return places.merge(types)
 
@@ -119,9 +127,9 @@ def station_graph(register: DataFrame, measurands: DataFrame | None = None) -> M
     """
     quantities, one_row = each_measurand(measurands), register.sparkSession.range(1, numPartitions=1)
     stations, place = one_row_per_station(register), label_template("municipality")
-    arguments = station_iris() | {"municipality_label": F.col("municipality")}
+    arguments = {**station_iris(), "municipality_label": F.col("municipality")}
     graph = STATION_TEMPLATE.expand(stations, arguments, keys=["station_id"], carrying=[place]).merge(
-        label_graph(register, arguments),
+        label_graph(register),
         MEASURAND_TEMPLATE.expand(one_row.select(quantities), keys=["measurand"]),
         SENSOR_TEMPLATE.together_with(LINKS.template()).expand(
             sensors(stations, quantities),

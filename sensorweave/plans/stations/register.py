@@ -27,13 +27,13 @@ def read_register(spark: SparkSession, path: str, file_format: str = "parquet")
 
 def one_row_per_station(register: DataFrame) -> DataFrame:
     """The register without repeats. A job that reads this fails if two rows of a station differ."""
-    attributes = f"struct({', '.join(columns_of('stations')[1:])})"
-    agreed = f"""if(min({attributes}) = max({attributes}), min({attributes}),
-        raise_error(concat('the register has differing rows for station ', station_id))) AS agreed"""
     # Adding zero makes one value of 0.0 and -0.0, which compare equal but are written differently.
-    unsigned = {name: F.expr(f"{name} + 0D") for name in ("latitude", "longitude")}
-    stations = register.where("station_id IS NOT NULL").withColumns(unsigned).groupBy("station_id")
-    return stations.agg(F.expr(agreed)).selectExpr("station_id", "agreed.*")
+    _, *names = columns_of("stations")
+    values = (f"{name} + 0D AS {name}" if name in ("latitude", "longitude") else name for name in names)
+    attributes = f"struct({', '.join(values)})"
+    agreed = f"""if(station_id IS NULL OR min({attributes}) = max({attributes}), min({attributes}),
+        raise_error(concat('the register has differing rows for station ', station_id))) AS agreed"""
+    return register.groupBy("station_id").agg(F.expr(agreed)).selectExpr("station_id", "agreed.*")
 
 
 def complete_stations(register: DataFrame) -> DataFrame:
