@@ -104,7 +104,7 @@ class Similarity:
         """The members of a cell that are in a pair which the signatures cannot rule out, with their ``partners``.
 
         Pairs are made of a ``left`` and a ``right`` member in different components. A pair belongs to the first band
-        in which it meets. If a member lists ``bands``, its pairs of other bands are left to other cells.
+        in which it meets, and is left to another cell if both its members list ``bands`` without that one.
         """
         names = ("doc_id", "component", "n_shingles", "left", "right")
         ids, components, sizes, is_left, is_right = (np.array([member[name] for member in cell]) for name in names)
@@ -129,7 +129,8 @@ class Similarity:
         for member, own in zip(cell, listed):
             own[member["bands"] or slice(None)] = True
         meets = keys[left] == keys[right]
-        return meets.any(axis=2) & listed[left, meets.argmax(axis=2)]
+        first = meets.argmax(axis=2)
+        return meets.any(axis=2) & (listed[left, first] | listed[right, first])
 
     def survivors(self, signatures: np.ndarray, ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those pairs of rows of ``signatures`` that have enough matches at every checkpoint."""
@@ -157,10 +158,9 @@ class Similarity:
                 member["component"] = merged_into[member["component"]]
             return member["component"]
 
-        for member in (member for member in cell if member["partners"]):
-            own = self.shingles(member["text"])
+        for member in cell:
             for partner in (partner for doc_id in member["partners"] for partner in by_id[doc_id]):
-                if root(member) != root(partner) and self.are_alike(own, set_of(partner["text"])):
+                if root(member) != root(partner) and self.are_alike(set_of(member["text"]), set_of(partner["text"])):
                     yield {"s": root(member), "o": root(partner)}
                     merged_into[root(member)] = root(partner)
 

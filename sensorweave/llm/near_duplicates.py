@@ -4,9 +4,9 @@ Equal texts are collapsed first. The others fall into one bucket for each band o
 pivot is its member with the smallest id, and the other members of all the buckets of one pivot are its crowd.
 Documents that share many buckets thus travel together only once.
 
-The first pass holds each crowd against its pivot, which joins a large group of near copies with linear work.
-The second compares the pairs of a crowd that share a bucket and are still in different components, so no
-candidate is lost. Both run in cells of bounded size.
+Comparisons run in cells of bounded size. The first pass cuts each crowd into blocks, and compares within each
+block and with the pivot. That settles every small crowd, and joins a large group of near copies with linear work.
+The second takes the pairs of a large crowd that are still in different components, so no candidate is lost.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -45,14 +45,12 @@ def find_components(
     sketched = map_column(texts.withColumn("digest", digest(F.col("text"))), "text", similarity.sketch, _SKETCH_FIELDS)
     sketches = materialize(sketched, "signatures")
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    members = _crowds(linkable, similarity).withColumn(
-        "load", F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // block_documents))
-    )
-    suspects = _suspects(texts, members, similarity)
+    crowds = _crowds(linkable, similarity)
+    suspects, members = _suspects(texts, crowds, similarity), _with_blocks(crowds, block_documents)
 
-    pivot_links = _links(_pivot_cells(members), suspects, similarity)
-    roots = component_roots(pivot_links.union(_copy_links(linkable))).toDF("doc_id", "root")
-    others = _with_component(members.where("size > 2"), roots)
+    first_links = _links(_block_cells(members), suspects, similarity)
+    roots = component_roots(first_links.union(_copy_links(linkable))).toDF("doc_id", "root")
+    others = _with_component(members.where("blocks > 1"), roots)
     merged = component_roots(_links(_remaining_cells(others), suspects, similarity)).toDF("component", "root")
 
     labelled = _with_component(sketches.select("doc_id", "n_shingles"), roots)
@@ -81,7 +79,7 @@ def _copy_links(sketches: DataFrame) -> DataFrame:
 
 
 def _crowds(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of each ``pivot``'s crowd, with the ``bands`` that put them there and the largest bucket ``size``."""
+    """The members of each ``pivot``'s crowd, with the ``bands`` that put them there."""
     distinct = sketches.groupBy("digest", "n_shingles", "signature").agg(F.min("doc_id").alias("doc_id"))
     width = similarity.band_values
     banded = distinct.selectExpr("*", f"explode(sequence(0, {similarity.bands - 1})) AS band").selectExpr(
@@ -93,27 +91,38 @@ def _crowds(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         join_summary(banded, shared, ["bucket"], "size")
         .where("doc_id <> pivot")
         .groupBy("pivot", "doc_id")
-        .agg(F.max("n_shingles").alias("n_shingles"), F.max("size").alias("size"), F.collect_set("band").alias("bands"))
+        .agg(F.max("n_shingles").alias("n_shingles"), F.collect_set("band").alias("bands"))
     )
     return materialize(members, "crowds")
 
 
-def _suspects(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+def _suspects(texts: DataFrame, crowds: DataFrame, similarity: Similarity) -> DataFrame:
     """Text and signature of the documents that share a bucket, set aside so that the corpus is read just once more."""
-    ids = members.selectExpr("explode(array(doc_id, pivot)) AS doc_id")
+    ids = crowds.selectExpr("explode(array(doc_id, pivot)) AS doc_id")
     possible, _ = split_by_filter(texts, ids, "doc_id")
     found = possible.distinct().join(ids.distinct(), "doc_id", "left_semi")
     sketched = map_column(found, "text", similarity.sketch, _SKETCH_FIELDS, keep=True)
     return materialize(sketched.where("n_shingles > 0"), "suspects")
 
 
-def _pivot_cells(members: DataFrame) -> DataFrame:
-    """Cells of a pivot and one block of its crowd."""
-    spokes = members.withColumn("blocks", F.expr(f"ceil(size * load / {BLOCK_SHINGLES})"))
-    cell = "xxhash64(pivot, blocks, pmod(xxhash64(doc_id), blocks)) AS cell"
-    ends = spokes.selectExpr(cell, "pivot", "explode(array(doc_id, pivot)) AS doc_id").distinct()
-    sides = ["doc_id <> pivot AS left", "doc_id = pivot AS right"]
-    return ends.selectExpr("cell", "doc_id", "doc_id AS component", "CAST(NULL AS array<int>) AS bands", *sides)
+def _with_blocks(crowds: DataFrame, block_documents: int) -> DataFrame:
+    """Add the ``load`` that each member puts on a block, and the number of ``blocks`` that its crowd fills."""
+    lightest = BLOCK_SHINGLES // block_documents
+    members = crowds.withColumn("load", F.expr(f"least(greatest(n_shingles, {lightest}), {BLOCK_SHINGLES})"))
+    sizes = members.groupBy("pivot").agg(F.expr(f"ceil(sum(load) / {BLOCK_SHINGLES}) AS blocks"))
+    large = materialize(sizes.where("blocks > 1"), "large-crowds")
+    return spread_join(members, large, ["pivot"], "left", repeats=False).fillna({"blocks": 1})
+
+
+def _block_cells(members: DataFrame) -> DataFrame:
+    """Cells of one block of a crowd, and its pivot."""
+    placed = members.withColumn("cell", F.expr("xxhash64(pivot, pmod(xxhash64(pivot, doc_id), blocks))"))
+    pivots = placed.selectExpr("cell", "pivot AS doc_id", "false AS left").distinct()
+    return (
+        placed.selectExpr("cell", "doc_id", "bands", "true AS left")
+        .unionByName(pivots, allowMissingColumns=True)
+        .selectExpr("*", "true AS right", "doc_id AS component")
+    )
 
 
 def _remaining_cells(members: DataFrame) -> DataFrame:

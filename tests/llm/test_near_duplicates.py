@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sensorweave.llm import near_duplicates
 from sensorweave.llm.minhash import Similarity
 from sensorweave.llm.near_duplicates import drop_near_duplicates, find_components
 from sensorweave.llm.words import WORD_PATTERN
@@ -82,6 +83,22 @@ def test_crowds_around_the_threshold_equal_brute_force(request, width, session,
     assert 20 < sum(kept for *_, kept in found) < 150
 
 
+def test_a_large_group_is_settled_in_bounded_cells_without_a_second_pass(spark, monkeypatch):
+    draws, text, passes, per_cell = random.Random(1), prose(1, 100), [], near_duplicates._per_cell
+
+    def counting(members, function, fields):
+        passes.append([size for _, size in members.groupBy("cell").count().collect()])
+        return per_cell(members, function, fields)
+
+    # The smallest id lies at the edge of the group, so that few members are close enough to the pivot itself.
+    rows = [(n, _edited(text, draws.randint(0, 4) if n else 5, draws)) for n in range(1_500)]
+    monkeypatch.setattr(near_duplicates, "_per_cell", counting)
+    found = find_components(documents(spark, rows), Similarity(2), block_documents=64)
+    assert sorted_rows(found.select("component_id").distinct()) == [(0,)]
+    assert max(passes[0]) < 2 * 64
+    assert passes[2:] == [[], []]
+
+
 def test_the_threshold_is_inclusive(spark):
     words = prose(1, 101).split()
     rows = [(1, " ".join(words)), (2, " ".join(words[:81]).upper().replace("É", "é")), (3, " ".join(words[21:]))]
