@@ -4,17 +4,20 @@ Each stage takes the session, all that the stage before it kept, and the data fo
 columns of ``documents`` and leave out any others. An empty table passes through all stages as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorweave.llm import boilerplate, bpe, mixing, near_duplicates, quality
 from sensorweave.llm.settings import TRAINING_MIX, TRAINING_TOKENIZER, domain_of
 from sensorweave.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
+from sensorweave.session import start_session
 from sensorweave.workspace import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the rules reject, calibrated on the folder's labels. Null and empty texts go, and repeated rows alike."""
+    """Drop what the rules, calibrated on the folder's labels, reject. Null and empty texts go; repeats fare alike."""
     return quality.drop_rejected(docs.select(DOCUMENT_COLUMNS), read_corpus_table(spark, sf_dir, "labels"))
 
 
@@ -38,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The packed token ids of each row, none for a null text, and a digest of the text that they decode to."""
-    decoded = bpe.decode(bpe.encode(docs, TRAINING_TOKENIZER), TRAINING_TOKENIZER)
+    decoded = bpe.encode(docs, TRAINING_TOKENIZER, decoded=True)
     return decoded.selectExpr("doc_id", "n_tokens", "ids", "sha2(text, 256) AS decoded_sha256")
 
 
@@ -57,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    arguments = parser.parse_args()
+    run(start_session(), arguments.data_dir).write.parquet(arguments.output)
