@@ -144,25 +144,26 @@ class Similarity:
         return ones, others
 
     def confirm(self, cell: list[dict]) -> Iterator[dict]:
-        """Links ``s``, ``o`` between the components of members whose full sets are alike.
+        """A link from each component ``s`` to the smallest, ``o``, that members with alike sets connect it to.
 
-        A pair is skipped if earlier links already connect it, so a cell gives fewer links than it has members.
+        A pair is skipped if it is connected already, and a cell gives fewer links than it has members.
         """
         by_id, merged_into = defaultdict(list), {}
         for member in cell:
             by_id[member["doc_id"]].append(member)
         set_of = cache(self.shingles)
 
-        def root(member: dict) -> int:
-            while member["component"] in merged_into:
-                member["component"] = merged_into[member["component"]]
-            return member["component"]
+        def root(component: int) -> int:
+            while component in merged_into:
+                component = merged_into[component]
+            return component
 
         for member in cell:
             for partner in (partner for doc_id in member["partners"] for partner in by_id[doc_id]):
-                if root(member) != root(partner) and self.are_alike(set_of(member["text"]), set_of(partner["text"])):
-                    yield {"s": root(member), "o": root(partner)}
-                    merged_into[root(member)] = root(partner)
+                one, other = root(member["component"]), root(partner["component"])
+                if one != other and self.are_alike(set_of(member["text"]), set_of(partner["text"])):
+                    merged_into[max(one, other)] = min(one, other)
+        yield from ({"s": component, "o": root(component)} for component in merged_into)
 
     def shingles(self, text: str) -> set[bytes]:
         """The full set of a text."""

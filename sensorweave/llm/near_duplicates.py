@@ -1,4 +1,4 @@
-"""Grouping near-duplicate documents, without ever listing the pairs within a group.
+"""Grouping near-duplicate documents, with work that stays linear in the size of a group.
 
 Equal texts are collapsed first. The others fall into one bucket for each band of their signature. A bucket's
 pivot is its member with the smallest id, and the other members of all the buckets of one pivot are its crowd.
