@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 # Working arrays take some tens of bytes for each byte of text, so this sets a task's memory.
 SLICE_BYTES = 2 << 20
 ROWS_PER_OUTPUT = 256
+# Just under two slices, since a batch ends with the row that crosses its limit.
+BATCH_BYTES = 4_000_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -25,6 +28,22 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         start = stop
 
 
+def map_in_arrow(rows: DataFrame, function: Callable[[Iterable], Iterator], schema: StructType) -> DataFrame:
+    """``mapInArrow`` with little memory outside the heap.
+
+    Spark's own Arrow batches hold up to 64 MB, of which the JVM and Python keep several copies. Unless the
+    session has chosen a size, it gets ``BATCH_BYTES``. A worker hands back its buffers after each task.
+    """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_column(
     rows: DataFrame, column: str, function: Callable[[pa.Array], Sequence], fields: str, *, keep: bool = False
 ) -> DataFrame:
@@ -42,7 +61,7 @@ def map_column(
                 computed = [pa.array(values, kind) for values, kind in zip(function(part[column]), types, strict=True)]
                 yield pa.record_batch([*(part[name] for name in names[: -len(types)]), *computed], names=names)
 
-    return rows.mapInArrow(run, schema)
+    return map_in_arrow(rows, run, schema)
 
 
 def map_rows(rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[dict]], fields: str) -> DataFrame:
@@ -73,7 +92,7 @@ def map_batches(
         if waiting:
             yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    return map_in_arrow(rows, run, schema)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

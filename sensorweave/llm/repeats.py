@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorweave.llm.batches import map_rows, slices
+from sensorweave.llm.batches import map_in_arrow, map_rows, slices
 from sensorweave.llm.joins import document_key, split_by_filter
 from sensorweave.llm.words import Words, hashes_of, window_hashes
 from sensorweave.operators.skew import join_summary
@@ -126,7 +126,7 @@ def _occurrences(ranked: DataFrame, units: Units) -> DataFrame:
             yield pa.record_batch({"key": part["key"].take(owner), "rank": part["rank"].take(owner), **columns})
 
     added = StructType.fromDDL("digest binary, start int, end int, again boolean")
-    return ranked.mapInArrow(run, StructType([*ranked.drop("text").schema, *added]))
+    return map_in_arrow(ranked, run, StructType([*ranked.drop("text").schema, *added]))
 
 
 def _cut_out(rows: Iterator[dict]) -> Iterator[dict]:
