@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sensorweave.llm.batches import PerWorker, flat_bytes, map_column, map_rows
 from sensorweave.llm.joins import digest
-from sensorweave.llm.pretokens import ID_TYPE, PretokenEncoder, load_definition
+from sensorweave.llm.pretokens import CACHE_ENTRIES, ID_TYPE, PretokenEncoder, load_definition
 
 FIRST_WINDOW_CHARS = 128
 # More tokens than the spelling of any special token or contraction can take.
@@ -25,17 +25,25 @@ AGREEING_TOKENS = 24
 Encoded = tuple[str, np.ndarray]
 
 
-def encode(docs: DataFrame, tokenizer_file: str, *, leaf_chars: int = 16_384, decoded: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    tokenizer_file: str,
+    *,
+    leaf_chars: int = 16_384,
+    decoded: bool = False,
+    cache_entries: int = CACHE_ENTRIES,
+) -> DataFrame:
     """``doc_id``, ``n_tokens`` and the packed ``ids`` of each whole text, with no special tokens added.
 
     A text that is longer than a leaf is halved again and again, also in the middle of a word. Its leaves are
     dealt out over the cluster, encoded there, and put together pair by pair with ``concatenate``. Shorter
     texts are encoded where they are read. ``decoded`` adds the ``text`` that ``decode`` would, in the same worker.
+    Each worker remembers up to ``cache_entries`` pre-tokens, at about 200 bytes each; no id depends on that.
 
     A null text is encoded as an empty one. Every row gives one row, whether repeated or without an id, and no
     rows give none. Other columns are ignored.
     """
-    codec = PerWorker(docs.sparkSession, Codec, load_definition(tokenizer_file))
+    codec = PerWorker(docs.sparkSession, Codec, load_definition(tokenizer_file), cache_entries)
     fields = "ids binary, text string" if decoded else "ids binary"
 
     def finished(ids: pa.Array) -> list[pa.Array]:

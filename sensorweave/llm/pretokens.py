@@ -34,7 +34,8 @@ def load_definition(file: str) -> str:
 class PretokenEncoder:
     """A tokenizer without truncation, padding and added special tokens, behind a bounded cache of pre-tokens."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cache_entries: int = CACHE_ENTRIES):
+        self._cache_entries = cache_entries
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -77,7 +78,7 @@ class PretokenEncoder:
         found = list(map(self._cache.get, spelled))
         missing = [at for at, ids in enumerate(found) if ids is None]
         for start in range(0, len(missing), PIECES_PER_CALL):
-            if len(self._cache) >= CACHE_ENTRIES:
+            if len(self._cache) >= self._cache_entries:
                 self._cache.clear()
             some = missing[start : start + PIECES_PER_CALL]
             for at, ids in zip(some, self._encode_each([spelled[at].decode() for at in some])):

@@ -59,8 +59,9 @@ def test_a_join_encodes_only_a_window_again(encoder):
     assert max(map(len, windows)) <= 512
 
 
-def test_a_full_cache_changes_no_id(encoder, monkeypatch):
-    monkeypatch.setattr(pretokens, "CACHE_ENTRIES", 10)
+@pytest.mark.parametrize("file", FILES)
+def test_a_full_cache_changes_no_id(file, monkeypatch):
+    encoder = PretokenEncoder(load_definition(file), cache_entries=10)
     monkeypatch.setattr(pretokens, "PIECES_PER_CALL", 7)
     text = prose(3, 200)
     assert encoder.encode(pa.array([text]))[0].as_py() == encoder.encode_plainly(text).tobytes()
