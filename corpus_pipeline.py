@@ -15,6 +15,9 @@ from sensorweave.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
 from sensorweave.session import start_session
 from sensorweave.workspace import materialize
 
+# The earlier stages leave the executors' heaps at their largest, so encoding trades some speed for memory.
+CACHED_PRETOKENS = 150_000
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the rules, calibrated on the folder's labels, reject. Null and empty texts go; repeats fare alike."""
@@ -41,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The packed token ids of each row, none for a null text, and a digest of the text that they decode to."""
-    decoded = bpe.encode(docs, TRAINING_TOKENIZER, decoded=True)
+    decoded = bpe.encode(docs, TRAINING_TOKENIZER, decoded=True, cache_entries=CACHED_PRETOKENS)
     return decoded.selectExpr("doc_id", "n_tokens", "ids", "sha2(text, 256) AS decoded_sha256")
 
 
