@@ -1,7 +1,7 @@
 """Removing lines and passages that the corpus has already had, by hashing units of text."""
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,10 @@ from sensorweave.workspace import materialize
 DIGEST_BYTES = 12
 _SPANS = "array<struct<start: int, end: int, first_doc_id: long>>"
 RESULT_FIELDS = f"doc_id long, text string, removed_chars long, removed_spans {_SPANS}"
+# ``word`` is where a window begins, and null for a line. ``again`` says that the same text has had the unit before.
+UNIT_FIELDS = "digest binary, start int, end int, word int, again boolean"
+
+Found = tuple[np.ndarray, dict[str, pa.Array]]
 
 
 @dataclass(frozen=True)
@@ -31,8 +35,8 @@ class Units:
 
     A passage pasted into the middle of a line changes that line's hash. So, unless ``passage_words`` is None,
     some windows of ``window_words`` words are units too. They are picked by their content (winnowing, Schleimer
-    et al., 2003), such that all copies of a passage of ``passage_words`` words have one in common. The windows
-    cover such a passage but for at most ``passage_words - window_words`` words at either end.
+    et al., 2003), such that all copies of a passage of ``passage_words`` words have one in common. They cover
+    such a passage but for a ``fringe`` at either end, where all windows are hashed once the passage has been found.
 
     Units are compared as sequences of words in NFKC form and lower case, without the punctuation around them.
     """
@@ -46,28 +50,25 @@ class Units:
         if self.passage_words is not None and self.passage_words < self.window_words:
             raise ValueError("a passage must be at least as long as a window")
 
-    def find(self, texts: pa.Array) -> tuple[np.ndarray, dict[str, pa.Array]]:
-        """For each unit: the index of its text, and ``digest``, ``start``, ``end`` and whether it comes ``again``."""
+    @property
+    def fringe(self) -> int:
+        """The most words at either end of a passage that its picked windows can leave out."""
+        return 0 if self.passage_words is None else self.passage_words - self.window_words
+
+    def find(self, texts: pa.Array) -> Found:
+        """For each line and each picked window: the index of its text, and the ``UNIT_FIELDS``."""
         words = Words(texts)
-        spelled = pc.utf8_lower(pc.utf8_normalize(words.vocabulary.cast(pa.large_string()), "NFKC"))
-        hashes = hashes_of(pc.ascii_trim(spelled, string.punctuation))[words.codes]
-        first, stop = np.concatenate([self._lines(words), self._windows(words, hashes)], axis=1)
-        sequence = memoryview(hashes)
-        digests = [xxhash.xxh3_128_digest(sequence[a:b])[:DIGEST_BYTES] for a, b in zip(first.tolist(), stop.tolist())]
-        digests, owner = pa.array(digests, pa.binary()), words.text_of[first]
-
-        _, kinds = np.unique(owner * len(owner) + digests.dictionary_encode().indices.to_numpy(), return_inverse=True)
-        earliest_stop = np.full(len(kinds), len(hashes))
-        np.minimum.at(earliest_stop, kinds, stop)
-        origin, start, end = words.characters_before(
-            np.array([words.text_bounds[owner], words.starts[first], words.ends[stop - 1]])
-        )
-        return owner, {
-            "digest": digests,
-            "start": pa.array(start - origin, pa.int32()),
-            "end": pa.array(end - origin, pa.int32()),
-            "again": pa.array(first >= earliest_stop[kinds]),
-        }
+        hashes = _normalised_hashes(words)
+        lines, windows = self._lines(words), self._windows(words, hashes)
+        first, stop = np.concatenate([lines, windows], axis=1)
+        return _described(words, hashes, first, stop, is_line=np.arange(len(first)) < lines.shape[1])
+
+    def windows_at(self, texts: pa.Array, places: pa.ListArray) -> Found:
+        """The same for the windows that begin at the listed words of each text and lie within it."""
+        words, owner = Words(texts), pc.list_parent_indices(places).to_numpy()
+        first = words.bounds[owner] + places.flatten().to_numpy()
+        first = first[(first >= words.bounds[owner]) & (first + self.window_words <= words.bounds[owner + 1])]
+        return _described(words, _normalised_hashes(words), first, first + self.window_words)
 
     def _lines(self, words: Words) -> np.ndarray:
         """The first word of each line or paragraph that is long enough, and the word after its last."""
@@ -81,8 +82,7 @@ class Units:
         """The same for the window with the lowest hash in each possible passage."""
         if self.passage_words is None or len(hashes) < self.passage_words:
             return np.empty((2, 0), np.int64)
-        per_passage = self.passage_words - self.window_words + 1
-        choices = sliding_window_view(window_hashes(hashes, self.window_words), per_passage)
+        choices = sliding_window_view(window_hashes(hashes, self.window_words), self.fringe + 1)
         passages = words.window_starts(self.passage_words)
         picked = np.zeros(len(hashes), bool)
         for some in np.array_split(passages, 1 + len(passages) // 10_000):
@@ -90,6 +90,34 @@ class Units:
         return np.flatnonzero(picked) + np.array([[0], [self.window_words]])
 
 
+def _normalised_hashes(words: Words) -> np.ndarray:
+    spelled = pc.utf8_lower(pc.utf8_normalize(words.vocabulary.cast(pa.large_string()), "NFKC"))
+    return hashes_of(pc.ascii_trim(spelled, string.punctuation))[words.codes]
+
+
+def _described(
+    words: Words, hashes: np.ndarray, first: np.ndarray, stop: np.ndarray, is_line: np.ndarray | None = None
+) -> Found:
+    """The units that reach from the words ``first`` up to the words ``stop``."""
+    sequence = memoryview(hashes)
+    digests = [xxhash.xxh3_128_digest(sequence[a:b])[:DIGEST_BYTES] for a, b in zip(first.tolist(), stop.tolist())]
+    digests, owner = pa.array(digests, pa.binary()), words.text_of[first]
+
+    _, kinds = np.unique(owner * len(owner) + digests.dictionary_encode().indices.to_numpy(), return_inverse=True)
+    earliest_stop = np.full(len(kinds), len(hashes))
+    np.minimum.at(earliest_stop, kinds, stop)
+    origin, start, end = words.characters_before(
+        np.array([words.text_bounds[owner], words.starts[first], words.ends[stop - 1]])
+    )
+    return owner, {
+        "digest": digests,
+        "start": pa.array(start - origin, pa.int32()),
+        "end": pa.array(end - origin, pa.int32()),
+        "word": pa.array(first - words.bounds[owner], pa.int32(), mask=is_line),
+        "again": pa.array(first >= earliest_stop[kinds]),
+    }
+
+
 def remove_repeats(docs: DataFrame, units: Units = Units(), *, rank_by: str | None = None) -> DataFrame:
     """Keep the earliest occurrence of each unit in the corpus, and cut the others out.
 
@@ -103,30 +131,71 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), *, rank_by: str | No
     doc_id = F.col("doc_id").cast("long")
     rank = F.struct(F.isnull(rank_by), F.col(rank_by).alias("by"), doc_id.alias("doc_id")) if rank_by else doc_id
     ranked = docs.select(document_key(), F.when(doc_id.isNotNull(), rank).alias("rank"), "text")
-    found = materialize(_occurrences(ranked, units), "units")
-    counted = found.groupBy("digest").agg(F.min("rank").alias("first"), F.count("*").alias("copies"))
-    repeated = materialize(counted.where("copies > 1"), "repeated-units")
+    shared = materialize(_shared(_occurrences(ranked, units.find)), "shared-units")
+    if units.fringe:
+        fringes = materialize(_fringes(shared, units), "fringes")
+        possible, _ = split_by_filter(ranked, fringes, "key")
+        fringed = possible.join(fringes.hint("shuffle_hash"), "key")
+        shared = shared.unionByName(_shared(_occurrences(fringed, units.windows_at)))
     span = F.struct("start", "end", F.col("first.doc_id" if rank_by else "first").alias("first_doc_id"))
-    cuts = materialize(
-        join_summary(found, repeated, ["digest"], "copies")
-        .where("again OR NOT rank <=> first")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(span)).alias("spans")),
-        "repeated-spans",
-    )
+    spans = shared.where("later").groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    cuts = materialize(spans, "repeated-spans")
     possible, others = split_by_filter(ranked.drop("rank"), cuts, "key")
     cut = map_rows(possible.join(cuts, "key", "left").select("key.doc_id", "text", "spans"), _cut_out, RESULT_FIELDS)
     return cut.union(others.selectExpr("key.doc_id", "text", "0L", f"CAST(array() AS {_SPANS})"))
 
 
-def _occurrences(ranked: DataFrame, units: Units) -> DataFrame:
+def _occurrences(ranked: DataFrame, find: Callable[..., Found]) -> DataFrame:
+    """``key`` and ``rank`` with each unit that ``find`` gives for the columns after these two."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, "text")):
-            owner, columns = units.find(part["text"])
-            yield pa.record_batch({"key": part["key"].take(owner), "rank": part["rank"].take(owner), **columns})
+            keys, ranks, *arguments = part.columns
+            owner, columns = find(*arguments)
+            yield pa.record_batch({"key": keys.take(owner), "rank": ranks.take(owner), **columns})
 
-    added = StructType.fromDDL("digest binary, start int, end int, again boolean")
-    return map_in_arrow(ranked, run, StructType([*ranked.drop("text").schema, *added]))
+    return map_in_arrow(ranked, run, StructType([*ranked.schema[:2], *StructType.fromDDL(UNIT_FIELDS)]))
+
+
+def _shared(occurrences: DataFrame) -> DataFrame:
+    """The occurrences of units with several ``copies``, with the ``first`` rank and whether they are ``later``."""
+    found = materialize(occurrences, "units")
+    counted = found.groupBy("digest").agg(F.min("rank").alias("first"), F.count("*").alias("copies"))
+    repeated = materialize(counted.where("copies > 1"), "repeated-units")
+    possible, _ = split_by_filter(found, repeated, "digest")
+    return (
+        join_summary(possible, repeated, ["digest"], "copies")
+        .withColumn("later", F.expr("again OR NOT rank <=> first"))
+        .drop("rank", "again")
+    )
+
+
+def _fringes(shared: DataFrame, units: Units) -> DataFrame:
+    """The ``places`` in each document of the windows that tell how far its shared passages really reach.
+
+    Repeated windows that touch form a run. Those near its ends are shifted outwards word by word, and the same
+    shifts are made wherever else such a window occurs.
+    """
+    windows = shared.where("word IS NOT NULL").select("key", "word", "digest", "copies", "later")
+    in_order, fringe = Window.partitionBy("key").orderBy("word"), units.fringe
+    touches = F.col("word") - F.lag("word").over(in_order) <= units.window_words
+    ends = (
+        windows.where("later")
+        .distinct()
+        .withColumn("run_first", F.max(F.when(touches, None).otherwise(F.col("word"))).over(in_order))
+        .withColumn("run_last", F.max("word").over(Window.partitionBy("key", "run_first")))
+        .where(f"word - {fringe} < run_first OR word + {fringe} > run_last")
+        .selectExpr("*", f"explode(sequence(-{fringe}, {fringe})) AS shift")
+        .where("word + shift >= 0 AND word + shift NOT BETWEEN run_first AND run_last")
+        .groupBy("digest", "copies")
+        .agg(F.collect_set("shift").alias("shifts"))
+    )
+    return (
+        join_summary(windows.select("key", "word", "digest"), materialize(ends, "run-ends"), ["digest"], "copies")
+        .selectExpr("key", "word", "explode(shifts) AS shift")
+        .groupBy("key")
+        .agg(F.expr("collect_set(word + shift) AS places"))
+    )
 
 
 def _cut_out(rows: Iterator[dict]) -> Iterator[dict]:

@@ -1,5 +1,7 @@
 """Lines and passages that the corpus has already had."""
 
+import random
+
 import pyarrow as pa
 import pytest
 
@@ -42,8 +44,38 @@ def test_passages_inside_lines_are_cut_and_their_surroundings_are_not(spark):
     assert [bool(row.removed_spans) for row in cleaned] == [False, *[True] * 7, False]
     for (_, text), row in zip(rows[1:], cleaned[1:]):
         (span,) = row.removed_spans
-        assert text[span.start : span.end] in passage
-        assert len(text[span.start : span.end].split()) >= 120 - 2 * 18
+        assert (text[span.start : span.end], span.first_doc_id) == (passage, 1)
+
+
+def _words_in_repeated_runs(texts: list[list[str]], width: int) -> set[tuple[int, int]]:
+    seen, repeated = set(), set()
+    for doc_id, words in enumerate(texts):
+        runs = [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
+        repeated |= {(doc_id, at + step) for at, run in enumerate(runs) if run in seen for step in range(width)}
+        seen.update(runs)
+    return repeated
+
+
+def test_overlapping_excerpts_are_cut_to_the_word(splitting_spark):
+    draws, source, texts = random.Random(0), prose(0, 1_500).split(), []
+    for n in range(1, 61):
+        start = draws.randrange(len(source))
+        excerpt = source[start : start + draws.randint(20, 140)]
+        texts.append([*prose(n, n % 25).split(), *excerpt, *prose(100 + n, n % 7 * 5).split()])
+    rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
+    removed = {
+        (row.doc_id, at)
+        for row in remove_repeats(documents(splitting_spark, rows)).collect()
+        for start, end, _ in row.removed_spans
+        for at in range(rows[row.doc_id][1].count(" ", 0, start), rows[row.doc_id][1].count(" ", 0, end) + 1)
+    }
+    assert set() < _words_in_repeated_runs(texts, 50) <= removed <= _words_in_repeated_runs(texts, 32)
+
+
+def test_windows_outside_their_text_are_left_out():
+    texts, places = pa.array(["unused", prose(0, 40), None, prose(1, 32)]), pa.array([[0], [-1, 0, 8, 9], [0], [0, 1]])
+    owners, units = Units().windows_at(texts[1:], places[1:])
+    assert (owners.tolist(), units["word"].to_pylist()) == ([0, 0, 2], [0, 8, 0])
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -64,7 +96,7 @@ def test_odd_rows(spark):
         (1, line),
         (2, long),
         (3, ""),
-        (4, "la " * 32 + " la" * 18 + " "),
+        (4, "la " * 32 + " "),
         *enumerate(AWKWARD_TEXTS, 10),
     ]
 
