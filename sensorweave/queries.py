@@ -3,6 +3,7 @@
 from sensorweave.plans.equipment.activity import approx_active_series
 from sensorweave.plans.equipment.daily_report import cross_store_daily_report
 from sensorweave.plans.equipment.inventory import chain_join, constraint_semi_join, sensor_property_table, star_join
+from sensorweave.plans.equipment.limits import limit_breaches
 from sensorweave.plans.equipment.loggers import (
     equipment_weather_asof,
     federated_pattern_query,

@@ -17,6 +17,7 @@ SCHEMAS = {
         "resource string, id string, timestamp timestamp_ntz, value double, received_at timestamp_ntz"
     ),
     "context_triples": "s string, p string, o string, o_type string, mapped_at timestamp_ntz",
+    "limit_triples": "s string, p string, o string, o_type string, mapped_at timestamp_ntz",
     "measurands": "measurand string, local_name string, label string, unit string",
     "prefixes": "prefix string, base_iri string",
     "axioms": "term string, relation string, target string",

@@ -260,6 +260,17 @@ def context_triples() -> list[tuple]:
     return rows
 
 
+def limit_triples() -> list[tuple]:
+    random = Random(7)
+    sensors = [None, "EQ:SENSOR-1", "eq:ring-a", *(f"eq:sensor-{number}" for number in range(11))]
+    spellings = ["11.8", "12,1", " 12 ", "1.24E+01", "+11.", "-.5", "13.0"] * 2
+    spellings += [None, "", "low", "INF", "NaN", "1e999", "12d", "1_2", "12\n"]
+    kinds, runs = ["double", "double", "string", "long", "iri"], [datetime(2025, 1, 31), march(9, 2.5)]
+    choices = (sensors, ["lowerLimit", "upperLimit", "comment"], spellings, kinds, runs)
+    rows = [tuple(map(random.choice, choices)) for _ in range(160)]
+    return [*rows, *rows[:20], ("eq:loop", "upperLimit", "12.4", "double", runs[0])]
+
+
 def axioms() -> list[tuple]:
     return [
         ("wx:Voltmeter", "subClassOf", "wx:Sensor"),
@@ -311,6 +322,6 @@ def retail() -> dict[str, list[tuple]]:
 @cache
 def all_tables() -> dict[str, list[tuple]]:
     """The rows of every input table."""
-    made = (stations, station_lines, measurements, forecast_docs, series_points, context_triples, axioms)
+    made = (stations, station_lines, measurements, forecast_docs, series_points, context_triples, limit_triples, axioms)
     prefixes = [("wx", "http://example.org/"), ("eq", "http://example.org/equipment/"), ("old", "urn:old:")]
     return {make.__name__: make() for make in made} | retail() | {"measurands": MEASURANDS, "prefixes": prefixes}
