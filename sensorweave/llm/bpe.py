@@ -38,7 +38,7 @@ def encode(
     A text that is longer than a leaf is halved again and again, also in the middle of a word. Its leaves are
     dealt out over the cluster, encoded there, and put together pair by pair with ``concatenate``. Shorter
     texts are encoded where they are read. ``decoded`` adds the ``text`` that ``decode`` would, in the same worker.
-    Each worker remembers up to ``cache_entries`` pre-tokens, at about 200 bytes each; no id depends on that.
+    Each worker remembers up to ``cache_entries`` pre-tokens, at about 40 bytes each; no id depends on that.
 
     A null text is encoded as an empty one. Every row gives one row, whether repeated or without an id, and no
     rows give none. Other columns are ignored.

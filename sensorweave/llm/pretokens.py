@@ -7,16 +7,19 @@ combining marks and special tokens, there is no cut and the tokenizer itself spl
 
 import os
 import unicodedata
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from sensorweave.llm.batches import cut_bytes, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 800_000
+CACHE_CHUNKS = 64
 LONGEST_CACHED = 48
 PIECES_PER_CALL = 4_096
 
@@ -31,11 +34,51 @@ def load_definition(file: str) -> str:
     return Path(os.environ.get("TOKENIZER_DIR", ""), file).read_text(encoding="utf-8")
 
 
+class PretokenCache:
+    """Pre-tokens and their packed ids in flat arrays, at about 40 bytes an entry. When full, the less used half goes.
+
+    A lookup passes over all entries, so it is meant for many pre-tokens at a time.
+    """
+
+    def __init__(self, capacity: int):
+        self._capacity = capacity
+        self._entries = pa.schema({"pretoken": pa.binary(), "ids": pa.binary()}).empty_table()
+        self._uses = np.zeros(0, np.uint32)
+
+    def __len__(self) -> int:
+        return len(self._entries)
+
+    def ids_of(self, pretokens: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The packed ids of each pre-token. Those that are not known yet come from ``encode``."""
+        pretokens = pretokens.cast(pa.binary())
+        asked_at = pc.index_in(self._entries["pretoken"], value_set=pretokens)
+        is_hit = asked_at.is_valid()
+        hits, sources = self._entries["ids"].filter(is_hit), np.full(len(pretokens), -1)
+        sources[asked_at.drop_null().to_numpy()] = np.arange(len(hits))
+        unknown = pretokens.filter(sources < 0)
+        sources[sources < 0] = len(hits) + np.arange(len(unknown))
+        encoded = encode(unknown)
+        self._uses += is_hit.to_numpy()
+        self._add(pa.table({"pretoken": unknown, "ids": encoded}))
+        return pa.concat_arrays([*hits.chunks, encoded]).take(sources)
+
+    def _add(self, entries: pa.Table) -> None:
+        short = entries.filter(pc.less_equal(pc.binary_length(entries["pretoken"]), LONGEST_CACHED))
+        self._entries = pa.concat_tables([self._entries, short])
+        self._uses = np.concatenate([self._uses, np.ones(len(short), np.uint32)])
+        if len(self) > self._capacity:
+            stays = np.zeros(len(self), bool)
+            stays[np.argsort(self._uses, kind="stable")[len(self) - self._capacity // 2 :]] = True
+            # Halving the counts lets what was frequent long ago make way.
+            self._entries, self._uses = self._entries.filter(stays), self._uses[stays] // 2
+        if self._entries["ids"].num_chunks > CACHE_CHUNKS:
+            self._entries = self._entries.combine_chunks()
+
+
 class PretokenEncoder:
     """A tokenizer without truncation, padding and added special tokens, behind a bounded cache of pre-tokens."""
 
     def __init__(self, definition: str, cache_entries: int = CACHE_ENTRIES):
-        self._cache_entries = cache_entries
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -43,7 +86,7 @@ class PretokenEncoder:
         binding = {"'", *(character for character in special if not character.isalpha())}
         kinds = [BINDING if chr(code) in binding else _kind(chr(code)) for code in range(_BEYOND_BASIC_PLANE)]
         self._kinds = np.array([*kinds, BINDING], np.uint8)
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = PretokenCache(cache_entries)
         if self.encode(pa.array([_PROBE]))[0].as_py() != self.encode_plainly(_PROBE).tobytes():
             raise ValueError("this tokenizer's pre-tokens reach across white space or kinds of characters")
 
@@ -54,8 +97,7 @@ class PretokenEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text; none for null."""
         pieces, bounds = self.split(texts)
-        distinct = pa.array(self.ids_of(pieces.dictionary), pa.large_binary())
-        data, ends = flat_bytes(distinct.take(pieces.indices))
+        data, ends = flat_bytes(self.ids_of(pieces.dictionary).take(pieces.indices))
         return cut_bytes(data, ends[bounds]).cast(pa.binary())
 
     def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -72,26 +114,18 @@ class PretokenEncoder:
         cuts = np.flatnonzero(cut)
         return cut_bytes(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_bounds)
 
-    def ids_of(self, pretokens: pa.Array) -> list[bytes]:
+    def ids_of(self, pretokens: pa.Array) -> pa.Array:
         """The packed ids of each pre-token, from the cache or else from the tokenizer."""
-        spelled = pretokens.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._cache.get, spelled))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), PIECES_PER_CALL):
-            if len(self._cache) >= self._cache_entries:
-                self._cache.clear()
-            some = missing[start : start + PIECES_PER_CALL]
-            for at, ids in zip(some, self._encode_each([spelled[at].decode() for at in some])):
-                found[at] = ids
-                if len(spelled[at]) <= LONGEST_CACHED:
-                    self._cache[spelled[at]] = ids
-        return found
-
-    def _encode_each(self, pretokens: list[str]) -> list[bytes]:
-        encoding = self.tokenizer.encode(pretokens, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(pretokens) + 1))
-        packed = cut_bytes(np.array(encoding.ids, ID_TYPE).view(np.uint8), bounds * ID_TYPE.itemsize)
-        return packed.to_numpy(zero_copy_only=False).tolist()
+        return self._cache.ids_of(pretokens, self._encode_each)
+
+    def _encode_each(self, pretokens: pa.Array) -> pa.Array:
+        packed = []
+        for start in range(0, len(pretokens), PIECES_PER_CALL):
+            some = pretokens.slice(start, PIECES_PER_CALL).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            bounds = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(some) + 1))
+            packed.append(cut_bytes(np.array(encoding.ids, ID_TYPE).view(np.uint8), bounds * ID_TYPE.itemsize))
+        return pa.chunked_array(packed, pa.large_binary()).combine_chunks().cast(pa.binary())
 
 
 def _kind(character: str) -> int:

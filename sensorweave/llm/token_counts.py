@@ -92,4 +92,4 @@ def _keys(pretokens: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def _token_lengths(encoder: PretokenEncoder, pretokens: pa.Array) -> np.ndarray:
-    return np.fromiter(map(len, encoder.ids_of(pretokens)), np.int64, len(pretokens)) // ID_TYPE.itemsize
+    return pc.binary_length(encoder.ids_of(pretokens)).to_numpy() // ID_TYPE.itemsize

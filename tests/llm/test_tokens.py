@@ -67,6 +67,21 @@ def test_a_full_cache_changes_no_id(file, monkeypatch):
     assert encoder.encode(pa.array([text]))[0].as_py() == encoder.encode_plainly(text).tobytes()
 
 
+def test_the_cache_stays_bounded_and_keeps_what_is_used_most():
+    cache, encoded = pretokens.PretokenCache(100), []
+
+    def reverse(unknown):
+        encoded.extend(unknown.to_pylist())
+        return pa.array([pretoken[::-1] for pretoken in unknown.to_pylist()], pa.binary())
+
+    overlong = b"x" * (pretokens.LONGEST_CACHED + 1)
+    for call in range(300):
+        asked = [b"rare%d" % call, b"frequent", overlong]
+        assert cache.ids_of(pa.array(asked), reverse).to_pylist() == [pretoken[::-1] for pretoken in asked]
+        assert len(cache) <= 100
+    assert (encoded.count(b"frequent"), encoded.count(overlong)) == (1, 300)
+
+
 def test_a_tokenizer_with_other_pretokens_is_refused():
     definition = json.loads(load_definition(COUNTING_TOKENIZER))
     definition["pre_tokenizer"]["add_prefix_space"] = True
