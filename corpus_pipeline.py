@@ -22,10 +22,9 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and documents that had no others. Null and empty texts stay."""
-    cleaned = boilerplate.remove_boilerplate(docs.select(DOCUMENT_COLUMNS))
-    remaining = cleaned.where("n_removed_lines = 0 OR n_removed_lines < n_lines")
-    return remaining.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
+    """Remove the lines that many sources share in different texts. Every row stays: copies are left to near-dedup."""
+    cleaned = boilerplate.remove_boilerplate(docs.select(DOCUMENT_COLUMNS), spare_copies=True)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

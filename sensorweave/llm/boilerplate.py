@@ -14,7 +14,7 @@ DOUBT_ERRORS = 6
 
 
 def remove_boilerplate(
-    docs: DataFrame, *, site: str = "source", min_sites: int = 10, sketch_bits: int = 12
+    docs: DataFrame, *, site: str = "source", min_sites: int = 10, sketch_bits: int = 12, spare_copies: bool = False
 ) -> DataFrame:
     """The documents without the lines that occur on ``min_sites`` or more distinct values of the column ``site``.
 
@@ -22,12 +22,16 @@ def remove_boilerplate(
     goes, while a line that one site repeats, however often, stays. ``text`` is replaced, and ``n_lines``
     (not blank, before removal) and ``n_removed_lines`` are added.
 
+    With ``spare_copies``, a widely copied text is not taken for boilerplate: a line must also occur in ``min_sites``
+    different texts, and a document that would still lose all its lines, as to many edited copies, loses none.
+
     Blank lines stay, and null and empty texts are unchanged. A null site counts as no site, but its documents
     are cleaned. Every row gives one row, whether repeated or without an id, and no rows give none. Other columns
     pass through, unless they have the name of an added one.
     """
     lines = materialize(line_occurrences(docs, site), "lines")
-    widespread = materialize(site_spread(lines, min_sites, sketch_bits).drop("n_sites", "exact"), "boilerplate")
+    spread = site_spread(lines, min_sites, sketch_bits, copies_once=spare_copies)
+    widespread = materialize(spread.drop("n_sites", "exact"), "boilerplate")
     removals = (
         join_summary(lines.drop("site"), widespread, ["line"], "occurrences")
         .groupBy("key")
@@ -35,12 +39,15 @@ def remove_boilerplate(
     )
     rows = attach(docs.select(document_key(), F.struct("*").alias("row")), materialize(removals, "line-removals"))
     rows = rows.withColumn("lines", F.split("row.text", "\n"))
+    n_lines = _count(F.filter("lines", lambda line: _trimmed(line) != ""))
+    if spare_copies:
+        rows = rows.withColumn("removed", F.when(F.array_size("removed") < n_lines, F.col("removed")))
     kept_positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     kept_text = F.array_join(F.transform(kept_positions, lambda position: F.get("lines", position)), "\n")
     return unpack(
         rows,
         text=F.when(F.isnull("removed"), F.col("row.text")).otherwise(kept_text),
-        n_lines=_count(F.filter("lines", lambda line: _trimmed(line) != "")),
+        n_lines=n_lines,
         n_removed_lines=_count(F.col("removed")),
     )
 
@@ -53,30 +60,39 @@ def line_occurrences(docs: DataFrame, site: str) -> DataFrame:
     return lines.where(content != "").select("key", "site", "position", digest(content).alias("line"))
 
 
-def site_spread(lines: DataFrame, min_sites: int, sketch_bits: int = 12) -> DataFrame:
+def site_spread(lines: DataFrame, min_sites: int, sketch_bits: int = 12, *, copies_once: bool = False) -> DataFrame:
     """The lines found on ``min_sites`` or more sites, with ``occurrences``, ``n_sites`` and whether that is ``exact``.
 
     Each task keeps a HyperLogLog sketch of the sites of each line, and the aggregation merges them, so a line
     on a million sites shuffles one sketch for each task. Lines whose estimate is too near the threshold
     to be trusted are then counted exactly.
+
+    With ``copies_once``, a line counts as being on no more sites than there are different texts that have it.
     """
     doubt = 1 + min_sites * DOUBT_ERRORS * 1.04 / math.sqrt(2**sketch_bits)
+    origins = ["site"]
+    if copies_once:
+        lines, origins = lines.withColumn("text_hash", F.col("key.content")), ["site", "text_hash"]
     # Sketches skip empty strings, so they are fed with hashes.
-    sketch = F.hll_sketch_agg(F.when(F.isnotnull("site"), F.xxhash64("site")), sketch_bits)
+    sketches = [F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), sketch_bits) for name in origins]
     estimated = lines.groupBy("line").agg(
-        F.count("*").alias("occurrences"), F.hll_sketch_estimate(sketch).alias("n_sites")
+        F.count("*").alias("occurrences"), _least(*map(F.hll_sketch_estimate, sketches)).alias("n_sites")
     )
     estimates = materialize(estimated.where(F.col("n_sites") >= min_sites - doubt), "line-spread")
     is_clear = F.col("n_sites") > min_sites + doubt
     counted = (
-        join_summary(lines.select("line", "site"), estimates.where(~is_clear), ["line"], "occurrences")
+        join_summary(lines.select("line", *origins), estimates.where(~is_clear), ["line"], "occurrences")
         .groupBy("line", "occurrences")
-        .agg(F.count_distinct("site").alias("n_sites"))
+        .agg(_least(*map(F.count_distinct, origins)).alias("n_sites"))
         .where(F.col("n_sites") >= min_sites)
     )
     return estimates.where(is_clear).withColumn("exact", F.lit(False)).union(counted.withColumn("exact", F.lit(True)))
 
 
+def _least(first: Column, *others: Column) -> Column:
+    return F.least(first, *others) if others else first
+
+
 def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\v\f\r"))
 

@@ -49,6 +49,24 @@ def test_each_stage_takes_effect(spark, labelled_dir):
     assert Counter(rows_of(encoded.select("doc_id", "ids"))) == Counter(expected)
 
 
+@pytest.mark.parametrize("footer", ["", "\nAccept all cookies"])
+def test_one_copy_of_a_text_on_twelve_sources_stays(spark, labelled_dir, footer):
+    copied = f"{prose(300, 60)}\n{prose(301, 60)}"
+    rows = [(doc_id, text + footer, "en", f"src{doc_id % 12}") for doc_id, text in CLEAN.items()]
+    rows += [*((300 + n, copied + footer, "en", f"src{n}") for n in range(12)), (400, f"{copied}\npostscript")]
+    docs = _with_sizes(spark, rows)
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        docs = materialize(stage(spark, docs, labelled_dir), name)
+    assert sorted(rows_of(docs.select("doc_id", "text"))) == [*CLEAN.items(), (300, copied)]
+
+
+def test_the_original_of_many_edited_copies_stays_whole(splitting_spark, labelled_dir):
+    original = f"{prose(300, 60)}\n{prose(301, 60)}"
+    rows = [(0, original), *((n, f"{original}\nPosted by desk {n}", "en", f"src{n}") for n in range(1, 13))]
+    cleaned = corpus_pipeline.strip_boilerplate(splitting_spark, _with_sizes(splitting_spark, rows), labelled_dir)
+    assert rows_of(cleaned.where("doc_id = 0").select("text")) == [(original,)]
+
+
 # The mix drops the two rows without words, but is short of English and takes the repeated row in two epochs.
 @pytest.mark.parametrize(("stage", "rows_left"), list(zip(dict(corpus_pipeline.STAGES).values(), [3, 5, 5, 5, 5])))
 def test_each_stage_takes_odd_rows(spark, labelled_dir, stage, rows_left):
