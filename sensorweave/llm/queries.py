@@ -8,6 +8,7 @@ from sensorweave.llm.minhash import Similarity
 from sensorweave.llm.settings import COUNTING_TOKENIZER, TOKEN_LIMIT, TRAINING_MIX, TRAINING_TOKENIZER, domain_of
 from sensorweave.llm.tables import read_corpus_table
 from sensorweave.llm.token_counts import count_tokens
+from sensorweave.llm.words import WORD_PATTERN
 from sensorweave.workspace import materialize, new_folder
 
 
@@ -42,9 +43,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the long lines and passages that came earlier, and where they were."""
-    cleaned = repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents"))
-    return cleaned.selectExpr("doc_id", "removed_chars > 0 AS has_repeats", "removed_chars", "removed_spans", "text")
+    """Each document without the lines and passages that came earlier, and where they were.
+
+    ``has_repeats`` marks a document that lost a long line or passage, or all its words. Short lines, such as a shared
+    footer, go too, but are reported apart in ``n_short_lines`` and ``short_line_chars``.
+    """
+    cleaned = repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents"), report_short=True)
+    emptied = (F.col("removed_chars") > 0) & ~F.col("text").rlike(WORD_PATTERN)
+    return cleaned.withColumn("has_repeats", F.expr("removed_chars > short_line_chars") | emptied).select(
+        "doc_id", "has_repeats", "removed_chars", "removed_spans", "text", "n_short_lines", "short_line_chars"
+    )
 
 
 def closest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Removing lines and passages that the corpus has already had, by hashing units of text."""
 
 import string
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ from sensorweave.workspace import materialize
 DIGEST_BYTES = 12
 _SPANS = "array<struct<start: int, end: int, first_doc_id: long>>"
 RESULT_FIELDS = f"doc_id long, text string, removed_chars long, removed_spans {_SPANS}"
+SHORT_LINE_FIELDS = "n_short_lines long, short_line_chars long"
 
 
 @dataclass(frozen=True)
@@ -35,25 +37,34 @@ class Units:
     cover such a passage but for at most ``passage_words - window_words`` words at either end.
 
     Units are compared as sequences of words in NFKC form and lower case, without the punctuation around them.
+    A unit of nothing but punctuation is compared with it. Lines and paragraphs of fewer than ``long_words`` words
+    are marked as short, which only decides how their removal is reported.
     """
 
     paragraphs: bool = False
-    min_words: int = 20
+    min_words: int = 1
     passage_words: int | None = 50
     window_words: int = 32
+    long_words: int = 20
 
     def __post_init__(self):
         if self.passage_words is not None and self.passage_words < self.window_words:
             raise ValueError("a passage must be at least as long as a window")
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, dict[str, pa.Array]]:
-        """For each unit: the index of its text, and ``digest``, ``start``, ``end`` and whether it comes ``again``."""
+        """For each unit: its text's index, and ``digest``, ``start``, ``end``, ``short`` and if it comes ``again``."""
         words = Words(texts)
         spelled = pc.utf8_lower(pc.utf8_normalize(words.vocabulary.cast(pa.large_string()), "NFKC"))
-        hashes = hashes_of(pc.ascii_trim(spelled, string.punctuation))[words.codes]
-        first, stop = np.concatenate([self._lines(words), self._windows(words, hashes)], axis=1)
+        trimmed = pc.ascii_trim(spelled, string.punctuation)
+        hashes, lines = hashes_of(trimmed)[words.codes], self._lines(words)
+        first, stop = np.concatenate([lines, self._windows(words, hashes)], axis=1)
         sequence = memoryview(hashes)
         digests = [xxhash.xxh3_128_digest(sequence[a:b])[:DIGEST_BYTES] for a, b in zip(first.tolist(), stop.tolist())]
+        # Trimmed, lines such as "}" and "---" would all be equal.
+        bytes_before = np.concatenate([[0], np.cumsum(pc.binary_length(trimmed).to_numpy()[words.codes])])
+        for unit in np.flatnonzero(bytes_before[first] == bytes_before[stop]):
+            signs = words.data[words.starts[first[unit]] : words.ends[stop[unit] - 1]].tobytes()
+            digests[unit] = xxhash.xxh3_128_digest(b" ".join(signs.split()))[:DIGEST_BYTES]
         digests, owner = pa.array(digests, pa.binary()), words.text_of[first]
 
         _, kinds = np.unique(owner * len(owner) + digests.dictionary_encode().indices.to_numpy(), return_inverse=True)
@@ -66,6 +77,7 @@ class Units:
             "digest": digests,
             "start": pa.array(start - origin, pa.int32()),
             "end": pa.array(end - origin, pa.int32()),
+            "short": pa.array((np.arange(len(first)) < lines.shape[1]) & (stop - first < self.long_words)),
             "again": pa.array(first >= earliest_stop[kinds]),
         }
 
@@ -90,12 +102,16 @@ class Units:
         return np.flatnonzero(picked) + np.array([[0], [self.window_words]])
 
 
-def remove_repeats(docs: DataFrame, units: Units = Units(), *, rank_by: str | None = None) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, units: Units = Units(), *, rank_by: str | None = None, report_short: bool = False
+) -> DataFrame:
     """Keep the earliest occurrence of each unit in the corpus, and cut the others out.
 
     Documents rank by the column ``rank_by``, nulls last, and then by ``doc_id``; within one, the earlier position
     wins. Each row gives the ``RESULT_FIELDS``: what is left of its text, and the removed spans in code points of
     the original text, from ``start`` up to ``end``, each with the document that first had the span's opening unit.
+    ``report_short`` adds the ``SHORT_LINE_FIELDS``: how many short lines went that no longer repeat covers, and the
+    part of ``removed_chars`` that is due to them alone.
 
     Null and empty texts are unchanged. Rows that share their rank and id, such as repeated rows, do not cut each
     other. A row without an id loses to every row that has one. Other columns are ignored, and no rows give none.
@@ -106,7 +122,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), *, rank_by: str | No
     found = materialize(_occurrences(ranked, units), "units")
     counted = found.groupBy("digest").agg(F.min("rank").alias("first"), F.count("*").alias("copies"))
     repeated = materialize(counted.where("copies > 1"), "repeated-units")
-    span = F.struct("start", "end", F.col("first.doc_id" if rank_by else "first").alias("first_doc_id"))
+    span = F.struct("start", "end", F.col("first.doc_id" if rank_by else "first").alias("first_doc_id"), "short")
     cuts = materialize(
         join_summary(found, repeated, ["digest"], "copies")
         .where("again OR NOT rank <=> first")
@@ -115,8 +131,10 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), *, rank_by: str | No
         "repeated-spans",
     )
     possible, others = split_by_filter(ranked.drop("rank"), cuts, "key")
-    cut = map_rows(possible.join(cuts, "key", "left").select("key.doc_id", "text", "spans"), _cut_out, RESULT_FIELDS)
-    return cut.union(others.selectExpr("key.doc_id", "text", "0L", f"CAST(array() AS {_SPANS})"))
+    marked = possible.join(cuts.hint("shuffle_hash"), "key", "left").select("key.doc_id", "text", "spans")
+    cut = map_rows(marked, _cut_out, f"{RESULT_FIELDS}, {SHORT_LINE_FIELDS}")
+    cleaned = cut.union(others.selectExpr("key.doc_id", "text", "0L", f"CAST(array() AS {_SPANS})", "0L", "0L"))
+    return cleaned if report_short else cleaned.drop("n_short_lines", "short_line_chars")
 
 
 def _occurrences(ranked: DataFrame, units: Units) -> DataFrame:
@@ -125,18 +143,34 @@ def _occurrences(ranked: DataFrame, units: Units) -> DataFrame:
             owner, columns = units.find(part["text"])
             yield pa.record_batch({"key": part["key"].take(owner), "rank": part["rank"].take(owner), **columns})
 
-    added = StructType.fromDDL("digest binary, start int, end int, again boolean")
+    added = StructType.fromDDL("digest binary, start int, end int, short boolean, again boolean")
     return map_in_arrow(ranked, run, StructType([*ranked.drop("text").schema, *added]))
 
 
 def _cut_out(rows: Iterator[dict]) -> Iterator[dict]:
     for row in rows:
-        text, spans = row["text"], _merged(row["text"], row["spans"] or [])
+        text, found = row["text"], row["spans"] or []
+        spans, long = _merged(text, found), _merged(text, [span for span in found if not span["short"]])
         if spans:
             resumes, stops = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(text)]
             text = "".join(text[start:stop] for start, stop in zip(resumes, stops))
-        removed = sum(span["end"] - span["start"] for span in spans)
-        yield {"doc_id": row["doc_id"], "text": text, "removed_chars": removed, "removed_spans": spans}
+        yield {
+            "doc_id": row["doc_id"],
+            "text": text,
+            "removed_chars": _length(spans),
+            "removed_spans": spans,
+            "n_short_lines": sum(span["short"] and not _covered(span, long) for span in found),
+            "short_line_chars": _length(spans) - _length(long),
+        }
+
+
+def _length(spans: list[dict]) -> int:
+    return sum(span["end"] - span["start"] for span in spans)
+
+
+def _covered(span: dict, merged: list[dict]) -> bool:
+    after = bisect_right(merged, span["start"], key=lambda other: other["start"])
+    return after > 0 and span["end"] <= merged[after - 1]["end"]
 
 
 def _merged(text: str, spans: list[dict]) -> list[dict]:
@@ -146,7 +180,7 @@ def _merged(text: str, spans: list[dict]) -> list[dict]:
         if merged and not text[merged[-1]["end"] : span["start"]].strip():
             merged[-1]["end"] = max(merged[-1]["end"], span["end"])
         else:
-            merged.append(span)
+            merged.append({name: span[name] for name in ("start", "end", "first_doc_id")})
     for span in merged:
         opens_line = span["start"] == 0 or text[span["start"] - 1] == "\n"
         span["end"] += opens_line and text.startswith("\n", span["end"])

@@ -3,7 +3,9 @@
 import pyarrow as pa
 import pytest
 
+from sensorweave.llm.queries import texts_without_repeats
 from sensorweave.llm.repeats import Units, remove_repeats
+from sensorweave.sources.tables import table_path
 from tests.comparing import sorted_rows
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, with_clashing_columns
 
@@ -29,6 +31,27 @@ def test_lines_equal_a_plain_walk_through_the_corpus(spark):
     assert sorted_rows(cleaned.select("doc_id", "text")) == list(enumerate(expected))
 
 
+def test_short_lines_go_and_are_reported_apart_from_passages(splitting_spark, tmp_path):
+    long, note = prose(0, 20), "a brief note\nof two lines"
+    texts = [f"{long}\nHome", "own words\nHome", f"{long}\nHome\nmore", note, note, "twice\ntwice\nend"]
+    documents(splitting_spark, enumerate(texts)).write.parquet(table_path(str(tmp_path), "documents"))
+    cleaned = texts_without_repeats(splitting_spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.text for row in cleaned] == [texts[0], "own words\n", "more", note, "", "twice\nend"]
+    assert [(row.has_repeats, row.removed_chars, row.n_short_lines, row.short_line_chars) for row in cleaned] == [
+        (False, 0, 0, 0),
+        (False, 4, 1, 4),
+        (True, len(long) + 6, 1, 5),
+        (False, 0, 0, 0),
+        (True, len(note), 2, len(note)),
+        (False, 6, 1, 6),
+    ]
+
+
+def test_lines_of_punctuation_repeat_only_their_like(spark):
+    cleaned = remove_repeats(documents(spark, [(1, "{\n---\n}"), (2, "***\n---\n?")]))
+    assert sorted_rows(cleaned.select("doc_id", "text")) == [(1, "{\n---\n}"), (2, "***\n?")]
+
+
 def test_paragraphs_and_another_ranking(spark):
     rows = [(1, "a b\nc d\n\nonly one", "en", None), (2, "a b\n \na b c\nd", "en", "2nd"), (3, "a b c d", "en", "1st")]
     cleaned = remove_repeats(documents(spark, rows), Units(True, 2, None), rank_by="source")
