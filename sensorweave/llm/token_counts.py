@@ -1,19 +1,21 @@
 """Counting tokens where the texts are read, by looking up how many each pre-token has."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sensorweave.llm.batches import PerWorker, flat_bytes, map_column, slices, sums_between
+from sensorweave.llm.batches import PerWorker, flat_bytes, map_column, map_in_arrow, slices, sums_between
 from sensorweave.llm.pretokens import ID_TYPE, PretokenEncoder, load_definition
 from sensorweave.llm.words import SCATTER
 
 # A slot holds a whole pre-token and its length in two 64-bit words, so a hit is never a mere hash collision.
 KEY_BYTES = 15
 SLOT = np.dtype([("low", "<u8"), ("high", "<u8"), ("tokens", "u1")])
-SAMPLE_CHARS = 4_096
 
 _LOWEST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -22,7 +24,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, *, table: np.ndarray | No
     """``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens`` of each whole text, with no special tokens added.
 
     Frequent pre-tokens are found in a broadcast ``table`` from ``frequent_lengths``. The others are encoded
-    through each worker's cache. No pre-token is shuffled, and the table affects only speed, never a count.
+    through each worker's cache. Counting shuffles nothing, and the table affects only speed, never a count.
 
     A null text counts as empty. Every row gives one row, whether repeated or without an id, and no rows give
     none. Other columns are ignored.
@@ -43,32 +45,37 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, *, table: np.ndarray | No
 
 
 def frequent_lengths(
-    docs: DataFrame, tokenizer_file: str, *, slots: int = 1 << 19, sample_documents: int = 4_000
+    docs: DataFrame, tokenizer_file: str, *, slots: int = 1 << 19, summary_entries: int = 1 << 18
 ) -> np.ndarray:
     """A hash table with the token counts of frequent pre-tokens, of 17 bytes a slot whatever the corpus.
 
-    What is frequent is judged from a random sample of at most ``sample_documents`` excerpts of ``SAMPLE_CHARS``.
-    A pre-token has one possible slot and the most frequent claimant gets it, so a lookup is a single probe.
+    What is frequent is judged from all whole texts. Each task keeps a summary of at most ``summary_entries``
+    pre-tokens, and only those are merged. No pre-token with a share of ``1 / summary_entries`` or more drops out.
+    A pre-token has one possible slot and the claimant with the highest merged count gets it, so a lookup is a
+    single probe.
     """
-    encoder, table = PretokenEncoder(load_definition(tokenizer_file)), np.zeros(slots, SLOT)
-    fraction = min(1.0, sample_documents / max(1, docs.count()))
-    excerpts = docs.select("text").sample(fraction, seed=0).select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text"))
-    sample = excerpts.toArrow().slice(0, sample_documents)
-    seen = [encoder.split(part["text"])[0] for batch in sample.to_batches() for part in slices(batch, "text")]
-    if not seen:
-        return table
-    counts = pa.table(
-        {
-            "pretoken": pa.concat_arrays([part.dictionary for part in seen]),
-            "count": np.concatenate([np.bincount(part.indices.to_numpy()) for part in seen]),
-        }
+    definition, table = load_definition(tokenizer_file), np.zeros(slots, SLOT)
+    encoder = PerWorker(docs.sparkSession, PretokenEncoder, definition)
+
+    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = pa.schema({"pretoken": pa.binary(), "count": pa.int64()}).empty_table()
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            summary = _summary_with(summary, encoder.get().split(part["text"])[0], summary_entries)
+        for batch in summary.to_batches():
+            yield batch.append_column("slot", pa.array(_keys(batch["pretoken"], slots)[2]))
+
+    winners = (
+        map_in_arrow(docs.select("text"), summarise, StructType.fromDDL("pretoken binary, count long, slot long"))
+        .groupBy("slot", "pretoken")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("slot")
+        .agg(F.max(F.struct("count", "pretoken"))["pretoken"].alias("pretoken"))
+        .toArrow()["pretoken"]
+        .combine_chunks()
     )
-    totals = counts.filter(pc.binary_length(pc.field("pretoken")) <= KEY_BYTES).group_by("pretoken")
-    ranked = totals.aggregate([("count", "sum")]).sort_by([("count_sum", "descending")])["pretoken"].combine_chunks()
-    low, high, slot = _keys(ranked, slots)
-    taken, winners = np.unique(slot, return_index=True)
-    table["low"][taken], table["high"][taken] = low[winners], high[winners]
-    table["tokens"][taken] = _token_lengths(encoder, ranked.take(winners))
+    low, high, taken = _keys(winners, slots)
+    table["low"][taken], table["high"][taken] = low, high
+    table["tokens"][taken] = _token_lengths(PretokenEncoder(definition), winners)
     return table
 
 
@@ -79,6 +86,19 @@ def look_up(table: np.ndarray, pretokens: pa.Array) -> np.ndarray:
     return np.where((found["low"] == low) & (found["high"] == high), found["tokens"].astype(np.int64), -1)
 
 
+def _summary_with(summary: pa.Table, pretokens: pa.DictionaryArray, entries: int) -> pa.Table:
+    """Add pre-tokens that fit a slot, then lower all counts until at most ``entries`` are left (Misra and Gries)."""
+    counts = np.bincount(pretokens.indices.to_numpy())
+    seen = pa.table([pretokens.dictionary.cast(pa.binary()), counts], schema=summary.schema)
+    fitting = seen.filter(pc.less_equal(pc.binary_length(seen["pretoken"]), KEY_BYTES))
+    grouped = pa.concat_tables([summary, fitting]).group_by("pretoken", use_threads=False)
+    summed = grouped.aggregate([("count", "sum")])
+    totals = summed["count_sum"].to_numpy()
+    if len(totals) > entries:
+        totals = totals - np.partition(totals, -entries - 1)[-entries - 1]
+    return pa.table([summed["pretoken"], totals], schema=summary.schema).filter(totals > 0)
+
+
 def _keys(pretokens: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each pre-token's first 15 bytes and its length as two words, and its slot. Longer ones match no stored key."""
     data, bounds = flat_bytes(pretokens)

@@ -125,6 +125,19 @@ def test_the_table_holds_frequent_pretokens_and_no_lookalikes(spark):
     assert look_up(frequent, pa.array(asked)).tolist() == [1, 1, 2, -1, -1, -1]
 
 
+def test_the_table_holds_what_is_frequent_only_late_in_a_text(spark):
+    docs = documents(spark, [(1, "start" + " the" * 2_000 + " harbour" * 500)])
+    assert look_up(frequent_lengths(docs, COUNTING_TOKENIZER), pa.array([b" harbour"]))[0] > 0
+
+
+def test_summaries_are_bounded_and_merged_over_all_tasks(spark):
+    rows = [(n, prose(n, 200) + f" {own}" * 150 + " the" * 100) for n, own in enumerate("abcd")]
+    docs = documents(spark, rows).repartitionByRange(4, "doc_id")
+    assert 5 <= (frequent_lengths(docs, COUNTING_TOKENIZER, summary_entries=8)["tokens"] > 0).sum() <= 4 * 8
+    single = frequent_lengths(docs, COUNTING_TOKENIZER, slots=1, summary_entries=8)
+    assert look_up(single, pa.array([b" the", b" a"])).tolist() == [1, -1]
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert count_tokens(docs, COUNTING_TOKENIZER).count() == 0
