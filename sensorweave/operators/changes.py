@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorweave.operators.skew import deal_by_size
+
 
 def row_difference(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that only one set holds, with the ``outcome`` ``added`` or ``removed``."""
@@ -18,10 +20,14 @@ def apply_difference(rows: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _net(changes: DataFrame) -> DataFrame:
-    """Leave out the rows that are added as often as they are removed."""
+    """Leave out the rows that are added as often as they are removed.
+
+    No set holds a row twice, so summing before the shuffle would keep a task's whole input and save nothing.
+    """
     columns = [name for name in changes.columns if name != "outcome"]
     return (
-        changes.groupBy(*columns)
+        deal_by_size(changes, columns)
+        .groupBy(*columns)
         .agg(F.expr("sum(if(outcome = 'added', 1, -1)) AS _balance"))
         .where("_balance <> 0")
         .select(*columns, F.expr("if(_balance > 0, 'added', 'removed') AS outcome"))

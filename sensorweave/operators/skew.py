@@ -1,5 +1,6 @@
 """Finding the keys that hold too many rows for one task, and spreading them over many."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,13 @@ from pyspark.sql import functions as F
 ROWS_PER_GROUP_SETTING = "spark.sensorweave.rowsPerGroup"
 DEFAULT_ROWS_PER_GROUP = 50_000
 
+BYTES_PER_TASK_SETTING = "spark.sensorweave.bytesPerTask"
+# Readings that are being grouped and sorted take about a hundred times the room that they take in Parquet.
+DEFAULT_BYTES_PER_TASK = 2 * 2**20
+MAX_TASKS = 100_000
+# What Spark gives as the size of a source that cannot tell its own.
+_UNKNOWN_SIZE = 2**63 - 1
+
 # Both limits only decide where rows go, never whether they are kept. A key that is not among the
 # 10,000 largest holds less than 1/10,000 of the table, and so does each piece of one that is.
 MAX_HOT_KEYS = 10_000
@@ -22,6 +30,25 @@ def rows_per_group(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_GROUP_SETTING, str(DEFAULT_ROWS_PER_GROUP)))
 
 
+def deal_by_size(rows: DataFrame, keys: Sequence[str], *, sized_like: DataFrame | None = None) -> DataFrame:
+    """Shuffle by ``keys`` to a number of tasks that grows with the tables behind ``rows``, or behind ``sized_like``.
+
+    Left to itself, Spark has a fixed number of partitions and merges them by their compressed size, so a task
+    may get millions of rows. An input too small to give every core a full share is still left to Spark.
+    """
+    spark = rows.sparkSession
+    share = int(spark.conf.get(BYTES_PER_TASK_SETTING, str(DEFAULT_BYTES_PER_TASK)))
+    tasks = min(math.ceil(_source_bytes(rows if sized_like is None else sized_like) / share), MAX_TASKS)
+    return rows.repartition(tasks, *keys) if tasks > spark.sparkContext.defaultParallelism else rows.repartition(*keys)
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    """The known size of the tables that ``rows`` reads. Spark's estimate of a join would multiply them."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
     """The keys worth splitting, each with its number of ``PIECES``, marked for broadcast.
 
