@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorweave.functions.times import DAY, SECOND, whole_seconds
-from sensorweave.operators.skew import PIECES, hot_keys
+from sensorweave.operators.skew import PIECES, deal_by_size, hot_keys
 
 TIME = "timestamp"
 _SLICE = "_slice"
@@ -70,8 +70,8 @@ class Timeline:
         # An ordinary day is shuffled once, to where its instants are both made and walked. On a dense day,
         # one instant may hold any number of rows, so these are reduced before they are brought together.
         slice_key = [*keys, _SLICE]
-        ordinary = ordinary.repartition(*slice_key).groupBy(*slice_key, TIME).agg(*aggregates)
-        dense = dense.groupBy(*slice_key, TIME).agg(*aggregates).repartition(*slice_key)
+        ordinary = deal_by_size(ordinary, slice_key, sized_like=counted).groupBy(*slice_key, TIME).agg(*aggregates)
+        dense = deal_by_size(dense.groupBy(*slice_key, TIME).agg(*aggregates), slice_key, sized_like=counted)
         self._instants = ordinary.union(dense)
         self._columns = [name for name in self._instants.columns if name != _SLICE]
 
