@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorweave.functions.columns import ColumnOrName
 from sensorweave.functions.numbers import as_decimal
+from sensorweave.operators.skew import deal_by_size
 
 
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -30,26 +31,34 @@ def top_per_group(
     return rows.withColumn("place", place).where(f"place <= {count:d}")
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, *, ends: tuple[str, str] | None = None, repeats: bool = True
+) -> DataFrame:
     """For each key, the ``median``, ``lowest`` and ``highest`` of a column and the number of its non-null ``values``.
 
     Groups are reduced to a count for each distinct value, which is then sorted with spilling;
     Spark's own ``median`` holds each group in memory. The two middle values of an even count are
     averaged as decimals, so 0.1 and 0.2 give exactly the double 0.15.
+
+    If each row stands for a range, ``ends`` names the columns to take ``lowest`` and ``highest`` from. Turn
+    ``repeats`` off if no group is too large to be shuffled as it is; counting and sorting then share a shuffle.
     """
+    lowest, highest = ends or (value, value)
+    present = rows.where(F.isnotnull(value))
+    extremes = [F.min(lowest).alias(lowest), F.max(highest).alias(highest)] if ends else []
     group = Window.partitionBy(*keys).orderBy(value)
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     middle = (
-        rows.where(F.isnotnull(value))
+        (present if repeats else deal_by_size(present, keys))
         .groupBy(*keys, value)
-        .agg(F.expr("count(*) AS _rows"))
+        .agg(F.expr("count(*) AS _rows"), *extremes)
         .withColumns(
             {
                 "_upto": F.sum("_rows").over(so_far),
                 "values": F.sum("_rows").over(whole),
-                "lowest": F.min(value).over(whole),
-                "highest": F.max(value).over(whole),
+                "lowest": F.min(lowest).over(whole),
+                "highest": F.max(highest).over(whole),
                 "_next": F.lead(value).over(group),
             }
         )

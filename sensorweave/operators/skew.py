@@ -21,6 +21,9 @@ _UNKNOWN_SIZE = 2**63 - 1
 MAX_HOT_KEYS = 10_000
 MAX_PIECES = 10_000
 
+# The size of the filter in likely_matches, in words of 64 bits. Too few only let more rows through.
+_FILTER_WORDS = 2**19
+
 PIECES = "_pieces"
 _SALT = "_salt"
 
@@ -133,6 +136,20 @@ def join_summary(facts: DataFrame, summary: DataFrame, keys: Sequence[str], coun
     return spread_join(facts, summary, keys, skewed_like=large, weight=count)
 
 
+def likely_matches(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most of the facts whose ``keys`` are not ``wanted``, ahead of a join that would shuffle them all.
+
+    Each wanted key sets one bit in a broadcast filter of fixed size, so no match is lost. The keys must be of
+    the same types on both sides. A table that Spark would broadcast whole needs no filter.
+    """
+    if _gets_broadcast(wanted):
+        return facts
+    slot = F.pmod(F.xxhash64(*keys), 64 * _FILTER_WORDS).cast("int")
+    word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), slot % 64)
+    words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    return facts.join(words, (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def number_copies(rows: DataFrame, number: str, *, large_sets: bool = True) -> DataFrame:
     """Add a column that counts 1, 2, 3 … through each set of equal rows.
 

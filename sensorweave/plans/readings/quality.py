@@ -9,7 +9,7 @@ from sensorweave.functions.numbers import differ_by_more
 from sensorweave.functions.times import HOUR, floor_time, hours_between
 from sensorweave.operators.ranking import exact_median
 from sensorweave.operators.sessions import silences
-from sensorweave.operators.skew import join_summary
+from sensorweave.operators.skew import join_summary, likely_matches
 from sensorweave.operators.timeline import Timeline
 from sensorweave.plans.stations.register import complete_stations
 from sensorweave.sources.tables import read_table
@@ -77,23 +77,28 @@ def peer_temperature_outliers(
     """The temperatures that are far from the median of their municipality's stations in that hour.
 
     Each station has one vote, its own median, however often it reports. One pass over the readings takes the votes.
-    A second fetches the readings of the few station-hours whose lowest or highest one is out of line.
+    A second fetches the readings of the few station-hours whose lowest or highest one is out of line. To find
+    those, the votes meet only the medians of the hours in which their municipality has such a reading.
     """
     places = complete_stations(read_table(spark, data_dir, "stations")).select("station_id", "muni_name")
     readings = read_table(spark, data_dir, "measurements").select(
         "station_id", "timestamp", "temperature", floor_time("timestamp", HOUR).alias("hour")
     )
-    hours = exact_median(readings, ["station_id", "hour"], "temperature")
+    station_hour, place_hour = ["station_id", "hour"], ["muni_name", "hour"]
+    hours = exact_median(readings, station_hour, "temperature")
     votes = materialize(hours.join(places, "station_id"), "station-hours")
-    peers = exact_median(votes, ["muni_name", "hour"], "median").where(F.col("values") >= min_peers)
-    peers = materialize(peers.selectExpr("muni_name", "hour", "median AS peer_median", "`values` AS peers"), "peers")
+    peers = exact_median(votes, place_hour, "median", ends=("lowest", "highest"), repeats=False)
+    peers = peers.withColumnsRenamed({"median": "peer_median", "values": "peers"}).where(F.col("peers") >= min_peers)
 
     def is_far(value: str) -> Column:
         return differ_by_more(value, "peer_median", tolerance)
 
-    suspects = join_summary(votes, peers, ["muni_name", "hour"], "peers").where(is_far("lowest") | is_far("highest"))
+    out_of_line = is_far("lowest") | is_far("highest")
+    peers = materialize(peers.where(out_of_line).drop("lowest", "highest"), "peers")
+    suspects = join_summary(likely_matches(votes, peers, place_hour), peers, place_hour, "peers")
+    suspects = materialize(suspects.where(out_of_line), "suspect-hours")
     return (
-        join_summary(readings, materialize(suspects, "suspect-hours"), ["station_id", "hour"], "values")
+        join_summary(likely_matches(readings, suspects, station_hour), suspects, station_hour, "values")
         .where(is_far("temperature"))
         .select("station_id", "timestamp", "temperature", "muni_name", "peer_median")
     )
