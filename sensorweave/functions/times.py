@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorweave.functions.columns import ColumnOrName, as_column
 
+MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -37,6 +38,11 @@ def whole_seconds(time: ColumnOrName) -> Column:
     return (as_column(time) - F.expr(_ORIGIN)).cast("bigint")
 
 
+def microseconds(time: ColumnOrName) -> Column:
+    """Microseconds since a fixed midnight, as a non-negative ``bigint``."""
+    return F.call_function("div", as_column(time) - F.expr(_ORIGIN), F.lit(MICROSECOND))
+
+
 def floor_time(time: ColumnOrName, step: timedelta) -> Column:
     """The start of the period of length ``step`` that holds ``time``, counted from midnight."""
     if step < SECOND or step % SECOND:

@@ -3,12 +3,18 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorweave.functions.times import floor_time, hours_between
-from sensorweave.operators.skew import spread_join
+from sensorweave.functions.times import MICROSECOND, floor_time, hours_between, microseconds
+from sensorweave.operators.skew import deal_by_size, rows_per_group, spread_join
 from sensorweave.operators.timeline import TIME, Fold, Timeline
+from sensorweave.workspace import materialize
+
+# With at most this many values in a span, a series is sparse enough for each window to be added up anew.
+_SPARSE_VALUES = 300
+# A sparse series is walked in stretches of this many spans.
+_STRETCH_SPANS = 32
 
 
 def resample(
@@ -66,14 +72,48 @@ def hours_held(timeline: Timeline, *, at_most: timedelta, last: timedelta) -> Da
 def trailing_mean(rows: DataFrame, keys: Sequence[str], value: str, span: timedelta) -> DataFrame:
     """For each instant, the number (``readings``) and ``mean`` of the values in the last ``span``.
 
-    A sliding frame would add up each window anew, which is quadratic for a dense series. Instead,
-    time is cut into periods as long as the span. A window is then the start of its own period plus
-    the end of the one before, so each value is also entered one period later, and two running sums
-    give all windows. Nothing is subtracted, so a spike leaves no rounding error behind.
+    A sliding frame needs a single sort, but adds up each window anew, which is quadratic for a dense series.
+    So a counting pass, which runs at once, finds the series that are dense anywhere, and these get running
+    sums. Neither way subtracts, so a spike leaves no rounding error behind.
+    """
+    values = rows.select(*keys, TIME, F.col(value).alias("_value"))
+    values = values.where(" AND ".join(f"`{name}` IS NOT NULL" for name in values.columns))
+    period = F.call_function("div", microseconds(TIME), F.lit(span // MICROSECOND))
+    sizes = values.groupBy(*keys, period).agg(F.expr("count(*) AS _rows"))
+    dense = sizes.where(F.col("_rows") > min(_SPARSE_VALUES, rows_per_group(rows.sparkSession)))
+    dense = materialize(dense.select(*keys).distinct(), "dense-series")
+    framed = _framed_means(spread_join(values, dense, keys, "left_anti"), keys, span)
+    return framed.unionByName(_running_means(spread_join(values, dense, keys, "left_semi"), keys, span))
+
+
+def _framed_means(values: DataFrame, keys: Sequence[str], span: timedelta) -> DataFrame:
+    """Slide a frame over each stretch of a series. The values of a stretch's last span also enter the next one."""
+    reach, length = span // MICROSECOND - 1, _STRETCH_SPANS * span // MICROSECOND
+    stretches = F.expr(f"explode(sequence(_at div {length}, (_at + {reach}) div {length}))")
+    entries = values.withColumn("_at", microseconds(TIME)).withColumn("_stretch", stretches)
+    in_order = Window.partitionBy(*keys, "_stretch").orderBy("_at")
+    frame = in_order.rangeBetween(-reach, 0)
+    figures = {
+        "readings": F.count("*").over(frame),
+        "_sum": F.sum("_value").over(frame),
+        "_previous": F.lag("_at").over(in_order),
+    }
+    return (
+        deal_by_size(entries, [*keys, "_stretch"])
+        .withColumns(figures)
+        .where(f"_stretch = _at div {length} AND _at IS DISTINCT FROM _previous")
+        .select(*keys, TIME, "readings", F.expr("_sum / readings AS mean"))
+    )
+
+
+def _running_means(values: DataFrame, keys: Sequence[str], span: timedelta) -> DataFrame:
+    """Cut time into periods as long as the span, and take all windows from two running sums.
+
+    A window is the start of its own period plus the end of the one before, so each value is also entered
+    one period later.
     """
     entries = (
-        rows.where(F.isnotnull(value))
-        .select(*keys, TIME, F.col(value).alias("_value"), F.expr("explode(array(0, 1)) AS _age"))
+        values.selectExpr("*", "explode(array(0, 1)) AS _age")
         .withColumn(TIME, F.col(TIME) + F.lit(span) * F.col("_age"))
         .withColumn("_period", floor_time(TIME, span))
     )
