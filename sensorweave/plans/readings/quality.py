@@ -20,18 +20,30 @@ WIDEST_STEP = timedelta(hours=6)
 
 
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register and readings side by side: silent stations, unlisted ones, and how complete each is."""
+    """Register and readings side by side: silent stations, unlisted ones, and how complete each is.
+
+    The hours in which a station was heard are kept as bits, 64 to a row, rather than as a row each.
+    """
+    counts = ["readings", "wind_readings", "precipitation_readings"]
     heard = (
         read_table(spark, data_dir, "measurements")
-        .groupBy("station_id")
+        .selectExpr("*", "24L * unix_date(date(timestamp)) + hour(timestamp) AS hour_no")
+        .groupBy("station_id", F.expr("shiftright(hour_no, 6)"))
         .agg(
             F.expr("count(*) AS readings"),
             F.expr("count(wind_speed) AS wind_readings"),
             F.expr("count(precipitation) AS precipitation_readings"),
-            F.count_distinct(floor_time("timestamp", HOUR)).alias("hours"),
+            F.expr("bit_or(shiftleft(1L, int(hour_no & 63))) AS hour_bits"),
             F.expr("min(timestamp) AS first_time"),
             F.expr("max(timestamp) AS last_time"),
         )
+        .groupBy("station_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.expr("sum(bit_count(hour_bits)) AS hours"),
+            F.expr("min(first_time) AS first_time"),
+            F.expr("max(last_time) AS last_time"),
+        )
     )
     listed = read_table(spark, data_dir, "stations").select("station_id").distinct().selectExpr("*", "true AS listed")
     return listed.join(heard, "station_id", "full").fillna(False).fillna(0)
