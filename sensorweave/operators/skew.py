@@ -34,19 +34,25 @@ def rows_per_group(spark: SparkSession) -> int:
 
 
 def deal_by_size(
-    rows: DataFrame, keys: Sequence[str], *, sized_like: DataFrame | None = None, by_range: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    *,
+    sized_like: DataFrame | None = None,
+    by_range: bool = False,
+    min_tasks: int = 1,
 ) -> DataFrame:
     """Shuffle by ``keys`` to a number of tasks that grows with the tables behind ``rows``, or behind ``sized_like``.
 
     Left to itself, Spark has a fixed number of partitions and merges them by their compressed size, so a task
     may get millions of rows. An input too small to give every core a full share is still left to Spark.
-    ``by_range`` keeps neighbouring keys together, at the price of a pass that samples them.
+    Any other gets ``min_tasks`` or more. ``by_range`` keeps neighbouring keys together, at the price of a pass
+    that samples them.
     """
     spark = rows.sparkSession
     share = int(spark.conf.get(BYTES_PER_TASK_SETTING, str(DEFAULT_BYTES_PER_TASK)))
     tasks = min(math.ceil(_source_bytes(rows if sized_like is None else sized_like) / share), MAX_TASKS)
     deal = rows.repartitionByRange if by_range else rows.repartition
-    return deal(tasks, *keys) if tasks > spark.sparkContext.defaultParallelism else deal(*keys)
+    return deal(max(tasks, min_tasks), *keys) if tasks > spark.sparkContext.defaultParallelism else deal(*keys)
 
 
 def _source_bytes(rows: DataFrame) -> int:
@@ -94,6 +100,7 @@ def spread_join(
     skewed_like: DataFrame | None = None,
     weight: str = "1",
     repeats: bool = True,
+    by_size: bool = False,
 ) -> DataFrame:
     """``facts.join(context, keys, how)`` for facts of which one key may hold any share.
 
@@ -107,6 +114,8 @@ def spread_join(
     ``fact_rows``, saves it when no key can be hot. If the facts are costly to compute, ``skewed_like``
     names a cheaper table to count instead, by those of the keys that it has. If that table holds counts
     already, ``weight`` names their column.
+
+    With ``by_size``, facts that have to be shuffled are sorted in as many tasks as :func:`deal_by_size` gives them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated context rows")
@@ -120,6 +129,10 @@ def spread_join(
     salt = F.coalesce(F.pmod(F.hash(origin, *facts.columns), PIECES), F.lit(0))
     every_salt = F.expr(f"explode(sequence(0, coalesce({PIECES}, 1) - 1))")
     salted = facts.join(hot, by, "left").withColumn(_SALT, salt).drop(PIECES)
+    if by_size:
+        # A join would shuffle its input once more if that came in fewer partitions than the session has.
+        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salted = deal_by_size(salted, [*keys, _SALT], sized_like=facts, min_tasks=partitions)
     repeated = context.join(hot, by, "left").withColumn(_SALT, every_salt).drop(PIECES)
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
@@ -130,10 +143,12 @@ def _gets_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def join_summary(facts: DataFrame, summary: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+def join_summary(
+    facts: DataFrame, summary: DataFrame, keys: Sequence[str], count: str, *, by_size: bool = False
+) -> DataFrame:
     """Join facts to a stored summary of them: one row for each key, whose column ``count`` shows the hot ones."""
     large = summary.where(F.col(count) > rows_per_group(facts.sparkSession))
-    return spread_join(facts, summary, keys, skewed_like=large, weight=count)
+    return spread_join(facts, summary, keys, skewed_like=large, weight=count, by_size=by_size)
 
 
 def likely_matches(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -21,6 +21,8 @@ from sensorweave.operators.skew import PIECES, deal_by_size, hot_keys
 
 TIME = "timestamp"
 _SLICE = "_slice"
+# A dense day is cut into slices of about one group of rows each. One with more groups than this is crowded.
+_CROWDED_GROUPS = 4
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,8 @@ class Timeline:
 
     ``aggregates`` say what becomes of the rows that share an instant. Rows with a null key or time
     are left out. Dense days are found by a pass over the rows' keys and times, or over ``skewed_like``,
-    a table with the same dense days that is cheaper to read.
+    a table with the same dense days that is cheaper to read. If there are any, a second pass finds their
+    crowded slices.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], *aggregates: Column, skewed_like: DataFrame | None = None):
@@ -61,18 +64,21 @@ class Timeline:
         day = F.col(TIME).cast("date")
         counted = rows if skewed_like is None else skewed_like
         dense_days = hot_keys(counted.withColumn("_day", day), [*keys, "_day"])
-        marked = placed.withColumn("_day", day).join(dense_days, [*keys, "_day"], "left")
         midnight = F.expr(f"unix_date(_day) * {DAY // SECOND}L")
         second, width = whole_seconds(TIME) % (DAY // SECOND), F.expr(f"ceil({DAY // SECOND} / {PIECES})")
-        ordinary = marked.where(F.isnull(PIECES)).withColumn(_SLICE, midnight)
-        dense = marked.where(F.isnotnull(PIECES)).withColumn(_SLICE, midnight + second - second % width)
 
-        # An ordinary day is shuffled once, to where its instants are both made and walked. On a dense day,
-        # one instant may hold any number of rows, so these are reduced before they are brought together.
+        def sliced(table: DataFrame, how: str) -> DataFrame:
+            marked = table.withColumn("_day", day).join(dense_days, [*keys, "_day"], how)
+            return marked.withColumn(_SLICE, midnight + F.when(F.isnull(PIECES), 0).otherwise(second - second % width))
+
+        # An ordinary slice is shuffled once, to where its instants are both made and walked. In a crowded one,
+        # an instant may hold any number of rows, so these are reduced before they are brought together.
         slice_key = [*keys, _SLICE]
+        hot = hot_keys(sliced(counted, "inner"), slice_key, weight=f"1D / {_CROWDED_GROUPS}")
+        ordinary, crowded = (sliced(placed, "left").join(hot, slice_key, how) for how in ("left_anti", "left_semi"))
         ordinary = deal_by_size(ordinary, slice_key, sized_like=counted).groupBy(*slice_key, TIME).agg(*aggregates)
-        dense = deal_by_size(dense.groupBy(*slice_key, TIME).agg(*aggregates), slice_key, sized_like=counted)
-        self._instants = ordinary.union(dense)
+        crowded = deal_by_size(crowded.groupBy(*slice_key, TIME).agg(*aggregates), slice_key, sized_like=counted)
+        self._instants = ordinary.union(crowded)
         self._columns = [name for name in self._instants.columns if name != _SLICE]
 
     def where(self, condition: Column) -> Timeline:

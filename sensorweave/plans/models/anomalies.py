@@ -38,7 +38,8 @@ def score_readings(
     moments = _drawn_to_peers(_FIT.moments(described, SERIES_KEY), _FIT.covariances)
     fits = replace_table(_FIT.solve(moments, ridge=1e-3), f"{output}/model/fits")
 
-    fitted = join_summary(described, fits, SERIES_KEY, "observations").withColumn("expected", _FIT.prediction())
+    fitted = join_summary(described, fits, SERIES_KEY, "observations", by_size=True)
+    fitted = fitted.withColumn("expected", _FIT.prediction())
     spreads = fitted.groupBy(*SERIES_KEY).agg(
         F.expr("count(*) AS observations"),
         F.expr(f"{_MEDIAN_TO_SD}D * percentile_approx(abs(value - expected), 0.5) AS spread"),
@@ -46,8 +47,9 @@ def score_readings(
     spreads = replace_table(_drawn_to_peers(spreads, ["spread"]).drop("observations"), f"{output}/model/spreads")
 
     score = F.expr(f"abs(value - expected) / greatest(spread, {_MIN_SPREAD}D)")
+    model = fits.join(spreads, SERIES_KEY)
     return (
-        spread_join(described, fits.join(spreads, SERIES_KEY), SERIES_KEY, skewed_like=fits, weight="observations")
+        spread_join(described, model, SERIES_KEY, skewed_like=fits, weight="observations", by_size=True)
         .withColumn("expected", _FIT.prediction())
         .select(*points.columns, "station_id", "air_temperature", "expected", score.alias("score"))
         .withColumn("is_anomaly", F.col("score") > threshold)
@@ -57,7 +59,8 @@ def score_readings(
 def _with_surroundings(points: DataFrame, graph: Graph, measurements: DataFrame) -> DataFrame:
     """Add the features. A series at several stations takes the first; one at none has no weather."""
     homes = series_stations(graph).groupBy(*SERIES_KEY).agg(F.expr("min(station_id) AS station_id"))
-    placed = spread_join(points, materialize(homes, "series-homes"), SERIES_KEY, "left")
+    placed = spread_join(points, materialize(homes, "series-homes"), SERIES_KEY, "left", by_size=True)
+    placed = materialize(placed, "placed-readings")
     return (
         as_of_join(placed, measurements, ["station_id"], "temperature", within=WIDEST_STEP)
         .selectExpr("*", "radians(15 * hour(timestamp) + minute(timestamp) / 4) AS sun")
