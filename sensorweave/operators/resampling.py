@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorweave.functions.times import MICROSECOND, floor_time, hours_between, microseconds
-from sensorweave.operators.skew import deal_by_size, rows_per_group, spread_join
+from sensorweave.operators.skew import deal_by_size, loose_semi_join, rows_per_group, split_hot, spread_join
 from sensorweave.operators.timeline import TIME, Fold, Timeline
 from sensorweave.workspace import materialize
 
@@ -146,15 +146,19 @@ def as_of_join(
     """
     asked = rows.select(*keys, TIME, F.lit(True).alias("asked"))
     offered = history.select(*keys, TIME, F.col(value).alias("value"))
-    relevant = spread_join(offered, rows.select(*keys).distinct(), keys, "left_semi")
+    both = asked.unionByName(offered, allowMissingColumns=True)
+    alike = {key.name: F.col(key.name).cast(key.dataType) for key in both.select(*keys).schema}
+    relevant = loose_semi_join(offered.withColumns(alike), rows.select(*keys).withColumns(alike).distinct(), keys)
     timeline = Timeline(
         asked.unionByName(relevant, allowMissingColumns=True),
         keys,
         F.expr("bool_or(asked) AS asked"),
         F.expr("max(value) AS value"),
-        skewed_like=asked.unionByName(offered, allowMissingColumns=True),
+        skewed_like=both,
     )
     latest = F.expr(f"if(value IS NULL, struct(before.{TIME}, before.value), struct({TIME}, value))")
     known = F.when(F.col(TIME) - latest[TIME] <= F.lit(within), latest)
     answers = timeline.with_nearest(F.isnotnull("value")).where("asked").select(*keys, TIME, known.alias("known"))
-    return spread_join(rows, answers, [*keys, TIME], "left")
+    # Only a hot series can have a hot instant, so the instants of the others are not counted.
+    _, crowded = split_hot(asked, keys)
+    return spread_join(rows, answers, [*keys, TIME], "left", skewed_like=crowded, by_size=True)

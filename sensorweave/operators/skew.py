@@ -165,6 +165,16 @@ def likely_matches(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     return facts.join(words, (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
 
 
+def loose_semi_join(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All facts whose ``keys`` are ``wanted``, and perhaps some others, without shuffling any of them.
+
+    The keys must be of the same types on both sides.
+    """
+    if _gets_broadcast(wanted):
+        return facts.join(wanted, list(keys), "left_semi")
+    return likely_matches(facts, wanted, keys)
+
+
 def number_copies(rows: DataFrame, number: str, *, large_sets: bool = True) -> DataFrame:
     """Add a column that counts 1, 2, 3 … through each set of equal rows.
 

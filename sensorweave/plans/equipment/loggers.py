@@ -115,7 +115,8 @@ def equipment_weather_asof(spark: SparkSession, data_dir: str, *, within: timede
     """Each battery voltage with the air temperature last measured at its station, if that is recent."""
     resource = "battery_voltage"
     stations = series_stations(equipment_graph(spark, data_dir)).where(F.col("resource") == resource)
-    voltages = spread_join(logger_series(spark, data_dir).points(Selection([resource])), stations, SERIES_KEY)
+    points = logger_series(spark, data_dir).points(Selection([resource]))
+    voltages = spread_join(points, stations, SERIES_KEY, by_size=True)
     weather = read_table(spark, data_dir, "measurements")
     joined = as_of_join(materialize(voltages, "voltages"), weather, ["station_id"], "temperature", within=within)
     return joined.selectExpr(
