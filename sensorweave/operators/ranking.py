@@ -1,7 +1,8 @@
 """Choosing rows by their rank within a group. Every task reduces its share before the shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +33,13 @@ def top_per_group(
 
 
 def exact_median(
-    rows: DataFrame, keys: Sequence[str], value: str, *, ends: tuple[str, str] | None = None, repeats: bool = True
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    *,
+    ends: tuple[str, str] | None = None,
+    repeats: bool = True,
+    dealt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """For each key, the ``median``, ``lowest`` and ``highest`` of a column and the number of its non-null ``values``.
 
@@ -40,19 +47,22 @@ def exact_median(
     Spark's own ``median`` holds each group in memory. The two middle values of an even count are
     averaged as decimals, so 0.1 and 0.2 give exactly the double 0.15.
 
-    If each row stands for a range, ``ends`` names the columns to take ``lowest`` and ``highest`` from. Turn
-    ``repeats`` off if no group is too large to be shuffled as it is; counting and sorting then share a shuffle.
+    Counting and sorting share one shuffle, by the keys or by those of them that ``dealt_by`` names; the result
+    can be joined by these without another. Copies are merged ahead of it, for which the keys must not be nested.
+    Turn ``repeats`` off if no group is too large to be shuffled as it is.
+
+    If each row stands for a range, ``ends`` names the columns to take ``lowest`` and ``highest`` from.
     """
     lowest, highest = ends or (value, value)
-    present = rows.where(F.isnotnull(value))
+    present = rows.where(F.isnotnull(value)).select(*dict.fromkeys([*keys, value, lowest, highest]))
     extremes = [F.min(lowest).alias(lowest), F.max(highest).alias(highest)] if ends else []
     group = Window.partitionBy(*keys).orderBy(value)
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     middle = (
-        (present if repeats else deal_by_size(present, keys))
+        deal_by_size(_merge_copies(present) if repeats else present, dealt_by or keys)
         .groupBy(*keys, value)
-        .agg(F.expr("count(*) AS _rows"), *extremes)
+        .agg((F.sum("_copies") if repeats else F.count("*")).alias("_rows"), *extremes)
         .withColumns(
             {
                 "_upto": F.sum("_rows").over(so_far),
@@ -68,3 +78,18 @@ def exact_median(
     between = F.coalesce(F.try_add(as_decimal(low), as_decimal(high)).cast("double") / 2, low / 2 + high / 2)
     median = F.when(F.expr("2 * _upto = `values`"), between).otherwise(low)
     return middle.select(*keys, median.alias("median"), "values", "lowest", "highest")
+
+
+def _merge_copies(rows: DataFrame) -> DataFrame:
+    """One row for the equal rows of each batch, with their number in ``_copies``.
+
+    Ahead of a shuffle, ``groupBy`` would keep all the different rows of a task, and spill them if few are copies.
+    """
+    names = rows.columns
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = pa.Table.from_batches([batch]).group_by(names, use_threads=False).aggregate([([], "count_all")])
+            yield from counted.rename_columns([*names, "_copies"]).to_batches()
+
+    return rows.mapInArrow(merge, rows.selectExpr("*", "bigint(NULL) AS _copies").schema)

@@ -91,14 +91,20 @@ def peer_temperature_outliers(
     Each station has one vote, its own median, however often it reports. One pass over the readings takes the votes.
     A second fetches the readings of the few station-hours whose lowest or highest one is out of line. To find
     those, the votes meet only the medians of the hours in which their municipality has such a reading.
+
+    One shuffle serves both the votes and their join with the register, however large that is. It goes by station
+    and hour of the day, so that a busy station is shared among tasks.
     """
     places = complete_stations(read_table(spark, data_dir, "stations")).select("station_id", "muni_name")
+    # Spark's estimate of the size leaves out the repetition, so it must not choose a broadcast.
+    places = places.selectExpr("*", "explode(sequence(0, 23)) AS hour_of_day").hint("merge")
     readings = read_table(spark, data_dir, "measurements").select(
         "station_id", "timestamp", "temperature", floor_time("timestamp", HOUR).alias("hour")
     )
-    station_hour, place_hour = ["station_id", "hour"], ["muni_name", "hour"]
-    hours = exact_median(readings, station_hour, "temperature")
-    votes = materialize(hours.join(places, "station_id"), "station-hours")
+    station_hour, place_hour, lane = ["station_id", "hour"], ["muni_name", "hour"], ["station_id", "hour_of_day"]
+    in_lanes = readings.withColumn("hour_of_day", F.hour("hour"))
+    hours = exact_median(in_lanes, [*lane, "hour"], "temperature", dealt_by=lane)
+    votes = materialize(hours.join(places, lane).drop("hour_of_day"), "station-hours")
     peers = exact_median(votes, place_hour, "median", ends=("lowest", "highest"), repeats=False)
     peers = peers.withColumnsRenamed({"median": "peer_median", "values": "peers"}).where(F.col("peers") >= min_peers)
 
