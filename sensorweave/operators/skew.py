@@ -3,9 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorweave.operators.lookups import lookup_rows
+
 ROWS_PER_GROUP_SETTING = "spark.sensorweave.rowsPerGroup"
 DEFAULT_ROWS_PER_GROUP = 50_000
 
@@ -23,6 +25,8 @@ MAX_PIECES = 10_000
 
 # The size of the filter in likely_matches, in words of 64 bits. Too few only let more rows through.
 _FILTER_WORDS = 2**19
+# The number of counts in hot_key_condition. Too few only take more ordinary keys for hot.
+_COUNTED_SLOTS = 2**14
 
 PIECES = "_pieces"
 _SALT = "_salt"
@@ -80,6 +84,20 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFra
     return F.broadcast(largest.select(*keys, pieces))
 
 
+def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for the hot keys of ``rows`` and a few others, in any table with keys of these types.
+
+    :func:`hot_keys` keeps a count for each key, which fills a task if most keys have a single row. Here keys are
+    counted by their hash, at once and in a fixed number of slots, and a slot far above the average is hot.
+    The condition is never null. If nothing is hot it is constant, so Spark drops whatever it selects from the plan.
+    """
+    slot = F.pmod(F.xxhash64(*keys), _COUNTED_SLOTS)
+    counts = lookup_rows(rows.groupBy(slot).count(), _COUNTED_SLOTS)
+    limit = sum(count for _, count in counts) / _COUNTED_SLOTS + rows_per_group(rows.sparkSession)
+    hot = [number for number, count in counts if count > limit]
+    return slot.isin(hot) if hot else F.lit(False)
+
+
 def split_hot(rows: DataFrame, keys: Sequence[str], *, by_range: bool = False) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary keys, dealt to tasks by key, and the rows of hot keys, left where they are.
 

@@ -8,13 +8,16 @@ from pyspark.sql.types import StructType
 
 from sensorweave.functions.times import time_literal
 from sensorweave.operators.ranking import latest_by
+from sensorweave.operators.skew import deal_by_size, hot_key_condition
 from sensorweave.plans.forecasts.ingest import landed_documents
 from sensorweave.sources import forecasts
 from sensorweave.sources.folders import Folder
-from sensorweave.sources.sinks import AppendTable, MergeTable, set_union, with_reading_date
+from sensorweave.sources.sinks import AppendTable, MergeTable, set_union, unsorted_writes, with_reading_date
 from sensorweave.sources.tables import SCHEMAS, read_table
 from sensorweave.workspace import cached, new_folder, side_by_side
 
+_INSTANT = ["station_id", "timestamp"]
+
 
 class ForecastLoads:
     """A table in ``{output}/readings`` that takes each document once, however often it is offered.
@@ -87,11 +90,12 @@ class MergedMeasurements:
         self._table = MergeTable(self._spark, f"{output}/measurements", schema, "reading_date")
         self.quarantine = MergeTable(self._spark, f"{output}/quarantine", forecasts.QUARANTINE_SCHEMA, "status")
         if not self._table.exists():
-            self._table.replace(with_reading_date(measurements).to(StructType.fromDDL(schema)))
+            with unsorted_writes(self._spark):
+                self._table.replace(with_reading_date(measurements).to(StructType.fromDDL(schema)))
 
     def merge(self, documents: DataFrame) -> None:
         """Merge in the accepted documents and quarantine the others."""
-        with cached(forecasts.parse_documents(documents)) as parsed:
+        with cached(forecasts.parse_documents(documents)) as parsed, unsorted_writes(self._spark):
             side_by_side(
                 self._spark,
                 lambda: self._table.merge(with_reading_date(forecasts.readings(parsed)), _newest_forecast_wins),
@@ -104,9 +108,38 @@ class MergedMeasurements:
 
 
 def _newest_forecast_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    key = ["station_id", "timestamp"]
-    winners = latest_by(stored.where("fetch_id IS NOT NULL").unionByName(incoming), key, forecasts.NEWEST_LAST)
-    return stored.where("fetch_id IS NULL").join(incoming, key, "left_anti").unionByName(winners)
+    winners = _newest_forecasts(stored.where("fetch_id IS NOT NULL"), incoming)
+    measured = stored.where("fetch_id IS NULL").drop(*forecasts.NEWEST_LAST)
+    return _without_instants(measured, incoming.select(*_INSTANT)).unionByName(winners, allowMissingColumns=True)
+
+
+def _newest_forecasts(earlier: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Picking ahead of the shuffle sorts all steps of a split of documents, so that is done only for crowded days.
+
+    The others are dealt out by station and day, as steps that stay next to each other compress well.
+    """
+    candidates, day = earlier.unionByName(incoming), ["station_id", "reading_date"]
+    hot = hot_key_condition(candidates, day)
+    parts = _deal(candidates.where(~hot), day, sized_like=incoming), candidates.where(hot)
+    ordinary, crowded = (latest_by(rows, [*day, "timestamp"], forecasts.NEWEST_LAST) for rows in parts)
+    return ordinary.unionByName(crowded)
+
+
+def _without_instants(measured: DataFrame, instants: DataFrame) -> DataFrame:
+    """An anti join in tasks of bounded size. Hot instants are joined apart, where Spark is free to split them.
+
+    Only ``instants`` is dealt out. The measured rows follow it, or stay where they are if it is broadcast.
+    """
+    hot = hot_key_condition(measured, _INSTANT)
+    dealt = _deal(instants.where(~hot), _INSTANT, sized_like=measured.select(*_INSTANT).unionByName(instants))
+    ordinary = measured.where(~hot).join(dealt, _INSTANT, "left_anti")
+    return ordinary.unionByName(measured.where(hot).join(instants.where(hot), _INSTANT, "left_anti"))
+
+
+def _deal(rows: DataFrame, keys: list[str], *, sized_like: DataFrame) -> DataFrame:
+    # A join would shuffle its input once more if that came in fewer partitions than the session has.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return deal_by_size(rows, keys, sized_like=sized_like, min_tasks=partitions)
 
 
 def forecast_incremental_load(

@@ -4,7 +4,8 @@ All are plain Parquet folders that any tool can read, a buffered table as of its
 writer at a time, and none is ever written over a folder that something else has filled.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,9 @@ from sensorweave.sources.folders import Folder
 MAX_PARTITIONS = 100_000
 DEFAULT_BUCKETS = 8
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 8
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -27,6 +31,23 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let partitioned writes keep a file open for each partition, instead of sorting a task's rows by partition.
+
+    This suits tasks that meet few partitions. One that meets ``OPEN_FILES`` sorts the rest of its rows after all.
+    A session that has chosen its own limit keeps it.
+    """
+    if spark.conf.get(OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_FILES_SETTING)
+
+
 def with_reading_date(readings: DataFrame) -> DataFrame:
     """Add the UTC date that tables of readings are partitioned by."""
     return readings.selectExpr("*", "date(timestamp) AS reading_date")

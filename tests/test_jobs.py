@@ -2,6 +2,7 @@
 
 import logging
 import os
+from collections import Counter
 
 import pytest
 
@@ -89,6 +90,21 @@ def test_an_older_forecast_never_replaces_a_newer_one(spark, output):
     assert merged.quarantine.read().count() == 1
 
 
+@pytest.mark.parametrize("session", ["spark", "splitting_spark"])
+def test_a_merge_keeps_repeats_and_rows_without_a_key(request, session, output):
+    spark = request.getfixturevalue(session)
+    untouched = [(None, march(10), 9.0, None, None), ("A", None, 9.0, None, None), ("A", march(10, 1), None, 9.0, 9.0)]
+    replaced = [("A", march(10), float(n), None, None) for n in range(9)] + [("B", march(10), 9.0, 9.0, 9.0)]
+    documents = [(n, "A", march(n), payload(step(march(10), float(n)))) for n in range(1, 9)]
+    documents += [(9, None, march(1), payload(step(march(10)))), (10, "B", None, payload(step(march(10))))]
+    merged = MergedMeasurements(table(spark, "measurements", untouched * 5 + replaced), output)
+    winners = [("A", march(10), 8.0, 2.0, None, 8), (None, march(10), 4.0, 2.0, None, 9)]
+    winners += [("B", march(10), 4.0, 2.0, None, 10)]
+    for _ in range(2):
+        merged.merge(table(spark, "forecast_docs", documents))
+        assert Counter(rows_of(merged.read())) == Counter([(*row, None) for row in untouched] * 5 + winners)
+
+
 @pytest.mark.parametrize("stage", ["readings", "graph", "report"])
 def test_the_report_resumes_at_the_unfinished_stage(spark, landed, output, caplog, stage):
     with stop_before_mark(f"{stage}-finished"):

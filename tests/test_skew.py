@@ -143,3 +143,15 @@ def test_medians_are_exact(request, session):
         (size, statistics.median(values) / 10, size, min(values) / 10, max(values) / 10)
         for size, values in tenths.items()
     ]
+
+
+def test_the_hot_key_condition_parts_all_rows_and_finds_null_too(facts):
+    hot = skew.hot_key_condition(facts, ["key"])
+    assert Counter(rows_of(facts.where(hot).select("key"))) == {("hot",): 300, (None,): 20}
+    assert facts.where(~hot).count() == 80
+
+
+def test_many_even_keys_are_not_hot(splitting_spark, monkeypatch, explain):
+    monkeypatch.setattr(skew, "_COUNTED_SLOTS", 1)
+    rows = splitting_spark.range(1_000)
+    assert "Range" not in explain(rows.where(skew.hot_key_condition(rows, ["id"])))
