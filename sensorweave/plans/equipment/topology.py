linked_station_correlation: average once and join by the day

Symptom: The query shuffled eleven times the size of its input.
Evidence: On 8.6 million readings the hourly means were computed twice, and five shuffles of 111 to 119 MB each carried a row for every station and hour.
Fix: Readings are shuffled once into a row for each station and day, which is stored in the shared folder and serves both ends of a link. Crowded days are averaged before the shuffle, and stations with many links are salted. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1094 -> 627 s, shuffle 7.18 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.31 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 738 -> 503 MB; at 6 GB of input CPU 6509 -> 2336 s, shuffle 51.73 -> 13.81 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 7.92 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 738 -> 503 MB; with hot keys, at 1 GB of input CPU 996 -> 586 s, shuffle 6.31 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.30 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 638 -> 436 MB.

@@ -8,13 +8,15 @@ from sensorweave.functions.times import HOUR, floor_time
 from sensorweave.graph import Graph
 from sensorweave.operators.components import component_roots
 from sensorweave.operators.paths import ancestors, dominators, nearest_targets
-from sensorweave.operators.skew import spread_join
+from sensorweave.operators.skew import deal_by_size, hot_key_condition, spread_join
 from sensorweave.plans.equipment.context import IS_GATEWAY, STATION_PREFIX, equipment_graph
 from sensorweave.sources.tables import read_table
+from sensorweave.workspace import materialize
 
 _RELAYS_TO = "relaysTo"
 # Hourly means that differ by less than this, relative to their size, differ only by rounding.
 _ROUNDING_NOISE = 1e-11
+_HOURS_IN_A_MONTH = 31 * 24
 
 
 def _gateways(graph: Graph) -> DataFrame:
@@ -59,10 +61,45 @@ def relay_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return depends_on.groupBy(F.col("dominator").alias("node")).agg(F.expr("count(*) AS cut_off"))
 
 
+def _station_days(readings: DataFrame) -> DataFrame:
+    """A row for each station and ``day``, with its 24 hourly ``means`` and a bit in ``heard`` for each hour with a row.
+
+    Only crowded days are averaged ahead of the shuffle, where any other might take 24 sums for a single reading.
+    """
+    key = ["station_id", "day"]
+    rows = readings.withColumns({"day": F.expr("date(timestamp)"), "hour": F.hour(floor_time("timestamp", HOUR))})
+    hot = hot_key_condition(rows, key)
+    means = F.array(*(F.expr(f"avg(temperature) FILTER (WHERE hour = {hour})") for hour in range(24)))
+    ordinary, crowded = (
+        part.groupBy(*key).agg(F.expr("bit_or(shiftleft(1, hour)) AS heard"), means.alias("means"))
+        for part in (deal_by_size(rows.where(~hot), key), rows.where(hot))
+    )
+    return ordinary.unionByName(crowded)
+
+
+def _shared_hours(pairs: DataFrame, days: DataFrame) -> DataFrame:
+    """For each pair, the temperatures ``here`` and ``there`` in every hour in which both stations were heard.
+
+    Days meet month by month, so that those of a pair stay together and are summed up before the next shuffle.
+    """
+    days = days.withColumn("month", F.trunc("day", "month"))
+    others = days.withColumnsRenamed({name: f"other_{name}" for name in ("day", "heard", "means")})
+    others = others.withColumnRenamed("station_id", "other_id")
+    senders = days.join(pairs, "station_id")
+    return (
+        spread_join(senders, others, ["other_id", "month"], skewed_like=pairs, weight=str(_HOURS_IN_A_MONTH))
+        .where(F.datediff("day", "other_day") == 0)
+        .selectExpr("*", "posexplode(means) AS (hour, here)")
+        .where("getbit(heard & other_heard, hour) = 1")
+        .selectExpr("station_id", "other_id", "here", "other_means[hour] AS there")
+    )
+
+
 def linked_station_correlation(spark: SparkSession, data_dir: str, *, min_hours: int = 24) -> DataFrame:
     """How closely the hourly temperatures at the two ends of each relay link move together.
 
-    The correlation is null if either temperature never changes.
+    The correlation is null if either temperature never changes. The readings are shuffled once, and the joins
+    move a row for each day rather than for each hour.
     """
     pairs = (
         equipment_graph(spark, data_dir)
@@ -71,13 +108,8 @@ def linked_station_correlation(spark: SparkSession, data_dir: str, *, min_hours:
         .toDF("station_id", "other_id")
         .where("station_id <> other_id")
     )
-    hourly = (
-        read_table(spark, data_dir, "measurements")
-        .groupBy("station_id", floor_time("timestamp", HOUR).alias("hour"))
-        .agg(F.expr("avg(temperature) AS here"))
-    )
-    senders = hourly.join(pairs, "station_id")
-    both = spread_join(senders, hourly.toDF("other_id", "hour", "there"), ["other_id", "hour"], skewed_like=pairs)
+    days = materialize(_station_days(read_table(spark, data_dir, "measurements")), "station-days")
+    both = _shared_hours(pairs, days)
     varies = " AND ".join(
         f"max({side}) - min({side}) > {_ROUNDING_NOISE} * (1 + max(abs({side})))" for side in ("here", "there")
     )
