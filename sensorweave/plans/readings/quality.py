@@ -2,14 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorweave.functions.numbers import differ_by_more
 from sensorweave.functions.times import HOUR, floor_time, hours_between
 from sensorweave.operators.ranking import exact_median
 from sensorweave.operators.sessions import silences
-from sensorweave.operators.skew import join_summary, likely_matches
+from sensorweave.operators.skew import deal_by_size, hot_key_condition, join_summary, likely_matches
 from sensorweave.operators.timeline import Timeline
 from sensorweave.plans.stations.register import complete_stations
 from sensorweave.sources.tables import read_table
@@ -18,6 +18,9 @@ from sensorweave.workspace import materialize
 # Stations report every one, three or six hours; a longer step is an outage.
 WIDEST_STEP = timedelta(hours=6)
 
+_INSTANT = ["station_id", "timestamp"]
+_VALUES = ["temperature", "wind_speed", "precipitation"]
+
 
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register and readings side by side: silent stations, unlisted ones, and how complete each is.
@@ -50,19 +53,46 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations and times that have rows with different readings. Exact repeats are no conflict."""
+    """The stations and times that have rows with different readings. Exact repeats are no conflict.
+
+    Nearly every row is alone at its station and time, so grouping ahead of the shuffle would keep a task's whole
+    input and save nothing. That is done only for flooded instants; the rest is sorted in tasks of bounded size.
+    """
+    readings = read_table(spark, data_dir, "measurements")
+    hot = hot_key_condition(readings, _INSTANT)
+    ordinary = _versions_by_sorting(deal_by_size(readings.where(~hot), _INSTANT))
+    return ordinary.unionByName(_versions_by_grouping(readings.where(hot))).where("versions > 1")
+
+
+def _versions_by_sorting(readings: DataFrame) -> DataFrame:
+    """Walk through the rows of each instant in order of their values. The last one has the totals."""
+    in_order = Window.partitionBy(*_INSTANT).orderBy(*_VALUES)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    temperature = F.col("temperature") + 0.0
+    totals = readings.select(
+        *_INSTANT,
+        F.count("*").over(so_far).alias("row_count"),
+        F.dense_rank().over(in_order).cast("bigint").alias("versions"),
+        F.min(temperature).over(so_far).alias("min_temp"),
+        F.max(temperature).over(so_far).alias("max_temp"),
+        F.lead(F.lit(False), default=True).over(in_order).alias("is_last"),
+    )
+    return totals.where("is_last").drop("is_last")
+
+
+def _versions_by_grouping(readings: DataFrame) -> DataFrame:
+    """The same totals, without ever bringing the rows of an instant together in one task."""
     return (
-        read_table(spark, data_dir, "measurements")
-        .groupBy("station_id", "timestamp", "temperature", "wind_speed", "precipitation")
+        readings.groupBy(*_INSTANT, *_VALUES)
         .agg(F.expr("count(*) AS copies"))
-        .groupBy("station_id", "timestamp")
+        .groupBy(*_INSTANT)
         .agg(
             F.expr("sum(copies) AS row_count"),
             F.expr("count(*) AS versions"),
             F.expr("min(temperature) AS min_temp"),
             F.expr("max(temperature) AS max_temp"),
         )
-        .where("versions > 1")
     )
 
 
